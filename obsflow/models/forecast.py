@@ -14,7 +14,7 @@ from obsflow.functions.dates import season_angle
 from obsflow.functions.numeric import clamp
 from obsflow.functions.parsing import from_tenths
 from obsflow.models import learning
-from obsflow.operators.observations import days_by_station
+from obsflow.operators.observations import days_by_station, tmax_months
 from obsflow.operators.screening import value_days_away
 
 EXAMPLE_COLUMNS = ("station_id", "obs_date", "actual_c", "previous_c")
@@ -41,10 +41,10 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def forecast_examples(months: DataFrame) -> DataFrame:
-    """``EXAMPLE_COLUMNS`` and the features for each day of ``tmax_months`` that follows an observed day."""
+def forecast_examples(lines: DataFrame) -> DataFrame:
+    """``EXAMPLE_COLUMNS`` and the features for each daily maximum in raw lines that follows an observed day."""
     return (
-        days_by_station(months)
+        days_by_station(tmax_months(lines))
         .withColumns(
             {"actual_c": from_tenths(F.col("data_value")), "day": F.unix_date("obs_date"), "month": F.month("obs_date")}
         )

@@ -1,34 +1,44 @@
-"""Jobs that train a model on the older years, save it, and apply it to the newer ones."""
+"""Jobs that train a model on the older years and save it, and that apply a saved model."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.models.forecast import forecast_days, forecast_examples, train_forecast_model
 from obsflow.models.learning import SPLIT_YEAR, save
 from obsflow.models.quality_flags import flag_cases, score_cases, train_flag_model
-from obsflow.operators.observations import tmax_months
 from obsflow.workspace import materialize
 
 
-def _split_by_time(examples: DataFrame, split_year: int) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(examples, "examples")
-    older = F.col("obs_date") < F.make_date(F.lit(split_year), F.lit(1), F.lit(1))
-    return stored.where(older), stored.where(~older)
+@dataclass(frozen=True)
+class LearningTask:
+    """How to make examples of raw lines, fit a model to examples, and apply a model to them."""
 
+    examples: Callable[[DataFrame], DataFrame]
+    train: Callable[[DataFrame], PipelineModel | None]
+    apply: Callable[[DataFrame, PipelineModel | None], DataFrame]
 
-def run_flag_training(lines: DataFrame, model_path: str, split_year: int = SPLIT_YEAR) -> DataFrame:
-    """Learn the quality flags before ``split_year`` and score every later case."""
-    older, newer = _split_by_time(flag_cases(lines), split_year)
-    model = train_flag_model(older)
-    save(model, model_path)
-    return score_cases(newer, model)
+
+QUALITY_FLAGS = LearningTask(flag_cases, train_flag_model, score_cases)
+NEXT_DAY_FORECAST = LearningTask(forecast_examples, train_forecast_model, forecast_days)
+TASKS = {"quality-flags": QUALITY_FLAGS, "next-day-forecast": NEXT_DAY_FORECAST}
 
 
-def run_forecast_training(lines: DataFrame, model_path: str, split_year: int = SPLIT_YEAR) -> DataFrame:
-    """Learn the next-day forecast before ``split_year`` and apply it to every later day."""
-    older, newer = _split_by_time(forecast_examples(tmax_months(lines)), split_year)
-    model = train_forecast_model(older)
+def train_and_test(task: LearningTask, lines: DataFrame, model_path: str, split_year: int = SPLIT_YEAR) -> DataFrame:
+    """Learn from the years before ``split_year``, save the model, and return its output for the later years."""
+    examples = materialize(task.examples(lines), "examples")
+    older = F.col("obs_date") < date(split_year, 1, 1)
+    model = task.train(examples.where(older))
     save(model, model_path)
-    return forecast_days(newer, model)
+    return task.apply(examples.where(~older), model)
+
+
+def predict(task: LearningTask, lines: DataFrame, model_path: str) -> DataFrame:
+    """Apply the model saved at ``model_path`` to all examples in ``lines``."""
+    return task.apply(task.examples(lines), PipelineModel.load(model_path))

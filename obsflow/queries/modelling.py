@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.models import anomaly_field, climate_types, homogenization, location, seasonal, station_effects
 from obsflow.operators.neighbours import nearest_stations
-from obsflow.plans.training import run_flag_training, run_forecast_training
+from obsflow.plans.training import NEXT_DAY_FORECAST, QUALITY_FLAGS, train_and_test
 from obsflow.queries import inputs
 from obsflow.sources.tables import read_table
 from obsflow.workspace import new_path
@@ -49,7 +49,7 @@ def anomaly_field_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each maximum from 2010 on is to be flagged, by a saved model of the earlier flags."""
-    return run_flag_training(inputs.lines(spark, data_dir), new_path(spark, "flag-model"))
+    return train_and_test(QUALITY_FLAGS, inputs.lines(spark, data_dir), new_path(spark, "flag-model"))
 
 
 def learn_tmax_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def learn_tmax_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_day_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecasts from 2010 on beside what happened, by a saved model of the earlier years."""
-    return run_forecast_training(inputs.lines(spark, data_dir), new_path(spark, "forecast-model"))
+    return train_and_test(NEXT_DAY_FORECAST, inputs.lines(spark, data_dir), new_path(spark, "forecast-model"))
 
 
 def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,6 @@ def _split(spark: SparkSession, data_dir: str, layout: str = BY_YEAR) -> DataFra
     return readings.with_fields(inputs.lines(spark, data_dir, layout), last=None)
 
 
-def _both_series(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {folder: inputs.series(spark, data_dir, layout) for layout, folder in SERIES_FOLDERS.items()}
-
-
 def scan_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the per-year text files as the jobs read them."""
     return _scan(spark, data_dir, BY_YEAR)
@@ -231,3 +227,29 @@ def gate_best_effort_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.lit(loaded.get(table)).cast("long").alias(f"rows_{table}") for table in (STATIONS_TABLE, YEARS_TABLE)),
         F.lit(outcome.publication.error).cast("string").alias("load_error"),
     )
+
+
+def filter_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spot-check years of the by-year series."""
+    return reports.keep_years(inputs.series(spark, data_dir))
+
+
+def tag_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The by-year series marked with the folder in which it is stored."""
+    return reports.tag_origin(inputs.series(spark, data_dir), SERIES_FOLDERS[BY_YEAR])
+
+
+def rename_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The by-year series in the columns of the spot check."""
+    return reports.spot_check_columns(tag_origin(spark, data_dir))
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both series below each other, each marked with its folder."""
+    by_origin = {folder: inputs.series(spark, data_dir, layout) for layout, folder in SERIES_FOLDERS.items()}
+    return reports.stack_origins(by_origin)
+
+
+def sort_year_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spot check over all years instead of five, ordered so that a year's two results are adjacent."""
+    return reports.spot_check_columns(union_sources(spark, data_dir)).orderBy(*reports.year_order("origin"))

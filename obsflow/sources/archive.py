@@ -6,20 +6,25 @@ an empty field from an absent one. Spark splits large files and packs small ones
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.sources import files
 from obsflow.sources.tables import BATCH_BYTES
 
 
+def _percent_decode(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
-    """Pair each line with the name of its archive file, which for an unpacked file is its folder's."""
-    unpacked = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
-    name = F.coalesce(F.nullif(unpacked, F.lit("")), F.col("_metadata.file_name"))
-    # Paths arrive percent-encoded, with a plus sign standing for itself.
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return text.select(decoded.alias("file_name"), F.col("value").alias("line"))
+    """Pair each line with the name of its archive file.
+
+    An unpacked file's name is in that of its folder, which Spark encodes once more than any path.
+    """
+    folder = F.nullif(F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    name = _percent_decode(F.coalesce(_percent_decode(folder), "_metadata.file_name"))
+    return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
