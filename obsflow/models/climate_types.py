@@ -27,8 +27,13 @@ def station_profiles(months: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Each station's ``mean_c``, its k-means ``cluster`` and its ``distance`` to that cluster's mean profile."""
     profiles = materialize(profiles, "station-profiles")
-    model = learning.fit(profiles, PROFILE, KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster"))
-    assigned = profiles.withColumn("cluster", F.lit(0)) if model is None else model.transform(profiles)
+    # K-means fails when asked for more clusters than there are different points.
+    clusters = profiles.select(*PROFILE).distinct().limit(clusters).count()
+    if clusters > 1:
+        k_means = KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster")
+        assigned = learning.fit(profiles, PROFILE, k_means).transform(profiles)
+    else:
+        assigned = profiles.withColumn("cluster", F.lit(0))
     # One row per cluster.
     centres = F.broadcast(assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in PROFILE)))
     return assigned.join(centres, "cluster").select(

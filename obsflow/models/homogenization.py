@@ -12,11 +12,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.numeric import weighted_mean
-from obsflow.operators.climatology import MIN_YEARS_PER_NORMAL, departure_from_normal
+from obsflow.operators.climatology import departure_from_normal
 from obsflow.operators.reports import stack
 from obsflow.operators.screening import beside_neighbours
 from obsflow.operators.skew import salted_join
@@ -49,46 +49,69 @@ class Homogenized:
     shifts: DataFrame
 
 
-def _find_shifts(monthly: DataFrame, neighbours: DataFrame, test: ShiftTest) -> DataFrame:
-    """Each station's clearest shift, if it passes the test."""
-    difference, strength = F.col("difference"), F.col("strength")
-    pair_month = Window.partitionBy("station_id", "neighbour_id", "month")
-    usual = F.when(F.count("*").over(pair_month) >= MIN_YEARS_PER_NORMAL, F.avg(difference).over(pair_month))
-    pairs = (
-        beside_neighbours(monthly, neighbours, "adjusted_c")
-        .withColumn("difference", F.col("adjusted_c") - F.col("neighbour_value"))
-        .select("station_id", "neighbour_id", "month_start", "month", "difference")
+def _neighbour_differences(monthly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each station-month's ``difference`` to each neighbour, partitioned by station for all that follows."""
+    pairs = beside_neighbours(monthly, neighbours, "adjusted_c").select(
+        "station_id",
+        "neighbour_id",
+        "month_start",
+        "month",
+        "segment_start",
+        (F.col("adjusted_c") - F.col("neighbour_value")).alias("difference"),
     )
-    pairs = materialize(pairs, "neighbour-differences").repartition("station_id")
+    return materialize(pairs, "neighbour-differences").repartition("station_id")
 
+
+def _detect_steps(pairs: DataFrame, test: ShiftTest) -> DataFrame:
+    """``break_month`` and ``strength`` of the stations whose median difference takes a significant step."""
+    unusual = departure_from_normal("difference", record=("station_id", "neighbour_id"))
     against_all = (
-        pairs.withColumn("unusual", difference - usual)
+        pairs.withColumn("unusual", unusual)
         .groupBy("station_id", "month_start")
         .agg(F.median("unusual").alias("unusual"), F.count("unusual").alias("neighbours"))
         .where(F.col("neighbours") >= test.min_neighbours)
     )
     noise = F.greatest((F.col("total_squares") - F.col("score")) / (F.col("months") - 2), F.lit(1e-9))
-    steps = (
+    return (
         best_splits(against_all, "unusual", test.min_segment_months)
         .select("station_id", "break_month", (F.col("score") / noise).alias("strength"))
-        .where(strength >= test.min_strength)
+        .where(F.col("strength") >= test.min_strength)
     )
 
-    # Like calendar months are compared across the break, so that patchy records do not bias the size.
-    later = F.col("month_start") >= F.col("break_month")
-    step = ["station_id", "break_month", "strength"]
+
+def _segment_start() -> Column:
+    """The latest break up to a month, counting the new one; null before the first."""
+    return F.greatest("segment_start", F.when(F.col("month_start") >= F.col("break_month"), F.col("break_month")))
+
+
+def _measure_steps(pairs: DataFrame, detected: DataFrame, test: ShiftTest) -> DataFrame:
+    """The detected steps that are large enough, with the remaining ``shifts`` at all of the station's breaks.
+
+    Earlier breaks are measured again, as the new one distorted their first measurement. Only like
+    calendar months of adjacent segments are compared, so that patchy records do not bias the sizes.
+    """
+    finding = detected.columns
+    in_turn = Window.partitionBy("station_id", "neighbour_id", "month").orderBy("segment_start")
+    adjacent = F.lag("segment").over(in_turn) == F.col("segment") - 1
+    is_new = F.col("segment_start") == F.col("break_month")
     return (
-        pairs.join(steps, "station_id")
-        .groupBy(*step, "neighbour_id", "month")
-        .agg(
-            (F.avg(F.when(later, difference)) - F.avg(F.when(~later, difference))).alias("change"),
-            (F.count_if(later) * F.count_if(~later) / F.count("*")).alias("weight"),
-        )
-        .groupBy(*step, "neighbour_id")
+        pairs.join(detected, "station_id")
+        .groupBy(*finding, "neighbour_id", "month", _segment_start().alias("segment_start"))
+        .agg(F.avg("difference").alias("level"), F.count("*").alias("years"))
+        .withColumn("segment", F.dense_rank().over(Window.partitionBy("station_id").orderBy("segment_start")))
+        .withColumn("change", F.col("level") - F.lag("level").over(in_turn))
+        .withColumn("weight", F.when(adjacent, 1 / (1 / F.col("years") + 1 / F.lag("years").over(in_turn))))
+        .groupBy(*finding, "segment_start", "neighbour_id")
         .agg(weighted_mean(F.col("change"), F.col("weight")).alias("change"))
-        .groupBy(*step)
+        .groupBy(*finding, "segment_start")
         .agg(F.median("change").alias("shift_c"), F.count("change").cast("int").alias("neighbours"))
-        .where((F.col("neighbours") >= test.min_neighbours) & (F.abs("shift_c") >= test.min_shift_c))
+        .where(F.col("neighbours") >= test.min_neighbours)
+        .groupBy(*finding)
+        .agg(
+            F.collect_list(F.struct(F.col("segment_start").alias("at"), "shift_c", "neighbours")).alias("shifts"),
+            F.bool_or(is_new & (F.abs("shift_c") >= test.min_shift_c)).alias("confirmed"),
+        )
+        .where("confirmed")
     )
 
 
@@ -106,32 +129,55 @@ def _strongest_nearby(found: DataFrame, neighbours: DataFrame) -> DataFrame:
     return found.join(outdone, "station_id", "left_anti")
 
 
-def _remove_shifts(monthly: DataFrame, shifts: DataFrame) -> DataFrame:
-    correction = F.when(F.col("month_start") < F.col("break_month"), F.col("shift_c")).otherwise(0.0)
-    corrected = monthly.join(shifts, "station_id", "left").withColumn("adjusted_c", F.col("adjusted_c") + correction)
-    return corrected.select(*monthly.columns)
+def _correct(monthly: DataFrame, findings: DataFrame) -> DataFrame:
+    later_shifts = F.filter("shifts", lambda shift: shift["at"] > F.col("month_start"))
+    correction = F.zeroifnull(F.aggregate(later_shifts, F.lit(0.0), lambda total, shift: total + shift["shift_c"]))
+    return (
+        monthly.join(findings, "station_id", "left")
+        .withColumns({"adjusted_c": F.col("adjusted_c") + correction, "segment_start": _segment_start()})
+        .select(*monthly.columns)
+    )
+
+
+def _total_shifts(findings: DataFrame) -> DataFrame:
+    """One row per break, with the sum of its measurements over all passes."""
+    return (
+        findings.select("station_id", "strength", F.col("break_month").alias("detected"), F.inline("shifts"))
+        .groupBy("station_id", F.col("at").alias("break_month"))
+        .agg(
+            F.sum("shift_c").alias("shift_c"),
+            F.max(F.when(F.col("at") == F.col("detected"), F.col("strength"))).alias("strength"),
+            F.max("neighbours").alias("neighbours"),
+        )
+    )
 
 
-def homogenize(means: DataFrame, neighbours: DataFrame, test: ShiftTest = ShiftTest(), max_passes: int = 20) -> Homogenized:
+def homogenize(
+    means: DataFrame, neighbours: DataFrame, test: ShiftTest = ShiftTest(), max_passes: int = 20
+) -> Homogenized:
     """Correct ``monthly_means`` against the table of ``nearest_stations``, until no shift is left.
 
     After the first pass, only stations whose own or a neighbour's record is in question are tested.
     Stations with too few neighbours keep their values.
     """
     neighbours = materialize(neighbours.select("station_id", "neighbour_id"), "neighbours")
-    monthly = materialize(means.withColumn("adjusted_c", F.col("mean_c")), "monthly-means")
-    to_test, removed = neighbours, []
-    for number in range(1, max_passes + 1):
-        found = materialize(_find_shifts(monthly, to_test, test).withColumn("found_in_pass", F.lit(number)), "findings")
+    unbroken = {"adjusted_c": F.col("mean_c"), "segment_start": F.lit(None).cast("date")}
+    monthly = materialize(means.withColumns(unbroken), "monthly-means")
+    to_test, applied = neighbours, []
+    for _ in range(max_passes):
+        pairs = _neighbour_differences(monthly, to_test)
+        found = materialize(_measure_steps(pairs, _detect_steps(pairs, test), test), "findings")
         if found.isEmpty():
-            return Homogenized(monthly, stack([found, *removed]))
-        shifts = materialize(_strongest_nearby(found, to_test), "shifts")
-        removed.append(shifts)
-        monthly = materialize(_remove_shifts(monthly, shifts), "monthly-means")
-        affected = _links_to(shifts.select("station_id"), neighbours).select("station_id").union(found.select("station_id"))
-        to_test = materialize(neighbours.join(affected, "station_id", "left_semi"), "links-to-test")
-    log.warning("Shifts were still being found after %d passes; those found so far are corrected", max_passes)
-    return Homogenized(monthly, stack(removed))
+            break
+        accepted = materialize(_strongest_nearby(found, to_test), "accepted")
+        applied.append(accepted)
+        monthly = materialize(_correct(monthly, accepted), "monthly-means")
+        beside_corrected = _links_to(accepted.select("station_id"), neighbours)
+        in_question = beside_corrected.select("station_id").union(found.select("station_id"))
+        to_test = materialize(neighbours.join(in_question, "station_id", "left_semi"), "links-to-test")
+    else:
+        log.warning("Shifts were still being found after %d passes; those found so far are corrected", max_passes)
+    return Homogenized(monthly, _total_shifts(stack(applied or [found])))
 
 
 def homogenized_yearly_series(monthly: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,11 @@ def station_normals(means: DataFrame, min_years: int = MIN_YEARS_PER_NORMAL) ->
     )
 
 
-def departure_from_normal(value: str, min_years: int = MIN_YEARS_PER_NORMAL) -> Column:
-    """Window: a monthly value minus the station's average for that calendar month, null with too few years."""
-    same_month = Window.partitionBy("station_id", "month")
+def departure_from_normal(
+    value: str, min_years: int = MIN_YEARS_PER_NORMAL, record: Sequence[str] = ("station_id",)
+) -> Column:
+    """Window: a monthly value minus its record's average for that calendar month, null with too few years."""
+    same_month = Window.partitionBy(*record, "month")
     return F.when(F.count("*").over(same_month) >= min_years, F.col(value) - F.avg(value).over(same_month))
 
 

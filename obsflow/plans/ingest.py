@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import is_header
 from obsflow.operators.observations import triage_lines
-from obsflow.sources.archive import read_lines
+from obsflow.sources.archive import read_lines, replace_text_files
 from obsflow.sources.tables import replace_table
 
 OBSERVATIONS, QUARANTINE = "observations", "quarantine"
@@ -50,23 +50,13 @@ def run_compaction(spark: SparkSession, input_path: str, output_folder: str) ->
     """Regroup raw files into text files under ``year_label=YYYY``, and describe these as read back.
 
     Only headers and empty lines are dropped. Lines without a four-digit year go under ``unknown``.
-    Rebalancing sizes the files: small years share a task, and a large one is split over many.
     """
     line = F.col("line")
     year = F.nullif(F.regexp_extract(line, r"^[^,]*+,(\d{4})", 1), F.lit(""))
-    (
-        read_lines(spark, input_path)
-        .where((line != "") & ~is_header(line))
-        .select(line, F.coalesce(year, F.lit(UNKNOWN_YEAR)).alias("year_label"))
-        .hint("rebalance", "year_label")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year_label")
-        .text(output_folder)
-    )
-    written = spark.read.schema("value STRING, year_label STRING").text(output_folder)
-    return written.groupBy("year_label").agg(
+    data_lines = read_lines(spark, input_path).where((line != "") & ~is_header(line))
+    labelled = data_lines.select(line, F.coalesce(year, F.lit(UNKNOWN_YEAR)).alias("year_label"))
+    return replace_text_files(labelled, output_folder, "year_label").groupBy("year_label").agg(
         F.count("*").alias("line_count"),
-        F.count_distinct(F.substring_index("value", ",", 1)).alias("stations"),
-        F.sum(F.length("value")).alias("characters"),
+        F.count_distinct(F.substring_index(line, ",", 1)).alias("stations"),
+        F.sum(F.length(line)).alias("characters"),
     )

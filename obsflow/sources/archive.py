@@ -38,11 +38,22 @@ def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
     return _named_lines(reader.text(path, recursiveFileLookup=True))
 
 
+def _grouped_writer(lines: DataFrame, group: str) -> DataFrameWriter:
+    """Rebalancing sizes the files: small groups share a task, and a large one is split over many."""
+    return lines.select("line", group).hint("rebalance", group).write.partitionBy(group)
+
+
+def replace_text_files(lines: DataFrame, folder: str, group: str) -> DataFrame:
+    """Replace ``folder`` with text files under ``GROUP=VALUE``, and return ``line`` and the group as stored."""
+    spark, written = lines.sparkSession, lines.select("line", group)
+    _grouped_writer(lines, group).mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    return spark.read.schema(written.schema).text(folder) if files.list_folders(spark, folder) else written.limit(0)
+
+
 def unpack_lines(lines: DataFrame, folder: str) -> str:
     """Restore the text files of a line table in a new folder, and return the pattern that finds them.
 
-    Each archive file becomes a folder ``file_name=NAME`` with one part, or with several if it is too
-    large for one task.
+    Each archive file becomes a folder ``file_name=NAME`` with one part, or with several if it is large.
     """
-    lines.select("file_name", "line").hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
+    _grouped_writer(lines, "file_name").text(folder)
     return files.join(files.literal_pattern(folder), "*")

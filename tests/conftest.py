@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from obsflow.session import local_session
+from tests.awkward_archive import awkward_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def sample_data() -> Path:
     """The folder that holds the sample archives ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the rows of ``tests.awkward_archive``."""
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -1,0 +1,41 @@
+"""Every query copes with tables that have no rows, and the learned ones with awkward rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from obsflow.errors import NoReadingsError
+from obsflow.queries import modelling, steps
+from obsflow.queries.catalog import all_queries, has_sql, sql_for
+from tests.support import assert_rows, run_sql, write_data_folder
+
+QUERIES = {name: query for name, query in all_queries().items() if query.__module__ != steps.__name__}
+NEED_READINGS = ("job_yearly_by_year", "job_yearly_by_station", "job_archive_to_verdict")
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_without_rows(spark, empty_data, name):
+    if name in NEED_READINGS:
+        with pytest.raises(NoReadingsError):
+            QUERIES[name](spark, empty_data)
+    else:
+        assert_rows(QUERIES[name](spark, empty_data), run_sql(empty_data, sql_for(name)) if has_sql(name) else [])
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (modelling.homogenize_station_series, "homogenized_c"),
+        (modelling.anomaly_field_skill, "complete_mean_c"),
+        (modelling.cluster_station_climates, "distance"),
+        (modelling.station_adjusted_series, "adjusted_c"),
+    ],
+)
+def test_models_stay_finite_on_awkward_rows(spark, awkward_data, query, column):
+    values = query(spark, awkward_data).toPandas()[column]
+    assert len(values) and values.between(-100, 100).all()

@@ -6,8 +6,7 @@ import pyarrow as pa
 import pytest
 
 from obsflow.queries.catalog import all_queries, has_sql, sql_for
-from tests.awkward_archive import awkward_tables
-from tests.support import assert_rows, run_sql, settings, write_data_folder
+from tests.support import assert_rows, run_sql, settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
@@ -30,11 +29,6 @@ SESSION_SENSITIVE = (
 )
 
 
-@pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 def assert_matches_sql(spark, name, data_dir):
     def columns(table):
         return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
