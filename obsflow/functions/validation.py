@@ -14,67 +14,63 @@ from obsflow.functions.parsing import Field, field, is_header, split_fields
 FIRST_YEAR, LAST_YEAR = 1700, 2099
 OBSERVATION_KEY = ["station_id", "obs_date", "element"]
 
-# The grammar of the first four fields.
-_STATION = r"[A-Z0-9]{11}"
-_DATE = r"(?:17|18|19|20)\d\d[01]\d[0-3]\d"
+# Real YYYYMMDD dates from FIRST_YEAR to LAST_YEAR.
+_UP_TO_28TH = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])"
+_END_OF_MONTH = r"(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_DAY = r"(?<=0[48]|[2468][048]|[13579][26]|2000)0229"
+_DATE = rf"(?:19|20|18|17)\d\d(?:{_UP_TO_28TH}|{_END_OF_MONTH}|{_LEAP_DAY})"
+
+_STATION = r"[0-9A-Z]{11}"
 _ELEMENT = r"[A-Z0-9]{4}"
 _VALUE = r"-?\d{1,5}"
 _MISSING = r"-0?9999"
 
 _FIELD_END = r"(?:,|\z)"
 _UP_TO_VALUE = rf"^{_STATION},{_DATE},{_ELEMENT},(?!{_MISSING}{_FIELD_END}){_VALUE}"
-_WELL_FORMED = _UP_TO_VALUE + _FIELD_END
-_WELL_FORMED_UNFLAGGED = rf"{_UP_TO_VALUE}(?:\z|,[^,]*+(?:\z|,{_FIELD_END}))"
+_VALID = _UP_TO_VALUE + _FIELD_END
+_VALID_UNFLAGGED = rf"{_UP_TO_VALUE}(?:,[^,]*+(?:,{_FIELD_END}|\z)|\z)"
+
+
+def is_observation(line: Column) -> Column:
+    """Whether station and element are well formed, the date is real and the value a usable integer."""
+    return line.rlike(_VALID)
 
 
-def _calendar_date(text: Column, start: int) -> Column:
-    """The YYYYMMDD date at position ``start``, null if the calendar has no such day."""
-    parts = [F.substring(text, start, 4), F.substring(text, start + 4, 2), F.substring(text, start + 6, 2)]
-    return F.concat_ws("-", *parts).try_cast("date")
+def is_unflagged_observation(line: Column) -> Column:
+    """Whether the line is a valid observation whose quality flag is empty or absent."""
+    return line.rlike(_VALID_UNFLAGGED)
 
 
 def observation_columns(line: Column) -> dict[str, Column]:
-    """Key and unscaled value of a valid observation. They are meaningless for other lines."""
+    """Key and unscaled value of a valid observation. For other lines they are meaningless, but never fail."""
+    year_month_day = (F.substring(line, start, width) for start, width in ((13, 4), (17, 2), (19, 2)))
     return {
         "station_id": F.substring(line, 1, 11),
-        "obs_date": _calendar_date(line, 13),
+        "obs_date": F.concat_ws("-", *year_month_day).try_cast("date"),
         "element": F.substring(line, 22, 4),
         "data_value": F.substring_index(F.substring(line, 27, 6), ",", 1).try_cast("int"),
     }
 
 
-def flag_columns(line: Column) -> dict[str, Column]:
-    """The four optional fields as written, null when empty or absent."""
-    fields = split_fields(line, last=Field.OBS_TIME)
+def flag_columns(fields: Column | str) -> dict[str, Column]:
+    """The four optional fields of a split line as written, null when empty or absent."""
     optional = (Field.M_FLAG, Field.Q_FLAG, Field.S_FLAG, Field.OBS_TIME)
     return {position.name.lower(): F.nullif(field(position, fields), F.lit("")) for position in optional}
 
 
-def is_observation(line: Column) -> Column:
-    """Whether station and element are well formed, the date is real and the value a usable integer."""
-    return line.rlike(_WELL_FORMED) & observation_columns(line)["obs_date"].isNotNull()
-
-
-def is_unflagged_observation(line: Column) -> Column:
-    """Whether the line is a valid observation whose quality flag is empty or absent."""
-    return line.rlike(_WELL_FORMED_UNFLAGGED) & observation_columns(line)["obs_date"].isNotNull()
-
-
 def rejection_reason(line: Column) -> Column:
-    """The first thing that keeps a line from being a valid observation, null if nothing does."""
+    """The first thing that is wrong with a line that is no valid observation."""
     fields = split_fields(line, last=Field.VALUE)
 
     def matches(position: Field, grammar: str) -> Column:
         return field(position, fields).rlike(rf"^{grammar}\z")
 
-    real_date = matches(Field.DATE, _DATE) & _calendar_date(field(Field.DATE, fields), 1).isNotNull()
     return (
-        F.when(is_observation(line), F.lit(None))
-        .when(line.isNull() | (line == ""), "blank")
+        F.when(line.isNull() | (line == ""), "blank")
         .when(is_header(line), "header")
         .when(field(Field.VALUE, fields).isNull(), "too_short")
         .when(~matches(Field.STATION, _STATION), "bad_station")
-        .when(~real_date, "bad_date")
+        .when(~matches(Field.DATE, _DATE), "bad_date")
         .when(~matches(Field.ELEMENT, _ELEMENT), "bad_element")
         .when(matches(Field.VALUE, _MISSING), "missing_value")
         .otherwise("bad_value")

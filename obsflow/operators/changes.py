@@ -70,11 +70,11 @@ def latest_changes(usable: DataFrame) -> DataFrame:
     return _as_state(winners.select(*OBSERVATION_KEY, "winner.*"))
 
 
-def apply_changes(state: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge two tables in ``STATE_SCHEMA`` with one row per key each. The later revision of a key wins."""
+def apply_changes(state: DataFrame, usable: DataFrame) -> DataFrame:
+    """Merge changes into a table in ``STATE_SCHEMA``. The latest revision of a key wins, stored or arriving."""
     stored, arriving = (
         side.select(*OBSERVATION_KEY, F.struct(*_REVISION).alias(name))
-        for side, name in ((state, "stored"), (latest, "arriving"))
+        for side, name in ((state, "stored"), (latest_changes(usable), "arriving"))
     )
     merged = stored.join(arriving, OBSERVATION_KEY, "full").withColumn("winner", F.greatest("stored", "arriving"))
     return _as_state(merged.select(*OBSERVATION_KEY, "winner.*"))
@@ -108,4 +108,4 @@ def observation_history(daily_values: DataFrame, changes: DataFrame) -> DataFram
 def values_as_of(daily_values: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The ``current_values`` after only those changes that had been issued by ``moment``."""
     issued = usable_changes(changes.where(F.col("issued_at") <= moment))
-    return current_values(apply_changes(archived_state(daily_values), latest_changes(issued)))
+    return current_values(apply_changes(archived_state(daily_values), issued))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions.parsing import from_tenths
+from obsflow.functions.parsing import Field, from_tenths, split_fields
 from obsflow.functions.validation import (
     OBSERVATION_KEY,
     flag_columns,
@@ -41,7 +41,7 @@ def _of_elements(lines: DataFrame, elements: Sequence[str] | None) -> DataFrame:
 def valid_observations(lines: DataFrame, elements: Sequence[str] | None = None) -> DataFrame:
     """The valid observations with all eight typed fields. Repeated and flagged ones stay."""
     line = F.col("line")
-    columns = observation_columns(line) | flag_columns(line)
+    columns = observation_columns(line) | flag_columns(split_fields(line, last=Field.OBS_TIME))
     return _of_elements(lines, elements).where(is_observation(line)).withColumns(columns).select(*columns)
 
 
@@ -54,12 +54,12 @@ def unflagged_observations(lines: DataFrame, elements: Sequence[str] | None = No
 
 def triage_lines(lines: DataFrame) -> DataFrame:
     """One row per line: its typed fields if it is valid, else its ``file_name``, ``line`` and ``reason``."""
-    line, valid = F.col("line"), F.col("reason").isNull()
-    typed = observation_columns(line) | flag_columns(line)
-    return lines.withColumn("reason", rejection_reason(line)).select(
+    line, valid = F.col("line"), F.col("valid")
+    typed = observation_columns(line) | flag_columns("fields")
+    rejected = {"file_name": F.col("file_name"), "line": line, "reason": rejection_reason(line)}
+    return lines.withColumns({"valid": is_observation(line), "fields": split_fields(line, last=Field.OBS_TIME)}).select(
         *(F.when(valid, column).alias(name) for name, column in typed.items()),
-        *(F.when(~valid, F.col(name)).alias(name) for name in ("file_name", "line")),
-        "reason",
+        *(F.when(~valid, column).alias(name) for name, column in rejected.items()),
     )
 
 

@@ -19,23 +19,37 @@ from obsflow.sources import files
 from obsflow.sources.tables import CHANGE_SCHEMA, append_new_rows, read_or_empty
 from obsflow.sources.versioned import VersionedTable
 
+# Pending changes are folded into the values once they reach this share of them, or this many batches.
+FOLD_SHARE = 0.05
+FOLD_BATCHES = 200
+
 _QUARANTINE_SCHEMA = f"{CHANGE_SCHEMA}, reason STRING"
 _SERIES_SCHEMA = "year INT, days BIGINT, avg_temp DOUBLE, values_version INT"
 
 
 class DailyStore:
-    """The tables ``values``, ``series`` and ``quarantine`` under one folder, for all or the given elements."""
+    """The tables ``values``, ``pending``, ``series`` and ``quarantine`` in a folder, for all or some elements.
+
+    Corrections are scattered over all years, so rewriting the touched years for each small batch would
+    rewrite everything every time. Small batches wait in ``pending`` instead, where readers see them at
+    once, until there are enough to be worth a rewrite.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, elements: Sequence[str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, elements: Sequence[str] | None = None, fold_share: float = FOLD_SHARE
+    ) -> None:
         self._spark = spark
         self._elements = elements
+        self._fold_share = fold_share
         self._quarantine_path = files.join(folder, "quarantine")
         self._series = VersionedTable(spark, files.join(folder, "series"), _SERIES_SCHEMA)
+        self._pending = VersionedTable(spark, files.join(folder, "pending"), feed.STATE_SCHEMA)
         self.table = VersionedTable(spark, files.join(folder, "values"), feed.STATE_SCHEMA, partition="year")
 
     def load(self, lines: DataFrame) -> None:
-        """Start over from the daily values of raw archive lines."""
+        """Start over from the daily values of raw archive lines, forgetting all changes."""
         self.table.replace(feed.archived_state(daily_values(lines, self._elements)))
+        self._pending.drain(lambda _: None)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the usable changes, and add the others to the quarantine."""
@@ -43,11 +57,25 @@ class DailyStore:
         usable = feed.usable_changes(changes)
         if self._elements is not None:
             usable = usable.where(F.col("element").isin(*self._elements))
-        self.table.merge(feed.latest_changes(usable), feed.apply_changes)
+        batches = self._pending.append(feed.latest_changes(usable))
+        # Both counts come from Parquet footers.
+        if batches >= FOLD_BATCHES or self._pending.read().count() >= self._fold_share * self.table.read().count():
+            self.fold_pending()
+
+    def fold_pending(self) -> None:
+        """Rewrite the years that pending changes touch, so that ``values`` alone is current."""
+        self._pending.drain(lambda pending: self.table.merge(pending, feed.apply_changes))
+
+    def state(self) -> DataFrame:
+        """The latest revision of every key, removals included."""
+        # Read in this order, a fold in between shows its changes twice, which is harmless, and never not at all.
+        pending = self._pending.read()
+        stored = self.table.read()
+        return feed.apply_changes(stored, pending)
 
     def values(self) -> DataFrame:
         """The current daily values, each with the change that set it, if any."""
-        return feed.current_values(self.table.read())
+        return feed.current_values(self.state())
 
     def quarantine(self) -> DataFrame:
         """Every unusable change seen so far, once, with its reason."""
@@ -58,6 +86,7 @@ class DailyStore:
 
         Each row records the version of the values behind it, so only years rewritten since are read.
         """
+        self.fold_pending()
         stored, version = self._series.read(), self.table.version()
         reflected = stored.agg(F.max("values_version")).first()[0] or 0
         if reflected < version:

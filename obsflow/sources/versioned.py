@@ -2,7 +2,8 @@
 
 Overwriting a table in place loses it if the job stops halfway. Here an update writes only the
 partitions that it changes, into a folder of its own, and then publishes a small manifest that names
-the current folder of every partition. Until then readers, and a rerun, see the version before.
+the current folder of every partition. Until then readers, and a rerun, see the version before. Of two
+writers that race, the slower fails with ``FileExistsError`` and can be run again.
 """
 
 from __future__ import annotations
@@ -60,22 +61,34 @@ class VersionedTable:
         """Publish ``rows`` as the whole table."""
         self._publish(rows, self.version() + 1, kept={})
 
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` to an unpartitioned table, and return the number of loads that it now consists of."""
+        if self.partition:
+            raise ValueError("A partitioned table is updated by merging, not by appending")
+        version = self.version()
+        earlier = self._folders(version)
+        self._publish(rows, version + 1, earlier)
+        return len(earlier) + 1
+
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``.
 
-        If another writer publishes first, this fails with ``FileExistsError`` and can be run again.
+        ``updates`` is read more than once, so it should be stored or persisted.
         """
         version = self.version()
         folders = self._folders(version)
-        updates = updates.persist()
-        try:
-            touched = {f"{self.partition}={row[0]}" for row in updates.select(self.partition).distinct().collect()}
-            if touched:
-                stored = self._read_folders(folders[name] for name in touched & folders.keys())
-                kept = {name: folders[name] for name in folders.keys() - touched}
-                self._publish(combine(stored, updates), version + 1, kept)
-        finally:
-            updates.unpersist()
+        touched = {f"{self.partition}={row[0]}" for row in updates.select(self.partition).distinct().collect()}
+        if touched:
+            stored = self._read_folders(folders[name] for name in touched & folders.keys())
+            kept = {name: folders[name] for name in folders.keys() - touched}
+            self._publish(combine(stored, updates), version + 1, kept)
+
+    def drain(self, consume: Callable[[DataFrame], None]) -> None:
+        """Hand all rows to ``consume``, unless nothing is stored, and then publish an empty version."""
+        version = self.version()
+        if folders := self._folders(version):
+            consume(self._read_folders(folders.values()))
+            self._write_manifest(version + 1, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use. A retention job may remove them; this class never does."""
@@ -92,15 +105,22 @@ class VersionedTable:
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = sorted(files.join(self.path, folder) for folder in folders)
         reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*paths).drop("load") if paths else reader.parquet()
+        if not paths:
+            # The limit tells the optimizer that the table is empty, so that joins with it vanish.
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*paths).drop("load")
 
     def _publish(self, rows: DataFrame, version: int, kept: dict[str, str]) -> None:
         load = f"load=v{version}-{uuid.uuid4().hex}"
         target = files.join(self.path, load)
         if self.partition:
             rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(target)
+            names = [name for name in files.list_folders(self.spark, target) if name.startswith(f"{self.partition}=")]
+            written = {name: files.join(load, name) for name in names}
         else:
             rows.write.parquet(target)
-        written = files.list_folders(self.spark, target) if self.partition else [""]
-        folders = kept | {name: files.join(load, name) for name in written if not name.startswith("_")}
+            written = {load: load}
+        self._write_manifest(version, kept | written)
+
+    def _write_manifest(self, version: int, folders: dict[str, str]) -> None:
         files.write_marker(self.spark, self._manifest_path(version), json.dumps(folders, sort_keys=True))

@@ -53,7 +53,7 @@ def upsert_job(changes: DataFrame, folder: str) -> StreamJob:
     store = DailyStore(changes.sparkSession, folder)
 
     def read() -> DataFrame:
-        state = store.table.read().withColumn("removed", F.col("data_value").isNull())
+        state = store.state().withColumn("removed", F.col("data_value").isNull())
         return state.select("station_id", "obs_date", "element", "change_id", "issued_at", "data_value", "removed")
 
     return StreamJob(changes, folder, "append", store.merge, read)
@@ -116,13 +116,13 @@ def station_sessions_job(changes: DataFrame, folder: str, gap_hours: int = SESSI
     def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, ["station_id", "slot"], "left_anti").unionByName(changed)
 
-    return StreamJob(
-        spans,
-        folder,
-        "update",
-        store_batch=lambda batch: table.merge(batch, replace_changed),
-        read=lambda: _join_spans(table.read(), gap_micros),
-    )
+    def store_spans(batch: DataFrame) -> None:
+        try:
+            table.merge(batch.persist(), replace_changed)
+        finally:
+            batch.unpersist()
+
+    return StreamJob(spans, folder, "update", store_spans, lambda: _join_spans(table.read(), gap_micros))
 
 
 def record_alerts_job(changes: DataFrame, records: DataFrame, folder: str) -> StreamJob:

@@ -9,8 +9,9 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from obsflow.operators.observations import daily_values, element_months, triage_lines, unpack_days
+from obsflow.operators.observations import daily_values, element_months, triage_lines, unpack_days, valid_observations
 from obsflow.operators.readings import QualityRule, in_degrees, parse_readings
 from obsflow.operators.series import yearly_mean
 from tests.support import HEADER, INF, NAN, assert_rows, daily_lines, line, lines_frame, rows, station
@@ -89,6 +90,13 @@ def test_each_invalid_line_gets_its_first_reason(spark):
     assert_rows(triaged.select("line", "reason"), [(reason and text, reason) for text, reason in reasons.items()])
 
 
+def test_exactly_the_real_dates_of_four_centuries_are_valid(spark):
+    candidates = spark.range(16_900_000, 21_100_000).where("id % 10000 < 1400")
+    valid = valid_observations(candidates.select(F.format_string(f"{ID},%d,TMAX,1", "id").alias("line")))
+    summary = valid.agg(F.count("*"), F.count_distinct("obs_date"), F.min("obs_date"), F.max("obs_date"))
+    assert_rows(summary, [(146_097, 146_097, date(1700, 1, 1), date(2099, 12, 31))])
+
+
 def test_packing_by_month_loses_no_daily_value(spark):
     lines = daily_lines(ID, date(1999, 12, 25), [None if day % 5 == 0 else day - 30 for day in range(100)])
     lines += [line(ID, date(2000, 2, 29), value, q_flag=flag) for value, flag in ((500, ""), (400, ""), (900, "X"))]

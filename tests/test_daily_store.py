@@ -9,7 +9,7 @@ import pytest
 from obsflow.plans.daily_store import DailyStore
 from obsflow.sources import files
 from obsflow.sources.versioned import VersionedTable
-from tests.support import assert_rows, at, changes_frame, line, lines_frame, station
+from tests.support import assert_rows, at, changes_frame, line, lines_frame, rows, station
 
 ID = station(1)
 KEPT, REVISED, WITHDRAWN, ADDED = date(1950, 1, 1), date(1960, 1, 1), date(1970, 1, 1), date(2025, 1, 1)
@@ -34,10 +34,6 @@ def store(spark, tmp_path):
     return loaded
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 @pytest.mark.parametrize(
     "batches",
     [[CHANGES, CHANGES], [CHANGES[4:], CHANGES[1:2], [], CHANGES[:1] + CHANGES[2:4]]],
@@ -52,12 +48,19 @@ def test_order_and_batching_do_not_matter(spark, store, batches):
     assert_rows(store.quarantine().select("change_id", "reason"), [(7, "bad_change_type"), (8, "blank")])
 
 
-def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, store, monkeypatch):
-    before = store.values().toArrow()
+@pytest.mark.parametrize("stopped_at", ["pending/_versions/0000000001", "values/_versions", "pending/_versions/0000000002"])
+def test_a_stopped_merge_shows_all_or_nothing_and_can_be_rerun(spark, store, monkeypatch, stopped_at):
+    before, write_marker = rows(store.values()), files.write_marker
+
+    def stop_before_publishing(session, path, text):
+        if stopped_at in path:
+            raise InterruptedError
+        write_marker(session, path, text)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_marker", stop)
+        patch.setattr(files, "write_marker", stop_before_publishing)
         store.merge(changes_frame(spark, CHANGES))
-    assert_rows(store.values(), before)
+    assert rows(store.values()) in (before, VALUES)
 
     store.merge(changes_frame(spark, CHANGES))
     assert_rows(store.values(), VALUES)
@@ -81,6 +84,18 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, store):
     assert_rows(store.table.read(version=1).select("data_value"), [(10,), (20,), (30,)])
 
 
+def test_small_batches_are_visible_without_a_rewrite(spark, store, tmp_path):
+    patient = DailyStore(spark, str(tmp_path), fold_share=10)
+    for batch in (CHANGES[4:], CHANGES[1:2], CHANGES):
+        patient.merge(changes_frame(spark, batch))
+    assert store.table.version() == 1
+    assert_rows(store.values(), VALUES)
+
+    store.fold_pending()
+    assert store.table.version() == 2
+    assert_rows(store.values(), VALUES)
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "value INT, year INT", partition="year")
 
