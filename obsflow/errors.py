@@ -6,7 +6,7 @@ class ObsflowError(Exception):
 
 
 class ConfigurationError(ObsflowError):
-    """A setting that the job needs is absent or contradicts earlier output."""
+    """A setting that the job needs is absent, unsafe, or at odds with earlier output."""
 
 
 class NoReadingsError(ObsflowError):

@@ -89,8 +89,9 @@ def reconstruct_field(cells: DataFrame, degrees: int = CELL_DEGREES) -> DataFram
     def krige(year: pd.DataFrame) -> pd.DataFrame:
         shape, values = [best[name] for name in _SHAPE], year["anomaly_c"].to_numpy()
         precision = np.linalg.inv(correlation(chords_km(year, year), *shape))
-        weights, own_precision = precision @ values, precision.diagonal()
-        observed = year.assign(observed=True, estimate_c=values - weights / own_precision, unexplained=1 / own_precision)
+        # Leaving a cell out needs no second fit: the inverse's diagonal gives its estimate and variance.
+        weights, left_out = precision @ values, 1 / precision.diagonal()
+        observed = year.assign(observed=True, estimate_c=values - weights * left_out, unexplained=left_out)
 
         axes = {"latitude": np.arange(-90, 90, degrees), "longitude": np.arange(-180, 180, degrees)}
         grid = pd.MultiIndex.from_product([edges + degrees / 2 for edges in axes.values()], names=list(axes))

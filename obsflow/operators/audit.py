@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import decade
+from obsflow.functions.names import country_code
 from obsflow.functions.numeric import is_finite, percentage, sum_if, weighted_mean
 from obsflow.functions.parsing import (
     MISSING_VALUE,
@@ -17,7 +18,7 @@ from obsflow.functions.parsing import (
     is_number,
     year_text,
 )
-from obsflow.functions.validation import OBSERVATION_KEY, is_observation, observation_columns
+from obsflow.functions.validation import OBSERVATION_KEY, is_observation, observation_columns, rejection_reason
 from obsflow.operators.observations import valid_observations
 from obsflow.operators.readings import (
     BY_STATION,
@@ -28,6 +29,7 @@ from obsflow.operators.readings import (
     stack_layouts,
     with_fields,
 )
+from obsflow.operators.reports import stack
 
 
 def line_outcomes(year_lines: DataFrame, station_lines: DataFrame, element: str = TMAX) -> DataFrame:
@@ -143,3 +145,39 @@ def cleaning_rule_sensitivity(lines: DataFrame) -> DataFrame:
             mean(F.when(lenient, 1)).alias("avg_distinct"),
         )
     )
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Per file and reason, how many lines an ingest would quarantine, and the first of them in text order."""
+    line = F.col("line")
+    return (
+        lines.where(~is_observation(line))
+        .groupBy("file_name", rejection_reason(line).alias("reason"))
+        .agg(F.count("*").alias("line_count"), F.min(line).alias("example"))
+    )
+
+
+def metadata_mismatches(
+    lines: DataFrame, stations: DataFrame, countries: DataFrame, element_units: DataFrame
+) -> DataFrame:
+    """The station, country and element codes that are in use but ``unlisted``, or listed but ``unused``.
+
+    Observations with unlisted codes silently drop out of every analysis that needs a position or a unit.
+    """
+    station_id, count = F.col("station_id"), F.col("count")
+    codes = {"station": station_id, "country": country_code(station_id), "element": F.col("element")}
+    listings = {
+        "station": stations.select("station_id"),
+        "country": countries.select("country_code"),
+        "element": element_units.select("element_code"),
+    }
+    per_station = valid_observations(lines).groupBy("station_id", "element").count()
+    used = per_station.withColumns(codes).unpivot("count", list(codes), "kind", "code")
+    listed = stack(table.toDF("code").withColumn("kind", F.lit(kind)) for kind, table in listings.items())
+    problem = F.when(F.count(count) == 0, "unused").when(F.count(count) == F.count("*"), "unlisted")
+    return (
+        used.unionByName(listed, allowMissingColumns=True)
+        .groupBy("kind", "code")
+        .agg(problem.alias("problem"), F.zeroifnull(F.sum(count)).alias("observations"))
+        .where(F.col("problem").isNotNull())
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.numeric import is_finite, sum_if
@@ -11,25 +11,35 @@ from obsflow.operators.reports import stack
 from obsflow.workspace import materialize
 
 
-def _clip_once(kept: DataFrame, sigmas: float) -> DataFrame:
-    """Per year of a histogram: its moments, the count of its ``outliers``, and the range of the others.
+def _totals(keep: Column) -> list[Column]:
+    """Aggregates over the histogram rows to ``keep``: how many readings, their sum and their range."""
+    number, copies = F.when(keep, F.col("number")), F.col("copies")
+    return [
+        sum_if(keep, copies).alias("kept"),
+        F.sum(number * copies).alias("total"),
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
+    ]
+
+
+def _clip_once(histogram: DataFrame, years: DataFrame, sigmas: float) -> DataFrame:
+    """From the ``_totals`` of some years: their ``squares``, their ``outliers`` and the totals of the rest.
 
     Deviations are scaled by the count, which keeps whole numbers whole: a reading exactly on the limit
     is seen to be so, and stays. The per-year tables are broadcast, as there are at most 10,999 years.
     """
-    number, copies, count = F.col("number"), F.col("copies"), F.col("kept")
-    totals = kept.groupBy("year").agg(F.sum(copies).alias("kept"), F.sum(number * copies).alias("total"))
-    centred = kept.join(F.broadcast(totals), "year").withColumn("square", F.pow(count * number - F.col("total"), 2))
-    spreads = centred.groupBy("year").agg(F.sum(copies * F.col("square")).alias("squares"))
-    outlier = count * F.col("square") > sigmas**2 * F.col("squares")
+    number, copies, count, square = F.col("number"), F.col("copies"), F.col("kept"), F.col("square")
+    centred = (
+        histogram.join(F.broadcast(years.select("year", "readings", "kept", "total", "low", "high")), "year")
+        .where(number.between(F.col("low"), F.col("high")))
+        .withColumn("square", F.pow(count * number - F.col("total"), 2))
+    )
+    spreads = centred.groupBy("year").agg(F.sum(copies * square).alias("squares"))
+    outlier = count * square > sigmas**2 * F.col("squares")
     return (
         centred.join(F.broadcast(spreads), "year")
-        .groupBy("year", "kept", "total", "squares")
-        .agg(
-            sum_if(outlier, copies).alias("outliers"),
-            F.min(F.when(~outlier, number)).alias("low"),
-            F.max(F.when(~outlier, number)).alias("high"),
-        )
+        .groupBy("year", "readings", "squares")
+        .agg(sum_if(outlier, copies).alias("outliers"), *_totals(~outlier))
     )
 
 
@@ -37,27 +47,22 @@ def clipped_yearly_mean(readings: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """Remove the readings beyond ``sigmas`` deviations from their year's mean until none is left.
 
     The readings are scanned once, into a histogram. What a year still keeps is always one range of
-    values, so each pass needs only the histogram and two numbers for each year that has not settled.
+    values, so each pass needs only the histogram and one row for each year that has not settled.
     """
     if sigmas <= 1:
         raise ValueError("sigmas must exceed 1, or a year could lose all its readings")
-    number, count = F.col("number"), F.col("kept")
-    histogram = readings.where(is_finite(number)).groupBy("year", "number").agg(F.count("*").alias("copies"))
+    histogram = readings.where(is_finite(F.col("number"))).groupBy("year", "number").agg(F.count("*").alias("copies"))
     histogram = materialize(histogram, "histogram")
 
+    unsettled = histogram.groupBy("year").agg(F.sum("copies").alias("readings"), *_totals(F.lit(True)))
     settled: list[DataFrame] = []
-    kept = histogram
-    while True:
-        clipped = materialize(_clip_once(kept, sigmas), "clipped-years")
+    while not settled or not unsettled.isEmpty():
+        clipped = materialize(_clip_once(histogram, unsettled, sigmas), "clipped-years")
         settled.append(clipped.where(F.col("outliers") == 0).withColumn("rounds", F.lit(len(settled))))
-        ranges = clipped.where(F.col("outliers") > 0).select("year", "low", "high")
-        if ranges.isEmpty():
-            break
-        in_range = histogram.join(F.broadcast(ranges), "year").where(number.between(F.col("low"), F.col("high")))
-        kept = in_range.select(*histogram.columns)
+        unsettled = clipped.where(F.col("outliers") > 0)
 
-    all_readings = histogram.groupBy("year").agg(F.sum("copies").alias("readings"))
-    return stack(settled).join(all_readings, "year").select(
+    count = F.col("kept")
+    return stack(settled).select(
         "year",
         "kept",
         (F.col("readings") - count).alias("removed"),

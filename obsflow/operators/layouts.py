@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.agreement import PASS_THRESHOLD_PCT, TOLERANCE, passes, within_tolerance
-from obsflow.functions.numeric import percentage, sum_if, weighted_mean
+from obsflow.functions.numeric import is_finite, percentage, sum_if, weighted_mean
 from obsflow.functions.parsing import from_tenths
 from obsflow.functions.validation import OBSERVATION_KEY
 from obsflow.operators.observations import unflagged_observations
 from obsflow.operators.readings import BY_STATION, BY_YEAR, QualityRule, layout_readings, stack_layouts
 from obsflow.operators.series import scalable_elements
+from obsflow.workspace import materialize
 
 
 def _from(layout: str, column: str) -> Column:
@@ -136,3 +137,41 @@ def explain_yearly_gap(year_lines: DataFrame, station_lines: DataFrame) -> DataF
         "unpaired_years",
         "unpaired_stations",
     )
+
+
+def gap_by_station(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
+    """Each station's ``contribution_c`` to its year's ``total_gap``, by-station mean minus by-year mean.
+
+    A station's pull on a mean is the sum of its departures from the by-year mean, over that side's
+    count of readings. Its contribution is the difference of its two pulls; a year's contributions add
+    up to the gap. Years that lack a finite mean on either side have no gap to explain.
+    """
+    sides = (BY_STATION, BY_YEAR)
+    counts, sums = ([f"{measure}_{layout}" for layout in sides] for measure in ("count", "sum"))
+    stations = (
+        layout_readings(year_lines, station_lines)
+        .groupBy("year", "station_id")
+        .agg(
+            *(F.count(_from(layout, "number")).alias(name) for layout, name in zip(sides, counts)),
+            *(sum_if(F.col("layout") == layout, F.col("number")).alias(name) for layout, name in zip(sides, sums)),
+        )
+    )
+    stations = materialize(stations, "station-year-sums")
+    years = stations.groupBy("year").agg(*(F.sum(name).alias(f"all_{name}") for name in counts + sums))
+
+    def mean(layout: str) -> Column:
+        return F.try_divide(f"all_sum_{layout}", f"all_count_{layout}")
+
+    def pull(layout: str) -> Column:
+        return F.try_divide(F.col(f"sum_{layout}") - F.col(f"count_{layout}") * mean(BY_YEAR), f"all_count_{layout}")
+
+    gaps = years.withColumn("total_gap", from_tenths(mean(BY_STATION) - mean(BY_YEAR)))
+    # There are at most 10,999 years, which bounds the broadcast.
+    return stations.join(F.broadcast(gaps.where(is_finite(F.col("total_gap")))), "year").select(
+        "year",
+        "station_id",
+        F.col(f"count_{BY_STATION}").alias("readings_from_stations"),
+        F.col(f"count_{BY_YEAR}").alias("readings_from_years"),
+        from_tenths(pull(BY_STATION) - pull(BY_YEAR)).alias("contribution_c"),
+        "total_gap",
+    )

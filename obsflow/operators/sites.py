@@ -55,7 +55,9 @@ def _adjacent_cubes(cubes: DataFrame, link_m: int) -> DataFrame:
         F.col("box").alias("box_a"),
         F.explode(cubes_within(member, reach, 2 * reach)).alias("block"),
     )
-    index = cubes.select(F.col("cube").alias("b"), F.col("box").alias("box_b"), cube_of(member, 2 * reach).alias("block"))
+    index = cubes.select(
+        F.col("cube").alias("b"), F.col("box").alias("box_b"), cube_of(member, 2 * reach).alias("block")
+    )
     return probes.join(index, "block").where(F.col("a") < F.col("b"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.parsing import is_header
 from obsflow.operators.observations import triage_lines
 from obsflow.sources.archive import read_lines, replace_text_files
+from obsflow.sources.files import require_outside
 from obsflow.sources.tables import replace_table
 
 OBSERVATIONS, QUARANTINE = "observations", "quarantine"
@@ -32,6 +33,7 @@ def run_ingest(spark: SparkSession, input_path: str, output_folder: str, *, regr
     both. Per-year files need no shuffle. Set ``regroup`` for input in which each file mixes many years,
     or every task will write a small file for every year.
     """
+    require_outside(spark, input_path, output_folder)
     partitions = {
         "output": F.when(F.col("reason").isNull(), OBSERVATIONS).otherwise(QUARANTINE),
         "year": F.year("obs_date"),
@@ -51,6 +53,7 @@ def run_compaction(spark: SparkSession, input_path: str, output_folder: str) ->
 
     Only headers and empty lines are dropped. Lines without a four-digit year go under ``unknown``.
     """
+    require_outside(spark, input_path, output_folder)
     line = F.col("line")
     year = F.nullif(F.regexp_extract(line, r"^[^,]*+,(\d{4})", 1), F.lit(""))
     data_lines = read_lines(spark, input_path).where((line != "") & ~is_header(line))

@@ -48,6 +48,7 @@ def run_spot_check(
 
 def run_chart_series(spark: SparkSession, result_folder: str, label: str, output_folder: str) -> Delivery:
     """Deliver a stored series as labelled, year-ordered chart points. Without a result, write nothing."""
+    files.require_outside(spark, result_folder, output_folder)
     try:
         series = read_series(spark, result_folder)
     except MissingResultError as error:

@@ -8,7 +8,19 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.queries import climate, curation, estimates, jobs, modelling, network, quality, runs, steps, streams, yearly
+from obsflow.queries import (
+    climate,
+    curation,
+    estimates,
+    jobs,
+    modelling,
+    network,
+    quality,
+    runs,
+    steps,
+    streams,
+    yearly,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

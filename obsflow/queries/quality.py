@@ -22,6 +22,17 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_files(*inputs.both_layouts(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an ingest would quarantine from each file and why, with an example line to send to the provider."""
+    return audit.quarantine_report(inputs.lines(spark, data_dir))
+
+
+def metadata_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations, countries and elements that observations use but no table lists, and the reverse."""
+    listings = (read_table(spark, data_dir, name) for name in ("stations", "countries", "element_units"))
+    return audit.metadata_mismatches(inputs.lines(spark, data_dir), *listings)
+
+
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations reported more than once, and whether their values conflict."""
     return audit.duplicate_observations(inputs.lines(spark, data_dir))

@@ -5,7 +5,8 @@ WITH raw AS (
 ),
 parsed AS (
     SELECT layout, file_name, count(*) AS valid, min(obs_date) AS first_date, max(obs_date) AS last_date,
-        count(*) FILTER (file_name <> if(layout = 'by_year', strftime(obs_date, '%Y'), station_id) || '.csv') AS misfiled
+        count(*) FILTER (file_name <> if(layout = 'by_year', strftime(obs_date, '%Y'), station_id) || '.csv')
+            AS misfiled
     FROM valid_lines GROUP BY ALL
 )
 SELECT layout, file_name, line_count, headers, coalesce(valid, 0) AS valid, coalesce(misfiled, 0) AS misfiled,

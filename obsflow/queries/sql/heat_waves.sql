@@ -2,7 +2,8 @@ WITH thresholds AS (
     SELECT station_id, min(temp_c) AS threshold_c
     FROM (
         FROM daily_tmax
-        QUALIFY 10 * count(*) OVER (PARTITION BY station_id ORDER BY tenths) >= 9 * count(*) OVER (PARTITION BY station_id)
+        QUALIFY 10 * count(*) OVER (PARTITION BY station_id ORDER BY tenths)
+            >= 9 * count(*) OVER (PARTITION BY station_id)
     )
     GROUP BY ALL
 ),

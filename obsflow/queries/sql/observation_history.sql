@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT station_id, obs_date, element,
-        CAST(row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY issued_at, change_id) AS INT) AS version,
+        row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY issued_at, change_id)::INT AS version,
         data_value, issued_at AS valid_from
     FROM usable_changes
     UNION ALL

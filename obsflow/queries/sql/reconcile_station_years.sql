@@ -2,7 +2,8 @@ WITH sides AS (
     SELECT layout, f[1] AS station_id, year, count(*) AS readings, sum(number) / count(*) / 10 AS avg_temp
     FROM tmax_readings GROUP BY ALL
 )
-SELECT station_id, year, coalesce(s.readings, 0) AS readings_from_stations, coalesce(y.readings, 0) AS readings_from_years,
+SELECT station_id, year,
+    coalesce(s.readings, 0) AS readings_from_stations, coalesce(y.readings, 0) AS readings_from_years,
     s.avg_temp AS avg_temp_from_stations, y.avg_temp AS avg_temp_from_years,
     CASE WHEN y.readings IS NULL THEN 'only_stations'
         WHEN s.readings IS NULL THEN 'only_years'

@@ -12,7 +12,8 @@ split_lines AS (
         string_split(line, ',') AS f,
         CASE WHEN regexp_full_match(left(f[2], 4), '\s*[+-]?[0-9]+\s*')
             THEN TRY_CAST(left(f[2], 4) AS INT) END AS year,
-        CASE WHEN regexp_full_match(lower(f[4]), '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*')
+        CASE WHEN regexp_full_match(
+                lower(f[4]), '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*')
             THEN TRY_CAST(f[4] AS DOUBLE) END AS number
     FROM all_lines
 ),
@@ -129,7 +130,7 @@ station_distances AS (
 ),
 
 neighbours AS (
-    SELECT station_id, CAST(row_number() OVER (PARTITION BY station_id ORDER BY distance_m, neighbour_id) AS INT) AS place,
+    SELECT station_id, row_number() OVER (PARTITION BY station_id ORDER BY distance_m, neighbour_id)::INT AS place,
         neighbour_id, distance_m
     FROM station_distances WHERE distance_m <= 100000 QUALIFY place <= 5
 ),

@@ -52,7 +52,8 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four fields that cleaning looks at, as written; null where a line is too short."""
     used = (Field.DATE, Field.ELEMENT, Field.VALUE, Field.Q_FLAG)
-    return _split(spark, data_dir).select(*(field(position).alias(f"{position.name.lower()}_text") for position in used))
+    texts = [field(position).alias(f"{position.name.lower()}_text") for position in used]
+    return _split(spark, data_dir).select(*texts)
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:

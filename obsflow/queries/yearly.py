@@ -60,3 +60,8 @@ def diff_layout_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_yearly_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's gap between the series, split into the effect of the cleaning rules and that of the data."""
     return layouts.explain_yearly_gap(*inputs.both_layouts(spark, data_dir))
+
+
+def yearly_gap_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's gap between the series, shared out among the stations, to show whose files to repair first."""
+    return layouts.gap_by_station(*inputs.both_layouts(spark, data_dir))

@@ -6,12 +6,14 @@ an empty field from an absent one. Spark splits large files and packs small ones
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.sources import files
 from obsflow.sources.tables import BATCH_BYTES
 
+_SHARDS = 64
+
 
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -28,7 +30,10 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name`` and ``line`` from a file, a folder or a pattern such as ``by_year/*.csv``."""
+    """Read ``file_name`` and ``line`` from a file, a folder or a pattern such as ``by_year/*.csv``.
+
+    For very many files, name their folder: it is listed once, while each match of a pattern is looked up.
+    """
     return _named_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
@@ -38,9 +43,9 @@ def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
     return _named_lines(reader.text(path, recursiveFileLookup=True))
 
 
-def _grouped_writer(lines: DataFrame, group: str) -> DataFrameWriter:
+def _grouped_writer(lines: DataFrame, *groups: str) -> DataFrameWriter:
     """Rebalancing sizes the files: small groups share a task, and a large one is split over many."""
-    return lines.select("line", group).hint("rebalance", group).write.partitionBy(group)
+    return lines.select("line", *groups).hint("rebalance", groups[-1]).write.partitionBy(*groups)
 
 
 def replace_text_files(lines: DataFrame, folder: str, group: str) -> DataFrame:
@@ -53,7 +58,9 @@ def replace_text_files(lines: DataFrame, folder: str, group: str) -> DataFrame:
 def unpack_lines(lines: DataFrame, folder: str) -> str:
     """Restore the text files of a line table in a new folder, and return the pattern that finds them.
 
-    Each archive file becomes a folder ``file_name=NAME`` with one part, or with several if it is large.
+    Each archive file becomes a folder ``shard=N/file_name=NAME`` with one part, or with several if it
+    is large. The shards let Spark list the files with one task per shard instead of one per file.
     """
-    _grouped_writer(lines, "file_name").text(folder)
+    sharded = lines.withColumn("shard", F.pmod(F.hash("file_name"), _SHARDS))
+    _grouped_writer(sharded, "shard", "file_name").text(folder)
     return files.join(files.literal_pattern(folder), "*")

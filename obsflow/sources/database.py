@@ -17,6 +17,8 @@ from obsflow.functions.numeric import is_finite
 SETTING_PREFIX = "spark.obsflow.jdbc."
 TABLE_COLUMNS = "year INT, avg_temp FLOAT"
 
+_IN_MEMORY = "jdbc:derby:memory:"
+
 log = logging.getLogger(__name__)
 
 
@@ -36,20 +38,18 @@ class Database:
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
         """The connection in ``spark.obsflow.jdbc.url``; other settings with that prefix are its options."""
-        settings = spark.conf.getAll
-        options = {key.removeprefix(SETTING_PREFIX): settings[key] for key in settings if key.startswith(SETTING_PREFIX)}
+        settings = spark.conf.getAll.items()
+        options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)}
         if "url" not in options:
             raise ConfigurationError(f"Set {SETTING_PREFIX}url to the database that receives the series")
         return cls(options.pop("url"), options)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database for trial runs. Only this process sees it, so Spark must be local."""
-        if not workspace.runs_locally(spark):
-            raise ConfigurationError(f"Executors cannot reach an embedded database; set {SETTING_PREFIX}url")
+        """A new in-memory Derby database for trial runs. Only this process sees it, so on a cluster loads fail."""
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:obsflow{uuid.uuid4().hex};create=true")
+        return cls(f"{_IN_MEMORY}obsflow{uuid.uuid4().hex};create=true")
 
     @classmethod
     def from_session_or_embedded(cls, spark: SparkSession) -> Database:
@@ -65,6 +65,8 @@ class Database:
 
         A series has one row per year, so one connection loads it, in one transaction.
         """
+        if self.url.startswith(_IN_MEMORY) and not workspace.runs_locally(series.sparkSession):
+            raise ConfigurationError(f"Executors cannot reach an in-memory database; set {SETTING_PREFIX}url")
         writer = to_database_types(series).repartition(1).write.option("createTableColumnTypes", TABLE_COLUMNS)
         writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.options))
         loaded = self.read_series(series.sparkSession, table).count()

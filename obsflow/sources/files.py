@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from obsflow.errors import ConfigurationError
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -43,6 +45,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def require_outside(spark: SparkSession, input_path: str, output_folder: str) -> None:
+    """Refuse an output folder that holds the input, since replacing it would destroy that."""
+    source, target = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (input_path, output_folder))
+    if source.startswith(target):
+        raise ConfigurationError(f"The output folder {output_folder} holds the input {input_path}")
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly in ``folder``."""
     filesystem, location = _locate(spark, folder)

@@ -13,6 +13,7 @@ FIRST = station(1)
 DATES = ("19500229", "20000229", "19000229", "16991231", "17000101", "20991231", "21000101", "19501399", "19500100")
 LOOSE_DATES = ("99", " 99 0101", "-1990101", "+199", "1.50", "1990-01-05", "", "DATE", "195001011", "１９５００１０１")
 VALUES = ("0", "-0", "00012", "99999", "-99999", "100000", "-9999", "+5", " 7 ", "\t8", "1e2", "27.5", "5.", ".5")
+NON_FINITE = ("nan", "-NaN", "INF", "-infinity")
 NON_VALUES = ("", " ", ".", "-", "n/a", "12d", "1.5f", "0x1p3", "1_0", "1e", "١٢", "13°", '"5"')
 ENDINGS = ("", ",", ",H", ",,", ",,I", ",, ", ",,,", ",,,a,0700", ",,i,0,", ",,,S,0700,extra,fields", ',"","",S,')
 
@@ -51,7 +52,7 @@ def _damaged() -> list[str]:
         *(f"{FIRST},{text},TMAX,11,,,S," for text in DATES + LOOSE_DATES),
         *(f"{FIRST},19610101,TMAX,{text},,,S," for text in VALUES + NON_VALUES),
         *(f"{FIRST},196201{10 + day},TMAX,{day}{ending}" for day, ending in enumerate(ENDINGS)),
-        *(f"{FIRST},{year}0101,TMAX,{text},,,S," for year, text in enumerate(("nan", "-NaN", "INF", "-infinity"), 1990)),
+        *(f"{FIRST},{year}0101,TMAX,{text},,,S," for year, text in enumerate(NON_FINITE, 1990)),
         f"{FIRST},19940101,TMAX,inf,,,S,",
         f"{FIRST},19940102,TMAX,-inf,,,S,",
         f"{FIRST},19950101,TMAX,1e60,,,S,",

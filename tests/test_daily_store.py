@@ -48,7 +48,9 @@ def test_order_and_batching_do_not_matter(spark, store, batches):
     assert_rows(store.quarantine().select("change_id", "reason"), [(7, "bad_change_type"), (8, "blank")])
 
 
-@pytest.mark.parametrize("stopped_at", ["pending/_versions/0000000001", "values/_versions", "pending/_versions/0000000002"])
+@pytest.mark.parametrize(
+    "stopped_at", ["pending/_versions/0000000001", "values/_versions", "pending/_versions/0000000002"]
+)
 def test_a_stopped_merge_shows_all_or_nothing_and_can_be_rerun(spark, store, monkeypatch, stopped_at):
     before, write_marker = rows(store.values()), files.write_marker
 

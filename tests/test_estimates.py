@@ -44,8 +44,8 @@ def test_approximate_quantiles_keep_their_rank_error(spark, data_dir):
 
 def test_station_counts_are_within_five_percent(spark, data_dir):
     select = """
-        SELECT unnest(['year', 'decade', 'all']) AS level, unnest([year(obs_date), year(obs_date) // 10 * 10, 0]) AS start,
-            station_id, obs_date
+        SELECT unnest(['year', 'decade', 'all']) AS level, station_id, obs_date,
+            unnest([year(obs_date), year(obs_date) // 10 * 10, 0]) AS start
         FROM observations"""
     counts = "count(*), count(DISTINCT station_id), count(DISTINCT (station_id, obs_date))"
     expected = exact(data_dir, f"SELECT level, start, {counts} FROM ({select}) GROUP BY ALL")
@@ -56,7 +56,8 @@ def test_station_counts_are_within_five_percent(spark, data_dir):
 
 def test_sample_means_lie_near_the_true_means(spark, data_dir):
     expected = exact(data_dir, "SELECT year, count(*), avg(temp_c), stddev_pop(temp_c) FROM daily_tmax GROUP BY ALL")
-    for got, (year, days, mean, spread) in zip(rows(estimates.sampled_yearly_mean(spark, data_dir)), expected, strict=True):
+    result = rows(estimates.sampled_yearly_mean(spark, data_dir))
+    for got, (year, days, mean, spread) in zip(result, expected, strict=True):
         allowance = 5 * spread / math.sqrt(500) if days > 500 else 1e-9
         assert got == (year, days, min(days, 500), pytest.approx(mean, abs=allowance))
 

@@ -63,6 +63,12 @@ class TestYearlyMean:
             run_yearly_mean(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", QualityRule.LENIENT)
         assert only_csv(tmp_path / "out").read_text() == "old"
 
+    def test_never_replaces_the_folder_that_holds_its_input(self, spark, tmp_path):
+        write_files(tmp_path, {"in/2000.csv": raw((2000, 10))})
+        with pytest.raises(ConfigurationError):
+            run_yearly_mean(spark, f"{tmp_path}/in/*.csv", f"file:{tmp_path}/", QualityRule.LENIENT)
+        assert (tmp_path / "in/2000.csv").exists()
+
 
 class TestResultFiles:
     def test_the_first_name_that_meets_the_rule_is_chosen(self, spark, tmp_path):

@@ -23,7 +23,7 @@ CASES = {
     "identical": (flat(2000, 2009), flat(2000, 2009), (10, 10, "100.00", True)),
     "on the threshold": (flat(2000, 2009), flat(2000, 2008) + [(2009, 21.0)], (9, 10, "90.00", True)),
     "below the threshold": (flat(2000, 2009), flat(2000, 2007) + flat(2008, 2009, 21.0), (8, 10, "80.00", False)),
-    "edge of tolerance": ([(1, 0.05), (2, 20.05), (3, 32.05)], [(1, 0.0), (2, 20.0), (3, 32.0)], (2, 3, "66.67", False)),
+    "at the edge": ([(1, 0.05), (2, 20.05), (3, 32.05)], [(1, 0.0), (2, 20.0), (3, 32.0)], (2, 3, "66.67", False)),
     "no common year": (flat(2000, 2000), flat(2001, 2001), (0, 0, None, False)),
     "one-sided years": (flat(1990, 2000), flat(2000, 2010), (1, 1, "100.00", True)),
     "missing means": ([(1, None), (2, NAN), (3, 5.0)], [(1, 5.0), (2, NAN), (3, 5.0)], (1, 3, "33.33", False)),
@@ -68,7 +68,8 @@ def test_stored_runs_get_the_same_verdicts(spark):
 
 def test_counted_pairs_equal_enumerated_pairs(spark):
     rng = random.Random(1)
-    means = [NAN, INF, -INF, 1e308, -1e308, -0.0] + [base + step / 100 for base in (0, 20, 32) for step in range(-9, 10)]
+    means = [NAN, INF, -INF, 1e308, -1e308, -0.0]
+    means += [base + step / 100 for base in (0, 20, 32) for step in range(-9, 10)]
     stations, years = ([(rng.randrange(3), rng.choice(means)) for _ in range(size)] for size in (300, 257))
     gaps = [abs(one - other) for year, one in stations for other_year, other in years if year == other_year]
     sweep = tolerance_sweep(objects_frame(spark, run_files("run", stations, years)))
