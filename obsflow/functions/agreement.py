@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obsflow.functions.numeric import single_bit
+
 TOLERANCE = 0.05
 PASS_THRESHOLD_PCT = 90.0
 
@@ -42,7 +44,7 @@ def _prefix_length(values: Column, holds: Callable[[Column], Column]) -> Column:
     highest_bit = F.length(F.bin(F.size(values))) - 1
 
     def advance(found: Column, bit: Column) -> Column:
-        further = found + F.pow(F.lit(2), bit).cast("int")
+        further = found + single_bit(bit)
         return F.when(holds(F.get(values, further - 1)), further).otherwise(found)
 
     return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)

@@ -6,6 +6,9 @@ straight line is never longer than the arc above it, so a box around a point hol
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ _Z_ORDER_BITS = 21
 _Z_ORDER_STEP_M = 8
 
 
+def _vector(components: Iterable[Column]) -> Column:
+    return F.struct(*(component.alias(axis) for axis, component in zip(AXES, components)))
+
+
 def is_located(latitude: Column, longitude: Column) -> Column:
     """Whether the coordinates are known and possible."""
     return latitude.between(-90, 90) & longitude.between(-180, 180)
@@ -28,7 +35,8 @@ def to_point(latitude: Column, longitude: Column) -> Column:
     # Exactly 0 at the poles, so that all longitudes there give one point.
     from_axis = F.when(F.abs(latitude) < 90, EARTH_RADIUS_M * F.cos(north)).otherwise(0.0)
     coordinates = (from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north))
-    return F.struct(*(coordinate.alias(axis) for axis, coordinate in zip(AXES, coordinates)))
+    # Adding zero turns -0.0 into 0.0, so that equal points are equal as keys too.
+    return _vector(coordinate + 0.0 for coordinate in coordinates)
 
 
 def norm(*components: Column) -> Column:
@@ -43,20 +51,15 @@ def distance_m(one: Column, other: Column) -> Column:
     return F.floor(arc + 0.5).cast("int")
 
 
-def cube_of(point: Column, side_m: Column | float) -> Column:
+def cube_of(point: Column, side: Column | float) -> Column:
     """The grid cube that holds a point, as a struct of three indexes."""
-    return F.struct(*(F.floor(point[axis] / side_m).alias(axis) for axis in AXES))
-
-
-def cubes_within(point: Column, reach_m: Column | float, side_m: Column | float) -> Column:
-    """The at most eight cubes that come within ``reach_m`` of a point. The side must be at least twice that."""
-    corners = [
-        F.struct(*((point[axis] + sign * reach_m).alias(axis) for axis, sign in zip(AXES, (x, y, z))))
-        for x in (-1, 1)
-        for y in (-1, 1)
-        for z in (-1, 1)
-    ]
-    return F.array_distinct(F.array(*(cube_of(corner, side_m) for corner in corners)))
+    return _vector(F.floor(point[axis] / side) for axis in AXES)
+
+
+def cubes_within(point: Column, reach: Column | float, side: Column | float) -> Column:
+    """The at most eight cubes that come within ``reach`` of a point. The side must be at least twice that."""
+    ends = [[F.floor((point[axis] + offset) / side) for offset in (-reach, reach)] for axis in AXES]
+    return F.array_distinct(F.array(*map(_vector, itertools.product(*ends))))
 
 
 def z_order(point: Column) -> tuple[Column, Column]:

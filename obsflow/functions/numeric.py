@@ -38,3 +38,8 @@ def median_of_sorted(values: Column, count: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value limited to a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def single_bit(position: Column) -> Column:
+    """The integer in which only the bit at ``position`` is set. ``F.shiftleft`` takes only constant shifts."""
+    return F.call_function("shiftleft", F.lit(1), position)

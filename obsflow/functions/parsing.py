@@ -6,6 +6,7 @@ empty field from an absent one. No expression here fails on bad input, with or w
 
 from __future__ import annotations
 
+import string
 from enum import IntEnum
 
 from pyspark.sql import Column
@@ -47,9 +48,14 @@ def is_header(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
 
 
+def _is_digits(text: Column) -> Column:
+    """Nearly all years and values are plain digits, which this confirms faster than a pattern does."""
+    return (F.rtrim(text, F.lit(string.digits)) == "") & (text != "")
+
+
 def is_integer(text: Column) -> Column:
     """Whether the text is a decimal integer, possibly signed and padded with white space."""
-    return text.rlike(_INTEGER)
+    return _is_digits(text) | text.rlike(_INTEGER)
 
 
 def is_number(text: Column) -> Column:
@@ -57,7 +63,7 @@ def is_number(text: Column) -> Column:
 
     A bare cast is too generous: it also accepts Java's ``12d`` and ``0x1p3``.
     """
-    return text.rlike(_NUMBER)
+    return _is_digits(text) | text.rlike(_NUMBER)
 
 
 def number_value(text: Column) -> Column:

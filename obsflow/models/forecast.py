@@ -1,6 +1,6 @@
 """Forecast a station's maximum temperature for the next day.
 
-One linear model for all stations predicts the change on the previous day, mainly from how far that day
+One linear model for all stations predicts the change on the previous day from how far that day
 stood from recent and seasonal means. Every window ends on the previous day, so nothing leaks back.
 """
 
@@ -10,12 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.dates import season_angle
+from obsflow.functions.daily import value_days_away
 from obsflow.functions.numeric import clamp
 from obsflow.functions.parsing import from_tenths
 from obsflow.models import learning
 from obsflow.operators.observations import days_by_station, tmax_months
-from obsflow.operators.screening import value_days_away
 
 EXAMPLE_COLUMNS = ("station_id", "obs_date", "actual_c", "previous_c")
 
@@ -32,8 +31,7 @@ def _baselines() -> dict[str, Column]:
 
 
 def _features() -> dict[str, Column]:
-    angle = season_angle(F.col("obs_date"))
-    features = {"season_cos": F.cos(angle), "season_sin": F.sin(angle)}
+    features = {}
     for baseline in _baselines():
         pull = F.zeroifnull(F.col(baseline) - F.col("previous_c"))
         features[f"pull_{baseline}"] = pull

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.numeric import weighted_mean
 from obsflow.operators.climatology import departure_from_normal
-from obsflow.operators.reports import stack
 from obsflow.operators.screening import beside_neighbours
 from obsflow.operators.skew import salted_join
 from obsflow.operators.trends import best_splits
+from obsflow.operators.union import stack
 from obsflow.workspace import materialize
 
 # Records are patchy, so it takes this many neighbours for a few to overlap with a given month.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.geo import UNKNOWN_ELEVATION, is_located
 from obsflow.functions.numeric import is_finite
 from obsflow.models import learning
-from obsflow.operators.reports import stack
+from obsflow.operators.union import stack
 from obsflow.workspace import materialize
 
 

@@ -12,13 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.daily import day_of_run, in_run_of, value_days_away
 from obsflow.functions.numeric import clamp, median_of_sorted
 from obsflow.functions.parsing import from_tenths
 from obsflow.functions.validation import OBSERVATION_KEY
 from obsflow.models import learning
 from obsflow.operators.observations import TMIN, largest_of, valid_observations
 from obsflow.operators.readings import TMAX
-from obsflow.operators.screening import PLAUSIBLE_TENTHS, value_days_away, with_run_length
+from obsflow.operators.screening import PLAUSIBLE_TENTHS
 from obsflow.workspace import materialize
 
 CASE_COLUMNS = ("station_id", "obs_date", "data_value", "flagged")
@@ -31,7 +32,7 @@ _RUN_LENGTHS = (2, 3, 5)
 def _station_days(reports: DataFrame) -> DataFrame:
     """Per station and day with a TMAX: its values, the run it is in, and the median of the days around it."""
     around = F.array(*(value_days_away("tmax", offset) for offset in _SURROUNDING_DAYS))
-    days = (
+    return (
         reports.groupBy("station_id", "obs_date")
         .agg(
             largest_of(TMAX).alias("tmax"),
@@ -39,11 +40,13 @@ def _station_days(reports: DataFrame) -> DataFrame:
             F.count_if(F.col("element") == TMAX).alias("tmax_values"),
         )
         .where(F.col("tmax").isNotNull())
-        .withColumn("around", around)
+        .withColumns({"around": around, "unchanged": F.col("tmax") == value_days_away("tmax", -1)})
         .withColumn("around", F.sort_array(F.array_compact("around")))
         .withColumn("usual", median_of_sorted(F.col("around"), F.size("around")))
+        .drop("around")
+        .withColumn("equal_days", day_of_run(F.col("unchanged")))
+        .withColumns({f"run_of_{days}": in_run_of(days, "equal_days") for days in _RUN_LENGTHS})
     )
-    return with_run_length(days.drop("around"), "tmax")
 
 
 def _features() -> dict[str, Column]:
@@ -53,7 +56,7 @@ def _features() -> dict[str, Column]:
         "below_tmin": value < F.col("tmin"),
         "implausible": ~value.between(*PLAUSIBLE_TENTHS),
         "conflicting": F.col("tmax_values") > 1,
-        **{f"run_of_{days}": F.col("run_days") >= days for days in _RUN_LENGTHS},
+        **{f"run_of_{days}": F.col(f"run_of_{days}") for days in _RUN_LENGTHS},
         **{f"off_by_{low}": clamp((deviation - low) / (high - low), 0, 1) for low, high in _DEVIATION_RAMPS_C},
     }
     return {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}

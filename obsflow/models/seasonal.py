@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import season_angle
+from obsflow.functions.numeric import single_bit
 from obsflow.functions.parsing import from_tenths
 from obsflow.operators.observations import unpack_days
 
@@ -21,7 +22,7 @@ def fit_seasonal_cycles(months: DataFrame, min_calendar_months: int = 9) -> Data
     cc, cs, ss, ct, st, tt = map(F.col, pairs)
     cos_c, sin_c, determinant = F.col("cos_c"), F.col("sin_c"), cc * ss - cs * cs
     return (
-        unpack_days(months.withColumn("month_bit", F.expr("shiftleft(1, month(month_start))")))
+        unpack_days(months.withColumn("month_bit", single_bit(F.month("month_start"))))
         .withColumns({"t": from_tenths(F.col("data_value")), "c": F.cos(angle), "s": F.sin(angle)})
         .groupBy("station_id")
         .agg(

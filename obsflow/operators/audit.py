@@ -29,7 +29,7 @@ from obsflow.operators.readings import (
     stack_layouts,
     with_fields,
 )
-from obsflow.operators.reports import stack
+from obsflow.operators.union import stack
 
 
 def line_outcomes(year_lines: DataFrame, station_lines: DataFrame, element: str = TMAX) -> DataFrame:

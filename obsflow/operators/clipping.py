@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.numeric import is_finite, sum_if
 from obsflow.functions.parsing import from_tenths
-from obsflow.operators.reports import stack
+from obsflow.operators.union import stack
 from obsflow.workspace import materialize
 
 

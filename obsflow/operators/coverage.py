@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.daily import station_record
+from obsflow.functions.numeric import single_bit
 from obsflow.functions.parsing import from_tenths
 from obsflow.operators.observations import days_by_station
 
@@ -21,7 +23,7 @@ def _reported_days(observations: DataFrame) -> DataFrame:
     gaps = F.split(F.substring(F.bin(mask), 1, last_day - first_day + 1), "1")
     return (
         observations.groupBy("station_id", "element", F.trunc("obs_date", "month").alias("month_start"))
-        .agg(F.bit_or(F.expr("shiftleft(1, dayofmonth(obs_date) - 1)")).alias("mask"))
+        .agg(F.bit_or(single_bit(F.dayofmonth("obs_date") - 1)).alias("mask"))
         .select(
             "station_id",
             "element",
@@ -76,7 +78,7 @@ def network_turnover(observations: DataFrame) -> DataFrame:
 
 def fill_short_gaps(months: DataFrame, max_gap_days: int = 5) -> DataFrame:
     """Interpolate linearly over the short gaps in ``tmax_months``. Only the estimated days are returned."""
-    record = Window.partitionBy("station_id").orderBy("obs_date")
+    record = station_record()
     value, gap, step = F.col("data_value"), F.col("gap_days"), F.col("step")
     ahead = {
         "gap_days": F.datediff(F.lead("obs_date").over(record), "obs_date") - 1,

@@ -1,6 +1,6 @@
-"""The tails of daily maximum temperature: quantiles, hottest days, records and heat waves.
+"""The tails of the weather: quantiles, hottest days, records, heat waves, droughts and heavy rain.
 
-``months`` is the table of ``obsflow.operators.observations.tmax_months``.
+``months`` is the table of ``obsflow.operators.observations.tmax_months`` unless a function says otherwise.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.daily import day_of_run, station_record, value_days_away
 from obsflow.functions.names import country_code
 from obsflow.functions.parsing import from_tenths
+from obsflow.operators.climatology import WET_DAY_FROM
 from obsflow.operators.observations import days_by_station, unpack_days
 from obsflow.operators.skew import top_per_group
 
@@ -128,3 +130,28 @@ def heat_waves(months: DataFrame, percentile: int = 90, min_days: int = 3) -> Da
         .where(F.col("days") >= min_days)
         .drop("spell")
     )
+
+
+def precipitation_indices(months: DataFrame, wet_from: int = WET_DAY_FROM, event_days: int = 5) -> DataFrame:
+    """Drought and heavy-rain indices per station and year, from ``element_months`` of precipitation.
+
+    Spells and multi-day totals need every day observed. They may start in the year before, and count
+    with the length that they have reached by the end of the year.
+    """
+    amount, wet = F.col("data_value"), F.col("data_value") >= wet_from
+    complete = value_days_away(amount, 1 - event_days).isNotNull()
+    event_total = F.when(complete, F.sum(amount).over(station_record().rowsBetween(1 - event_days, 0)))
+    return (
+        days_by_station(months)
+        .withColumns({"as_before": wet == value_days_away(wet, -1), "event_total": event_total})
+        .withColumn("spell_days", day_of_run(F.col("as_before")))
+        .groupBy("station_id", F.year("obs_date").alias("year"))
+        .agg(
+            F.count("*").alias("days"),
+            from_tenths(F.sum(amount)).alias("total_mm"),
+            from_tenths(F.max(amount)).alias("wettest_day_mm"),
+            from_tenths(F.max("event_total")).alias("wettest_event_mm"),
+            F.max(F.when(wet, 0).otherwise(F.col("spell_days"))).alias("longest_dry_spell"),
+            F.max(F.when(wet, F.col("spell_days")).otherwise(0)).alias("longest_wet_spell"),
+        )
+    )

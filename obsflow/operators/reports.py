@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.operators.union import stack
+
 SPOT_CHECK_YEARS = (1950, 1975, 1990, 2000, 2020)
 SPOT_CHECK_SCHEMA = "year INT, origin STRING, result DOUBLE"
 CHART_SCHEMA = "series STRING, year INT, avg_temp DOUBLE"
@@ -28,11 +29,6 @@ def tag_origin(series: DataFrame, origin: str) -> DataFrame:
     return series.withColumn("origin", F.lit(origin))
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables, aligned by column name. Equal rows stay."""
-    return reduce(lambda stacked, table: stacked.unionByName(table), tables)
-
-
 def spot_check_columns(tagged: DataFrame, *leading: str) -> DataFrame:
     """The ``leading`` columns, then ``year``, ``origin`` and the mean as ``result``."""
     return tagged.select(*leading, "year", "origin", F.col("avg_temp").alias("result"))

@@ -5,12 +5,13 @@ Limits are in tenths of a degree, the archive's own unit, so that every comparis
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.daily import day_of_run, in_run_of, value_days_away
 from obsflow.functions.numeric import median_of_sorted
 from obsflow.functions.parsing import from_tenths
-from obsflow.operators.observations import TMIN, days_by_station, largest_of, unpack_days
+from obsflow.operators.observations import TMIN, unpack_days
 from obsflow.operators.readings import TMAX
 from obsflow.operators.skew import salted_join
 from obsflow.workspace import materialize
@@ -21,23 +22,6 @@ STUCK_DAYS = 5
 CONTRADICTION_TENTHS = 100
 
 
-def value_days_away(value: Column | str, offset: int) -> Column:
-    """Window: the station's value ``offset`` days later, or earlier if negative. Null across a missing day."""
-    record = Window.partitionBy("station_id").orderBy("obs_date")
-    unbroken = F.lead("obs_date", offset).over(record) == F.date_add("obs_date", offset)
-    return F.when(unbroken, F.lead(value, offset).over(record))
-
-
-def with_run_length(days: DataFrame, value: str) -> DataFrame:
-    """Add ``run_days``: the length of the run of consecutive days with equal ``value`` that a row is in."""
-    equal_days = Window.partitionBy("station_id", value).orderBy("obs_date")
-    return (
-        days.withColumn("run", F.unix_date("obs_date") - F.row_number().over(equal_days))
-        .withColumn("run_days", F.count("*").over(Window.partitionBy("station_id", value, "run")))
-        .drop("run")
-    )
-
-
 def suspect_days(
     months: DataFrame,
     plausible: tuple[int, int] = PLAUSIBLE_TENTHS,
@@ -48,23 +32,29 @@ def suspect_days(
 
     ``months`` is ``element_months`` of TMAX and TMIN. A test that lacks a value it needs is passed.
     """
-    tmax = F.col("tmax")
-    days = (
-        days_by_station(months)
-        .groupBy("station_id", "obs_date")
-        .agg(largest_of(TMAX).alias("tmax"), largest_of(TMIN).alias("tmin"))
-        .where(tmax.isNotNull())
-        .withColumns({"before": value_days_away(tmax, -1), "after": value_days_away(tmax, 1)})
+
+    def values_of(element: str) -> Column:
+        return F.any_value(F.when(F.col("element") == element, F.col("day_values")), ignoreNulls=True)
+
+    side_by_side = (
+        months.repartition("station_id")
+        .groupBy("station_id", "month_start")
+        .agg(values_of(TMAX).alias("day_values"), values_of(TMIN).alias("minima"))
+    )
+    tmax, over_before, over_after = F.col("data_value"), F.col("over_before"), F.col("over_after")
+    days = unpack_days(side_by_side).select(
+        "station_id", "obs_date", tmax, F.get("minima", F.dayofmonth("obs_date") - 1).alias("tmin")
     )
-    over_before, over_after = tmax - F.col("before"), tmax - F.col("after")
     tests = {
         "out_of_range": ~tmax.between(*plausible),
         "below_tmin": tmax < F.col("tmin"),
         "spike": ((over_before >= spike) & (over_after >= spike)) | ((over_before <= -spike) & (over_after <= -spike)),
-        "stuck": F.col("run_days") >= stuck_days,
+        "stuck": in_run_of(stuck_days, "equal_days"),
     }
+    steps = {"over_before": tmax - value_days_away(tmax, -1), "over_after": tmax - value_days_away(tmax, 1)}
     return (
-        with_run_length(days, "tmax")
+        days.withColumns(steps)
+        .withColumn("equal_days", day_of_run(over_before == 0))
         .select(
             "station_id",
             "obs_date",

@@ -8,6 +8,8 @@ parts. Stations are never compared all against all, and the answer is exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ SITE_LINK_M = 2_000
 
 # A little over the root of three, so that a cube's diagonal stays within the linking distance.
 _DIAGONAL_RATIO = 1.75
+# How many cubes apart, on any axis, two linked stations can be.
+_LINK_SPAN = math.ceil(_DIAGONAL_RATIO)
 _CUTS_PER_AXIS = 4
 # Below this size, boxes differ from points by little more than the rounding of their coordinates.
 _POINT_LIKE_M = 1e-6
@@ -46,18 +50,12 @@ def _judge(pairs: DataFrame, link_m: int) -> DataFrame:
     return materialize(judged.where(possible).select("a", "b", "box_a", "box_b", "linked"), "cube-pairs")
 
 
-def _adjacent_cubes(cubes: DataFrame, link_m: int) -> DataFrame:
-    """The pairs of cubes ``a < b`` whose members are near enough for the cubes to be linked."""
-    reach = 3 * (link_m + 0.5)
-    member = F.col("box.member")
-    probes = cubes.select(
-        F.col("cube").alias("a"),
-        F.col("box").alias("box_a"),
-        F.explode(cubes_within(member, reach, 2 * reach)).alias("block"),
-    )
-    index = cubes.select(
-        F.col("cube").alias("b"), F.col("box").alias("box_b"), cube_of(member, 2 * reach).alias("block")
-    )
+def _adjacent_cubes(cubes: DataFrame) -> DataFrame:
+    """The pairs of cubes ``a < b`` that are near enough to be linked. They meet in blocks of 64 cubes."""
+    cube, box, block = F.col("cube"), F.col("box"), 2 * _LINK_SPAN
+    blocks_around = F.explode(cubes_within(cube, _LINK_SPAN, block))
+    probes = cubes.select(cube.alias("a"), box.alias("box_a"), blocks_around.alias("block"))
+    index = cubes.select(cube.alias("b"), box.alias("box_b"), cube_of(cube, block).alias("block"))
     return probes.join(index, "block").where(F.col("a") < F.col("b"))
 
 
@@ -73,7 +71,7 @@ def _split_pairs(pairs: DataFrame, points: DataFrame, side_m: float) -> DataFram
 
 def _cube_links(cubes: DataFrame, points: DataFrame, side_m: float, link_m: int) -> DataFrame:
     """The edges ``a, b`` between cubes that hold two linked stations."""
-    judged = _judge(_adjacent_cubes(cubes, link_m), link_m)
+    judged = _judge(_adjacent_cubes(cubes), link_m)
     links = judged.where("linked").select("a", "b")
     while not (undecided := judged.where(~F.col("linked"))).isEmpty():
         undecided = undecided.join(links, ["a", "b"], "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import climatology, extremes, trends
-from obsflow.operators.observations import element_months
+from obsflow.operators.observations import PRCP, element_months
 from obsflow.queries import inputs
 from obsflow.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def record_highs_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of three or more days among a station's hottest tenth."""
     return extremes.heat_waves(inputs.tmax_months(spark, data_dir))
+
+
+def precipitation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly rain total, wettest day and five days, and longest dry and wet spells."""
+    return extremes.precipitation_indices(element_months(inputs.lines(spark, data_dir), [PRCP]))

@@ -71,6 +71,7 @@ def _patterns() -> list[str]:
         *daily_lines(station(22), date(1980, 3, 2), month),
         *daily_lines(station(23), date(1980, 12, 29), [77] * 5 + [None] + [77] * 4 + [227, 77, 601, -901]),
         *daily_lines(station(24), date(1981, 1, 1), [1, *[None] * 5, 2, *[None] * 6, 3, *[None] * 16, 4, 5]),
+        *daily_lines(station(25), date(1981, 12, 25), [0] * 9 + [9, 10, 30, 500, 10, 11, None, 80, 0], "PRCP"),
     ]
 
 

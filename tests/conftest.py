@@ -16,7 +16,7 @@ from tests.support import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.sql.shuffle.partitions": "4"}
+    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     session = local_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

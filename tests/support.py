@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,24 @@ def assert_rows(actual: DataFrame | pa.Table, expected: object, tolerance: float
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def differences(actual: pa.Table, expected: pa.Table) -> list[str]:
+    """What differs between two tables, taken as multisets of rows: their shape, or else which columns."""
+
+    def shape(table: pa.Table) -> tuple:
+        return len(table), [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+
+    def same(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
+        if not pa.types.is_floating(one.type):
+            return one.equals(other.cast(one.type))
+        return one.is_null().equals(other.is_null()) and np.allclose(one, other, 1e-9, 1e-9, equal_nan=True)
+
+    if shape(actual) != shape(expected):
+        return [f"{shape(actual)} instead of {shape(expected)}"]
+    order = [(f.name, "ascending") for f in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    return [name for name in actual.column_names if not same(actual[name], expected[name])]
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -16,7 +16,7 @@ from obsflow.plans.reconcile import run_reconcile
 from obsflow.plans.reports import run_chart_series, run_spot_check
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.sources.database import Database
-from obsflow.sources.results import find_result_file, read_series
+from obsflow.sources.results import find_result_file, read_report, read_series
 from tests.support import HEADER, INF, NAN, assert_rows, write_files
 
 UNREACHABLE = Database("jdbc:derby:memory:never-created")
@@ -166,6 +166,7 @@ class TestReports:
         root = write_files(tmp_path, self.RESULTS)
         assert not run_chart_series(spark, f"{root}/marker", "L", f"{root}/chart").written
         assert not (tmp_path / "chart").exists()
+        assert read_report(spark, f"{root}/chart", "year INT").isEmpty()
 
 
 class TestFullRun:

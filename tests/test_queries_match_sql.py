@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from obsflow.errors import NoReadingsError
 from obsflow.queries.catalog import all_queries, has_sql, sql_for
-from tests.support import assert_rows, run_sql, settings
+from tests.support import differences, run_sql, settings, write_data_folder
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
+NEED_READINGS = ("job_yearly_by_year", "job_yearly_by_station", "job_archive_to_verdict", "sink_csv_folder")
 
-# Results must not lean on the session: not on ANSI mode, the time zone, or small tables being broadcast.
+# Results must not lean on the session: not on ANSI mode, the time zone, adaptive plans or broadcast joins.
 UNUSUAL_SESSION = {
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 SESSION_SENSITIVE = (
@@ -22,6 +26,7 @@ SESSION_SENSITIVE = (
     "ingest_observations",
     "reconcile_stored_runs",
     "observation_history",
+    "daily_values_as_of",
     "station_coverage",
     "neighbour_outliers",
     "stream_feed_health",
@@ -29,26 +34,64 @@ SESSION_SENSITIVE = (
 )
 
 
-def assert_matches_sql(spark, name, data_dir):
-    def columns(table):
-        return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The future results of the class's selected queries. On small data they mostly wait, so they run together."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(results, data_dir, name):
+    assert not differences(results[name].result(), run_sql(data_dir, sql_for(name)))
+
+
+class TestAwkwardRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(awkward_data):
+        return awkward_data
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, data_dir, name):
+        assert_matches_sql(results, data_dir, name)
+
+
+class TestSampleArchive:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(sample_data):
+        return str(sample_data / "sf0.01")
 
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, sql_for(name))
-    assert columns(actual) == columns(expected)
-    assert_rows(actual, expected)
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, data_dir, name):
+        assert_matches_sql(results, data_dir, name)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_sql(spark, name, awkward_data)
+class TestUnusualSession:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(spark, awkward_data):
+        with settings(spark, UNUSUAL_SESSION):
+            yield awkward_data
 
+    @pytest.mark.parametrize("name", SESSION_SENSITIVE)
+    def test_query(self, results, data_dir, name):
+        assert_matches_sql(results, data_dir, name)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_archive(spark, sample_data, name):
-    assert_matches_sql(spark, name, str(sample_data / "sf0.01"))
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(tmp_path_factory):
+        return write_data_folder(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", SESSION_SENSITIVE)
-def test_in_an_unusual_session(spark, awkward_data, name):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(spark, name, awkward_data)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, results, data_dir, name):
+        if name in NEED_READINGS:
+            assert isinstance(results[name].exception(), NoReadingsError)
+        elif has_sql(name):
+            assert_matches_sql(results, data_dir, name)
+        else:
+            assert results[name].result().num_rows == 0
