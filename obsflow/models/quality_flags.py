@@ -75,9 +75,14 @@ def flag_cases(lines: DataFrame) -> DataFrame:
 
 
 def train_flag_model(cases: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression. Unlike a tree model, it samples nothing that could depend on partitioning."""
-    labelled = cases.withColumn("label", F.col("flagged").cast("double"))
-    return learning.fit(labelled, _features(), LogisticRegression(family="binomial", regParam=1e-4, maxIter=30))
+    """Fit a logistic regression. Unlike a tree model, it samples nothing that could depend on partitioning.
+
+    The features take few distinct values, so equal cases are counted first. The optimizer then iterates
+    over a weighted table whose size does not grow with the archive.
+    """
+    counted = cases.groupBy(F.col("flagged").cast("double").alias("label"), *_features()).count()
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4)
+    return learning.fit(materialize(counted, "counted-cases"), _features(), regression)
 
 
 def score_cases(cases: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -70,14 +70,18 @@ def latest_changes(usable: DataFrame) -> DataFrame:
     return _as_state(winners.select(*OBSERVATION_KEY, "winner.*"))
 
 
-def apply_changes(state: DataFrame, usable: DataFrame) -> DataFrame:
-    """Merge changes into a table in ``STATE_SCHEMA``. The latest revision of a key wins, stored or arriving."""
+def _contest(state: DataFrame, usable: DataFrame, how: str) -> DataFrame:
+    """Join each key's ``stored`` and latest ``arriving`` revision, one row a side, and pick the ``winner``."""
     stored, arriving = (
         side.select(*OBSERVATION_KEY, F.struct(*_REVISION).alias(name))
         for side, name in ((state, "stored"), (latest_changes(usable), "arriving"))
     )
-    merged = stored.join(arriving, OBSERVATION_KEY, "full").withColumn("winner", F.greatest("stored", "arriving"))
-    return _as_state(merged.select(*OBSERVATION_KEY, "winner.*"))
+    return stored.join(arriving, OBSERVATION_KEY, how).withColumn("winner", F.greatest("stored", "arriving"))
+
+
+def apply_changes(state: DataFrame, usable: DataFrame) -> DataFrame:
+    """Merge changes into a table in ``STATE_SCHEMA``. The latest revision of a key wins, stored or arriving."""
+    return _as_state(_contest(state, usable, "full").select(*OBSERVATION_KEY, "winner.*"))
 
 
 def current_values(state: DataFrame) -> DataFrame:
@@ -85,6 +89,21 @@ def current_values(state: DataFrame) -> DataFrame:
     return state.where(F.col("data_value").isNotNull()).select(*OBSERVATION_KEY, "data_value", "change_id")
 
 
+def yearly_sums(state: DataFrame) -> DataFrame:
+    """Per year of a state, the number of ``days`` with a value and the ``total`` of these values."""
+    return state.groupBy("year").agg(F.count("data_value").alias("days"), F.sum("data_value").alias("total"))
+
+
+def yearly_effect(state: DataFrame, usable: DataFrame) -> DataFrame:
+    """What ``apply_changes`` would add to the ``yearly_sums``, found by looking up the changed keys alone."""
+    old, new = F.col("stored.data_value"), F.col("winner.data_value")
+    return (
+        _contest(state, usable, "right")
+        .groupBy(F.year("obs_date").alias("year"))
+        .agg((F.count(new) - F.count(old)).alias("days"), F.sum(F.zeroifnull(new) - F.zeroifnull(old)).alias("total"))
+    )
+
+
 def observation_history(daily_values: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each changed key, valid from its own issue time until that of the next.
 

@@ -1,7 +1,7 @@
 """Stored daily values that follow the change feed, and the yearly series kept in step with them.
 
-The raw archive is read once, by ``load``. Afterwards the work depends on the years that changes
-touch. Every step publishes atomically and is idempotent, so a stopped one is simply run again.
+The raw archive is read once, by ``load``. Every later step works from the stored tables. Each
+step publishes atomically and is idempotent, so a stopped one is simply run again.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ FOLD_SHARE = 0.05
 FOLD_BATCHES = 200
 
 _QUARANTINE_SCHEMA = f"{CHANGE_SCHEMA}, reason STRING"
-_SERIES_SCHEMA = "year INT, days BIGINT, avg_temp DOUBLE, values_version INT"
+_SERIES_SCHEMA = "year INT, days BIGINT, avg_temp DOUBLE"
+_SUMS_SCHEMA = "year INT, days BIGINT, total BIGINT, values_version INT"
 
 
 class DailyStore:
-    """The tables ``values``, ``pending``, ``series`` and ``quarantine`` in a folder, for all or some elements.
+    """A folder with the daily ``values`` of all or some elements, their ``series``, and a ``quarantine``.
 
     Corrections are scattered over all years, so rewriting the touched years for each small batch would
     rewrite everything every time. Small batches wait in ``pending`` instead, where readers see them at
@@ -43,6 +44,7 @@ class DailyStore:
         self._fold_share = fold_share
         self._quarantine_path = files.join(folder, "quarantine")
         self._series = VersionedTable(spark, files.join(folder, "series"), _SERIES_SCHEMA)
+        self._sums = VersionedTable(spark, files.join(folder, "sums"), _SUMS_SCHEMA)
         self._pending = VersionedTable(spark, files.join(folder, "pending"), feed.STATE_SCHEMA)
         self.table = VersionedTable(spark, files.join(folder, "values"), feed.STATE_SCHEMA, partition="year")
 
@@ -68,7 +70,7 @@ class DailyStore:
 
     def state(self) -> DataFrame:
         """The latest revision of every key, removals included."""
-        # Read in this order, a fold in between shows its changes twice, which is harmless, and never not at all.
+        # Pending first: a fold between the two reads then applies its changes twice instead of hiding them.
         pending = self._pending.read()
         stored = self.table.read()
         return feed.apply_changes(stored, pending)
@@ -84,19 +86,30 @@ class DailyStore:
     def refresh_series(self) -> DataFrame:
         """Bring the stored TMAX series up to date, and return this version of it: ``year, days, avg_temp``.
 
-        Each row records the version of the values behind it, so only years rewritten since are read.
+        It is the stored sums of the values plus the effect of the pending changes. All are whole
+        numbers, so the result is exactly that of a full recomputation.
         """
-        self.fold_pending()
-        stored, version = self._series.read(), self.table.version()
+        is_tmax = F.col("element") == TMAX
+        pending = self._pending.read().where(is_tmax)
+        version = self.table.version()
+        series = (
+            self._refresh_sums(version)
+            .unionByName(feed.yearly_effect(self.table.read(version).where(is_tmax), pending))
+            .groupBy("year")
+            .agg(F.sum("days").alias("days"), F.sum("total").alias("total"))
+            .where(F.col("days") > 0)
+            .select("year", "days", from_tenths(F.col("total") / F.col("days")).alias("avg_temp"))
+        )
+        self._series.replace(series)
+        return self._series.read()
+
+    def _refresh_sums(self, version: int) -> DataFrame:
+        """The yearly TMAX sums of a version of the values. Only years rewritten since the last call are read."""
+        stored = self._sums.read()
         reflected = stored.agg(F.max("values_version")).first()[0] or 0
-        if reflected < version:
-            tmax = F.when(F.col("element") == TMAX, F.col("data_value"))
-            recomputed = (
-                self.table.read_changed(since=reflected, until=version)
-                .groupBy("year")
-                .agg(F.count(tmax).alias("days"), from_tenths(F.avg(tmax)).alias("avg_temp"))
-            )
+        if reflected != version:
+            rewritten = self.table.read_changed(since=reflected, until=version).where(F.col("element") == TMAX)
             kept = stored.where(F.col("year").isin(self.table.unchanged_partitions(since=reflected, until=version)))
-            series = recomputed.unionByName(kept.drop("values_version"))
-            self._series.replace(series.withColumn("values_version", F.lit(version)))
-        return self._series.read().where(F.col("days") > 0).drop("values_version")
+            sums = feed.yearly_sums(rewritten).unionByName(kept.drop("values_version"))
+            self._sums.replace(sums.withColumn("values_version", F.lit(version)))
+        return self._sums.read().drop("values_version")

@@ -90,10 +90,13 @@ def test_small_batches_are_visible_without_a_rewrite(spark, store, tmp_path):
     patient = DailyStore(spark, str(tmp_path), fold_share=10)
     for batch in (CHANGES[4:], CHANGES[1:2], CHANGES):
         patient.merge(changes_frame(spark, batch))
+    assert_rows(store.refresh_series(), SERIES)
     assert store.table.version() == 1
     assert_rows(store.values(), VALUES)
 
     store.fold_pending()
+    patient.merge(changes_frame(spark, [CHANGES[0], CHANGES[3]]))
+    assert_rows(store.refresh_series(), SERIES)
     assert store.table.version() == 2
     assert_rows(store.values(), VALUES)
 
