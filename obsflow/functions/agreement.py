@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsflow.functions.numeric import single_bit
-
 TOLERANCE = 0.05
 PASS_THRESHOLD_PCT = 90.0
 
@@ -39,28 +35,29 @@ def summary_text(matched: Column, total: Column, match_pct: Column) -> Column:
     return F.when(total > 0, counted).otherwise("the series have no year in common")
 
 
-def _prefix_length(values: Column, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: the length of the array's prefix on which ``holds`` is true."""
-    highest_bit = F.length(F.bin(F.size(values))) - 1
+def _count_exceeding(lower: Column, upper: Column, tolerance: float) -> Column:
+    """Count the pairs from two sorted arrays in which ``upper`` exceeds ``lower`` by more than the tolerance."""
 
-    def advance(found: Column, bit: Column) -> Column:
-        further = found + single_bit(bit)
-        return F.when(holds(F.get(values, further - 1)), further).otherwise(found)
+    def walk(at_lower: Column, at_upper: Column, pairs: Column) -> Column:
+        return F.struct(at_lower.alias("lower"), at_upper.alias("upper"), pairs.alias("pairs"))
 
-    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+    def advance(at: Column, _: Column) -> Column:
+        # Once one upper mean is too high for this lower one, so are all that follow it.
+        too_high = F.get(upper, at["upper"]) - F.get(lower, at["lower"]) > tolerance
+        counted = walk(at["lower"] + 1, at["upper"], at["pairs"] + F.size(upper) - at["upper"])
+        return F.when(too_high, counted).otherwise(walk(at["lower"], at["upper"] + 1, at["pairs"]))
 
+    start = walk(F.lit(0), F.lit(0), F.lit(0).cast("long"))
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(lower) + F.size(upper) - 1), start, advance)["pairs"]
 
-def count_close_pairs(left: Column, sorted_right: Column, tolerance: Column) -> Column:
-    """Count the pairs from two arrays of finite means that agree, without forming the pairs.
 
-    A rounded difference is monotonic in each operand, so the partners of a mean are one stretch of
-    the sorted array. Searching for its ends with the very subtraction of ``within_tolerance`` gives
-    the same answer as testing every pair, also at the edge of the tolerance.
-    """
+def count_close_pairs(left: Column, right: Column, tolerance: float) -> Column:
+    """Count the pairs from two sorted arrays of finite means that agree, in linear time.
 
-    def add_partners(total: Column, mean: Column) -> Column:
-        not_too_high = _prefix_length(sorted_right, lambda other: other - mean <= tolerance)
-        too_low = _prefix_length(sorted_right, lambda other: mean - other > tolerance)
-        return total + not_too_high - too_low
-
-    return F.aggregate(left, F.lit(0).cast("long"), add_partners)
+    A rounded difference is monotonic in each operand, so walking both arrays side by side with the very
+    subtraction of ``within_tolerance`` gives the same answer as testing every pair, also at the edge.
+    """
+    pairs = F.size(left).cast("long") * F.size(right)
+    walked = pairs - _count_exceeding(left, right, tolerance) - _count_exceeding(right, left, tolerance)
+    single = within_tolerance(F.get(left, 0), F.get(right, 0), tolerance).cast("long")
+    return F.when(pairs > 1, walked).otherwise(single)

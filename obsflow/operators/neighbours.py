@@ -26,8 +26,6 @@ NEIGHBOUR_RANGE_M = 100_000
 
 # Whatever rounds to a distance lies less than this much further away.
 _ROUNDING_M = 0.501
-# Each candidate meets several probes, so crowded cubes are split sooner than other hot keys.
-_CANDIDATES_PER_SALT = 10_000
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def _nearest_to_spots(points: DataFrame, wanted: int, max_distance_m: int) -> Da
         "level", cube_of(point, side).alias("cube"), F.col("station_id").alias("neighbour_id"), point.alias("other")
     )
     in_reach = (
-        salted_join(index, probes, ["level", "cube"], ["neighbour_id"], rows_per_salt=_CANDIDATES_PER_SALT)
+        salted_join(index, probes, ["level", "cube"], ["neighbour_id"])
         .withColumn("distance_m", distance_m(point, F.col("other")))
         .where(F.col("distance_m") <= F.col("reach"))
         .select("point", "distance_m", "neighbour_id")

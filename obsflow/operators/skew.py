@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from obsflow.workspace import materialize
 
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS_PER_KEY = 50_000
 MAX_SALTED_KEYS = 10_000
 TOP_K_SLICES = 256
 
@@ -38,7 +39,8 @@ def salted_join(
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    hot = F.broadcast(heaviest.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_shares")))
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS_PER_KEY))
+    hot = F.broadcast(heaviest.select(*keys, needed.alias("_shares")))
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -22,6 +22,8 @@ STATIONS, YEARS = SOURCES = ("stations", "years")
 NO_FILE = "no_file"
 SWEEP_TOLERANCES = (0.0, 0.01, 0.02, 0.05, 0.1, 0.5, 1.0)
 
+_LINE_END = r"\r?\n"
+
 
 def _per_folder(objects: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
     """Two rows per run, one per ``source``, present or not. ``measures`` gets the test for that folder."""
@@ -48,22 +50,18 @@ def find_result_files(objects: DataFrame) -> DataFrame:
 
 
 def _inspect(result_files: DataFrame) -> DataFrame:
-    """Add each file's non-empty ``lines``, where its header puts the two columns, and its ``problem``, if any."""
+    """Add where each file's header, its first non-empty line, puts the two columns, and its ``problem``, if any."""
     text = F.col("file_text")
-    header = split_fields(F.get("lines", 0))
+    header = F.regexp_extract(text, rf"^(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)", 1)
     problem = (
         F.when(F.col("object_key").isNull(), NO_FILE)
         .when(text.isNull(), "unreadable")
-        .when(F.size("lines") == 0, "empty")
+        .when(header == "", "empty")
         .when(F.col("year_at") == 0, "no_year_column")
         .when(F.col("mean_at") == 0, "no_avg_temp_column")
     )
-    return (
-        result_files.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
-        .withColumn("year_at", F.array_position(header, "year").cast("int"))
-        .withColumn("mean_at", F.array_position(header, "avg_temp").cast("int"))
-        .withColumn("problem", problem)
-    )
+    year_at, mean_at = (F.array_position(split_fields(header), name).cast("int") for name in ("year", "avg_temp"))
+    return result_files.withColumns({"year_at": year_at, "mean_at": mean_at}).withColumn("problem", problem)
 
 
 def csv_files(objects: DataFrame) -> DataFrame:
@@ -87,9 +85,10 @@ def data_rows(inspected: DataFrame, *keep: str, keep_empty_files: bool = False)
     With ``keep_empty_files``, a file that yields no line gives one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    body = F.when(F.col("problem").isNull(), F.slice("lines", 2, F.size("lines")))
+    lines = F.when(F.col("problem").isNull(), F.array_remove(F.split("file_text", _LINE_END), ""))
     return (
-        inspected.select(*keep, "year_at", "mean_at", explode(body).alias("position", "line"))
+        inspected.withColumn("lines", lines)
+        .select(*keep, "year_at", "mean_at", explode(F.slice("lines", 2, F.size("lines"))).alias("position", "line"))
         .withColumn("fields", split_fields("line"))
         .select(
             *keep,
@@ -130,7 +129,7 @@ def _pair_counts(objects: DataFrame, tolerances: Sequence[float]) -> DataFrame:
     def means_of(source: str) -> Column:
         return F.sort_array(F.collect_list(F.when(rows_of(source) & is_finite(mean), mean))).alias(source)
 
-    matched = [F.sum(count_close_pairs(F.col(STATIONS), F.col(YEARS), F.lit(limit))) for limit in tolerances]
+    matched = [F.sum(count_close_pairs(F.col(STATIONS), F.col(YEARS), limit)) for limit in tolerances]
     return (
         data_rows(chosen_files(objects, ANY_CSV), "run", "source", "problem", keep_empty_files=True)
         .groupBy("run", "year")

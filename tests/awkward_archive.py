@@ -110,6 +110,10 @@ def _result_objects() -> list[tuple]:
         "apart/years/part-0.csv": "year,avg_temp\n1975,n/a\n1950.0,1\n",
         "bare/stations/part-0.csv": "year,avg_temp",
         "bare/years/part-0.csv": series({2000: 1}),
+        "blank/stations/part-0.csv": "\n\r\n" * 5_000,
+        "blank/years/part-0.csv": "\r\r\nyear,avg_temp\n2000,1\n",
+        "wide/stations/part-0.csv": "note," * 5_000 + "year,avg_temp\n" + "," * 5_000 + "2000,1\r",
+        "wide/years/part-0.csv": "year,avg_temp\r",
         "marker/stations/_SUCCESS": "",
         "marker/stations-old/part-0.csv": series({2000: 1}),
         "marker/years/part-0.csv": None,
