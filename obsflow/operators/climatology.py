@@ -167,3 +167,22 @@ def country_year_rollup(months: DataFrame, countries: DataFrame) -> DataFrame:
     return totals.join(countries.where(F.col("country_code") != ALL), "country_code", "left").select(
         "country_code", "period", "country_name", "stations", "days", "avg_temp", "avg_of_stations"
     )
+
+
+def yearly_mean_by_site(months: DataFrame, sites: DataFrame) -> DataFrame:
+    """The yearly mean over station-days, and over site-days, in which stations at one place count once.
+
+    ``sites`` is the table of ``station_sites``. A station that it lacks is a site of its own.
+    """
+    return (
+        unpack_days(months.join(sites, "station_id", "left"))
+        .groupBy(F.coalesce("site_id", "station_id"), "obs_date")
+        .agg(F.count("*").alias("stations"), F.sum("data_value").alias("tenths"))
+        .groupBy(F.year("obs_date").alias("year"))
+        .agg(
+            F.sum("stations").alias("station_days"),
+            F.count("*").alias("site_days"),
+            from_tenths(F.sum("tenths") / F.sum("stations")).alias("avg_temp"),
+            from_tenths(F.avg(F.col("tenths") / F.col("stations"))).alias("avg_of_sites"),
+        )
+    )

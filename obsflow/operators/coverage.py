@@ -1,4 +1,4 @@
-"""When stations reported and when they did not."""
+"""When stations reported, and estimates for when they did not."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from obsflow.functions.daily import station_record
 from obsflow.functions.numeric import single_bit
 from obsflow.functions.parsing import from_tenths
 from obsflow.operators.observations import days_by_station
+from obsflow.operators.skew import salted_join
+from obsflow.workspace import materialize
 
 
 def _reported_days(observations: DataFrame) -> DataFrame:
@@ -96,3 +98,31 @@ def fill_short_gaps(months: DataFrame, max_gap_days: int = 5) -> DataFrame:
             from_tenths(value + F.col("rise") * step / (gap + 1)).alias("temp_c"),
         )
     )
+
+
+def fill_months_from_neighbours(
+    means: DataFrame, neighbours: DataFrame, min_shared_months: int = 3, min_neighbours: int = 2
+) -> DataFrame:
+    """Estimate the ``monthly_means`` that a station lacks but its ``nearest_stations`` have.
+
+    Each neighbour proposes its own mean plus its usual difference to the station. ``estimate_c`` is the
+    median of the proposals, and ``spread_c`` their standard deviation.
+    """
+    means = materialize(means.select("station_id", "month_start", "mean_c"), "monthly-means")
+    neighbours = materialize(neighbours.select("station_id", "neighbour_id"), "neighbours")
+    offered = means.withColumnsRenamed({"station_id": "neighbour_id", "mean_c": "neighbour_c"})
+    pair, difference = Window.partitionBy("station_id", "neighbour_id"), F.col("mean_c") - F.col("neighbour_c")
+    offset = F.when(F.count(difference).over(pair) >= min_shared_months, F.avg(difference).over(pair))
+    return (
+        salted_join(neighbours, offered, ["neighbour_id"], ["station_id"])
+        .join(means, ["station_id", "month_start"], "left")
+        .withColumn("proposal", F.col("neighbour_c") + offset)
+        .where(F.col("mean_c").isNull())
+        .groupBy("station_id", "month_start")
+        .agg(
+            F.count("proposal").cast("int").alias("neighbours"),
+            F.median("proposal").alias("estimate_c"),
+            F.stddev_samp("proposal").alias("spread_c"),
+        )
+        .where(F.col("neighbours") >= min_neighbours)
+    )

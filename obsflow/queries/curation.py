@@ -25,7 +25,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid observations of all elements, typed and stored by year. Other lines are quarantined."""
-    with inputs.archive_files(spark, data_dir, BY_YEAR) as pattern:
+    with inputs.archive_files(spark, data_dir, BY_YEAR, keep_names=True) as pattern:
         return run_ingest(spark, pattern, new_path(spark, "ingest")).observations.drop("year")
 
 

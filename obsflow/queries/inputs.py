@@ -14,7 +14,7 @@ from obsflow.operators.reports import year_order
 from obsflow.operators.series import yearly_mean
 from obsflow.plans.full_run import SERIES_FOLDERS
 from obsflow.sources import files
-from obsflow.sources.archive import unpack_lines
+from obsflow.sources.archive import export_lines, unpack_lines
 from obsflow.sources.results import write_csv_folder
 from obsflow.sources.tables import read_table
 
@@ -62,10 +62,11 @@ def cell_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def archive_files(spark: SparkSession, data_dir: str, layout: str) -> Iterator[str]:
-    """Restore one layout's text files for as long as the block lasts, and give the pattern that finds them."""
+def archive_files(spark: SparkSession, data_dir: str, layout: str, *, keep_names: bool = False) -> Iterator[str]:
+    """Restore one layout as text files for as long as the block lasts, and give the pattern that finds them."""
+    restore = unpack_lines if keep_names else export_lines
     with workspace.temporary_folder(spark, "archive") as folder:
-        yield unpack_lines(lines(spark, data_dir, layout), files.join(folder, layout))
+        yield restore(lines(spark, data_dir, layout), files.join(folder, layout))
 
 
 def stored_series(spark: SparkSession, data_dir: str, *layouts: str) -> str:

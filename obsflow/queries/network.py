@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import coverage, neighbours, sites
+from obsflow.operators import climatology, coverage, neighbours, sites
 from obsflow.operators.observations import unflagged_observations
 from obsflow.operators.readings import TMAX
 from obsflow.queries import inputs
@@ -35,3 +35,14 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into sites by chains of at most 2 km, so that one place is counted once."""
     return sites.station_sites(read_table(spark, data_dir, "stations"))
+
+
+def yearly_mean_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly mean with each site counted once a day, beside the mean that counts every station."""
+    return climatology.yearly_mean_by_site(inputs.tmax_months(spark, data_dir), station_site_groups(spark, data_dir))
+
+
+def fill_months_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the monthly means that a station lacks, from neighbours that have them."""
+    means = inputs.monthly_means(spark, data_dir)
+    return coverage.fill_months_from_neighbours(means, nearest_stations(spark, data_dir))

@@ -135,6 +135,16 @@ neighbours AS (
     FROM station_distances WHERE distance_m <= 100000 QUALIFY place <= 5
 ),
 
+sites AS (
+    WITH RECURSIVE links AS MATERIALIZED (FROM station_distances WHERE distance_m <= 2000),
+    reached AS (
+        SELECT station_id, station_id AS member FROM stations
+        UNION
+        SELECT reached.station_id, neighbour_id FROM reached JOIN links ON links.station_id = member
+    )
+    SELECT station_id, min(member) AS site_id, count(*) AS site_size FROM reached GROUP BY station_id
+),
+
 result_folders AS (
     SELECT run, source, count(csv_key) AS csv_files, min(csv_key) AS any_csv,
         min(csv_key) FILTER (contains(csv_key, 'part-')) AS part_csv

@@ -1,7 +1 @@
-WITH RECURSIVE links AS MATERIALIZED (FROM station_distances WHERE distance_m <= 2000),
-reached AS (
-    SELECT station_id, station_id AS member FROM stations
-    UNION
-    SELECT reached.station_id, neighbour_id FROM reached JOIN links ON links.station_id = member
-)
-SELECT station_id, min(member) AS site_id, count(*) AS site_size FROM reached GROUP BY station_id
+SELECT station_id, site_id, site_size FROM sites

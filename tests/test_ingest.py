@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from obsflow.plans.ingest import run_compaction, run_ingest
-from obsflow.sources.archive import read_lines, unpack_lines
+from obsflow.sources.archive import export_lines, read_lines, unpack_lines
 from obsflow.sources.tables import LINE_SCHEMA
 from tests.support import HEADER, arrow_table, assert_rows, line, station, write_files
 
@@ -31,6 +31,15 @@ def test_unpacked_files_hold_exactly_the_table(spark, tmp_path):
     assert_rows(read_lines(spark, pattern), table)
 
 
+@pytest.mark.parametrize(("max_files", "written"), [(6, 6), (5, 1)])
+def test_an_export_bounds_its_files_but_keeps_every_line(spark, tmp_path, max_files, written):
+    table = [(f"{number}.csv", text) for number in range(6) for text in ("", OLD)]
+    lines = spark.createDataFrame(arrow_table(table, LINE_SCHEMA)).repartition(1)
+    exported = read_lines(spark, export_lines(lines, f"{tmp_path}/files", max_files))
+    assert len(exported.inputFiles()) == written
+    assert_rows(exported.select("line"), lines.select("line"))
+
+
 @pytest.mark.parametrize("regroup", [False, True])
 def test_ingest_stores_or_quarantines_every_line(spark, tmp_path, regroup):
     write_files(tmp_path, {"in/1950.csv": "\n".join([HEADER, OLD, OLD, NEW]), "in/2020.csv": "\nnonsense"})

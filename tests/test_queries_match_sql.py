@@ -55,6 +55,7 @@ class TestAwkwardRows:
 
     @pytest.mark.parametrize("name", STATED)
     def test_query(self, results, data_dir, name):
+        assert results[name].result().num_rows
         assert_matches_sql(results, data_dir, name)
 
 
