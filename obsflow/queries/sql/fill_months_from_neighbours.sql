@@ -1,8 +1,8 @@
-WITH offsets AS (
-    SELECT n.station_id, n.neighbour_id, avg(own.mean_c - other.mean_c) AS offset_c
-    FROM neighbours n
-    JOIN monthly_means own USING (station_id)
-    JOIN monthly_means other ON other.station_id = n.neighbour_id AND other.year = own.year AND other.month = own.month
+WITH own AS MATERIALIZED (FROM monthly_means JOIN neighbours USING (station_id)),
+offsets AS (
+    SELECT own.station_id, neighbour_id, avg(own.mean_c - other.mean_c) AS offset_c
+    FROM own
+    JOIN monthly_means other ON other.station_id = neighbour_id AND other.year = own.year AND other.month = own.month
     GROUP BY ALL HAVING count(*) >= 3
 ),
 proposals AS (

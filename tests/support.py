@@ -75,7 +75,7 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
