@@ -78,11 +78,12 @@ def train_flag_model(cases: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression. Unlike a tree model, it samples nothing that could depend on partitioning.
 
     The features take few distinct values, so equal cases are counted first. The optimizer then iterates
-    over a weighted table whose size does not grow with the archive.
+    over a weighted table of under 100,000 rows for any archive. Sorted, it gives the same model each time.
     """
     counted = cases.groupBy(F.col("flagged").cast("double").alias("label"), *_features()).count()
+    ordered = counted.repartition(1).sortWithinPartitions(*counted.columns)
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4)
-    return learning.fit(materialize(counted, "counted-cases"), _features(), regression)
+    return learning.fit(materialize(ordered, "counted-cases"), _features(), regression)
 
 
 def score_cases(cases: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,13 +1,16 @@
 """Each station's nearest neighbours, exactly, without pairing up the stations of a crowded area.
 
 A fixed grid would compare everything in a cell with everything else. Here the effort per station
-stays bounded however dense the network is:
+does not grow with the density of the network:
 
 1. Stations at the same spot are searched for once, and only the smallest few ids of a spot can be
    anyone's neighbour, since ties go to the smaller id.
 2. A spot's neighbours along a Z-order curve give a radius that is sure to contain its true ones.
 3. Each spot probes a grid whose cubes are about that size, so crowded spots probe small cubes. Few
    spots can have a large radius in the same place, so a crowded cube is probed only a few times.
+
+The exception is many different positions within a metre or two. Their rounded distances tie, so all of
+them have to be examined for the smallest ids. Coordinates with four decimals lie further apart.
 """
 
 from __future__ import annotations

@@ -91,6 +91,13 @@ def test_bootstrap_agrees_with_the_analytic_error(spark, stations_per_block):
     assert (low, high) == pytest.approx((mean - 1.96 * analytic, mean + 1.96 * analytic), abs=0.4 * analytic)
 
 
+def test_bootstrap_bands_surround_the_exact_means_of_an_archive(spark, data_dir):
+    bands = estimates.bootstrap_yearly_interval(spark, data_dir).toArrow()
+    expected = exact(data_dir, "SELECT year, count(DISTINCT station_id), avg(temp_c) FROM daily_tmax GROUP BY ALL")
+    assert_rows(bands.select(["year", "stations", "avg_temp"]), expected)
+    assert all(low <= mean <= high for _, _, mean, _, low, high in rows(bands))
+
+
 def test_bootstrap_draws_exactly_as_many_stations_as_there_are(spark):
     """Two draws from 0 and 10 degrees give 0, 5 or 10, with a deviation of the root of 12.5."""
     records = [("A", 2000, 3, 30), ("A", 2001, 1, 0), ("B", 2001, 1, 100)]
