@@ -10,7 +10,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.errors import ObsflowError
 from obsflow.functions.agreement import PASS_THRESHOLD_PCT, TOLERANCE
@@ -37,7 +37,6 @@ from obsflow.streaming.job import StreamJob
 
 Command = Callable[[SparkSession, Namespace], None]
 
-FEED_JOBS = {"upsert": feed.upsert_job, "health": feed.feed_health_job, "sessions": feed.station_sessions_job}
 RAW_FILES = "raw CSV files: a pattern, a folder or one file"
 FEED_FILES = "Parquet files of the change feed"
 
@@ -94,6 +93,10 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     store.refresh_series()
 
 
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_parquet(spark, args.changes, CHANGE_SCHEMA)
+
+
 def _follow(job: StreamJob, args: Namespace) -> None:
     job.start(args.every).awaitTermination()
 
@@ -109,15 +112,25 @@ def follow_layouts(spark: SparkSession, args: Namespace) -> None:
     _follow(archive.layout_comparison_job(*layouts, args.folder), args)
 
 
-def follow_feed(spark: SparkSession, args: Namespace) -> None:
-    """Keep daily values, feed statistics or reporting sessions current from the change feed."""
-    _follow(FEED_JOBS[args.job](stream_parquet(spark, args.changes, CHANGE_SCHEMA), args.folder), args)
+def follow_changes(spark: SparkSession, args: Namespace) -> None:
+    """Keep stored daily values current from the change feed."""
+    _follow(feed.upsert_job(_feed(spark, args), args.folder), args)
+
+
+def follow_health(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily statistics of the change feed."""
+    _follow(feed.feed_health_job(_feed(spark, args), args.folder, copies_within=args.copies_within), args)
+
+
+def follow_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Keep each station's periods of reporting in the change feed."""
+    _follow(feed.station_sessions_job(_feed(spark, args), args.folder, copies_within=args.copies_within), args)
 
 
 def follow_records(spark: SparkSession, args: Namespace) -> None:
     """Store an alert whenever the change feed beats an archived monthly record."""
     records = monthly_records(tmax_months(read_lines(spark, args.input)))
-    _follow(feed.record_alerts_job(stream_parquet(spark, args.changes, CHANGE_SCHEMA), records, args.folder), args)
+    _follow(feed.record_alerts_job(_feed(spark, args), records, args.folder), args)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +197,10 @@ def build_parser() -> ArgumentParser:
 
     add_layout(add_follower(follow_archive, input=RAW_FILES))
     add_follower(follow_layouts, by_year=RAW_FILES, by_station=RAW_FILES)
-    add_follower(follow_feed, changes=FEED_FILES).add_argument("--job", choices=FEED_JOBS, required=True)
+    add_follower(follow_changes, changes=FEED_FILES)
+    for command in (follow_health, follow_sessions):
+        sub = add_follower(command, changes=FEED_FILES)
+        sub.add_argument("--copies-within", help="forget change ids after this time, such as '90 days'")
     add_follower(follow_records, changes=FEED_FILES, input=RAW_FILES)
 
     sub = add(train, input=RAW_FILES, model="is replaced")

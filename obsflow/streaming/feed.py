@@ -30,8 +30,12 @@ _MICROS_PER_HOUR = 3_600_000_000
 _SLOTS_PER_PARTITION = 10
 
 
-def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Pass each ``change_id`` of a stream once. A copy may come at any time, so the state keeps every id.
+def first_deliveries(changes: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Pass each ``change_id`` of a stream once.
+
+    By default a copy may come at any time, so the state keeps every id. If the provider redelivers only
+    within a known time, such as ``90 days``, ids are forgotten after ``copies_within``. That time runs
+    from a change's arrival, not from its issue, so even then no change is dropped as late.
 
     Streaming deduplication has no partial step, and would send a storm of copies to one task. Copies
     within each Arrow batch are therefore dropped before the shuffle.
@@ -42,7 +46,11 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
             _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
             yield batch.take(first_rows)
 
-    return changes.mapInArrow(drop_nearby_copies, changes.schema).dropDuplicates(["change_id"])
+    thinned = changes.mapInArrow(drop_nearby_copies, changes.schema)
+    if copies_within is None:
+        return thinned.dropDuplicates(["change_id"])
+    stamped = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", copies_within)
+    return stamped.dropDuplicatesWithinWatermark(["change_id"]).drop("arrived_at")
 
 
 def upsert_job(changes: DataFrame, folder: str) -> StreamJob:
@@ -59,7 +67,9 @@ def upsert_job(changes: DataFrame, folder: str) -> StreamJob:
     return StreamJob(changes, folder, "append", store.merge, read)
 
 
-def feed_health_job(changes: DataFrame, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> StreamJob:
+def feed_health_job(
+    changes: DataFrame, folder: str, late_after_days: int = LATE_AFTER_DAYS, copies_within: str | None = None
+) -> StreamJob:
     """Count each UTC day's distinct changes by kind, with the unusable ones and the inserts that came late."""
     kind, issue_date = F.col("kind"), utc_date(F.col("issued_at"))
     delay = F.datediff(issue_date, observation_columns(F.col("line"))["obs_date"])
@@ -70,7 +80,7 @@ def feed_health_job(changes: DataFrame, folder: str, late_after_days: int = LATE
         (delay > late_after_days).alias("late"),
     )
     health = (
-        first_deliveries(classified)
+        first_deliveries(classified, copies_within)
         .groupBy("issue_date")
         .agg(
             F.count("*").alias("changes"),
@@ -95,7 +105,9 @@ def _join_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
     )
 
 
-def station_sessions_job(changes: DataFrame, folder: str, gap_hours: int = SESSION_GAP_HOURS) -> StreamJob:
+def station_sessions_job(
+    changes: DataFrame, folder: str, gap_hours: int = SESSION_GAP_HOURS, copies_within: str | None = None
+) -> StreamJob:
     """Track each station's periods of inserts with no silence longer than ``gap_hours``.
 
     Time is cut into slots as long as the gap, so a station's inserts in one slot share a session and
@@ -106,7 +118,7 @@ def station_sessions_job(changes: DataFrame, folder: str, gap_hours: int = SESSI
     gap_micros = gap_hours * _MICROS_PER_HOUR
     inserts = usable_changes(changes).where(F.col("change_type") == INSERT)
     spans = (
-        first_deliveries(inserts.select("change_id", "station_id", "issued_at"))
+        first_deliveries(inserts.select("change_id", "station_id", "issued_at"), copies_within)
         .groupBy("station_id", F.floor(F.unix_micros("issued_at") / gap_micros).alias("slot"))
         .agg(F.min("issued_at").alias("first_at"), F.max("issued_at").alias("last_at"), F.count("*").alias("inserts"))
         .withColumn("period", F.floor(F.col("slot") / _SLOTS_PER_PARTITION))

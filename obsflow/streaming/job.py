@@ -1,8 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and a sink that tolerates replays.
 
 After a stop, Spark repeats the batch that was under way. Every sink here gives the same table when a
-batch is written twice, so input counts exactly once. No job sets a watermark: the archive corrects
-observations that are decades old, and nothing may be dropped as late.
+batch is written twice, so input counts exactly once. No job sets a watermark on event time: the
+archive corrects observations that are decades old, and nothing may be dropped as late.
 """
 
 from __future__ import annotations

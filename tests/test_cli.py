@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shlex
 from datetime import date
 
 import pytest
@@ -19,7 +20,7 @@ def run(spark, tmp_path):
     """Run a command in which ``@`` stands for a folder with raw files and a change feed."""
     write_files(tmp_path, {"raw/2000.csv": "\n".join(daily_lines(ID, date(2000, 1, 1), range(0, 210, 10)))})
     changes_frame(spark, [(1, at(0), "insert", line(ID, date(2025, 1, 1), 300))]).write.parquet(f"{tmp_path}/feed")
-    return lambda command: main([word.replace("@", str(tmp_path)) for word in command.split()])
+    return lambda command: main([word.replace("@", str(tmp_path)) for word in shlex.split(command)])
 
 
 @pytest.fixture
@@ -75,7 +76,9 @@ def test_query_command(spark, run, tmp_path, awkward_data):
         ("compact @/raw @/out", "year_label=2000"),
         ("follow-archive @/raw @/out --layout by_year", "summary"),
         ("follow-layouts @/raw @/raw @/out", "summary"),
-        ("follow-feed @/feed @/out --job sessions", "spans"),
+        ("follow-changes @/feed @/out", "values"),
+        ("follow-health @/feed @/out", "summary"),
+        ("follow-sessions @/feed @/out --copies-within '90 days'", "spans"),
         ("follow-records @/feed @/raw @/out", "alerts"),
     ],
 )

@@ -77,6 +77,21 @@ def test_a_late_insert_unites_two_sessions(spark, tmp_path):
     assert_rows(sessions_after(144, 0), [(at(0), at(216), 4), last])
 
 
+@pytest.mark.parametrize(
+    ("copies_within", "ids", "forgets"), [("1 day", (1, 2, 3, 1), False), ("0 days", (1, 2, 3), True)]
+)
+def test_ids_can_be_forgotten_without_dropping_late_changes(spark, tmp_path, copies_within, ids, forgets):
+    for change_id in ids:
+        deliver(tmp_path, "line_changes", [(change_id, at(-10_000 * change_id), "insert", None)])
+        changes = stream_table(spark, str(tmp_path), "line_changes")
+        job = feed.feed_health_job(changes, f"{tmp_path}/job", copies_within=copies_within)
+        query = job.start()
+        query.awaitTermination()
+    assert_rows(job.read().select("changes"), [(1,)] * 3)
+    (known_ids,) = (state for state in query.lastProgress.stateOperators if "dedupe" in state.operatorName)
+    assert (known_ids.numRowsTotal < 3) == forgets
+
+
 def test_a_running_job_follows_text_files_without_rereading_them(spark, tmp_path):
     write_files(tmp_path, {"in/a.csv": "S,2000,TMAX,10"})
     job = archive.yearly_mean_job(stream_lines(spark, f"{tmp_path}/in/*.csv"), f"{tmp_path}/job")
