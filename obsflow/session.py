@@ -1,7 +1,10 @@
-"""Session defaults for the command line. Library functions accept any session and never change it."""
+"""Session defaults for the command line. Library functions accept any session and leave it as it was."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -36,3 +39,16 @@ def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | Non
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("obsflow")
     return builder.config(map=DEFAULTS | sizing | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``defaults`` that the caller has not set, for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
