@@ -256,11 +256,11 @@ def maximal_repeats(
     text_col: str = "text",
     group_size: int = SUFFIXES_PER_GROUP,
 ) -> DataFrame:
-    """Every passage of at least ``min_words`` words that also starts earlier, with the place where it does.
+    """Every passage of at least ``min_words`` words that also starts earlier, with the earliest such place.
 
     Returns ``doc_id``, ``start``, ``length``, ``source_id`` and ``source_start``, counted in words from 0.
     Earlier means in a document with a smaller id, or further ahead in the same one. A repeat runs for
-    as long as it follows one source, so the repeats of a document may overlap. ``group_size`` bounds
+    as long as one source is the earliest, so those of a document may overlap. ``group_size`` bounds
     the suffixes that a task holds at once. Odd rows are treated as in ``remove_repeats``.
     """
     return _find_repeats(identified_texts(docs, id_col, text_col), min_words, group_size)

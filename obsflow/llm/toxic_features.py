@@ -29,7 +29,7 @@ FEATURES = (
     "obfuscated_hits",
 )
 
-_STEM_BYTES = (4, 5, 6, 7, 8)
+_STEM_BYTES = (8, 7, 6, 5, 4)
 # Signs that stand in for letters, and the letters that they stand for. A star hides any letter.
 _DISGUISES, _DISGUISED = b"013457@$!*", b"oieastasi*"
 # Forms of address in English, German, French and Spanish.
@@ -57,7 +57,7 @@ class Lexicon:
     strengths: np.ndarray
 
     def strongest(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``terms`` and each variant, the greatest strength and the term that has it."""
+        """For each row of ``terms`` and each variant, the greatest strength and the first term that has it."""
         strength = np.zeros((len(terms), self.strengths.shape[1]))
         term = np.zeros(strength.shape, np.int64)
         for column in terms.T if len(self.terms) else ():
@@ -110,16 +110,17 @@ class Wording:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> Wording:
-        """Split some texts. The first term of a word is the word, which also stands in for stems that it lacks."""
+        """Split some texts. A word's terms are its stems, longest first, and last the word. Short ones lack stems."""
         words, disguised = _plain_words(texts)
         encoded = pa.array(words.hashes()).dictionary_encode()
         kind, whole = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
         example = np.empty(len(whole), np.int64)
         example[kind] = np.arange(len(kind))
         starts, lengths = words.starts[example], (words.ends - words.starts)[example]
-        stems = [np.where(lengths >= size, mix(words.read(starts, size)), whole) for size in _STEM_BYTES]
+        has_stem = lengths >= min(_STEM_BYTES)
+        stems = [np.where(has_stem, mix(words.read(starts, np.minimum(lengths, size))), whole) for size in _STEM_BYTES]
         owner = np.repeat(np.arange(len(texts)), words.counts)
-        return cls(owner, kind, disguised, np.column_stack([whole, *stems]).view(np.int64))
+        return cls(owner, kind, disguised, np.column_stack([*stems, whole]).view(np.int64))
 
 
 def _distance_to_address(wording: Wording, hits: np.ndarray, addresses: np.ndarray) -> np.ndarray:
@@ -138,8 +139,8 @@ def dense_features(texts: Sequence[bytes], lexicon: Lexicon, variants: np.ndarra
     strengths, _ = lexicon.strongest(wording.terms)
     hits = np.flatnonzero(strengths.any(axis=1)[wording.kind])
     strength = strengths[wording.kind[hits], variants[wording.owner[hits]]]
-    forms_of_address = Wording.of([_SECOND_PERSON.encode()]).terms[:, 0]
-    addresses = np.flatnonzero(np.isin(wording.terms[:, 0], forms_of_address)[wording.kind])
+    forms_of_address = Wording.of([_SECOND_PERSON.encode()]).terms[:, -1]
+    addresses = np.flatnonzero(np.isin(wording.terms[:, -1], forms_of_address)[wording.kind])
     distance = _distance_to_address(wording, hits, addresses)
 
     def total(words: np.ndarray | slice, values: np.ndarray | None = None) -> np.ndarray:
