@@ -68,6 +68,7 @@ def possibly_shared(texts: DataFrame, make_keys: KeyMaker, expected_keys: int) -
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
         return pa.table({"doc_id": distinct_ids, "positions": lists})
 
-    dealt = texts.select("doc_id", "text").mapInArrow(deal, parcels.PARCEL_SCHEMA)
+    # Routes depend on which texts share a chunk. Sorted, a task that is run again forms the same chunks.
+    dealt = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, parcels.PARCEL_SCHEMA)
     sifted = dealt.groupBy("group").applyInArrow(sift, parcels.PARCEL_SCHEMA)
     return sifted.groupBy("group").applyInArrow(by_document, "doc_id BIGINT, positions ARRAY<INT>")
