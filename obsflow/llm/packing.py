@@ -122,7 +122,7 @@ def pack_documents(
     if capacity < 1 or not 0 < max_padding < 1:
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
     vocabulary = Vocabulary.from_file(tokenizer_file)
-    id_type = "<u2" if max(vocabulary.size - 1, end_id) < 2**16 else "<u4"
+    id_type = "<u2" if max(vocabulary.largest_id, end_id) < 2**16 else "<u4"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = stored(_cut_pieces(texts, vocabulary, end_id, capacity, id_type), "pieces")
 

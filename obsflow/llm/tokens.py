@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -39,37 +40,40 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
 class Vocabulary:
     """The content of a tokenizer file. It travels with the tasks, so executors need not see the file."""
 
-    definition: str
-    size: int
+    definition: bytes
+    largest_id: int
     special: tuple[str, ...]
     ranks: dict[bytes, int] | None
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
         """Read a JSON file of the ``tokenizers`` library."""
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        definition = tokenizer.to_str()
-        special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, special, _merge_ranks(json.loads(definition)))
+        definition = Path(path).read_bytes()
+        parsed = json.loads(definition)
+        special = {token["content"]: token["id"] for token in parsed.get("added_tokens", ())}
+        vocab = parsed["model"]["vocab"]
+        largest_id = max([*(vocab.values() if isinstance(vocab, dict) else range(len(vocab))), *special.values()])
+        return cls(definition, largest_id, tuple(special), _merge_ranks(parsed))
 
     def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function that gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+        """A function that gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
         Plain byte-level merges are run by ``tiktoken``, which gives the same ids in a fifth of the time.
         """
-        if self.ranks is None:
-            tokenizer = Tokenizer.from_str(self.definition)
-            return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        merger = tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        general = None
+        merger = self.ranks and tiktoken.Encoding(
+            "merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={}
+        )
+
+        @cache
+        def general() -> Tokenizer:
+            tokenizer = Tokenizer.from_buffer(self.definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return tokenizer
 
         def encode(text: str) -> np.ndarray:
-            nonlocal general
-            if len(text) <= _SAFE_CHARACTERS and not any(token in text for token in self.special):
+            if merger and len(text) <= _SAFE_CHARACTERS and not any(token in text for token in self.special):
                 return np.array(merger.encode_ordinary(text), np.uint32)
-            general = general or Vocabulary(self.definition, self.size, self.special, None).encoder()
-            return general(text)
+            return np.array(general().encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
         return encode
