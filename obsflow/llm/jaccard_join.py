@@ -46,8 +46,7 @@ class JaccardJoin:
 
     ``members`` has one row per document: ``doc_id``, ``n_shingles``, ``copy_of`` (the smallest id with
     the same text) and ``component_id`` (the smallest id reachable by links). ``links`` has confirmed
-    pairs of different texts, ``a < b`` with their ``similarity``. They suffice to connect every
-    component; pairs that were already known to be connected are not compared or listed.
+    pairs of different texts, named by their ``copy_of``: ``a < b`` and their ``similarity``.
     """
 
     members: DataFrame
@@ -200,10 +199,19 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and group them.
 
+    The components are always exact. By default, texts already known to be connected are not compared,
+    so the links just suffice to connect them. With ``every_link`` all are listed, and a crowd of near
+    copies then has as many as it has pairs.
+
     Words are what ASCII white space separates, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words has them all as its one shingle; long texts are used whole. A null, empty
     or blank text has no shingles and links with nothing. Shingles are compared by 64-bit hashes, and
@@ -226,7 +234,8 @@ def jaccard_join(
         tried = store(_pairs_with_pivots(buckets))
         links = stored(_confirm(tried, sets, scheme.threshold), "links")
         components = smallest_connected(links, store)
-        untried = _unconnected_pairs(buckets, components, sets, scheme.threshold, store).subtract(tried)
+        settled = components.limit(0) if every_link else components
+        untried = _unconnected_pairs(buckets, settled, sets, scheme.threshold, store).subtract(tried)
         bridges = stored(_confirm(store(untried), sets, scheme.threshold), "links")
         if not bridges.isEmpty():
             links = links.unionByName(bridges)

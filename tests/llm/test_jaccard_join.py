@@ -54,12 +54,15 @@ def texts():
     return dict(enumerate([*odd, *map(" ".join, worded)], -20))
 
 
-@pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5), (50, 1), (100, 2)])
-def test_components_equal_those_of_all_pairs(spark, texts, percent, width):
+@pytest.mark.parametrize(
+    ("percent", "width", "every_link"), [(85, 4, False), (80, 5, True), (50, 1, False), (100, 2, False)]
+)
+def test_components_and_links_equal_those_of_all_pairs(spark, texts, percent, width, every_link):
     members, links = compare_all_pairs(texts, percent, width)
-    joined = jaccard_join(untidy_documents(spark, texts), percent / 100, width)
+    joined = jaccard_join(untidy_documents(spark, texts), percent / 100, width, every_link=every_link)
     assert_rows(joined.members.drop("copy_of"), members)
     assert all(links[a, b] == pytest.approx(similarity) for a, b, similarity in rows(joined.links))
+    assert not every_link or joined.links.count() == len(links)
 
 
 @given(
