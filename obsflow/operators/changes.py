@@ -70,18 +70,19 @@ def latest_changes(usable: DataFrame) -> DataFrame:
     return _as_state(winners.select(*OBSERVATION_KEY, "winner.*"))
 
 
-def _contest(state: DataFrame, usable: DataFrame, how: str) -> DataFrame:
-    """Join each key's ``stored`` and latest ``arriving`` revision, one row a side, and pick the ``winner``."""
-    stored, arriving = (
-        side.select(*OBSERVATION_KEY, F.struct(*_REVISION).alias(name))
-        for side, name in ((state, "stored"), (latest_changes(usable), "arriving"))
-    )
-    return stored.join(arriving, OBSERVATION_KEY, how).withColumn("winner", F.greatest("stored", "arriving"))
+def _contest(state: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the revised keys, and the latest revision of each such key, stored or arriving."""
+    challenged = _as_state(state.join(revisions, OBSERVATION_KEY, "left_semi"))
+    return challenged, latest_changes(challenged.unionByName(_as_state(revisions)))
+
 
+def apply_changes(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Merge ``latest_changes`` into a table in ``STATE_SCHEMA``. Both are read more than once, so should be stored.
 
-def apply_changes(state: DataFrame, usable: DataFrame) -> DataFrame:
-    """Merge changes into a table in ``STATE_SCHEMA``. The latest revision of a key wins, stored or arriving."""
-    return _as_state(_contest(state, usable, "full").select(*OBSERVATION_KEY, "winner.*"))
+    The state is only filtered by the revised keys. Spark broadcasts those if they are few, and then
+    no row of the state is shuffled but the challenged ones.
+    """
+    return _as_state(state.join(revisions, OBSERVATION_KEY, "left_anti")).unionByName(_contest(state, revisions)[1])
 
 
 def current_values(state: DataFrame) -> DataFrame:
@@ -94,14 +95,10 @@ def yearly_sums(state: DataFrame) -> DataFrame:
     return state.groupBy("year").agg(F.count("data_value").alias("days"), F.sum("data_value").alias("total"))
 
 
-def yearly_effect(state: DataFrame, usable: DataFrame) -> DataFrame:
-    """What ``apply_changes`` would add to the ``yearly_sums``, found by looking up the changed keys alone."""
-    old, new = F.col("stored.data_value"), F.col("winner.data_value")
-    return (
-        _contest(state, usable, "right")
-        .groupBy(F.year("obs_date").alias("year"))
-        .agg((F.count(new) - F.count(old)).alias("days"), F.sum(F.zeroifnull(new) - F.zeroifnull(old)).alias("total"))
-    )
+def yearly_effect(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Rows that add up to what ``apply_changes`` would add to the ``yearly_sums``."""
+    removed, added = map(yearly_sums, _contest(state, revisions))
+    return added.unionByName(removed.withColumns({"days": -F.col("days"), "total": -F.col("total")}))
 
 
 def observation_history(daily_values: DataFrame, changes: DataFrame) -> DataFrame:
@@ -126,5 +123,5 @@ def observation_history(daily_values: DataFrame, changes: DataFrame) -> DataFram
 
 def values_as_of(daily_values: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The ``current_values`` after only those changes that had been issued by ``moment``."""
-    issued = usable_changes(changes.where(F.col("issued_at") <= moment))
-    return current_values(apply_changes(archived_state(daily_values), issued))
+    issued = materialize(latest_changes(usable_changes(changes.where(F.col("issued_at") <= moment))), "revisions")
+    return current_values(apply_changes(archived_state(materialize(daily_values, "daily-values")), issued))

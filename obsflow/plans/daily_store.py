@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import from_tenths
@@ -19,29 +19,28 @@ from obsflow.sources import files
 from obsflow.sources.tables import CHANGE_SCHEMA, append_new_rows, read_or_empty
 from obsflow.sources.versioned import VersionedTable
 
-# Pending changes are folded into the values once they reach this share of them, or this many batches.
-FOLD_SHARE = 0.05
-FOLD_BATCHES = 200
-
 _QUARANTINE_SCHEMA = f"{CHANGE_SCHEMA}, reason STRING"
 _SERIES_SCHEMA = "year INT, days BIGINT, avg_temp DOUBLE"
 _SUMS_SCHEMA = "year INT, days BIGINT, total BIGINT, values_version INT"
 
 
+def _in_years_of(revisions: DataFrame) -> Column:
+    """A filter that prunes the stored partitions to the revised years, of which there are at most 400."""
+    years = [row.year for row in revisions.select("year").distinct().collect()]
+    return F.col("year").isin(years) if years else F.lit(False)
+
+
 class DailyStore:
     """A folder with the daily ``values`` of all or some elements, their ``series``, and a ``quarantine``.
 
-    Corrections are scattered over all years, so rewriting the touched years for each small batch would
-    rewrite everything every time. Small batches wait in ``pending`` instead, where readers see them at
-    once, until there are enough to be worth a rewrite.
+    ``merge`` rewrites the years that its changes touch. Corrections are scattered over all years, so
+    doing that for each small batch of a stream would rewrite everything every time. A stream calls
+    ``defer`` instead, whose changes readers see at once, and ``fold_pending`` is run on a schedule.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, elements: Sequence[str] | None = None, fold_share: float = FOLD_SHARE
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, elements: Sequence[str] | None = None) -> None:
         self._spark = spark
         self._elements = elements
-        self._fold_share = fold_share
         self._quarantine_path = files.join(folder, "quarantine")
         self._series = VersionedTable(spark, files.join(folder, "series"), _SERIES_SCHEMA)
         self._sums = VersionedTable(spark, files.join(folder, "sums"), _SUMS_SCHEMA)
@@ -54,15 +53,17 @@ class DailyStore:
         self._pending.drain(lambda _: None)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the usable changes, and add the others to the quarantine."""
+        """Write the usable changes into the ``values``, and add the others to the quarantine."""
+        self.defer(changes)
+        self.fold_pending()
+
+    def defer(self, changes: DataFrame) -> None:
+        """Add the usable changes to those ``pending``, and the others to the quarantine."""
         append_new_rows(feed.unusable_changes(changes), self._quarantine_path, key="change_id")
         usable = feed.usable_changes(changes)
         if self._elements is not None:
             usable = usable.where(F.col("element").isin(*self._elements))
-        batches = self._pending.append(feed.latest_changes(usable))
-        # Both counts come from Parquet footers.
-        if batches >= FOLD_BATCHES or self._pending.read().count() >= self._fold_share * self.table.read().count():
-            self.fold_pending()
+        self._pending.append(feed.latest_changes(usable))
 
     def fold_pending(self) -> None:
         """Rewrite the years that pending changes touch, so that ``values`` alone is current."""
@@ -72,8 +73,8 @@ class DailyStore:
         """The latest revision of every key, removals included."""
         # Pending first: a fold between the two reads then applies its changes twice instead of hiding them.
         pending = self._pending.read()
-        stored = self.table.read()
-        return feed.apply_changes(stored, pending)
+        stored, touched = self.table.read(), _in_years_of(pending)
+        return feed.apply_changes(stored.where(touched), pending).unionByName(stored.where(~touched))
 
     def values(self) -> DataFrame:
         """The current daily values, each with the change that set it, if any."""
@@ -94,7 +95,7 @@ class DailyStore:
         version = self.table.version()
         series = (
             self._refresh_sums(version)
-            .unionByName(feed.yearly_effect(self.table.read(version).where(is_tmax), pending))
+            .unionByName(feed.yearly_effect(self.table.read(version).where(is_tmax & _in_years_of(pending)), pending))
             .groupBy("year")
             .agg(F.sum("days").alias("days"), F.sum("total").alias("total"))
             .where(F.col("days") > 0)

@@ -25,7 +25,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid observations of all elements, typed and stored by year. Other lines are quarantined."""
-    with inputs.archive_files(spark, data_dir, BY_YEAR, keep_names=True) as pattern:
+    with inputs.archive_files(spark, data_dir, BY_YEAR) as pattern:
         return run_ingest(spark, pattern, new_path(spark, "ingest")).observations.drop("year")
 
 
@@ -58,7 +58,7 @@ def refresh_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     store = DailyStore(spark, new_path(spark, "tmax-store"), elements=[TMAX])
     store.load(inputs.lines(spark, data_dir))
     before = store.refresh_series().toDF("year", "days_before", "avg_before")
-    store.merge(read_table(spark, data_dir, "line_changes"))
+    store.defer(read_table(spark, data_dir, "line_changes"))
     after = store.refresh_series().toDF("year", "days_after", "avg_after")
     return before.join(after, "year", "full").fillna(0, ["days_before", "days_after"])
 

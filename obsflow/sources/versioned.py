@@ -61,14 +61,12 @@ class VersionedTable:
         """Publish ``rows`` as the whole table."""
         self._publish(rows, self.version() + 1, kept={})
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` to an unpartitioned table, and return the number of loads that it now consists of."""
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to an unpartitioned table."""
         if self.partition:
             raise ValueError("A partitioned table is updated by merging, not by appending")
         version = self.version()
-        earlier = self._folders(version)
-        self._publish(rows, version + 1, earlier)
-        return len(earlier) + 1
+        self._publish(rows, version + 1, self._folders(version))
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``.

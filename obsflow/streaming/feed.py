@@ -54,9 +54,10 @@ def first_deliveries(changes: DataFrame, copies_within: str | None = None) -> Da
 
 
 def upsert_job(changes: DataFrame, folder: str) -> StreamJob:
-    """Merge every batch into the ``DailyStore`` at ``folder``, which may start empty or loaded.
+    """Upsert every batch into the ``DailyStore`` at ``folder``, which may start empty or loaded.
 
-    The stored table decides which change is the latest, so the stream itself keeps no state.
+    The stored table decides which change is the latest, so the stream itself keeps no state. Batches
+    are appended as pending changes, until ``DailyStore.fold_pending`` is run.
     """
     store = DailyStore(changes.sparkSession, folder)
 
@@ -64,7 +65,7 @@ def upsert_job(changes: DataFrame, folder: str) -> StreamJob:
         state = store.state().withColumn("removed", F.col("data_value").isNull())
         return state.select("station_id", "obs_date", "element", "change_id", "issued_at", "data_value", "removed")
 
-    return StreamJob(changes, folder, "append", store.merge, read)
+    return StreamJob(changes, folder, "append", store.defer, read)
 
 
 def feed_health_job(

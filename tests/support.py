@@ -142,3 +142,19 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows all shuffles of a DataFrame wrote when it was collected."""
+    total, pending = 0, [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(index) for index in range(node.children().size())]
+    return total

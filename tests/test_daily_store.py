@@ -9,7 +9,18 @@ import pytest
 from obsflow.plans.daily_store import DailyStore
 from obsflow.sources import files
 from obsflow.sources.versioned import VersionedTable
-from tests.support import assert_rows, at, changes_frame, line, lines_frame, rows, station
+from tests.support import (
+    assert_rows,
+    at,
+    changes_frame,
+    daily_lines,
+    line,
+    lines_frame,
+    rows,
+    settings,
+    shuffled_rows,
+    station,
+)
 
 ID = station(1)
 KEPT, REVISED, WITHDRAWN, ADDED = date(1950, 1, 1), date(1960, 1, 1), date(1970, 1, 1), date(2025, 1, 1)
@@ -86,16 +97,33 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, store):
     assert_rows(store.table.read(version=1).select("data_value"), [(10,), (20,), (30,)])
 
 
-def test_small_batches_are_visible_without_a_rewrite(spark, store, tmp_path):
-    patient = DailyStore(spark, str(tmp_path), fold_share=10)
+@pytest.mark.parametrize(("broadcast_limit", "most_shuffled"), [("10m", 10), ("-1", 2 * 365 + 10)])
+def test_one_pending_change_shuffles_no_untouched_year(spark, tmp_path, broadcast_limit, most_shuffled):
+    decades = DailyStore(spark, str(tmp_path))
+    decades.load(lines_frame(spark, daily_lines(ID, KEPT, range(7_000))))
+    decades.defer(changes_frame(spark, CHANGES[:1]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        values = decades.values()
+        assert len(values.collect()) == 7_000
+    assert 0 < shuffled_rows(values) <= most_shuffled
+
+
+def test_even_the_smallest_merge_is_written_into_the_values(spark, tmp_path):
+    large = DailyStore(spark, str(tmp_path))
+    large.load(lines_frame(spark, daily_lines(ID, REVISED, range(1_000))))
+    large.merge(changes_frame(spark, CHANGES[:1]))
+    assert_rows(large.table.read().where("change_id IS NOT NULL").select("data_value"), [(21,)])
+
+
+def test_deferred_batches_are_visible_without_a_rewrite(spark, store):
     for batch in (CHANGES[4:], CHANGES[1:2], CHANGES):
-        patient.merge(changes_frame(spark, batch))
+        store.defer(changes_frame(spark, batch))
     assert_rows(store.refresh_series(), SERIES)
     assert store.table.version() == 1
     assert_rows(store.values(), VALUES)
 
     store.fold_pending()
-    patient.merge(changes_frame(spark, [CHANGES[0], CHANGES[3]]))
+    store.defer(changes_frame(spark, [CHANGES[0], CHANGES[3]]))
     assert_rows(store.refresh_series(), SERIES)
     assert store.table.version() == 2
     assert_rows(store.values(), VALUES)
