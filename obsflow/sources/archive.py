@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from obsflow.sources import files
 from obsflow.sources.tables import BATCH_BYTES
 
-MAX_UNPACKED_FILES = 2_000
-
 _SHARDS = 64
 
 
@@ -66,15 +64,3 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
     sharded = lines.withColumn("shard", F.pmod(F.hash("file_name"), _SHARDS))
     _grouped_writer(sharded, "shard", "file_name").text(folder)
     return files.join(files.literal_pattern(folder), "*")
-
-
-def export_lines(lines: DataFrame, folder: str, max_files: int = MAX_UNPACKED_FILES) -> str:
-    """``unpack_lines`` for readers that ignore file names.
-
-    Creating a file costs far more than its few lines do. A table of more than ``max_files`` files is
-    therefore written with its files run together, one large file per task and without a shuffle.
-    """
-    if lines.select("file_name").distinct().count() <= max_files:
-        return unpack_lines(lines, folder)
-    lines.select("line").write.text(folder)
-    return files.join(files.literal_pattern(folder), "*")

@@ -5,6 +5,7 @@ Only metadata passes through here. Data is always read and written by Spark task
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -45,11 +46,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def _components(spark: SparkSession, path: str) -> list[str]:
+    """The storage and the names along a path, with local symbolic links followed."""
+    address = _locate(spark, path)[1].toUri()
+    names = os.path.realpath(address.getPath()) if address.getScheme() == "file" else address.getPath()
+    return [address.getScheme(), address.getAuthority() or "", *filter(None, names.split("/"))]
+
+
 def require_outside(spark: SparkSession, input_path: str, output_folder: str) -> None:
-    """Refuse an output folder that holds the input, since replacing it would destroy that."""
-    source, target = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (input_path, output_folder))
-    if source.startswith(target):
-        raise ConfigurationError(f"The output folder {output_folder} holds the input {input_path}")
+    """Refuse an output folder that could hold part of the input, or that reading the input would reach.
+
+    Replacing the one would destroy raw files, and with the other a rerun would read its own output. The
+    input may be a pattern, which is compared name by name, so folders that do not exist yet count too.
+    """
+    hadoop, target = spark._jvm.org.apache.hadoop.fs, _components(spark, output_folder)
+    for pattern in hadoop.GlobExpander.expand(input_path):
+        pairs = zip(_components(spark, pattern), target)
+        if all(wanted == name or hadoop.GlobPattern(wanted).matches(name) for wanted, name in pairs):
+            raise ConfigurationError(f"The output folder {output_folder} overlaps the input {input_path}")
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -61,18 +75,21 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
 def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the relative paths of a folder's files at any depth. An absent folder has none.
 
-    Unlike Spark's own listing, this includes empty files and names that start with an underscore.
+    Names that start with an underscore or a dot mark unfinished or auxiliary files, which Spark refuses
+    to read, and are left out. Empty files are listed.
     """
     filesystem, root = _locate(spark, folder)
     pending = [("", root)] if filesystem.isDirectory(root) else []
     while pending:
         prefix, location = pending.pop()
         for entry in filesystem.listStatus(location):
-            name = prefix + entry.getPath().getName()
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
             if entry.isDirectory():
-                pending.append((name + "/", entry.getPath()))
+                pending.append((f"{prefix}{name}/", entry.getPath()))
             else:
-                yield name
+                yield prefix + name
 
 
 @contextmanager

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from functools import partial
 
 import pytest
 
+from obsflow.errors import ConfigurationError
+from obsflow.operators.readings import BY_STATION, QualityRule
 from obsflow.plans.ingest import run_compaction, run_ingest
-from obsflow.sources.archive import export_lines, read_lines, unpack_lines
+from obsflow.plans.yearly import run_yearly_mean
+from obsflow.queries import inputs
+from obsflow.sources.archive import read_lines, unpack_lines
 from obsflow.sources.tables import LINE_SCHEMA
-from tests.support import HEADER, arrow_table, assert_rows, line, station, write_files
+from tests.support import HEADER, arrow_table, assert_rows, line, station, write_data_folder, write_files
 
 ID = station(1)
 OLD, NEW = line(ID, date(1950, 1, 2), -5, q_flag="I"), f"{ID},20200101,PRCP,7"
@@ -31,13 +36,39 @@ def test_unpacked_files_hold_exactly_the_table(spark, tmp_path):
     assert_rows(read_lines(spark, pattern), table)
 
 
-@pytest.mark.parametrize(("max_files", "written"), [(6, 6), (5, 1)])
-def test_an_export_bounds_its_files_but_keeps_every_line(spark, tmp_path, max_files, written):
-    table = [(f"{number}.csv", text) for number in range(6) for text in ("", OLD)]
-    lines = spark.createDataFrame(arrow_table(table, LINE_SCHEMA)).repartition(1)
-    exported = read_lines(spark, export_lines(lines, f"{tmp_path}/files", max_files))
-    assert len(exported.inputFiles()) == written
-    assert_rows(exported.select("line"), lines.select("line"))
+def test_thousands_of_station_files_are_each_read_as_a_file_of_their_own(spark, tmp_path):
+    table = [(f"{station(number)}.csv", line(station(number), date(1950, 1, 2), number)) for number in range(2_050)]
+    with inputs.archive_files(spark, write_data_folder(tmp_path, station_lines=table), BY_STATION) as pattern:
+        restored = read_lines(spark, pattern)
+        assert len(restored.inputFiles()) == len(table)
+        assert_rows(restored, table)
+
+
+@pytest.mark.parametrize("job", [run_compaction, run_ingest, partial(run_yearly_mean, rule=QualityRule.LENIENT)])
+@pytest.mark.parametrize(
+    ("source", "output"),
+    [
+        ("arch", "arch/compacted"),
+        ("arch/by_year/1950.csv", "arch"),
+        ("arch/*/*.csv", "arch/by_year"),
+        ("arch/*", "arch/new/deeper"),
+        ("{other,arch/by_year}/*.csv", "arch/by_[y]ear/../by_year"),
+        ("link/by_year", "arch"),
+    ],
+)
+def test_output_that_overlaps_the_input_is_refused_before_anything_is_written(spark, tmp_path, job, source, output):
+    write_files(tmp_path, {"arch/by_year/1950.csv": OLD})
+    (tmp_path / "link").symlink_to(tmp_path / "arch")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ConfigurationError):
+        job(spark, f"{tmp_path}/{source}", f"{tmp_path}/{output}")
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_output_beside_the_matched_files_can_be_replaced_again_and_again(spark, tmp_path):
+    write_files(tmp_path, {"1950.csv": OLD})
+    for _ in range(2):
+        assert_rows(run_compaction(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out").select("line_count"), [(1,)])
 
 
 @pytest.mark.parametrize("regroup", [False, True])
