@@ -21,5 +21,9 @@ class UnreadableResultError(ObsflowError):
     """A result file cannot be read or lacks a required column."""
 
 
+class SilentDatabaseError(ObsflowError):
+    """The database neither accepted nor refused a connection in the time allowed."""
+
+
 class ReconciliationError(ObsflowError):
     """The two yearly series share no year or agree in too few."""

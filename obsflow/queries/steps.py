@@ -1,7 +1,8 @@
 """The single steps of the production jobs, each showing its intermediate table.
 
-When a series or a verdict looks wrong, these show where a line was lost or a year went astray. They
-call the same operators as the jobs, over the whole archive.
+When a series or a verdict looks wrong, these show where a line was lost or a year went astray. The
+steps on lines and series call the jobs' own operators, over the whole archive. Those that choose result
+files apply the jobs' naming rules to the table of all stored runs, where a job lists one folder.
 """
 
 from __future__ import annotations

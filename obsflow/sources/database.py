@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import workspace
-from obsflow.errors import ConfigurationError
+from obsflow.errors import ConfigurationError, SilentDatabaseError
 from obsflow.functions.numeric import is_finite
 
 SETTING_PREFIX = "spark.obsflow.jdbc."
 TABLE_COLUMNS = "year INT, avg_temp FLOAT"
+CONNECT_TIMEOUT_S = 10
 
 _IN_MEMORY = "jdbc:derby:memory:"
+# The options by which common drivers limit the wait for a connection, with their units per second.
+_TIMEOUT_OPTIONS = {
+    "mysql": {"connectTimeout": 1000},
+    "mariadb": {"connectTimeout": 1000},
+    "postgresql": {"connectTimeout": 1, "loginTimeout": 1},
+    "sqlserver": {"loginTimeout": 1},
+    "oracle": {"oracle.net.CONNECT_TIMEOUT": 1000},
+}
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +47,7 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connect_timeout_s: int = CONNECT_TIMEOUT_S
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -49,16 +63,38 @@ class Database:
         """A new in-memory Derby database for trial runs. Only this process sees it, so on a cluster loads fail."""
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"{_IN_MEMORY}obsflow{uuid.uuid4().hex};create=true")
+        # The first connection creates the database, which on a busy machine takes longer than a login.
+        return cls(f"{_IN_MEMORY}obsflow{uuid.uuid4().hex};create=true", connect_timeout_s=30 * CONNECT_TIMEOUT_S)
 
     @classmethod
     def from_session_or_embedded(cls, spark: SparkSession) -> Database:
         """The session's connection if it names one, else an embedded database."""
         return cls.from_session(spark) if spark.conf.get(f"{SETTING_PREFIX}url", None) else cls.embedded(spark)
 
+    @property
+    def properties(self) -> dict[str, str]:
+        """The ``options``, and the driver's own connect timeout unless they or the URL set it."""
+        timeouts = _TIMEOUT_OPTIONS.get(self.url.removeprefix("jdbc:").partition(":")[0], {})
+        defaults = {name: str(self.connect_timeout_s * unit) for name, unit in timeouts.items() if name not in self.url}
+        return defaults | dict(self.options)
+
+    def _await_answer(self, spark: SparkSession, table: str) -> None:
+        """Ask for a table and wait for any answer, which bounds the wait whatever the driver is."""
+
+        def ask() -> None:
+            # The table may not exist yet. Any other refusal comes again, with its reason, when loading.
+            with suppress(PySparkException, Py4JError):
+                spark.read.jdbc(self.url, table, properties=self.properties)
+
+        attempt = threading.Thread(target=ask, daemon=True)
+        attempt.start()
+        attempt.join(self.connect_timeout_s)
+        if attempt.is_alive():
+            raise SilentDatabaseError(f"The database did not answer within {self.connect_timeout_s} s")
+
     def read_series(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a published series."""
-        return to_database_types(spark.read.jdbc(self.url, table, properties=dict(self.options)))
+        return to_database_types(spark.read.jdbc(self.url, table, properties=self.properties))
 
     def replace_series(self, series: DataFrame, table: str) -> int:
         """Drop, recreate and load a table, and return the number of rows that it then holds.
@@ -67,8 +103,9 @@ class Database:
         """
         if self.url.startswith(_IN_MEMORY) and not workspace.runs_locally(series.sparkSession):
             raise ConfigurationError(f"Executors cannot reach an in-memory database; set {SETTING_PREFIX}url")
+        self._await_answer(series.sparkSession, table)
         writer = to_database_types(series).repartition(1).write.option("createTableColumnTypes", TABLE_COLUMNS)
-        writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.options))
+        writer.jdbc(self.url, table, mode="overwrite", properties=self.properties)
         loaded = self.read_series(series.sparkSession, table).count()
         log.info("Loaded %d rows into table %s", loaded, table)
         return loaded
