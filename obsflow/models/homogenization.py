@@ -1,15 +1,17 @@
 """Find and remove artificial shifts in station records by comparing them with their neighbours.
 
 Weather and climate are shared with the neighbours and cancel in the difference; a move or a new
-instrument does not. Each pass tests the stations' differences for a step, measures it against each
-neighbour, and corrects the record before it to today's level. A real shift also shows, more weakly, at
-the neighbours, so only the strongest finding of a neighbourhood is corrected before testing again.
+instrument does not. Each pass searches every segment between a station's known breaks for a step, and
+measures it against each neighbour. A real shift also shows, more weakly, at the neighbours, so of
+findings that are near in both place and time only the strongest is accepted before testing again.
 This follows the idea of pairwise homogenization (Menne and Williams, 2009).
+
+A new break lies strictly inside a segment, so none is found twice and the passes come to an end. They
+write only the small table of breaks: the differences are stored once, and corrected as they are read.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,13 +22,13 @@ from obsflow.operators.climatology import departure_from_normal
 from obsflow.operators.screening import beside_neighbours
 from obsflow.operators.skew import salted_join
 from obsflow.operators.trends import best_splits
-from obsflow.operators.union import stack
 from obsflow.workspace import materialize
 
 # Records are patchy, so it takes this many neighbours for a few to overlap with a given month.
 COMPARED_NEIGHBOURS = 8
+SHIFT_SCHEMA = "station_id STRING, break_month DATE, shift_c DOUBLE, strength DOUBLE, neighbours INT"
 
-log = logging.getLogger(__name__)
+_BREAK = ["station_id", "break_month"]
 
 
 @dataclass(frozen=True)
@@ -39,145 +41,152 @@ class ShiftTest:
     min_segment_months: int = 6
     # With a single neighbour, either of the two could be at fault.
     min_neighbours: int = 2
+    # A step is measured on so many years to either side, which keeps undiscovered ones out of it.
+    measured_years: int = 8
+    # Findings of neighbours within so many months may be echoes of each other.
+    rival_months: int = 24
 
 
 @dataclass(frozen=True)
 class Homogenized:
-    """The monthly means with ``adjusted_c``, and the shifts that were removed from them."""
+    """The monthly means with ``adjusted_c``, the shifts that were removed, and the passes that it took."""
 
     monthly: DataFrame
     shifts: DataFrame
+    passes: int
+
+
+def _listed(breaks: DataFrame, station: str, name: str) -> DataFrame:
+    """The breaks of each station as one ordered array."""
+    in_order = F.sort_array(F.collect_list(F.struct("break_month", "shift_c")))
+    return breaks.groupBy(F.col("station_id").alias(station)).agg(in_order.alias(name))
+
+
+def _segment(breaks: str) -> Column:
+    """How many of the listed breaks lie at or before the row's month."""
+    return F.zeroifnull(F.array_size(F.filter(breaks, lambda known: known["break_month"] <= F.col("month_start"))))
+
+
+def _correction(breaks: str) -> Column:
+    """What brings the row's month to today's level: the sum of all later shifts."""
+    later = F.filter(breaks, lambda known: known["break_month"] > F.col("month_start"))
+    return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, known: total + known["shift_c"]))
 
 
-def _neighbour_differences(monthly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each station-month's ``difference`` to each neighbour, partitioned by station for all that follows."""
-    pairs = beside_neighbours(monthly, neighbours, "adjusted_c").select(
-        "station_id",
-        "neighbour_id",
-        "month_start",
-        "month",
-        "segment_start",
-        (F.col("adjusted_c") - F.col("neighbour_value")).alias("difference"),
+def _segmented(differences: DataFrame, own_breaks: DataFrame, neighbours_breaks: DataFrame) -> DataFrame:
+    """The differences with the breaks and the segments of both stations, partitioned by station."""
+    theirs = _listed(neighbours_breaks, "neighbour_id", "theirs")
+    return (
+        salted_join(differences, theirs, ["neighbour_id"], ["station_id"], "left")
+        .repartition("station_id")
+        .join(_listed(own_breaks, "station_id", "own"), "station_id", "left")
+        .withColumns({"segment": _segment("own"), "their_segment": _segment("theirs")})
     )
-    return materialize(pairs, "neighbour-differences").repartition("station_id")
 
 
 def _detect_steps(pairs: DataFrame, test: ShiftTest) -> DataFrame:
-    """``break_month`` and ``strength`` of the stations whose median difference takes a significant step."""
-    unusual = departure_from_normal("difference", record=("station_id", "neighbour_id"))
+    """``break_month`` and ``strength`` for each segment in which the median difference takes a significant step."""
     against_all = (
-        pairs.withColumn("unusual", unusual)
-        .groupBy("station_id", "month_start")
+        pairs.withColumn("corrected", F.col("difference") + _correction("own") - _correction("theirs"))
+        .withColumn("unusual", departure_from_normal("corrected", record=("station_id", "neighbour_id")))
+        .groupBy("station_id", "segment", "month_start")
         .agg(F.median("unusual").alias("unusual"), F.count("unusual").alias("neighbours"))
         .where(F.col("neighbours") >= test.min_neighbours)
     )
     noise = F.greatest((F.col("total_squares") - F.col("score")) / (F.col("months") - 2), F.lit(1e-9))
     return (
-        best_splits(against_all, "unusual", test.min_segment_months)
-        .select("station_id", "break_month", (F.col("score") / noise).alias("strength"))
+        best_splits(against_all, "unusual", test.min_segment_months, record=("station_id", "segment"))
+        .select(*_BREAK, (F.col("score") / noise).alias("strength"))
         .where(F.col("strength") >= test.min_strength)
     )
 
 
-def _segment_start() -> Column:
-    """The latest break up to a month, counting the new one; null before the first."""
-    return F.greatest("segment_start", F.when(F.col("month_start") >= F.col("break_month"), F.col("break_month")))
+def _measure_steps(pairs: DataFrame, test: ShiftTest) -> DataFrame:
+    """``shift_c`` and ``neighbours`` of those of the stations' own breaks that are large and well attested enough.
 
+    Only like calendar months are compared, so that patchy records do not bias the sizes, and only
+    within one segment of the neighbour, so that its shifts need not be known exactly.
+    """
+    values, years = F.col("values"), F.col("years")
+    in_turn = Window.partitionBy("station_id", "neighbour_id", "month", "their_segment").orderBy("segment")
 
-def _measure_steps(pairs: DataFrame, detected: DataFrame, test: ShiftTest) -> DataFrame:
-    """The detected steps that are large enough, with the remaining ``shifts`` at all of the station's breaks.
+    def level(first: Column) -> Column:
+        return F.aggregate(F.slice(values, first, years), F.lit(0.0), lambda total, value: total + value) / years
 
-    Earlier breaks are measured again, as the new one distorted their first measurement. Only like
-    calendar months of adjacent segments are compared, so that patchy records do not bias the sizes.
-    """
-    finding = detected.columns
-    in_turn = Window.partitionBy("station_id", "neighbour_id", "month").orderBy("segment_start")
     adjacent = F.lag("segment").over(in_turn) == F.col("segment") - 1
-    is_new = F.col("segment_start") == F.col("break_month")
     return (
-        pairs.join(detected, "station_id")
-        .groupBy(*finding, "neighbour_id", "month", _segment_start().alias("segment_start"))
-        .agg(F.avg("difference").alias("level"), F.count("*").alias("years"))
-        .withColumn("segment", F.dense_rank().over(Window.partitionBy("station_id").orderBy("segment_start")))
-        .withColumn("change", F.col("level") - F.lag("level").over(in_turn))
-        .withColumn("weight", F.when(adjacent, 1 / (1 / F.col("years") + 1 / F.lag("years").over(in_turn))))
-        .groupBy(*finding, "segment_start", "neighbour_id")
+        pairs.withColumn("break_month", F.get("own.break_month", F.col("segment") - 1))
+        .groupBy(*_BREAK, "segment", "neighbour_id", "month", "their_segment")
+        .agg(F.sort_array(F.collect_list(F.struct("month_start", "difference")))["difference"].alias("values"))
+        .withColumn("years", F.least(F.size(values), F.lit(test.measured_years)))
+        .withColumns({"opening": level(F.lit(1)), "closing": level(-years)})
+        .withColumn("change", F.col("opening") - F.lag("closing").over(in_turn))
+        .withColumn("weight", F.when(adjacent, 1 / (1 / years + 1 / F.lag(years).over(in_turn))))
+        .groupBy(*_BREAK, "neighbour_id")
         .agg(weighted_mean(F.col("change"), F.col("weight")).alias("change"))
-        .groupBy(*finding, "segment_start")
+        .groupBy(*_BREAK)
         .agg(F.median("change").alias("shift_c"), F.count("change").cast("int").alias("neighbours"))
-        .where(F.col("neighbours") >= test.min_neighbours)
-        .groupBy(*finding)
-        .agg(
-            F.collect_list(F.struct(F.col("segment_start").alias("at"), "shift_c", "neighbours")).alias("shifts"),
-            F.bool_or(is_new & (F.abs("shift_c") >= test.min_shift_c)).alias("confirmed"),
-        )
-        .where("confirmed")
+        .where((F.col("neighbours") >= test.min_neighbours) & (F.abs("shift_c") >= test.min_shift_c))
     )
 
 
+def _confirm(findings: DataFrame, pairs: DataFrame, test: ShiftTest) -> DataFrame:
+    confirmed = findings.select(*_BREAK, "strength").join(_measure_steps(pairs, test), _BREAK)
+    return materialize(confirmed.select(*_BREAK, "shift_c", "strength", "neighbours"), "confirmed-steps")
+
+
 def _links_to(stations: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The neighbour links that point to one of ``stations``, with that one's other columns."""
     targets = stations.withColumnRenamed("station_id", "neighbour_id")
     return salted_join(neighbours, targets, ["neighbour_id"], ["station_id"])
 
 
-def _strongest_nearby(found: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The findings that no neighbour's finding outdoes."""
-    ranks = found.select("station_id", F.struct(F.round("strength", 6), "station_id").alias("rank"))
-    rivals = _links_to(ranks.withColumnRenamed("rank", "rival"), neighbours)
-    outdone = rivals.join(ranks, "station_id").where(F.col("rival") > F.col("rank"))
-    return found.join(outdone, "station_id", "left_anti")
-
-
-def _correct(monthly: DataFrame, findings: DataFrame) -> DataFrame:
-    later_shifts = F.filter("shifts", lambda shift: shift["at"] > F.col("month_start"))
-    correction = F.zeroifnull(F.aggregate(later_shifts, F.lit(0.0), lambda total, shift: total + shift["shift_c"]))
-    return (
-        monthly.join(findings, "station_id", "left")
-        .withColumns({"adjusted_c": F.col("adjusted_c") + correction, "segment_start": _segment_start()})
-        .select(*monthly.columns)
-    )
+def _strongest_nearby(found: DataFrame, neighbours: DataFrame, test: ShiftTest) -> DataFrame:
+    """The findings that no neighbour's finding of about the same time outdoes."""
+    ranks = found.select(*_BREAK, F.struct(F.round("strength", 6), "station_id").alias("rank"))
+    rivals = _links_to(ranks.toDF("station_id", "rival_month", "rival"), neighbours).join(ranks, "station_id")
+    at_same_time = F.abs(F.months_between("break_month", "rival_month")) <= test.rival_months
+    return found.join(rivals.where(at_same_time & (F.col("rival") > F.col("rank"))), _BREAK, "left_anti")
 
 
-def _total_shifts(findings: DataFrame) -> DataFrame:
-    """One row per break, with the sum of its measurements over all passes."""
-    return (
-        findings.select("station_id", "strength", F.col("break_month").alias("detected"), F.inline("shifts"))
-        .groupBy("station_id", F.col("at").alias("break_month"))
-        .agg(
-            F.sum("shift_c").alias("shift_c"),
-            F.max(F.when(F.col("at") == F.col("detected"), F.col("strength"))).alias("strength"),
-            F.max("neighbours").alias("neighbours"),
-        )
-    )
+def _find_breaks(differences: DataFrame, neighbours: DataFrame, test: ShiftTest) -> tuple[DataFrame, int]:
+    """All breaks as first measured, and the number of passes. Later passes test only where something changed."""
+    breaks = differences.sparkSession.read.schema(SHIFT_SCHEMA).parquet().limit(0)
+    to_test, passes = differences, 1
+    while True:
+        detected = materialize(_detect_steps(_segmented(to_test, breaks, breaks), test), "detected-steps")
+        supposed = breaks.unionByName(detected, allowMissingColumns=True)
+        suspects = differences.join(detected, "station_id", "left_semi")
+        found = _confirm(detected, _segmented(suspects, supposed, breaks), test)
+        if found.isEmpty():
+            return breaks, passes
+        breaks = materialize(breaks.unionByName(_strongest_nearby(found, neighbours, test)), "breaks")
+        changed = found.select("station_id")
+        in_question = _links_to(changed, neighbours).select("station_id").union(changed)
+        to_test, passes = differences.join(in_question, "station_id", "left_semi"), passes + 1
 
 
-def homogenize(
-    means: DataFrame, neighbours: DataFrame, test: ShiftTest = ShiftTest(), max_passes: int = 20
-) -> Homogenized:
+def homogenize(means: DataFrame, neighbours: DataFrame, test: ShiftTest = ShiftTest()) -> Homogenized:
     """Correct ``monthly_means`` against the table of ``nearest_stations``, until no shift is left.
 
-    After the first pass, only stations whose own or a neighbour's record is in question are tested.
+    Once all breaks are known they are measured again, and any that then proves too small is dropped.
     Stations with too few neighbours keep their values.
     """
     neighbours = materialize(neighbours.select("station_id", "neighbour_id"), "neighbours")
-    unbroken = {"adjusted_c": F.col("mean_c"), "segment_start": F.lit(None).cast("date")}
-    monthly = materialize(means.withColumns(unbroken), "monthly-means")
-    to_test, applied = neighbours, []
-    for _ in range(max_passes):
-        pairs = _neighbour_differences(monthly, to_test)
-        found = materialize(_measure_steps(pairs, _detect_steps(pairs, test), test), "findings")
-        if found.isEmpty():
-            break
-        accepted = materialize(_strongest_nearby(found, to_test), "accepted")
-        applied.append(accepted)
-        monthly = materialize(_correct(monthly, accepted), "monthly-means")
-        beside_corrected = _links_to(accepted.select("station_id"), neighbours)
-        in_question = beside_corrected.select("station_id").union(found.select("station_id"))
-        to_test = materialize(neighbours.join(in_question, "station_id", "left_semi"), "links-to-test")
-    else:
-        log.warning("Shifts were still being found after %d passes; those found so far are corrected", max_passes)
-    return Homogenized(monthly, _total_shifts(stack(applied or [found])))
+    means = materialize(means, "monthly-means")
+    difference = (F.col("mean_c") - F.col("neighbour_value")).alias("difference")
+    pairs = beside_neighbours(means, neighbours, "mean_c")
+    differences = materialize(pairs.select("station_id", "neighbour_id", "month_start", "month", difference), "pairs")
+
+    shifts, passes = _find_breaks(differences, neighbours, test)
+    count, previous_count = shifts.count(), None
+    while count and count != previous_count:
+        broken = differences.join(shifts, "station_id", "left_semi")
+        shifts = _confirm(shifts, _segmented(broken, shifts, shifts), test)
+        count, previous_count = shifts.count(), count
+    monthly = means.join(_listed(shifts, "station_id", "own"), "station_id", "left")
+    adjusted = monthly.withColumn("adjusted_c", F.col("mean_c") + _correction("own")).drop("own")
+    return Homogenized(adjusted, shifts, passes)
 
 
 def homogenized_yearly_series(monthly: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,19 +46,19 @@ def station_trends(anomalies: DataFrame, min_years: int = 5) -> DataFrame:
     )
 
 
-def best_splits(monthly: DataFrame, value: str, min_segment: int) -> DataFrame:
-    """For each station, the split of its monthly ``value`` series into two levels that explains most.
+def best_splits(monthly: DataFrame, value: str, min_segment: int, record: Sequence[str] = ("station_id",)) -> DataFrame:
+    """For each ``record``, the split of its monthly ``value`` series into two levels that explains most.
 
     ``break_month`` starts the later level, ``shift_c`` is later minus earlier, ``score`` is the sum of
     squares that the split explains and ``total_squares`` all there is. Ties go to the earliest split.
     """
-    station = Window.partitionBy("station_id")
+    station = Window.partitionBy(*record)
     earlier = station.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
     months, before, sum_before = F.col("months"), F.col("before"), F.col("sum_before")
     after = months - before
     splits = (
         monthly.select(
-            "station_id",
+            *record,
             F.col("month_start").alias("break_month"),
             F.count("*").over(earlier).alias("before"),
             F.sum(value).over(earlier).alias("sum_before"),
@@ -78,9 +80,9 @@ def best_splits(monthly: DataFrame, value: str, min_segment: int) -> DataFrame:
     )
     return (
         splits.where(F.col("score") >= F.col("top_score") - SCORE_TIE)
-        .groupBy("station_id")
+        .groupBy(*record)
         .agg(F.min_by(described, "break_month").alias("best"))
-        .select("station_id", "best.*")
+        .select(*record, "best.*")
     )
 
 
