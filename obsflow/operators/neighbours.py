@@ -8,19 +8,16 @@ does not grow with the density of the network:
 2. A spot's neighbours along a Z-order curve give a radius that is sure to contain its true ones.
 3. Each spot probes a grid whose cubes are about that size, so crowded spots probe small cubes. Few
    spots can have a large radius in the same place, so a crowded cube is probed only a few times.
-
-The exception is many different positions within a metre or two. Their rounded distances tie, so all of
-them have to be examined for the smallest ids. Coordinates with four decimals lie further apart.
+4. Where that radius rounds to zero, any number of positions may tie, and the smallest ids win. These
+   are found by branch and bound, in ever smaller cubes that know their box and their smallest ids.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.geo import cube_of, cubes_within, distance_m, is_located, to_point, z_order
+from obsflow.functions.geo import AXES, cube_of, cubes_within, distance_m, is_located, to_point, z_order
 from obsflow.operators.skew import salted_join, top_per_group
 from obsflow.workspace import materialize
 
@@ -29,6 +26,8 @@ NEIGHBOUR_RANGE_M = 100_000
 
 # Whatever rounds to a distance lies less than this much further away.
 _ROUNDING_M = 0.501
+# Coordinates of several thousand kilometres cannot tell apart what is closer than this.
+_RESOLUTION_M = 2**-32
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -58,19 +57,12 @@ def _search_radii(candidates: DataFrame, wanted: int, max_distance_m: int) -> Da
     )
 
 
-def _nearest_to_spots(points: DataFrame, wanted: int, max_distance_m: int) -> DataFrame:
-    """Every spot's ``point`` with the ordered array of its ``wanted`` ``nearest`` stations, its own included."""
-    candidates = materialize(top_per_group(points, ["point"], ["station_id"], wanted), "neighbour-candidates")
+def _probe_grid(spots: DataFrame, candidates: DataFrame, levels: list[int], wanted: int) -> DataFrame:
+    """Compare each spot with the candidates in the cubes of its ``level`` that it reaches."""
     point, side = F.col("point"), F.pow(F.lit(2), "level")
-    top_level = math.floor(math.log2(max_distance_m + _ROUNDING_M)) + 2
-
-    probes = (
-        _search_radii(candidates, wanted, max_distance_m)
-        .withColumn("level", (F.floor(F.log2("reach")) + 2).cast("int"))
-        .withColumn("side", side)
-        .select("point", "reach", "level", F.explode(cubes_within(point, F.col("reach"), F.col("side"))).alias("cube"))
-    )
-    index = candidates.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(top_level)))).select(
+    reached = F.explode(cubes_within(point, F.col("reach"), F.col("side"))).alias("cube")
+    probes = spots.withColumn("side", side).select("point", "reach", "level", reached)
+    index = candidates.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
         "level", cube_of(point, side).alias("cube"), F.col("station_id").alias("neighbour_id"), point.alias("other")
     )
     in_reach = (
@@ -86,6 +78,62 @@ def _nearest_to_spots(points: DataFrame, wanted: int, max_distance_m: int) -> Da
     )
 
 
+def _summarize_parts(crowd: DataFrame, side_m: float, wanted: int) -> DataFrame:
+    """Each occupied ``part`` of a ``cube``: its box, its ``first`` stations by id, and whether it has ``more``."""
+    point = F.col("point")
+    crowd = crowd.withColumn("part", cube_of(point, side_m / 2))
+    corners = {"low": F.min, "high": F.max}
+    box = [F.struct(*(bound(point[axis]).alias(axis) for axis in AXES)).alias(name) for name, bound in corners.items()]
+    boxes = crowd.groupBy("cube", "part").agg(*box, (F.count("*") > wanted).alias("more"))
+    first = F.sort_array(F.collect_list(F.struct("station_id", "point"))).alias("first")
+    return top_per_group(crowd, ["part"], ["station_id"], wanted).groupBy("part").agg(first).join(boxes, "part")
+
+
+def _search_ties(spots: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:
+    """For spots with at least ``wanted`` candidates at a rounded distance of zero, those with the smallest ids.
+
+    A cube hides only ids above its first ones. It is opened if it touches a spot's zero distance and
+    such an id could still win. One that lies wholly within never is, since its first ids are enough.
+    """
+    point, side_m = F.col("point"), 2.0
+
+    def ties(other: Column) -> Column:
+        return distance_m(point, other) == 0
+
+    nearest_in_box = F.struct(*(F.least(F.greatest(point[x], f"low.{x}"), f"high.{x}").alias(x) for x in AXES))
+    to_open = spots.select("point", F.explode(cubes_within(point, _ROUNDING_M, side_m)).alias("cube"))
+    best, crowd = spots.select("point", F.array().cast("array<string>").alias("ids")), candidates
+    while side_m > _RESOLUTION_M and not to_open.isEmpty():
+        crowd = crowd.withColumn("cube", cube_of(point, side_m))
+        crowd = materialize(salted_join(crowd, to_open.select("cube").distinct(), ["cube"], ["station_id"]), "crowd")
+        visited = salted_join(to_open, _summarize_parts(crowd, side_m, wanted), ["cube"], ["point"]).select(
+            "point",
+            F.col("part").alias("cube"),
+            F.filter("first", lambda member: ties(member["point"]))["station_id"].alias("ids"),
+            F.when(F.col("more") & ties(nearest_in_box), F.element_at("first", -1)["station_id"]).alias("hides_above"),
+        )
+        visited = materialize(visited.where("size(ids) > 0 OR hides_above IS NOT NULL"), "visited-cubes")
+        smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, wanted).alias("ids")
+        best = materialize(best.union(visited.select("point", "ids")).groupBy("point").agg(smallest), "smallest-ids")
+        could_win = F.coalesce(F.col("hides_above") < F.get("ids", wanted - 1), F.lit(True))
+        to_open = visited.drop("ids").dropna().join(best, "point").where(could_win)
+        to_open, side_m = materialize(to_open.select("point", "cube"), "open-cubes"), side_m / 2
+    nearest = F.transform("ids", lambda found: F.struct(F.lit(0).alias("distance_m"), found.alias("neighbour_id")))
+    return best.select("point", nearest.alias("nearest"))
+
+
+def _nearest_to_spots(points: DataFrame, wanted: int, max_distance_m: int) -> DataFrame:
+    """Every spot's ``point`` with the ordered array of its ``wanted`` ``nearest`` stations, its own included."""
+    candidates = materialize(top_per_group(points, ["point"], ["station_id"], wanted), "neighbour-candidates")
+    level = F.when(F.col("reach") > _ROUNDING_M, F.floor(F.log2("reach")) + 2).cast("int")
+    spots = materialize(_search_radii(candidates, wanted, max_distance_m).withColumn("level", level), "search-radii")
+    levels = {row.level for row in spots.select("level").distinct().collect()}
+    found = _probe_grid(spots.dropna(subset="level"), candidates, sorted(levels - {None}), wanted)
+    if None in levels:
+        found = found.unionByName(_search_ties(spots.where(F.col("level").isNull()), candidates, wanted))
+    return found
+
+
 def nearest_stations(stations: DataFrame, k: int = NEIGHBOURS, max_distance_m: int = NEIGHBOUR_RANGE_M) -> DataFrame:
     """Up to ``k`` rows per located station: ``place``, ``neighbour_id`` and ``distance_m``, ties by id."""
     points = station_points(stations)
