@@ -7,14 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The feed jobs remember every change id, which outgrows the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(app_name: str = "obsflow") -> SparkSession:

@@ -13,9 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from obsflow.session import default_settings
 from obsflow.sources import files
 from obsflow.sources.versioned import VersionedTable
 
+# The feed jobs remember every change id, which outgrows the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,15 +37,20 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The job polls at an interval such as ``5 minutes``, or else ends once caught up."""
+        """Start or resume. The job polls at an interval such as ``5 minutes``, or else ends once caught up.
+
+        State is kept in RocksDB unless the session names another provider. The query takes a copy of
+        the settings as it starts, so the caller's session is left as it was.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", files.join(self.folder, "checkpoint"))
-            .foreachBatch(lambda batch, _: self.store_batch(batch))
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(self.stream.sparkSession, STATE_ON_DISK):
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", files.join(self.folder, "checkpoint"))
+                .foreachBatch(lambda batch, _: self.store_batch(batch))
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived since the last run, and return the stored result."""

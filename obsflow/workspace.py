@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +26,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _local_folder() -> str:
+    """Stands in for shared storage where all tasks run in this process and the session names none."""
+    return tempfile.mkdtemp(prefix="obsflow-")
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not runs_locally(spark):
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="obsflow-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return files.join(shared, f"obsflow-{context.applicationId}")
 
 

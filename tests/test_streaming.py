@@ -15,9 +15,12 @@ from obsflow.queries.catalog import sql_for
 from obsflow.sources.archive import stream_lines
 from obsflow.sources.tables import SCHEMAS, stream_table
 from obsflow.streaming import archive, feed
+from obsflow.streaming.job import STATE_ON_DISK
 from tests.awkward_archive import awkward_tables
 from tests.support import arrow_table, assert_rows, at, line, run_sql, station, write_files
 
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def deliver(folder, table: str, records: list[tuple]) -> None:
     target = folder / f"{table}.parquet"
@@ -65,6 +68,24 @@ def test_input_counts_exactly_once_across_restarts(spark, tmp_path, awkward_data
     assert_rows(job_after_delivery(2).catch_up(), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_feed_health", "stream_station_sessions"])
+@pytest.mark.parametrize("chosen", [None, ON_HEAP])
+def test_state_lies_in_rocksdb_unless_the_caller_chose_otherwise(spark, tmp_path, awkward_data, name, chosen):
+    session = spark.newSession()
+    assert not STATE_ON_DISK.keys() & session.conf.getAll.keys()
+    if chosen:
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", chosen)
+    before = session.conf.getAll
+
+    job = JOBS[name][0](stream_table(session, awkward_data, "line_changes"), str(tmp_path))
+    query = job.start()
+    assert session.conf.getAll == before
+    query.awaitTermination()
+    in_rocksdb = {"rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators}
+    assert in_rocksdb == {chosen is None}
+    assert_rows(job.read(), run_sql(awkward_data, sql_for(name)))
+
+
 def test_a_late_insert_unites_two_sessions(spark, tmp_path):
     def sessions_after(*hours: float):
         inserts = [(round(hour * 10), at(hour), "insert", line(station(1), date(2025, 1, 1), 1)) for hour in hours]
