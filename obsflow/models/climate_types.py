@@ -30,7 +30,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
     # K-means fails when asked for more clusters than there are different points.
     clusters = profiles.select(*PROFILE).distinct().limit(clusters).count()
     if clusters > 1:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster")
+        # Every step lowers the cost, so k-means ends by converging and needs no limit on its steps.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=2**31 - 1, predictionCol="cluster")
         assigned = learning.fit(profiles, PROFILE, k_means).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

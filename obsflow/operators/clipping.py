@@ -5,41 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions.numeric import is_finite, sum_if
+from obsflow.functions.numeric import clamp, is_finite, sum_if
 from obsflow.functions.parsing import from_tenths
 from obsflow.operators.union import stack
 from obsflow.workspace import materialize
 
 
-def _totals(keep: Column) -> list[Column]:
-    """Aggregates over the histogram rows to ``keep``: how many readings, their sum and their range."""
-    number, copies = F.when(keep, F.col("number")), F.col("copies")
-    return [
-        sum_if(keep, copies).alias("kept"),
-        F.sum(number * copies).alias("total"),
-        F.min(number).alias("low"),
-        F.max(number).alias("high"),
-    ]
+def _extent(keep: Column) -> list[Column]:
+    """Aggregates over the histogram rows to ``keep``: how many readings they are, and their range."""
+    number = F.when(keep, F.col("number"))
+    return [sum_if(keep, F.col("copies")).alias("kept"), F.min(number).alias("low"), F.max(number).alias("high")]
 
 
 def _clip_once(histogram: DataFrame, years: DataFrame, sigmas: float) -> DataFrame:
-    """From the ``_totals`` of some years: their ``squares``, their ``outliers`` and the totals of the rest.
+    """From the ``_extent`` of some years: their ``total``, ``squares`` and ``outliers``, and the extent of the rest.
 
-    Deviations are scaled by the count, which keeps whole numbers whole: a reading exactly on the limit
-    is seen to be so, and stays. The per-year tables are broadcast, as there are at most 10,999 years.
+    Sums are in a ``unit`` near the year's largest magnitude, so that none overflows. It is a power of
+    two, and deviations are scaled by the count, so whole numbers stay exact: a reading on the limit is
+    seen to be so, and stays. The per-year tables are broadcast, as there are at most 10,999 years.
     """
-    number, copies, count, square = F.col("number"), F.col("copies"), F.col("kept"), F.col("square")
-    centred = (
-        histogram.join(F.broadcast(years.select("year", "readings", "kept", "total", "low", "high")), "year")
-        .where(number.between(F.col("low"), F.col("high")))
-        .withColumn("square", F.pow(count * number - F.col("total"), 2))
-    )
+    copies, count, square = F.col("copies"), F.col("kept"), F.col("square")
+    exponent = F.zeroifnull(F.floor(F.log2(F.greatest(F.abs("low"), F.abs("high")))))
+    unit = F.pow(F.lit(2), clamp(exponent, -1022, 1023))
+    ranges = years.select("year", "readings", "kept", "low", "high", unit.alias("unit"))
+    kept = histogram.join(F.broadcast(ranges), "year").where(F.col("number").between(F.col("low"), F.col("high")))
+    scaled = F.col("number") / F.col("unit")
+    totals = kept.groupBy("year").agg(F.sum(copies * scaled).alias("total"))
+    centred = kept.join(F.broadcast(totals), "year").withColumn("square", F.pow(count * scaled - F.col("total"), 2))
     spreads = centred.groupBy("year").agg(F.sum(copies * square).alias("squares"))
     outlier = count * square > sigmas**2 * F.col("squares")
     return (
         centred.join(F.broadcast(spreads), "year")
-        .groupBy("year", "readings", "squares")
-        .agg(sum_if(outlier, copies).alias("outliers"), *_totals(~outlier))
+        .groupBy("year", "readings", "unit", "total", "squares")
+        .agg(sum_if(outlier, copies).alias("outliers"), *_extent(~outlier))
     )
 
 
@@ -54,19 +52,19 @@ def clipped_yearly_mean(readings: DataFrame, sigmas: float = 4.0) -> DataFrame:
     histogram = readings.where(is_finite(F.col("number"))).groupBy("year", "number").agg(F.count("*").alias("copies"))
     histogram = materialize(histogram, "histogram")
 
-    unsettled = histogram.groupBy("year").agg(F.sum("copies").alias("readings"), *_totals(F.lit(True)))
+    unsettled = histogram.groupBy("year").agg(F.sum("copies").alias("readings"), *_extent(F.lit(True)))
     settled: list[DataFrame] = []
     while not settled or not unsettled.isEmpty():
         clipped = materialize(_clip_once(histogram, unsettled, sigmas), "clipped-years")
         settled.append(clipped.where(F.col("outliers") == 0).withColumn("rounds", F.lit(len(settled))))
         unsettled = clipped.where(F.col("outliers") > 0)
 
-    count = F.col("kept")
+    count, unit = F.col("kept"), F.col("unit")
     return stack(settled).select(
         "year",
         "kept",
         (F.col("readings") - count).alias("removed"),
         "rounds",
-        from_tenths(F.col("total") / count).alias("avg_temp"),
-        from_tenths(F.sqrt(F.col("squares") / count) / count).alias("std_dev"),
+        from_tenths(F.col("total") / count * unit).alias("avg_temp"),
+        from_tenths(F.sqrt(F.col("squares") / count) / count * unit).alias("std_dev"),
     )

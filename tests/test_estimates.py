@@ -138,3 +138,12 @@ def test_clipping_at_the_limit_and_over_many_passes(spark):
     expected = [clip_exactly(*year) for year in years.items()]
     assert [row[3] for row in expected] == [0, 1, 0, 9]
     assert_rows(result, expected)
+
+
+def test_clipping_removes_values_whose_squares_or_sums_overflow(spark):
+    ordinary = [float(number % 37) for number in range(100)]
+    years = {1: [*ordinary, 1e200], 2: [*ordinary, -1e300, 1e200], 3: [*ordinary, 1.7e308, 1.7e308], 4: [0.0] * 3}
+    records = [(year, number) for year, numbers in years.items() for number in numbers]
+    expected = [clip_exactly(*year) for year in years.items()]
+    assert [row[2] for row in expected] == [1, 2, 2, 0]
+    assert_rows(clipped_yearly_mean(spark.createDataFrame(arrow_table(records, "year INT, number DOUBLE"))), expected)
