@@ -25,13 +25,15 @@ from obsflow.plans.daily_store import DailyStore
 from obsflow.plans.full_run import run_archive_to_verdict
 from obsflow.plans.ingest import run_compaction, run_ingest
 from obsflow.plans.reconcile import run_reconcile
+from obsflow.plans.release import run_release
 from obsflow.plans.reports import run_chart_series, run_spot_check
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.queries.catalog import all_queries
 from obsflow.session import build_session
 from obsflow.sources.archive import read_lines, stream_lines
 from obsflow.sources.database import Database
-from obsflow.sources.tables import CHANGE_SCHEMA, stream_parquet
+from obsflow.sources.files import require_outside
+from obsflow.sources.tables import CHANGE_SCHEMA, SCHEMAS, stream_parquet
 from obsflow.streaming import archive, feed
 from obsflow.streaming.job import StreamJob
 
@@ -79,6 +81,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     run_compaction(spark, args.input, args.output_folder)
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Release the quality-controlled daily maxima of raw files, and their yearly series."""
+    for path in (args.input, args.stations):
+        require_outside(spark, path, args.release_folder)
+    stations = spark.read.schema(SCHEMAS["stations"]).parquet(args.stations)
+    run_release(read_lines(spark, args.input), stations, args.release_folder).groupBy("status", "reason").count().show()
+
+
 def load_store(spark: SparkSession, args: Namespace) -> None:
     """Store the daily values of raw files, and their yearly series."""
     store = DailyStore(spark, args.store)
@@ -93,6 +103,13 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     store.refresh_series()
 
 
+def fold_changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the changes that follow-changes has left pending into the stored daily values."""
+    store = DailyStore(spark, args.store)
+    store.fold_pending()
+    store.refresh_series()
+
+
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_parquet(spark, args.changes, CHANGE_SCHEMA)
 
@@ -192,8 +209,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--regroup", action="store_true", help="shuffle by year, for files that mix many years")
 
     add(compact, input=RAW_FILES, output_folder="is replaced")
+    add(release, input=RAW_FILES, stations="Parquet table of the stations", release_folder="its outputs are replaced")
     add(load_store, input=RAW_FILES, store="the store's folder")
     add(merge_changes, changes=FEED_FILES, store="the store's folder")
+    add(fold_changes, store="the store's folder")
 
     add_layout(add_follower(follow_archive, input=RAW_FILES))
     add_follower(follow_layouts, by_year=RAW_FILES, by_station=RAW_FILES)

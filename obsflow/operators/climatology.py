@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.names import country_code
-from obsflow.functions.parsing import from_tenths
+from obsflow.functions.parsing import MISSING_VALUE, from_tenths
+from obsflow.functions.validation import FIRST_YEAR, LAST_YEAR
 from obsflow.operators.observations import PRCP, TMIN, unpack_days
 from obsflow.operators.readings import TMAX
 
@@ -38,6 +39,18 @@ def monthly_means(months: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> Data
     )
 
 
+def reported_monthly_means(reports: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
+    """``monthly_means`` of the partner network, which reports months itself. Of repeated reports the largest counts."""
+    year, month, mean = F.col("obs_year"), F.col("obs_month"), F.col("mean_tmax")
+    dated = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12)
+    return (
+        reports.where(dated & (mean != MISSING_VALUE) & (F.col("day_count") >= min_days))
+        .groupBy(F.col("partner_id").alias("station_id"), year.alias("year"), month.alias("month"))
+        .agg(from_tenths(F.max(mean)).alias("mean_c"))
+        .select("station_id", F.make_date("year", "month", F.lit(1)).alias("month_start"), "year", "month", "mean_c")
+    )
+
+
 def station_normals(means: DataFrame, min_years: int = MIN_YEARS_PER_NORMAL) -> DataFrame:
     """Each station's usual temperature per calendar month, from ``monthly_means``. All years weigh the same."""
     return (
@@ -77,18 +90,22 @@ def yearly_anomalies(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def cell_anomalies(anomalies: DataFrame, stations: DataFrame, degrees: int = CELL_DEGREES) -> DataFrame:
-    """The mean of all monthly anomalies per year and grid cell. A cell is named by its centre."""
+def station_cells(stations: DataFrame, degrees: int = CELL_DEGREES) -> DataFrame:
+    """The ``latitude`` and ``longitude`` of the centre of each station's grid cell."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
 
     def centre(coordinate: Column) -> Column:
         return (F.floor(coordinate / degrees) + 0.5) * degrees
 
     on_grid = stations.where((latitude >= -90) & (latitude < 90) & (longitude >= -180) & (longitude < 180))
-    cells = on_grid.select("station_id", centre(latitude).alias("latitude"), centre(longitude).alias("longitude"))
+    return on_grid.select("station_id", centre(latitude).alias("latitude"), centre(longitude).alias("longitude"))
+
+
+def cell_anomalies(anomalies: DataFrame, stations: DataFrame, degrees: int = CELL_DEGREES) -> DataFrame:
+    """The mean of all monthly anomalies per year and grid cell. A cell is named by its centre."""
     return (
         yearly_anomalies(anomalies)
-        .join(cells, "station_id")
+        .join(station_cells(stations, degrees), "station_id")
         .groupBy("year", "latitude", "longitude")
         .agg(
             F.count("*").alias("stations"),

@@ -79,7 +79,12 @@ def network_turnover(observations: DataFrame) -> DataFrame:
 
 
 def fill_short_gaps(months: DataFrame, max_gap_days: int = 5) -> DataFrame:
-    """Interpolate linearly over the short gaps in ``tmax_months``. Only the estimated days are returned."""
+    """``interpolate_gaps`` for the days of ``tmax_months``."""
+    return interpolate_gaps(days_by_station(months), max_gap_days)
+
+
+def interpolate_gaps(days: DataFrame, max_gap_days: int = 5) -> DataFrame:
+    """Interpolate linearly over the short gaps in each station's ``data_value``. Only estimated days are returned."""
     record = station_record()
     value, gap, step = F.col("data_value"), F.col("gap_days"), F.col("step")
     ahead = {
@@ -87,8 +92,7 @@ def fill_short_gaps(months: DataFrame, max_gap_days: int = 5) -> DataFrame:
         "rise": F.lead(value).over(record) - value,
     }
     return (
-        days_by_station(months)
-        .withColumns(ahead)
+        days.withColumns(ahead)
         .where(gap.between(1, max_gap_days))
         .withColumn("step", F.explode(F.sequence(F.lit(1), gap)))
         .select(

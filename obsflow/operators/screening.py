@@ -22,13 +22,13 @@ STUCK_DAYS = 5
 CONTRADICTION_TENTHS = 100
 
 
-def suspect_days(
+def screen_days(
     months: DataFrame,
     plausible: tuple[int, int] = PLAUSIBLE_TENTHS,
     spike: int = SPIKE_TENTHS,
     stuck_days: int = STUCK_DAYS,
 ) -> DataFrame:
-    """The daily maxima that fail a range, consistency, spike or stuck-value test.
+    """Every daily maximum, whether it fails a range, consistency, spike or stuck-value test, and so is ``suspect``.
 
     ``months`` is ``element_months`` of TMAX and TMIN. A test that lacks a value it needs is passed.
     """
@@ -58,13 +58,19 @@ def suspect_days(
         .select(
             "station_id",
             "obs_date",
+            tmax,
             from_tenths(tmax).alias("temp_c"),
             *(failed.eqNullSafe(True).alias(name) for name, failed in tests.items()),
         )
-        .where(F.greatest(*tests))
+        .withColumn("suspect", F.greatest(*tests))
     )
 
 
+def suspect_days(months: DataFrame) -> DataFrame:
+    """The daily maxima that fail a test of ``screen_days`` at its usual limits."""
+    return screen_days(months).where("suspect").drop("data_value", "suspect")
+
+
 def beside_neighbours(monthly: DataFrame, neighbours: DataFrame, value: str) -> DataFrame:
     """One row per station-month of a stored table and neighbour that has that month, with ``neighbour_value``.
 

@@ -47,31 +47,41 @@ def _judge(pairs: DataFrame, link_m: int) -> DataFrame:
     extent = F.greatest(*(box[f"high_{x}"] - box[f"low_{x}"] for box in (a, b) for x in AXES))
     judged = pairs.withColumn("linked", distance_m(a["member"], b["member"]) <= link_m)
     possible = F.col("linked") | ((norm(*gaps) < link_m + 0.5) & (extent > _POINT_LIKE_M))
-    return materialize(judged.where(possible).select("a", "b", "box_a", "box_b", "linked"), "cube-pairs")
+    return materialize(judged.where(possible).select("a", "b", "layer", "box_a", "box_b", "linked"), "cube-pairs")
 
 
 def _adjacent_cubes(cubes: DataFrame) -> DataFrame:
     """The pairs of cubes ``a < b`` that are near enough to be linked. They meet in blocks of 64 cubes."""
     cube, box, block = F.col("cube"), F.col("box"), 2 * _LINK_SPAN
     blocks_around = F.explode(cubes_within(cube, _LINK_SPAN, block))
-    probes = cubes.select(cube.alias("a"), box.alias("box_a"), blocks_around.alias("block"))
-    index = cubes.select(cube.alias("b"), box.alias("box_b"), cube_of(cube, block).alias("block"))
-    return probes.join(index, "block").where(F.col("a") < F.col("b"))
+    probes = cubes.select(cube.alias("a"), box.alias("box_a"), "cube.layer", blocks_around.alias("block"))
+    index = cubes.select(cube.alias("b"), box.alias("box_b"), "cube.layer", cube_of(cube, block).alias("block"))
+    return probes.join(index, ["layer", "block"]).where(F.col("a") < F.col("b"))
 
 
 def _split_pairs(pairs: DataFrame, points: DataFrame, side_m: float) -> DataFrame:
     """Replace each pair of boxes, which fill cubes of ``side_m``, with the pairs of their occupied parts."""
     point = F.col("point")
-    parts = points.groupBy(cube_of(point, side_m).alias("whole"), cube_of(point, side_m / _CUTS_PER_AXIS)).agg(_box())
+    whole = [F.col("cube.layer").alias("layer"), cube_of(point, side_m).alias("whole")]
+    parts = points.groupBy(*whole, cube_of(point, side_m / _CUTS_PER_AXIS)).agg(_box())
     for box in ("box_a", "box_b"):
         pairs = pairs.withColumn("whole", cube_of(F.col(box)["member"], side_m)).drop(box)
-        pairs = pairs.join(parts.select("whole", F.col("box").alias(box)), "whole").drop("whole")
+        pairs = pairs.join(parts.select("layer", "whole", F.col("box").alias(box)), ["layer", "whole"]).drop("whole")
     return pairs
 
 
-def _cube_links(cubes: DataFrame, points: DataFrame, side_m: float, link_m: int) -> DataFrame:
-    """The edges ``a, b`` between cubes that hold two linked stations."""
-    judged = _judge(_adjacent_cubes(cubes), link_m)
+def _side_m(link_m: int) -> float:
+    return (link_m + 0.5) / _DIAGONAL_RATIO
+
+
+def in_cubes(points: DataFrame, link_m: int, layer: Column) -> DataFrame:
+    """Add the ``cube`` of each ``point``. Points in different layers, such as days, are never linked."""
+    return points.withColumn("cube", cube_of(F.col("point"), _side_m(link_m)).withField("layer", layer))
+
+
+def linked_cubes(points: DataFrame, link_m: int) -> DataFrame:
+    """The edges ``a, b`` between those cubes of ``in_cubes`` that hold two linked points."""
+    judged, side_m = _judge(_adjacent_cubes(points.groupBy("cube").agg(_box())), link_m), _side_m(link_m)
     links = judged.where("linked").select("a", "b")
     while not (undecided := judged.where(~F.col("linked"))).isEmpty():
         undecided = undecided.join(links, ["a", "b"], "left_anti")
@@ -83,14 +93,12 @@ def _cube_links(cubes: DataFrame, points: DataFrame, side_m: float, link_m: int)
 
 def station_sites(stations: DataFrame, link_m: int = SITE_LINK_M) -> DataFrame:
     """Every station with the smallest id in its site as ``site_id``, and the ``site_size``."""
-    side_m = (link_m + 0.5) / _DIAGONAL_RATIO
-    points = station_points(stations).withColumn("cube", cube_of(F.col("point"), side_m))
-    cubes = points.groupBy("cube").agg(_box(), F.min("station_id").alias("first_id"), F.count("*").alias("stations"))
-    cubes = materialize(cubes, "cubes")
+    points = in_cubes(station_points(stations), link_m, layer=F.lit(0))
+    cubes = points.groupBy("cube").agg(F.min("station_id").alias("first_id"), F.count("*").alias("stations"))
 
-    components = connected_components(_cube_links(cubes, points, side_m, link_m))
+    components = connected_components(linked_cubes(points, link_m))
     labelled = cubes.join(components.withColumnRenamed("node", "cube"), "cube", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "cube")).drop("box"), "components")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "cube")), "components")
     sites = labelled.groupBy("component").agg(F.min("first_id").alias("site_id"), F.sum("stations").alias("site_size"))
     cube_sites = salted_join(labelled, sites, ["component"], ["cube"])
     located = salted_join(points, cube_sites, ["cube"], ["station_id"]).select("station_id", "site_id", "site_size")

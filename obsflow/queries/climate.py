@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import climatology, extremes, trends
+from obsflow.operators import climatology, extremes, heat_events, trends
 from obsflow.operators.observations import PRCP, element_months
 from obsflow.queries import inputs
 from obsflow.sources.tables import read_table
@@ -62,6 +62,11 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.heat_waves(inputs.tmax_months(spark, data_dir))
 
 
+def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat events that spread over several stations within 100 km of each other: duration, reach and peak."""
+    return heat_events.regional_heat_events(heat_waves(spark, data_dir), read_table(spark, data_dir, "stations"))
+
+
 def precipitation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's yearly rain total, wettest day and five days, and longest dry and wet spells."""
     return extremes.precipitation_indices(element_months(inputs.lines(spark, data_dir), [PRCP]))

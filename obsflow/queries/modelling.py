@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.models import anomaly_field, climate_types, homogenization, location, seasonal, station_effects
+from obsflow.models import anomaly_field, climate_types, homogenization, location, patterns, seasonal, station_effects
+from obsflow.models.return_levels import return_levels
+from obsflow.operators.climatology import monthly_anomalies, reported_monthly_means
 from obsflow.operators.neighbours import nearest_stations
+from obsflow.operators.observations import TMIN, element_months
+from obsflow.operators.readings import TMAX
+from obsflow.operators.screening import screen_days
 from obsflow.plans.training import NEXT_DAY_FORECAST, QUALITY_FLAGS, train_and_test
 from obsflow.queries import inputs
 from obsflow.sources.tables import read_table
@@ -47,6 +52,19 @@ def anomaly_field_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_field.field_summary(reconstruct_anomaly_field(spark, data_dir))
 
 
+def anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five spatial patterns that explain most of the partner network's monthly anomalies."""
+    means = reported_monthly_means(read_table(spark, data_dir, "partner_months"))
+    partners = read_table(spark, data_dir, "partner_stations").withColumnRenamed("partner_id", "station_id")
+    return patterns.anomaly_patterns(monthly_anomalies(means), partners)
+
+
+def heat_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat that each station should expect once in 20 and in 100 years per calendar month, suspect days aside."""
+    days = screen_days(element_months(inputs.lines(spark, data_dir), (TMAX, TMIN)))
+    return return_levels(days.where("NOT suspect"))
+
+
 def learn_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each maximum from 2010 on is to be flagged, by a saved model of the earlier flags."""
     return train_and_test(QUALITY_FLAGS, inputs.lines(spark, data_dir), new_path(spark, "flag-model"))

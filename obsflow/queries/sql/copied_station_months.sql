@@ -1,10 +1 @@
-WITH patterns AS (
-    SELECT station_id, make_date(year, month, 1) AS month_start, CAST(count(*) AS INT) AS days,
-        string_agg(day(obs_date) || ':' || tenths, ' ' ORDER BY obs_date) AS pattern
-    FROM daily_tmax GROUP BY ALL HAVING count(*) >= 20 AND count(DISTINCT tenths) >= 5
-)
-SELECT station_id, month_start, days, count(*) OVER (PARTITION BY pattern) AS group_size,
-    first(station_id) OVER earliest AS first_station_id, first(month_start) OVER earliest AS first_month_start
-FROM patterns
-WINDOW earliest AS (PARTITION BY pattern ORDER BY month_start, station_id)
-QUALIFY group_size > 1
+SELECT * FROM copied_months

@@ -1,16 +1 @@
-WITH thresholds AS (
-    SELECT station_id, min(temp_c) AS threshold_c
-    FROM (
-        FROM daily_tmax
-        QUALIFY 10 * count(*) OVER (PARTITION BY station_id ORDER BY tenths)
-            >= 9 * count(*) OVER (PARTITION BY station_id)
-    )
-    GROUP BY ALL
-),
-hot AS (
-    SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY obs_date) AS INT) AS spell
-    FROM daily_tmax JOIN thresholds USING (station_id) WHERE temp_c > threshold_c
-)
-SELECT station_id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INT) AS days,
-    threshold_c, max(temp_c) AS peak_c, avg(temp_c) AS mean_c
-FROM hot GROUP BY station_id, threshold_c, spell HAVING count(*) >= 3
+SELECT * FROM hot_spells

@@ -1,7 +1 @@
--- Materialized, or the two sets of days may be joined on the date alone first.
-WITH wanted AS MATERIALIZED (FROM daily_tmax JOIN neighbours USING (station_id))
-SELECT d.station_id, d.obs_date, d.temp_c, CAST(count(*) AS INT) AS neighbours,
-    median(o.tenths) / 10 AS median_c, d.temp_c - median_c AS deviation_c
-FROM wanted d JOIN daily_tmax o ON o.station_id = d.neighbour_id AND o.obs_date = d.obs_date
-GROUP BY d.station_id, d.obs_date, d.temp_c, d.tenths
-HAVING count(*) >= 2 AND abs(d.tenths - median(o.tenths)) > 100
+SELECT * FROM contradicted_days

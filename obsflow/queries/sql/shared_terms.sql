@@ -145,6 +145,66 @@ sites AS (
     SELECT station_id, min(member) AS site_id, count(*) AS site_size FROM reached GROUP BY station_id
 ),
 
+hot_spells AS (
+    WITH thresholds AS (
+        SELECT station_id, min(temp_c) AS threshold_c
+        FROM (
+            FROM daily_tmax
+            QUALIFY 10 * count(*) OVER (PARTITION BY station_id ORDER BY tenths)
+                >= 9 * count(*) OVER (PARTITION BY station_id)
+        )
+        GROUP BY ALL
+    ),
+    hot AS (
+        SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY obs_date) AS INT) AS spell
+        FROM daily_tmax JOIN thresholds USING (station_id) WHERE temp_c > threshold_c
+    )
+    SELECT station_id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INT) AS days,
+        threshold_c, max(temp_c) AS peak_c, avg(temp_c) AS mean_c
+    FROM hot GROUP BY station_id, threshold_c, spell HAVING count(*) >= 3
+),
+
+suspect_days AS (
+    WITH days AS (
+        SELECT d.*, n.data_value AS tmin, d.tenths - p.tenths AS over_before, d.tenths - f.tenths AS over_after,
+            sum(CAST(d.tenths IS DISTINCT FROM p.tenths AS INT))
+                OVER (PARTITION BY d.station_id ORDER BY d.obs_date) AS run
+        FROM daily_tmax d
+        LEFT JOIN daily_tmax p ON p.station_id = d.station_id AND p.obs_date = d.obs_date - 1
+        LEFT JOIN daily_tmax f ON f.station_id = d.station_id AND f.obs_date = d.obs_date + 1
+        LEFT JOIN daily n ON n.station_id = d.station_id AND n.obs_date = d.obs_date AND n.element = 'TMIN'
+    )
+    SELECT station_id, obs_date, temp_c,
+        tenths NOT BETWEEN -900 AND 600 AS out_of_range,
+        (tenths < tmin) IS TRUE AS below_tmin,
+        ((over_before >= 150 AND over_after >= 150) OR (over_before <= -150 AND over_after <= -150)) IS TRUE AS spike,
+        count(*) OVER (PARTITION BY station_id, run) >= 5 AS stuck
+    FROM days QUALIFY out_of_range OR below_tmin OR spike OR stuck
+),
+
+contradicted_days AS (
+    -- Materialized, or the two sets of days may be joined on the date alone first.
+    WITH wanted AS MATERIALIZED (FROM daily_tmax JOIN neighbours USING (station_id))
+    SELECT d.station_id, d.obs_date, d.temp_c, CAST(count(*) AS INT) AS neighbours,
+        median(o.tenths) / 10 AS median_c, d.temp_c - median_c AS deviation_c
+    FROM wanted d JOIN daily_tmax o ON o.station_id = d.neighbour_id AND o.obs_date = d.obs_date
+    GROUP BY d.station_id, d.obs_date, d.temp_c, d.tenths
+    HAVING count(*) >= 2 AND abs(d.tenths - median(o.tenths)) > 100
+),
+
+copied_months AS (
+    WITH patterns AS (
+        SELECT station_id, make_date(year, month, 1) AS month_start, CAST(count(*) AS INT) AS days,
+            string_agg(day(obs_date) || ':' || tenths, ' ' ORDER BY obs_date) AS pattern
+        FROM daily_tmax GROUP BY ALL HAVING count(*) >= 20 AND count(DISTINCT tenths) >= 5
+    )
+    SELECT station_id, month_start, days, count(*) OVER (PARTITION BY pattern) AS group_size,
+        first(station_id) OVER earliest AS first_station_id, first(month_start) OVER earliest AS first_month_start
+    FROM patterns
+    WINDOW earliest AS (PARTITION BY pattern ORDER BY month_start, station_id)
+    QUALIFY group_size > 1
+),
+
 result_folders AS (
     SELECT run, source, count(csv_key) AS csv_files, min(csv_key) AS any_csv,
         min(csv_key) FILTER (contains(csv_key, 'part-')) AS part_csv

@@ -1,14 +1 @@
-WITH days AS (
-    SELECT d.*, n.data_value AS tmin, d.tenths - p.tenths AS over_before, d.tenths - f.tenths AS over_after,
-        sum(CAST(d.tenths IS DISTINCT FROM p.tenths AS INT)) OVER (PARTITION BY d.station_id ORDER BY d.obs_date) AS run
-    FROM daily_tmax d
-    LEFT JOIN daily_tmax p ON p.station_id = d.station_id AND p.obs_date = d.obs_date - 1
-    LEFT JOIN daily_tmax f ON f.station_id = d.station_id AND f.obs_date = d.obs_date + 1
-    LEFT JOIN daily n ON n.station_id = d.station_id AND n.obs_date = d.obs_date AND n.element = 'TMIN'
-)
-SELECT station_id, obs_date, temp_c,
-    tenths NOT BETWEEN -900 AND 600 AS out_of_range,
-    (tenths < tmin) IS TRUE AS below_tmin,
-    ((over_before >= 150 AND over_after >= 150) OR (over_before <= -150 AND over_after <= -150)) IS TRUE AS spike,
-    count(*) OVER (PARTITION BY station_id, run) >= 5 AS stuck
-FROM days QUALIFY out_of_range OR below_tmin OR spike OR stuck
+SELECT * FROM suspect_days

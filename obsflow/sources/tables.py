@@ -22,6 +22,8 @@ SCHEMAS = {
     ),
     "countries": "country_code STRING, country_name STRING",
     "element_units": "element_code STRING, meaning STRING, unit_name STRING, divisor INT",
+    "partner_stations": "partner_id BIGINT, latitude DOUBLE, longitude DOUBLE",
+    "partner_months": "partner_id BIGINT, obs_year INT, obs_month INT, mean_tmax INT, day_count INT",
 }
 
 # A stream works off a backlog in batches of about this size, so that a failure repeats little.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 
 from obsflow.errors import ConfigurationError, MissingResultError, NoReadingsError, ReconciliationError
 from obsflow.functions.names import ANY_CSV, PART_CSV
@@ -13,11 +17,24 @@ from obsflow.operators.readings import BY_STATION, BY_YEAR, QualityRule
 from obsflow.plans import full_run
 from obsflow.plans.full_run import CHART_FOLDERS, SERIES_FOLDERS, SPOT_CHECK_FILE, run_archive_to_verdict
 from obsflow.plans.reconcile import run_reconcile
+from obsflow.plans.release import run_release
 from obsflow.plans.reports import run_chart_series, run_spot_check
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.sources.database import Database
 from obsflow.sources.results import find_result_file, read_report, read_series
-from tests.support import HEADER, INF, NAN, assert_rows, write_files
+from obsflow.sources.tables import read_table
+from tests.support import (
+    HEADER,
+    INF,
+    NAN,
+    assert_rows,
+    daily_lines,
+    line,
+    lines_frame,
+    station,
+    write_data_folder,
+    write_files,
+)
 
 UNREACHABLE = Database("jdbc:derby:memory:never-created")
 
@@ -80,6 +97,25 @@ class TestResultFiles:
         folder = write_files(tmp_path, {"part-[0].csv": 'avg_temp,note,year\r\n1.5,"a,b",2000\r\nn/a,,2001\r\n'})
         assert_rows(read_series(spark, folder), [(2000, 1.5), (2001, None)])
 
+    @pytest.mark.parametrize(
+        "contents",
+        [
+            {"a/part-0.csv": "year,avg_temp,Year\n1950,1.5,1975\n"},
+            {"a/part-0.csv": "Year,avg_temp,year,year,avg_temp\n1975,1.5,1950,1990,9\n"},
+            {"a/_part-0.csv": "year,avg_temp\n1975,9\n", "a/part-1.csv": "year,avg_temp\n1950,1.5\n"},
+            {"a/_temporary/part-0.csv": "year,avg_temp\n1975,9\n", "a/part-1.csv": "\nyear,avg_temp\n1950,1.5\n"},
+            {"counterpart-1/series.csv": "year,avg_temp\n1950,1.5\n"},
+        ],
+        ids=["names alike", "names repeated", "hidden file", "hidden folder", "part- in the folder"],
+    )
+    def test_every_job_reads_awkward_folders_alike(self, spark, tmp_path, database, contents):
+        root, source = write_files(tmp_path, contents), next(iter(contents)).partition("/")[0]
+        assert not run_spot_check(spark, root, [source], f"{root}/check.csv").skipped
+        assert (tmp_path / "check.csv").read_text() == f"year,origin,result\n1950,{source},1.5\n"
+        run_chart_series(spark, f"{root}/{source}", "L", f"{root}/chart")
+        assert only_csv(tmp_path / "chart").read_text() == "series,year,avg_temp\nL,1950,1.5\n"
+        assert run_reconcile(spark, f"{root}/{source}", f"{root}/chart", database).passed
+
 
 class TestReconcile:
     @staticmethod
@@ -111,6 +147,20 @@ class TestReconcile:
         outcome = run_reconcile(spark, *self.folders(tmp_path, "2000,1", "2000,1"), UNREACHABLE)
         assert outcome.passed and outcome.publication.error and not outcome.publication.rows_loaded
 
+    def test_a_silent_database_does_not_hold_up_the_verdict(self, spark, tmp_path, monkeypatch):
+        answered = threading.Event()
+        monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: answered.wait(60))
+        silent = replace(UNREACHABLE, connect_timeout_s=1)
+        outcome = run_reconcile(spark, *self.folders(tmp_path, "2000,1", "2000,1"), silent)
+        answered.set()
+        assert outcome.passed and "did not answer within 1 s" in outcome.publication.error
+
+    def test_drivers_are_told_to_give_up_after_ten_seconds_unless_the_caller_chose(self):
+        # The addresses are made up, and nothing connects to them.
+        assert Database("jdbc:mysql://db.invalid/x").properties == {"connectTimeout": "10000"}
+        chosen = Database("jdbc:postgresql://db.invalid/x?connectTimeout=3", {"loginTimeout": "5"})
+        assert chosen.properties == {"loginTimeout": "5"}
+
     def test_a_folder_without_csv_is_an_error(self, spark, tmp_path, database):
         write_files(tmp_path, {"stations/_SUCCESS": "", "years/y.csv": "year,avg_temp\n2000,1"})
         with pytest.raises(MissingResultError):
@@ -169,6 +219,35 @@ class TestReports:
         assert read_report(spark, f"{root}/chart", "year INT").isEmpty()
 
 
+def test_a_release_shows_the_fate_of_every_value_and_survives_an_empty_rerun(spark, tmp_path):
+    here, first = station(1), date(2000, 1, 1)
+    lines = daily_lines(here, first, [100, 700, None, 130, 250, 150, 650])
+    lines += [line(station(number), date(2000, 1, 5), 140) for number in (2, 3)]
+    lines += daily_lines(here, date(2001, 1, 1), range(20)) + daily_lines(here, date(2002, 1, 1), range(20))
+    data_dir = write_data_folder(tmp_path, stations=[(station(number), 50.0, 8 + number / 10) for number in (1, 2, 3)])
+    stations, folder = read_table(spark, data_dir, "stations"), f"{tmp_path}/release"
+    write_files(tmp_path, {"release/daily_tmax/part-old.parquet": "old", "release/yearly_mean/part-old.csv": "old"})
+
+    released = run_release(lines_frame(spark, lines), stations, folder)
+    with pytest.raises(NoReadingsError):
+        run_release(lines_frame(spark, [line(here, first, 700)]), stations, folder)
+    first_week = released.where(f"station_id = '{here}' AND year(obs_date) = 2000")
+    assert_rows(
+        first_week.selectExpr("day(obs_date)", *released.columns[2:]),
+        [
+            (1, 10.0, 10.0, "accepted", None),
+            (2, 70.0, 11.0, "replaced", "suspect"),
+            (3, None, 12.0, "filled", None),
+            (4, 13.0, 13.0, "accepted", None),
+            (5, 25.0, 14.0, "replaced", "neighbours"),
+            (6, 15.0, 15.0, "accepted", None),
+            (7, 65.0, None, "withdrawn", "suspect"),
+        ],
+    )
+    assert_rows(released.where("reason = 'copied'").selectExpr("year(obs_date)", "status"), [(2002, "withdrawn")] * 20)
+    assert_rows(read_series(spark, f"{folder}/yearly_mean"), [(2000, 103 / 8), (2001, 0.95)])
+
+
 class TestFullRun:
     OUTPUTS = [
         *((name, 2, 1950, 1960, True) for name in ("series_by_year", "from_years", "chart_by_year")),

@@ -12,7 +12,13 @@ from tests.support import differences, run_sql, settings, write_data_folder
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
-NEED_READINGS = ("job_yearly_by_year", "job_yearly_by_station", "job_archive_to_verdict", "sink_csv_folder")
+NEED_READINGS = (
+    "job_yearly_by_year",
+    "job_yearly_by_station",
+    "job_archive_to_verdict",
+    "job_release_checked_tmax",
+    "sink_csv_folder",
+)
 
 # Results must not lean on the session: not on ANSI mode, the time zone, adaptive plans or broadcast joins.
 UNUSUAL_SESSION = {

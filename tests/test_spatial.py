@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from obsflow.operators import neighbours
 from obsflow.operators.components import connected_components
+from obsflow.operators.heat_events import regional_heat_events
 from obsflow.operators.neighbours import nearest_stations
 from obsflow.operators.sites import station_sites
+from obsflow.operators.skew import salted_join
 from obsflow.queries.catalog import sql_for, with_shared_terms
 from obsflow.sources.tables import read_table
 from tests.support import assert_rows, rows, run_sql, station, write_data_folder
@@ -84,6 +89,44 @@ def test_a_crowd_too_large_to_pair_up(spark):
     assert_rows(station_sites(stations).groupBy("site_id", "site_size").count(), [("S000000", 60_000, 60_000)])
 
 
+@pytest.mark.parametrize("ids_follow_latitude", [False, True])
+def test_a_crowd_within_two_metres_equals_brute_force(spark, tmp_path, ids_follow_latitude):
+    rng = random.Random(7)
+    positions = scatter(rng, 700, 47, 8, 0.001 * DEGREES_PER_KM) + scatter(rng, 30, 47, 8, 0.02 * DEGREES_PER_KM)
+    ordered = sorted(positions) if ids_follow_latitude else positions
+    data_dir = write_data_folder(tmp_path, stations=[(station(n), *place) for n, place in enumerate(ordered)])
+    found = nearest_stations(read_table(spark, data_dir, "stations"))
+    assert_rows(found, run_sql(data_dir, sql_for("nearest_stations")))
+
+
+def test_fifty_thousand_positions_within_a_metre_are_not_paired_up(spark, tmp_path, monkeypatch):
+    """Their 2.5 billion pairs would take hours. No join may give more than a hundred rows per station."""
+    positions = scatter(random.Random(8), 50_000, 0, 0, 0.0005 * DEGREES_PER_KM)
+    data_dir = write_data_folder(tmp_path, stations=[(station(n), *place) for n, place in enumerate(positions)])
+
+    def watched_join(*arguments):
+        joined = salted_join(*arguments)
+        assert joined.limit(100 * len(positions)).count() < 100 * len(positions)
+        return joined
+
+    monkeypatch.setattr(neighbours, "salted_join", watched_join)
+    found = nearest_stations(read_table(spark, data_dir, "stations")).toPandas().sort_values(["station_id", "place"])
+    metres = np.array(positions) / DEGREES_PER_KM * 1000
+    for number in range(0, len(positions), 500):
+        tied = np.flatnonzero(np.linalg.norm(metres - metres[number], axis=1) < 0.5)
+        assert list(found["neighbour_id"][5 * number : 5 * number + 5]) == list(map(station, tied[tied != number][:5]))
+
+
+def test_a_heat_event_follows_chains_of_shared_days_across_the_date_line(spark, tmp_path):
+    longitudes = {"A": 179.6, "B": -179.6, "C": -178.8, "far": -177.8}
+    data_dir = write_data_folder(tmp_path, stations=[(name, 0.0, east) for name, east in longitudes.items()])
+    spans = [("B", 1, 3), ("A", 1, 4), ("C", 3, 7), ("B", 7, 9), ("far", 1, 9), ("unlisted", 1, 9), ("A", 10, 12)]
+    waves = [(name, date(2000, 1, first), date(2000, 1, last), 30.0 + last) for name, first, last in spans]
+    table = spark.createDataFrame(waves, "station_id STRING, start_date DATE, end_date DATE, peak_c DOUBLE")
+    events = regional_heat_events(table, read_table(spark, data_dir, "stations"))
+    assert_rows(events, [(date(2000, 1, 1), "A", date(2000, 1, 9), 3, 4, 15, 3, 39.0)])
+
+
 def test_components_of_long_chains(spark):
     edges = spark.range(2_000).where("id % 500 != 499").selectExpr("id AS a", "id + 1 AS b")
     labels = dict(rows(connected_components(edges)))
