@@ -48,7 +48,7 @@ def measure_documents(
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and with null last, take the weights of ``cycle`` in turn."""
+    """``source`` and ``weight``: the sources, by code point with null last, take those of ``cycle`` in turn."""
     sources = docs.select(F.col(source_col).alias("source")).distinct().withColumn("unnamed", F.col("source").isNull())
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn)

@@ -60,7 +60,8 @@ def _equivalent_headers(records: DataFrame, precedence: Column) -> DataFrame:
     is_info = F.coalesce(F.col("url").startswith("filedesc:"), F.lit(False))
     is_http, is_dns = F.length("http_head") > 0, F.col("url").startswith("dns:")
     media_type = F.when(F.col("content_type").rlike(r"\A[ -~]+/[ -~]+\z"), F.col("content_type"))
-    in_utc = F.timestamp_add("SECOND", F.zeroifnull(F.unix_seconds("archived_at")), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    seconds = F.zeroifnull(F.unix_seconds("archived_at"))
+    in_utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     url = F.coalesce("url", F.lit("about:blank"))
     for unsafe in " \t\r\n":
         url = F.replace(url, F.lit(unsafe), F.lit(f"%{ord(unsafe):02X}"))

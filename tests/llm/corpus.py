@@ -29,7 +29,8 @@ def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFra
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit("in the way") for name in CLASHING_NAMES.split() if name not in table.columns})
+    further = [name for name in CLASHING_NAMES.split() if name not in table.columns]
+    return table.withColumns(dict.fromkeys(further, F.lit("in the way")))
 
 
 def documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:

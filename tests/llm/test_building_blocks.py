@@ -60,7 +60,7 @@ def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark):
     rng = random.Random(1)
     texts = {number: ["everywhere", *random_words(rng, 50, 20_000)] for number in range(-100, 100)}
     counts = dict(zip(*np.unique(list(texts.values()), return_counts=True)))
-    repeated = {(number, place) for number, text in texts.items() for place, word in enumerate(text) if counts[word] > 1}
+    repeated = {(number, at) for number, text in texts.items() for at, word in enumerate(text) if counts[word] > 1}
 
     def word_keys(chunk):
         return Words.split(chunk).hashes(), Words.split(chunk).counts
@@ -85,6 +85,7 @@ def test_storing_a_table_leaves_the_session_as_it_was(spark):
 def test_components_of_a_chain_a_hub_and_loose_ends(spark):
     chain, hub = [(node, node + 1) for node in range(300)], [(spoke, 20_000) for spoke in range(1_000, 13_000)]
     edges = frame(spark, [*chain, *hub, (500, 500), (501, None), (503, 502), (502, 503)], "a BIGINT, b BIGINT")
-    expected = dict.fromkeys(range(301), 0) | dict.fromkeys([*range(1_000, 13_000), 20_000], 1_000) | {502: 502, 503: 502}
+    expected = dict.fromkeys(range(301), 0) | dict.fromkeys([*range(1_000, 13_000), 20_000], 1_000)
+    expected |= {502: 502, 503: 502}
     with scratch_tables(spark, "test") as store:
         assert_rows(smallest_connected(edges, store), expected.items())

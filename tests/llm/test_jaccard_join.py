@@ -62,7 +62,9 @@ def test_components_and_links_equal_those_of_all_pairs(spark, texts, percent, wi
     joined = jaccard_join(untidy_documents(spark, texts), percent / 100, width, every_link=every_link)
     assert_rows(joined.members.drop("copy_of"), members)
     assert all(links[a, b] == pytest.approx(similarity) for a, b, similarity in rows(joined.links))
-    assert not every_link or joined.links.count() == len(links)
+    if every_link:
+        originals = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}.values()
+        assert_rows(joined.links.select("a", "b"), [(a, b) for a, b in links if a in originals and b in originals])
 
 
 @given(

@@ -34,7 +34,7 @@ def test_what_exceeds_a_cap_is_shared_again_until_none_is_above(spark):
 
 
 def test_the_draw_equals_one_sorted_pass_and_favours_quality(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "id % 97 AS size", "1 + id % 2 * 3 quality")
+    docs = frame(spark, [(doc_id, "hot", doc_id % 97, 1 + doc_id % 2 * 3) for doc_id in range(20_000)], SIZED)
     weights, budget = frame(spark, [("hot", 1.0)], WEIGHTS), 50_000
     hashed = rows(docs.select("doc_id", "size", "quality", F.xxhash64("doc_id", F.lit(0))))
     keyed = [(-math.log(draw % 2**64 / 2**64) / quality, doc_id, size) for doc_id, size, quality, draw in hashed]

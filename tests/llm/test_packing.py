@@ -65,7 +65,8 @@ def test_the_knapsack_finds_the_most_valuable_pattern_with_each_length(priced):
     every = [p for n in range(1, 5) for p in itertools.combinations_with_replacement(priced, n) if sum(p) <= 12]
     for length, pattern in zip(lengths, price_patterns(lengths, prices, 12), strict=True):
         assert length in lengths[pattern] and lengths[pattern].sum() <= 12
-        assert prices[pattern].sum() == pytest.approx(max(sum(map(priced.get, p)) for p in every if length in p), abs=1e-8)
+        best = max(sum(map(priced.get, other)) for other in every if length in other)
+        assert prices[pattern].sum() == pytest.approx(best, abs=1e-8)
 
 
 def test_column_generation_reaches_the_optimum_of_a_textbook_case():

@@ -77,12 +77,12 @@ def test_held_out_labels_change_no_score(spark, lessons, tmp_path):
 
 @pytest.mark.parametrize(
     ("labels", "scores"),
-    [([], (0.0, 0.0)), ([(1, 0), (2, 0)], (0.0, 0.0)), ([(1, 1), (2, 1)], (2 / 3, 2 / 3)), ([(1, 1), (2, 0)], (1.0, 0.0))],
+    [([], (0.0, 0.0)), ([0, 0], (0.0, 0.0)), ([1, 1], (2 / 3, 2 / 3)), ([1, 0], (1.0, 0.0))],
     ids=["no labels", "all clean", "all toxic", "one of each"],
 )
 def test_little_to_learn_from(spark, labels, scores):
     docs = documents(spark, {1: "ZORBIT!", 2: None})
-    model = fit_toxicity(docs, frame(spark, labels, LABELS), trees=2)
+    model = fit_toxicity(docs, frame(spark, enumerate(labels, 1), LABELS), trees=2)
     assert_rows(model.score(docs).select("doc_id", "score"), enumerate(scores, 1))
     assert model.score(documents(spark, {})).isEmpty()
 

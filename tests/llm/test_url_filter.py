@@ -64,9 +64,10 @@ def test_blocks_reach_every_alias_that_is_not_explicitly_allowed(spark):
     ]
     pages = frame(spark, [(page_id, url, html) for page_id, (url, html, _) in enumerate(cases)], PAGES)
     hops = [(f"http://hop.test/{hop}", str(hop + 1)) for hop in range(30)]
-    redirects = frame(spark, [*hops, ("http://hop.test/30", "http://bad.test"), (None, None)], "url STRING, target STRING")
-    judged = judge_urls(pages, frame(spark, RULES, RULE_SCHEMA), redirects).select("page_id", "verdict", "inherited_rule")
-    assert_rows(judged, [(page_id, *outcome) for page_id, (_, _, outcome) in enumerate(cases)])
+    hops += [("http://hop.test/30", "http://bad.test"), (None, None)]
+    judged = judge_urls(pages, frame(spark, RULES, RULE_SCHEMA), frame(spark, hops, "url STRING, target STRING"))
+    expected = [(page_id, *outcome) for page_id, (_, _, outcome) in enumerate(cases)]
+    assert_rows(judged.select("page_id", "verdict", "inherited_rule"), expected)
 
 
 def test_references_resolve_as_browsers_resolve_them(spark):

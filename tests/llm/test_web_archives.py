@@ -24,7 +24,7 @@ COPIED = bytes(range(256)) * 4
 
 def record(url: str, block: bytes, version: int = 1, date: str = "19961104142103", length: int | None = None) -> bytes:
     added = " 200 - - 0 old.arc" if version == 2 else ""
-    return f"{url} 192.0.2.7 {date} text/html{added} {len(block) if length is None else length}\n".encode() + block + b"\n"
+    return f"{url} 192.0.2.7 {date} text/html{added} {length or len(block)}\n".encode() + block + b"\n"
 
 
 def version_block(version: int) -> bytes:
@@ -56,8 +56,9 @@ def test_reading_goes_on_after_damage():
         record("http://3.test/", b"fine", date="19961399"),
         record("http://4.test/", b"cut", length=10**17),
     ]
-    parsed = [(found.get("payload"), found.get("problem")) for found in parse_arc(io.BytesIO(b"".join(damaged)))]
-    assert parsed == [(b"fine", None), (None, UNREADABLE), (b"longer", WRONG_LENGTH), (b"fine", None), (b"cut\n", TRUNCATED)]
+    parsed = list(parse_arc(io.BytesIO(b"".join(damaged))))
+    assert [found.get("payload") for found in parsed] == [b"fine", None, b"longer", b"fine", b"cut\n"]
+    assert [found.get("problem") for found in parsed] == [None, UNREADABLE, WRONG_LENGTH, None, TRUNCATED]
 
 
 def test_the_warc_reader_checks_lengths_and_digests():
