@@ -19,7 +19,9 @@ PATTERN_SCHEMA = "pattern INT, south INT, west INT, loading DOUBLE, variance_sha
 _NEGLIGIBLE_SHARE, _NEGLIGIBLE_C = 1e-6, 1e-9
 
 
-def anomaly_patterns(anomalies: DataFrame, stations: DataFrame, count: int = 5, degrees: int = CELL_DEGREES) -> DataFrame:
+def anomaly_patterns(
+    anomalies: DataFrame, stations: DataFrame, count: int = 5, degrees: int = CELL_DEGREES
+) -> DataFrame:
     """The leading patterns of ``monthly_anomalies``: each cell's ``loading``, and the pattern's ``variance_share``.
 
     Cells are named by their southern and western edges and weighted by the root of their area. A month

@@ -24,7 +24,8 @@ def regional_heat_events(
     ``widest`` is the most waves on one day, and ``first_station_id`` the smallest id of those that begin it.
     """
     day, cube = F.col("day"), F.col("cube")
-    located = waves.select("station_id", "start_date", "end_date", "peak_c").join(station_points(stations), "station_id")
+    spans = waves.select("station_id", "start_date", "end_date", "peak_c")
+    located = spans.join(station_points(stations), "station_id")
     daily = located.withColumn("day", F.explode(F.sequence("start_date", "end_date")))
     hot = materialize(in_cubes(daily, link_m, layer=F.unix_date(day)), "hot-days")
 

@@ -41,7 +41,7 @@ class TestTwoCopiesOfOneYear:
 
     EXPECTED = {
         quality.line_rejection_report: [
-            *((BY_YEAR, outcome, 1, 100 / 9) for outcome in ("header", "blank", "flagged", "bad_value", "other_element")),
+            *((BY_YEAR, why, 1, 100 / 9) for why in ("header", "blank", "flagged", "bad_value", "other_element")),
             (BY_YEAR, "accepted", 4, 400 / 9),
             (BY_STATION, "accepted", 2, 50.0),
             (BY_STATION, "no_flag_field", 1, 25.0),
@@ -128,7 +128,8 @@ class TestFiveJanuaries:
         south, north = math.cos(math.radians(2.5)), math.cos(math.radians(62.5))
         shared = [(2000, -4, -3), (2002, -2, 0), (2003, -1, 3)]
         expected = [(year, 2, 2, (a * south + c * north) / (south + north)) for year, a, c in shared]
-        assert_rows(climate.gridded_yearly_anomaly(spark, data_dir), [*expected, (2001, 1, 1, -3.0), (2004, 1, 1, 10.0)])
+        expected += [(2001, 1, 1, -3.0), (2004, 1, 1, 10.0)]
+        assert_rows(climate.gridded_yearly_anomaly(spark, data_dir), expected)
 
     def test_totals_pool_days_or_weigh_stations_alike(self, spark, data_dir):
         assert_rows(
@@ -222,5 +223,6 @@ def test_only_a_value_above_a_well_founded_record_raises_an_alert(spark, tmp_pat
 
 def test_the_first_csv_and_the_first_part_file_of_each_folder(spark, tmp_path):
     keys = ["run/years/part-1.csv", "run/years/part-0.csv", "run/years/a.csv", "run/years/_SUCCESS", "run/b.csv"]
-    found = runs.find_result_files(spark, write_data_folder(tmp_path, result_objects=[(key, at(0), "") for key in keys]))
+    data_dir = write_data_folder(tmp_path, result_objects=[(key, at(0), "") for key in keys])
+    found = runs.find_result_files(spark, data_dir)
     assert_rows(found, [("run", "years", 3, keys[2], keys[1]), ("run", "stations", 0, None, None)])
