@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from obsflow.llm.arrays import run_starts
 
 PARCEL_SCHEMA = "group BIGINT, records INT, payload BINARY"
+FAN_OUT = 512
 
 
 def _planes(column: np.ndarray) -> np.ndarray:
@@ -64,3 +67,50 @@ def unpack(parcels: pa.Table, types: Sequence[type]) -> tuple[list[np.ndarray],
             data = data[size:]
         attachments.append(data.tobytes())
     return [np.concatenate(column) for column in columns], b"".join(attachments)
+
+
+@dataclass(frozen=True)
+class Route:
+    """Delivers records with columns of these ``types`` to any number of ``groups``, in parcels that stay large.
+
+    A sender that addressed a million groups would have one record for each. It addresses ``FAN_OUT``
+    relays instead, as in a butterfly network: each hop settles one more digit of the destination, while
+    the sender's own digits spread the load. Up to ``FAN_OUT`` groups need one hop, and 134 million three.
+    """
+
+    groups: int
+    types: tuple[type, ...]
+
+    @property
+    def strides(self) -> list[int]:
+        """For each hop, how many groups a record could still be bound for after it."""
+        strides = [1]
+        while strides[0] * FAN_OUT < self.groups:
+            strides.insert(0, strides[0] * FAN_OUT)
+        return strides
+
+    def send(self, sender: int, groups: np.ndarray, columns: Sequence[np.ndarray], hop: int = 0) -> pa.RecordBatch:
+        """Pack records for a hop. Senders must number themselves evenly, and alike when a task is run again."""
+        stride = self.strides[hop]
+        unsettled = groups % stride
+        onward = [unsettled.astype(np.int32)] if stride > 1 else []
+        return pack(groups - unsettled + sender % stride, [*columns, *onward])
+
+    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(arrived: pa.Table) -> pa.Table:
+            here = arrived["group"][0].as_py()
+            (*columns, unsettled), _ = unpack(arrived, [*self.types, np.int32])
+            groups = here - here % self.strides[hop - 1] + unsettled.astype(np.int64)
+            return pa.table(self.send(here, groups, columns, hop))
+
+        return forward
+
+    def deliver(self, sent: DataFrame, receive: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``receive`` makes of each group's number and the columns of all its records."""
+
+        def hand_over(arrived: pa.Table) -> pa.Table:
+            return pa.table(receive(arrived["group"][0].as_py(), *unpack(arrived, self.types)[0]))
+
+        for hop in range(1, len(self.strides)):
+            sent = sent.groupBy("group").applyInArrow(self._relay(hop), PARCEL_SCHEMA)
+        return sent.groupBy("group").applyInArrow(hand_over, schema)

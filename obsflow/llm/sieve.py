@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from obsflow.llm import parcels
 from obsflow.llm.arrays import document_chunks, expand, has_equal_neighbour, mix, run_starts, spread
+from obsflow.llm.parcels import PARCEL_SCHEMA, Route
 from obsflow.llm.tables import group_count
 
 KEYS_PER_BUCKET = 600_000
@@ -23,7 +23,7 @@ _CHUNK_BYTES = 3 * 2**20
 KeyMaker = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
-def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, route: Route) -> pa.RecordBatch:
     """Send each distinct key of a chunk to its bucket once.
 
     Keys that repeat within the chunk also meet among themselves, in a bucket salted by the chunk. A
@@ -34,10 +34,11 @@ def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, buckets: int) -
     is_envoy, repeats = np.empty((2, len(keys)), bool)
     is_envoy[order], repeats[order] = run_starts(ordered), has_equal_neighbour(ordered)
     chosen = np.concatenate([np.flatnonzero(is_envoy), np.flatnonzero(repeats)])
-    routes = np.concatenate([keys[is_envoy], mix(keys[repeats] + mix(ids[:1]))])
+    salt = mix(ids[:1])
+    addresses = np.concatenate([keys[is_envoy], mix(keys[repeats] + salt)])
     owner, position = expand(counts)
-    columns = [ids[owner[chosen]], position[chosen].astype(np.int32), routes.astype(np.uint32)]
-    return parcels.pack(spread(routes, buckets), columns)
+    columns = [ids[owner[chosen]], position[chosen].astype(np.int32), addresses.astype(np.uint32)]
+    return route.send(salt.item(), spread(addresses, route.groups), columns)
 
 
 def possibly_shared(texts: DataFrame, make_keys: KeyMaker, expected_keys: int) -> DataFrame:
@@ -48,27 +49,26 @@ def possibly_shared(texts: DataFrame, make_keys: KeyMaker, expected_keys: int) -
     Texts with nothing but unique keys get no row.
     """
     buckets = group_count(texts.sparkSession, expected_keys, KEYS_PER_BUCKET)
+    by_key, by_document = Route(buckets, (np.int64, np.int32, np.uint32)), Route(buckets, (np.int64, np.int32))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches, _CHUNK_BYTES):
-            yield _deal(rows["doc_id"].to_numpy(), *make_keys(chunk), buckets)
+            yield _deal(rows["doc_id"].to_numpy(), *make_keys(chunk), by_key)
 
-    def sift(bucket: pa.Table) -> pa.Table:
-        (ids, positions, fingerprints), _ = parcels.unpack(bucket, [np.int64, np.int32, np.uint32])
+    def sift(bucket: int, ids: np.ndarray, positions: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
         tagged = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(ids), dtype=np.uint64))
         kept = np.sort(tagged[has_equal_neighbour(tagged >> 32)].astype(np.uint32))
-        return pa.table(parcels.pack(spread(mix(ids[kept]), buckets), [ids[kept], positions[kept]]))
+        return by_document.send(bucket, spread(mix(ids[kept]), buckets), [ids[kept], positions[kept]])
 
-    def by_document(bucket: pa.Table) -> pa.Table:
-        (ids, positions), _ = parcels.unpack(bucket, [np.int64, np.int32])
+    def gather(_: int, ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
         distinct_ids, owner = np.unique(ids, return_inverse=True)
         places = np.sort(owner << 32 | positions)
         places = places[run_starts(places)]
         offsets = np.searchsorted(places >> 32, np.arange(len(distinct_ids) + 1))
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
-        return pa.table({"doc_id": distinct_ids, "positions": lists})
+        return pa.record_batch({"doc_id": distinct_ids, "positions": lists})
 
     # Routes depend on which texts share a chunk. Sorted, a task that is run again forms the same chunks.
-    dealt = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, parcels.PARCEL_SCHEMA)
-    sifted = dealt.groupBy("group").applyInArrow(sift, parcels.PARCEL_SCHEMA)
-    return sifted.groupBy("group").applyInArrow(by_document, "doc_id BIGINT, positions ARRAY<INT>")
+    dealt = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, PARCEL_SCHEMA)
+    sifted = by_key.deliver(dealt, sift, PARCEL_SCHEMA)
+    return by_document.deliver(sifted, gather, "doc_id BIGINT, positions ARRAY<INT>")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,9 +57,10 @@ def test_parcels_give_back_what_was_packed(records):
         assert unpacked.tolist() == values[groups == group].tolist() and len(attached) == len(unpacked)
 
 
-def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark):
+@pytest.mark.parametrize("expected_keys", [10**3, 10**9, 10**13], ids=["one hop", "two hops", "three hops"])
+def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark, expected_keys):
     rng = random.Random(1)
-    texts = {number: ["everywhere", *random_words(rng, 50, 20_000)] for number in range(-100, 100)}
+    texts = {number: ["everywhere", *random_words(rng, 25, 2_000)] for number in range(-20, 20)}
     counts = dict(zip(*np.unique(list(texts.values()), return_counts=True)))
     repeated = {(number, at) for number, text in texts.items() for at, word in enumerate(text) if counts[word] > 1}
 
@@ -66,7 +68,8 @@ def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark):
         return Words.split(chunk).hashes(), Words.split(chunk).counts
 
     table = documents(spark, {number: " ".join(text) for number, text in texts.items()}).repartition(5)
-    passed = [(number, place) for number, places in rows(possibly_shared(table, word_keys, 10_000)) for place in places]
+    found = rows(possibly_shared(table, word_keys, expected_keys))
+    passed = [(number, place) for number, places in found for place in places]
     assert repeated <= set(passed) and len(passed) <= len(repeated) + 2
 
 
