@@ -26,6 +26,8 @@ MAX_LANGUAGES = 1_000
 
 _CHUNK_BYTES, _CHUNK_TEXTS = 2**20, 512
 _NGRAMS_PER_STEP = 512
+# Scripts with thousands of letters share few n-grams. Their chunks are halved until the table of counts is small.
+_MAX_CELLS = 2**23
 _GAP, _TEXT_END = 0, 1
 
 
@@ -47,11 +49,8 @@ class Encoder:
         if self.dimensions < 64 or self.dimensions % 64 or not 1 <= self.ngram <= 3:
             raise ValueError("dimensions must be a positive multiple of 64, and ngram 1, 2 or 3")
 
-    def weigh_ngrams(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams of some texts as rows of code points, and the weight of each in each text.
-
-        Letters are put in lower case, and whatever lies between them is one gap. Without letters, a text has none.
-        """
+    def _ngrams(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams as rows of code points, and each occurrence's cell in a table of texts by n-grams."""
         lowered = (text.decode(errors="replace").lower().replace(chr(_TEXT_END), " ") for text in texts)
         points = np.frombuffer("".join(f" {text} {chr(_TEXT_END)}" for text in lowered).encode("utf-32-le"), np.int32)
         symbol_of = np.zeros(points.max() + 1, np.int64)
@@ -65,18 +64,31 @@ class Encoder:
             codes = codes << 21 | np.roll(symbols, -ahead)
         codes, index = _factorize(codes)
         lengths = np.diff(np.flatnonzero(symbols == _TEXT_END), prepend=-1)
-        cells = np.repeat(np.arange(len(texts)) * len(codes), lengths) + index
-        counts = np.bincount(cells, minlength=len(texts) * len(codes)).astype(np.float32).reshape(len(texts), -1)
-        ngrams = codes[:, None] >> 21 * np.arange(self.ngram)[::-1] & 2**21 - 1
+        ngrams = (codes[:, None] >> 21 * np.arange(self.ngram)[::-1]) % 2**21
+        return ngrams, np.repeat(np.arange(len(texts)) * len(codes), lengths) + index
+
+    def profiles(self, texts: Sequence[bytes], members: np.ndarray | None = None) -> np.ndarray:
+        """The profile of each text, or for each row of ``members`` the sum over the texts that it marks with 1.
+
+        Letters are put in lower case, and whatever lies between them is one gap. Without letters, a profile is zero.
+        """
+        ngrams, cells = self._ngrams(texts)
+        if len(texts) > 1 and len(texts) * len(ngrams) > _MAX_CELLS:
+            halves = (slice(len(texts) // 2), slice(len(texts) // 2, None))
+            if members is None:
+                return np.vstack([self.profiles(texts[half]) for half in halves])
+            return sum(self.profiles(texts[half], members[:, half]) for half in halves)
+        counts = np.bincount(cells, minlength=len(texts) * len(ngrams)).astype(np.float32).reshape(len(texts), -1)
         counts[:, (ngrams == _TEXT_END).any(axis=1) | (ngrams == _GAP).all(axis=1)] = 0
-        return ngrams, np.rint(np.sqrt(counts, out=counts), out=counts)
+        weights = np.rint(np.sqrt(counts, out=counts), out=counts)
+        return self._bundle(ngrams, weights if members is None else members @ weights)
 
     def letter_vectors(self, points: np.ndarray) -> np.ndarray:
         """One row of random bits per code point; 0 stands for +1 and 1 for -1, so that XOR multiplies."""
         streams = mix(points + (self.seed << 21))[:, None] + np.arange(self.dimensions // 64, dtype=np.uint64)
         return np.unpackbits(mix(streams).view(np.uint8), axis=1)
 
-    def bundle(self, ngrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _bundle(self, ngrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each row of ``weights``, the weighted sum of the vectors of the ``ngrams``."""
         alphabet, letters = np.unique(ngrams, return_inverse=True)
         vectors = self.letter_vectors(alphabet)
@@ -99,7 +111,7 @@ class LanguageProfiles:
 
     def closest(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The closest language to each text, and the cosine with it, raised to 0 if it is negative."""
-        profiles = self.encoder.bundle(*self.encoder.weigh_ngrams(texts))
+        profiles = self.encoder.profiles(texts)
         norms = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(self.prototypes, axis=1))
         cosines = np.divide(profiles @ self.prototypes.T, norms, out=np.full(norms.shape, -3.0), where=norms > 0)
         cosines = np.column_stack([cosines, np.full(len(texts), -2.0)])
@@ -119,10 +131,9 @@ def fit_languages(
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for rows, chunk in document_chunks(batches, _CHUNK_BYTES, _CHUNK_TEXTS):
-            ngrams, weights = encoder.weigh_ngrams(chunk)
             labels = rows["lang"].dictionary_encode()
             belongs = (np.arange(len(labels.dictionary))[:, None] == labels.indices.to_numpy()).astype(np.float32)
-            for language, profile in zip(labels.dictionary.to_pylist(), encoder.bundle(ngrams, belongs @ weights)):
+            for language, profile in zip(labels.dictionary.to_pylist(), encoder.profiles(chunk, belongs)):
                 if profile.any():
                     sums[language] = sums.get(language, 0) + profile.astype(np.int64)
             if len(sums) > MAX_LANGUAGES:

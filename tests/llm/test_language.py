@@ -38,10 +38,18 @@ def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():
 
     counts = Counter(zip(spelled, spelled[1:], spelled[2:]))
     expected = sum(round(n**0.5) * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), n in counts.items())
-    profiles = encoder.bundle(*encoder.weigh_ngrams([b"before", "Abab, 12 \1Äbababab!".encode(), b"", b"after"]))
+    profiles = encoder.profiles([b"before", "Abab, 12 \1Äbababab!".encode(), b"", b"after"])
     assert (profiles[1] == expected).all() and not profiles[2].any()
 
 
+def test_texts_of_a_large_script_get_the_same_profiles_together_as_alone():
+    points = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (300, 200))
+    encoder, texts = Encoder(dimensions=64), ["".join(map(chr, row)).encode() for row in points]
+    alone = np.vstack([encoder.profiles([text]) for text in texts])
+    assert (encoder.profiles(texts) == alone).all()
+    assert (encoder.profiles(texts, np.ones((1, 300), np.float32)) == alone.sum(axis=0)).all()
+
+
 def test_every_row_gets_its_language_or_none(spark, profiles):
     records = [
         (1, "The friends are in the garden.", "en"),
