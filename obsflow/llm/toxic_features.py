@@ -18,7 +18,7 @@ from obsflow.llm.arrays import Words, join_texts, mix
 # Strengths from which a term counts as mild, strong and certain.
 TIERS = (0.3, 0.55, 0.8)
 FEATURES = (
-    *(f"{kind}_{tier}" for tier in ("mild", "strong", "certain") for kind in ("density", "hits")),
+    *(f"{kind}_{tier}" for tier in ("mild", "strong", "certain") for kind in ("hits", "density")),
     "strength_density",
     "second_person_rate",
     "second_person_proximity",
@@ -153,7 +153,7 @@ def dense_features(texts: Sequence[bytes], lexicon: Lexicon, variants: np.ndarra
     letters = np.maximum(byte_counts[:, list(string.ascii_letters.encode())].sum(axis=1), 1)
     return np.column_stack(
         [
-            *(feature for count in tier_hits for feature in (count / length, count)),
+            *(feature for count in tier_hits for feature in (count, count / length)),
             total(hits, strength**2) / length,
             total(addresses) / length,
             total(hits, strength / np.maximum(distance, 1)),
