@@ -26,6 +26,8 @@ _CHUNK_BYTES = 2**20
 _CALIBRATION_FOLD = 0
 # With fewer examples of a class than this, none can be spared, and trees and calibration share them all.
 _MIN_TO_HOLD_BACK = 5
+# The calibration is flat in places. This share of the trees' own probability keeps their ranking there.
+_TIE_BREAK = 2**-32
 
 
 def _features(text: Column, variant: Column, lexicon: Lexicon) -> Column:
@@ -61,7 +63,8 @@ class ToxicityModel:
         features = array_to_vector(_features(F.col(text_col), F.lit(FOLDS), self.lexicon))
         described = docs.select(F.struct("*").alias("row"), features.alias("features"))
         scored = self.calibration.transform(_with_margin(described, self.trees))
-        return scored.select(F.col("row").withField(score_col, F.col("prediction")).alias("row")).select("row.*")
+        score = (1 - _TIE_BREAK) * F.col("prediction") + _TIE_BREAK * (1 + F.tanh("margin")) / 2
+        return scored.select(F.col("row").withField(score_col, score).alias("row")).select("row.*")
 
 
 def fit_toxicity(
