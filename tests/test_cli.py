@@ -58,6 +58,20 @@ def test_store_commands(spark, run, tmp_path):
     assert_rows(DailyStore(spark, f"{tmp_path}/store").refresh_series(), [(2000, 21, 10.0), (2025, 1, 30.0)])
 
 
+def test_followed_changes_reach_the_values_when_they_are_folded(spark, run, tmp_path):
+    store = DailyStore(spark, f"{tmp_path}/store")
+    assert run("follow-changes @/feed @/store") == 0
+    assert store.values().count() == 1 and store.table.read().isEmpty()
+    assert run("fold-changes @/store") == 0
+    assert_rows(store.table.read().select("data_value"), [(300,)])
+
+
+def test_release_command(spark, run, tmp_path, awkward_data):
+    assert run(f"release @/raw {awkward_data}/stations.parquet @/raw/release") == 1
+    assert run(f"release @/raw {awkward_data}/stations.parquet @/release") == 0
+    assert spark.read.parquet(f"{tmp_path}/release/daily_tmax").where("status = 'accepted'").count() == 21
+
+
 def test_model_commands(spark, run, tmp_path):
     assert run("train @/raw @/model --task next-day-forecast") == 0
     assert run("predict @/raw @/model @/forecasts --task next-day-forecast") == 0
@@ -76,7 +90,6 @@ def test_query_command(spark, run, tmp_path, awkward_data):
         ("compact @/raw @/out", "year_label=2000"),
         ("follow-archive @/raw @/out --layout by_year", "summary"),
         ("follow-layouts @/raw @/raw @/out", "summary"),
-        ("follow-changes @/feed @/out", "values"),
         ("follow-health @/feed @/out", "summary"),
         ("follow-sessions @/feed @/out --copies-within '90 days'", "spans"),
         ("follow-records @/feed @/raw @/out", "alerts"),
