@@ -5,7 +5,7 @@ lie under one internal node of that depth, so the tree is grown no deeper.
 
 1. Suffixes that the sieve proves to be leaves above that depth are pruned. What is left of the corpus
    are stretches of text, of which identical ones are merged.
-2. Suffixes are counted by their first 1, 2, 4, ... words. Each goes to the group of its shortest
+2. Suffixes are weighed by their first 1, 2, 4, ... words. Each goes to the group of its shortest
    prefix that is rare enough for the group to fit in memory. A group holds whole subtrees.
 3. Each group grows its subtrees from the top down, on the words themselves and not on hashes. Under
    a deep node the earliest leaf is the original, and all others repeat it.
@@ -39,11 +39,11 @@ from obsflow.llm.sieve import possibly_shared
 from obsflow.llm.tables import Store, group_count, identified_texts, scratch_tables, stored
 from obsflow.operators.skew import salted_join
 
-SUFFIXES_PER_GROUP = 100_000
+GROUP_BYTES = 20 * 2**20
 # Bounds the broadcast prefix table, which has one bit per bucket and prefix length, to 32 MB a length.
 MAX_BUCKETS = 2**28
 
-_BYTES_PER_WORD = 6
+_BYTES_PER_WORD, _BYTES_PER_SYMBOL = 6, 4
 _CHUNK_BYTES = 2**20
 _STRETCH_SCHEMA = "doc_id BIGINT, start INT, length INT, text BINARY"
 _REPEAT_SCHEMA = "doc_id BIGINT, start INT, length INT, source_id BIGINT, source_start INT"
@@ -123,21 +123,24 @@ class PrefixPartition:
         return not (self.crowded.value[word] >> bit or self.crowded.value[word + 1 :].any())
 
 
-def partition_by_prefix(stretches: DataFrame, depth: int, group_size: int) -> PrefixPartition:
-    """Count all suffixes under their prefixes of every length, so that no group gets more than ``group_size``."""
-    total = stretches.agg(F.sum(F.col("length") - depth + 1)).first()[0] or 0
-    buckets = min(group_count(stretches.sparkSession, 2 * total, group_size), MAX_BUCKETS)
+def partition_by_prefix(stretches: DataFrame, depth: int, group_bytes: int) -> PrefixPartition:
+    """Weigh all suffixes under their prefixes of every length, so that no group gets more than ``group_bytes``."""
+    path_bytes = depth * (F.length("text") / F.col("length") + _BYTES_PER_SYMBOL)
+    total = stretches.agg(F.sum(F.ceil(path_bytes) * (F.col("length") - depth + 1))).first()[0] or 0
+    buckets = min(group_count(stretches.sparkSession, 2 * total, group_bytes), MAX_BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in document_chunks(batches, _CHUNK_BYTES):
             words = Words.split(chunk)
-            choices = _prefix_groups(words, _long_suffixes(words, depth)[1], depth, buckets)
-            groups, sizes = np.unique(choices, return_counts=True)
+            _, suffixes = _long_suffixes(words, depth)
+            weights = words.ends[suffixes + depth - 1] - words.starts[suffixes] + depth * _BYTES_PER_SYMBOL
+            groups, choices = np.unique(_prefix_groups(words, suffixes, depth, buckets), return_inverse=True)
+            sizes = np.bincount(choices.ravel(), np.tile(weights, len(choices))).astype(np.int64)
             yield parcels.pack(groups // 64, [(groups % 64).astype(np.uint8), sizes])
 
     def mark_crowded(neighbours: pa.Table) -> pa.Table:
         (bits, sizes), _ = parcels.unpack(neighbours, [np.uint8, np.int64])
-        marks = np.packbits(np.bincount(bits, sizes, 64) > group_size, bitorder="little").view("<i8")
+        marks = np.packbits(np.bincount(bits, sizes, 64) > group_bytes, bitorder="little").view("<i8")
         return pa.table({"word": neighbours["group"][:1], "marks": marks})
 
     counts = stretches.select("text").mapInArrow(count, parcels.PARCEL_SCHEMA)
@@ -164,6 +167,21 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return leaves, nodes
 
 
+def _describe_suffixes(
+    stretches: pa.RecordBatch, texts: list[bytes], partition: PrefixPartition, placed: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Group, document, start and first words of the suffixes that have a group, or of those that have none."""
+    words = Words.split(texts)
+    owner, suffixes = _long_suffixes(words, partition.depth)
+    groups = partition.groups(words, suffixes)
+    chosen = (groups >= 0) == placed
+    groups, owner, suffixes = groups[chosen], owner[chosen], suffixes[chosen]
+    starts = stretches["start"].to_numpy()[owner] + (suffixes - words.first[owner]).astype(np.int32)
+    data, ends = words.data.tobytes(), words.ends[suffixes + partition.depth - 1] + 1
+    paths = np.array([data[begin:end] for begin, end in zip(words.starts[suffixes].tolist(), ends.tolist())], object)
+    return groups, stretches["doc_id"].to_numpy()[owner], starts, paths
+
+
 def _repeats_in_subtrees(stretches: DataFrame, partition: PrefixPartition) -> DataFrame:
     depth = partition.depth
 
@@ -187,21 +205,6 @@ def _repeats_in_subtrees(stretches: DataFrame, partition: PrefixPartition) -> Da
     return stretches.mapInArrow(deal, parcels.PARCEL_SCHEMA).groupBy("group").applyInArrow(grow, _REPEAT_SCHEMA)
 
 
-def _describe_suffixes(
-    stretches: pa.RecordBatch, texts: list[bytes], partition: PrefixPartition, placed: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Group, document, start and first words of the suffixes that have a group, or of those that have none."""
-    words = Words.split(texts)
-    owner, suffixes = _long_suffixes(words, partition.depth)
-    groups = partition.groups(words, suffixes)
-    chosen = (groups >= 0) == placed
-    groups, owner, suffixes = groups[chosen], owner[chosen], suffixes[chosen]
-    starts = stretches["start"].to_numpy()[owner] + (suffixes - words.first[owner]).astype(np.int32)
-    data, ends = words.data.tobytes(), words.ends[suffixes + partition.depth - 1] + 1
-    paths = np.array([data[begin:end] for begin, end in zip(words.starts[suffixes].tolist(), ends.tolist())], object)
-    return groups, stretches["doc_id"].to_numpy()[owner], starts, paths
-
-
 def _crowded_suffixes(stretches: DataFrame, partition: PrefixPartition) -> DataFrame:
     """The suffixes that no prefix can place, each as a stretch of its first words.
 
@@ -237,12 +240,12 @@ def _join_consecutive(repeats: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _find_repeats(texts: DataFrame, depth: int, group_size: int) -> DataFrame:
-    if depth < 1 or group_size < 2:
-        raise ValueError("min_words must be at least 1 and group_size at least 2")
+def _find_repeats(texts: DataFrame, depth: int, group_bytes: int) -> DataFrame:
+    if depth < 1 or group_bytes < 1:
+        raise ValueError("min_words and group_bytes must be positive")
     with scratch_tables(texts.sparkSession, "suffix-trees") as store:
         stretches, repeats = _merge_identical(_unpruned_stretches(texts, depth), store)
-        partition = partition_by_prefix(stretches, depth, group_size)
+        partition = partition_by_prefix(stretches, depth, group_bytes)
         repeats = repeats.unionByName(_repeats_in_subtrees(stretches, partition))
         if not partition.places_all:
             repeats = repeats.unionByName(_merge_identical(_crowded_suffixes(stretches, partition), store)[1])
@@ -254,16 +257,16 @@ def maximal_repeats(
     min_words: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
-    group_size: int = SUFFIXES_PER_GROUP,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Every passage of at least ``min_words`` words that also starts earlier, with the earliest such place.
 
     Returns ``doc_id``, ``start``, ``length``, ``source_id`` and ``source_start``, counted in words from 0.
     Earlier means in a document with a smaller id, or further ahead in the same one. A repeat runs for
-    as long as one source is the earliest, so those of a document may overlap. ``group_size`` bounds
+    as long as one source is the earliest, so those of a document may overlap. ``group_bytes`` bounds
     the suffixes that a task holds at once. Odd rows are treated as in ``remove_repeats``.
     """
-    return _find_repeats(identified_texts(docs, id_col, text_col), min_words, group_size)
+    return _find_repeats(identified_texts(docs, id_col, text_col), min_words, group_bytes)
 
 
 def remove_repeats(
@@ -271,7 +274,7 @@ def remove_repeats(
     min_words: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
-    group_size: int = SUFFIXES_PER_GROUP,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Cut all ``maximal_repeats`` out of the documents: ``doc_id``, ``n_words``, ``n_removed`` and ``text``.
 
@@ -298,6 +301,6 @@ def remove_repeats(
 
     texts = identified_texts(docs, id_col, text_col)
     in_order = F.sort_array(F.collect_list(F.struct("start", "length")))
-    spans = _find_repeats(texts, min_words, group_size).groupBy("doc_id").agg(in_order.alias("spans"))
+    spans = _find_repeats(texts, min_words, group_bytes).groupBy("doc_id").agg(in_order.alias("spans"))
     schema = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING"
     return texts.join(spans, "doc_id", "left").mapInArrow(cut_out, schema)

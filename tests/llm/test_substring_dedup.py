@@ -47,9 +47,9 @@ def texts():
     return dict(enumerate([*spaced, None, "", " \n", "\xa0".join(passage), " ".join(passage).upper()], -50))
 
 
-@pytest.mark.parametrize(("width", "group_size"), [(20, 100_000), (20, 60), (3, 500), (1, 100_000)])
-def test_removal_equals_a_scan_of_all_windows(spark, texts, width, group_size):
-    cleaned = remove_repeats(untidy_documents(spark, texts), width, group_size=group_size)
+@pytest.mark.parametrize(("width", "group_bytes"), [(20, 10**7), (20, 12_000), (3, 15_000), (1, 10**7)])
+def test_removal_equals_a_scan_of_all_windows(spark, texts, width, group_bytes):
+    cleaned = remove_repeats(untidy_documents(spark, texts), width, group_bytes=group_bytes)
     assert_rows(cleaned, scan_all_windows(texts, width))
 
 
@@ -66,7 +66,7 @@ def test_deep_nodes_hold_the_paths_that_never_part():
 
 def test_a_common_first_word_is_split_by_longer_prefixes(spark):
     text = " ".join(f"the {word}" for word in random_words(random.Random(3), 5_000)).encode() + b" "
-    partition = partition_by_prefix(frame(spark, [(10_000, text)], "length INT, text BINARY"), 20, group_size=400)
+    partition = partition_by_prefix(frame(spark, [(10_000, text)], "length INT, text BINARY"), 20, group_bytes=70_000)
     groups = partition.groups(Words.split([text]), np.arange(10_000 - 19))
     assert groups.min() >= 0 and np.bincount(groups).max() <= 400
     assert (groups[::2] >= partition.buckets).all() and (groups[1::2] < partition.buckets).any()
