@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.sources import files
@@ -70,6 +71,10 @@ def append_new_rows(rows: DataFrame, path: str, key: str) -> None:
     """Append those of ``rows``, unique in ``key``, that the table lacks.
 
     Repeating an append adds nothing, and repeating one that stopped halfway adds just the rest.
+    Only stored keys within the range of the new ones are read, which for a rising key are few.
     """
-    stored_keys = read_or_empty(rows.sparkSession, path, rows.schema).select(key)
-    rows.join(stored_keys, key, "left_anti").write.mode("append").parquet(path)
+    if files.exists(rows.sparkSession, path):
+        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = rows.join(stored.where(in_range), key, "left_anti")
+    rows.write.mode("append").parquet(path)
