@@ -4,7 +4,7 @@ Every operator takes DataFrames and the names of the columns that it needs. It r
 so further columns never get in its way, whatever they are called. Where a result extends the input,
 a column that has the name of a new one is replaced.
 
-Operators that relate rows to each other need a name for each: they leave out rows without an id, and
+Operators that relate rows to each other need an integer id: they leave out rows without one, and
 count rows that share an id as one (see ``tables.identified``). All others treat every row on its own.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so no result depends on one executor.
