@@ -11,97 +11,100 @@ everything out is a feasible start. The work depends on the capacity alone, not
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, deque
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
 _TOLERANCE = 1e-9
-# Gains of fewer sequences than this would not outlast the rounding, so they are not pursued.
-_ROUNDING_LOSS = 2
+_TAILING_COLUMNS = 500
 
 
-def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[np.ndarray]:
-    """For each of the ascending ``lengths``, the most valuable pattern that holds it, as indexes of lengths.
-
-    This is the unbounded knapsack by dynamic programming. Of equally valuable fillings it takes the
-    one with the fewest pieces, which saves short pieces for the gaps that only they can fill.
-    """
-    best, last = np.zeros(capacity + 1), [-1] * (capacity + 1)
-    values = prices - _TOLERANCE / capacity
-    for room, fitting in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), "right")):
-        totals = best[room - lengths[:fitting]] + values[:fitting]
-        if fitting and totals[choice := int(totals.argmax())] > 0:
-            best[room], last[room] = totals[choice], choice
-
-    patterns, sizes = [], lengths.tolist()
-    for item, size in enumerate(sizes):
-        pattern, room = [item], capacity - size
-        while last[room] >= 0:
-            pattern.append(last[room])
-            room -= sizes[last[room]]
-        patterns.append(np.array(pattern))
-    return patterns
+def knapsack_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For every room up to the capacity, the most that pieces of the ascending ``lengths`` in it can be worth."""
+    best = np.zeros(capacity + 1)
+    for room, fitting in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()):
+        best[room] = (best[room - lengths[:fitting]] + prices[:fitting]).max(initial=0)
+    return best
 
 
 class _Master:
     """The restricted linear program, kept as the basis of the revised simplex method."""
 
-    def __init__(self, demand: np.ndarray, leave_out_costs: np.ndarray) -> None:
+    def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int, max_padding: float) -> None:
+        self.lengths, self.demand, self.capacity = lengths, demand, capacity
+        self.leave_out_costs = lengths / capacity / (1 - max_padding)
         # Slightly unequal demands keep the simplex method from cycling.
         self.amounts = demand + 1e-6 * np.random.default_rng(0).uniform(0.5, 1, len(demand))
-        self.costs = leave_out_costs.copy()
-        self.prices = leave_out_costs.copy()
+        self.costs, self.prices = self.leave_out_costs.copy(), self.leave_out_costs.copy()
         self.inverse = np.eye(len(demand))
-        self.patterns: list[np.ndarray | None] = [None] * len(demand)
-        self._leave_out_costs = leave_out_costs
-
-    def improve(self, patterns: list[np.ndarray]) -> bool:
-        """Enter these patterns, or leave pieces out, each at most once and the most gainful first."""
-        columns = [*patterns, *np.arange(len(self.prices))[:, None]]
-        costs = np.concatenate([np.ones(len(patterns)), self._leave_out_costs])
-        items, sizes = np.concatenate(columns), np.array([len(column) for column in columns])
-        firsts, waiting = np.cumsum(sizes) - sizes, np.ones(len(columns), bool)
-        while (gains := (np.add.reduceat(self.prices[items], firsts) - costs) * waiting).max() > _TOLERANCE:
-            entering = int(np.where(gains > _TOLERANCE, gains / sizes, 0).argmax())
-            row = self._pivot(columns[entering], gains[entering])
-            self.costs[row], waiting[entering] = costs[entering], False
-            self.patterns[row] = columns[entering] if entering < len(patterns) else None
-        return not waiting.all()
-
-    def _pivot(self, column: np.ndarray, gain: float) -> int:
+        self.patterns: list[list[int] | None] = [None] * len(demand)
+        self.lower_bound = demand @ lengths / capacity
+
+    def generate_columns(self) -> Iterator[float]:
+        """Enter one gainful column after another, until there is none, and yield the cost after each."""
+        entered = True
+        while entered:
+            entered = False
+            while (excess := self.prices - self.leave_out_costs).max() > _TOLERANCE:
+                item = int(excess.argmax())
+                yield self._enter([item], self.leave_out_costs[item], None)
+            best = knapsack_values(self.lengths, self.prices, self.capacity)
+            # Prices, scaled until no pattern is worth more than it costs, bound the optimum (Farley, 1990).
+            self.lower_bound = max(self.lower_bound, self.demand @ self.prices / max(best[-1], 1))
+            promised = self.prices + best[self.capacity - self.lengths] - 1
+            worthwhile = max(promised.max() / 2, _TOLERANCE)
+            for item in np.flatnonzero(promised > worthwhile)[::-1].tolist():
+                while self.prices[pattern := self._fill_up(item, best)].sum() - 1 > worthwhile:
+                    entered = True
+                    yield self._enter(pattern, 1.0, pattern)
+
+    def _fill_up(self, item: int, best: np.ndarray) -> list[int]:
+        """Trace the knapsack from one piece. Ties go to a piece that fills the room, else to the most plentiful."""
+        pattern, room = [item], self.capacity - self.lengths[item]
+        while fitting := np.searchsorted(self.lengths, room, "right"):
+            lengths = self.lengths[:fitting]
+            totals = best[room - lengths] + self.prices[:fitting]
+            if totals.max() <= 0:
+                break
+            preference = np.where(lengths == room, np.inf, self.amounts[:fitting] * lengths)
+            pattern.append(int(np.where(totals > totals.max() - _TOLERANCE / self.capacity, preference, -1).argmax()))
+            room -= self.lengths[pattern[-1]]
+        return pattern
+
+    def _enter(self, column: list[int], cost: float, pattern: list[int] | None) -> float:
         direction = self.inverse[:, column].sum(axis=1)
         falling = np.flatnonzero(direction > 1e-7)
         row = falling[(self.amounts[falling] / direction[falling]).argmin()]
         step, pivot_row = self.amounts[row] / direction[row], self.inverse[row] / direction[row]
-        changed = np.flatnonzero(np.abs(direction) > 1e-12)
-        self.inverse[changed] -= np.outer(direction[changed], pivot_row)
+        for changed in np.flatnonzero(np.abs(direction) > 1e-12).tolist():
+            self.inverse[changed] -= direction[changed] * pivot_row
         self.amounts = np.maximum(self.amounts - step * direction, 0)
-        self.amounts[row], self.inverse[row] = step, pivot_row
-        self.prices -= gain * pivot_row
-        return row
+        self.prices -= (self.prices[column].sum() - cost) * pivot_row
+        self.amounts[row], self.inverse[row], self.costs[row], self.patterns[row] = step, pivot_row, cost, pattern
+        return self.costs @ self.amounts
 
 
 def relaxed_plan(
     histogram: Mapping[int, int], capacity: int, max_padding: float, gap: float = 3e-4
 ) -> dict[Pattern, float]:
-    """How often to use each pattern, in fractions, at a cost that is proven to be within ``gap`` of the least."""
+    """How often to use each pattern, in fractions.
+
+    The search ends when the cost is proven to be within ``gap`` of the least, or has tailed off: it
+    fell by less than that over the last ``_TAILING_COLUMNS`` columns. Every piece has a place either way.
+    """
     lengths = np.array(sorted(length for length, count in histogram.items() if count), np.int64)
     if not len(lengths):
         return {}
-    demand = np.array([histogram[length] for length in lengths.tolist()], float)
-    leave_out_costs = lengths / capacity / (1 - max_padding)
-    master, bound = _Master(demand, leave_out_costs), demand @ lengths / capacity
-    while master.costs @ master.amounts > bound * (1 + gap) + _ROUNDING_LOSS:
-        # Prices that neither leaving out nor any pattern can beat give a lower bound (Farley, 1990).
-        prices = np.minimum(master.prices, leave_out_costs)
-        patterns = price_patterns(lengths, prices, capacity)
-        bound = max(bound, demand @ prices / max(1, *(prices[pattern].sum() for pattern in patterns)))
-        if not master.improve(patterns):
+    master = _Master(lengths, np.array([histogram[size] for size in lengths.tolist()], float), capacity, max_padding)
+    recent_costs = deque([np.inf], _TAILING_COLUMNS)
+    for cost in master.generate_columns():
+        if min(cost - master.lower_bound, recent_costs[0] - cost) <= gap * cost:
             break
-    used = [(items, amount) for items, amount in zip(master.patterns, master.amounts.tolist()) if items is not None]
+        recent_costs.append(cost)
+    used = [(items, amount) for items, amount in zip(master.patterns, master.amounts.tolist()) if items]
     return {tuple(sorted(lengths[items].tolist(), reverse=True)): amount for items, amount in used}
 
 

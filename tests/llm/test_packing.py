@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from obsflow.llm import queries
-from obsflow.llm.cutting_stock import cutting_plan, price_patterns, relaxed_plan
+from obsflow.llm.cutting_stock import cutting_plan, knapsack_values, relaxed_plan
 from obsflow.llm.packing import assemble_sequences, pack_documents
 from obsflow.llm.tokens import Vocabulary
 from tests.llm.corpus import documents, frame, random_words, with_clashing_columns
@@ -60,13 +60,18 @@ def test_other_kinds_of_tokenizer_run_as_they_are(tokenizer_file):
 
 @given(st.dictionaries(st.integers(3, 12), st.floats(-0.2, 1), min_size=1, max_size=5))
 @settings(deadline=None)
-def test_the_knapsack_finds_the_most_valuable_pattern_with_each_length(priced):
+def test_the_knapsack_finds_the_best_value_for_every_room(priced):
     lengths, prices = map(np.array, zip(*sorted(priced.items())))
-    every = [p for n in range(1, 5) for p in itertools.combinations_with_replacement(priced, n) if sum(p) <= 12]
-    for length, pattern in zip(lengths, price_patterns(lengths, prices, 12), strict=True):
-        assert length in lengths[pattern] and lengths[pattern].sum() <= 12
-        best = max(sum(map(priced.get, other)) for other in every if length in other)
-        assert prices[pattern].sum() == pytest.approx(best, abs=1e-8)
+    every = [pattern for count in range(5) for pattern in itertools.combinations_with_replacement(priced, count)]
+    best = [max(sum(map(priced.get, pattern)) for pattern in every if sum(pattern) <= room) for room in range(13)]
+    assert np.allclose(knapsack_values(lengths, prices, 12), best)
+
+
+@pytest.mark.parametrize("median", [55, 330, 700])
+def test_patterns_take_most_tokens_of_short_middling_or_long_documents(median):
+    lengths = np.random.default_rng(0).lognormal(np.log(median), 0.9, 50_000).astype(int) % 1024 + 1
+    plan = cutting_plan(Counter(lengths.tolist()), 1024, max_padding=0.02)
+    assert sum(times * sum(pattern) for pattern, times in plan.items()) > 0.85 * lengths.sum()
 
 
 def test_column_generation_reaches_the_optimum_of_a_textbook_case():
