@@ -23,7 +23,7 @@ TABLE_COLUMNS = "year INT, avg_temp FLOAT"
 CONNECT_TIMEOUT_S = 10
 
 _IN_MEMORY = "jdbc:derby:memory:"
-# The options by which common drivers limit the wait for a connection, with their units per second.
+# The options by which common JDBC drivers limit the wait for a connection, with their units per second.
 _TIMEOUT_OPTIONS = {
     "mysql": {"connectTimeout": 1000},
     "mariadb": {"connectTimeout": 1000},
@@ -73,13 +73,13 @@ class Database:
 
     @property
     def properties(self) -> dict[str, str]:
-        """The ``options``, and the driver's own connect timeout unless they or the URL set it."""
+        """The ``options``, and the JDBC driver's own connect timeout unless they or the URL set it."""
         timeouts = _TIMEOUT_OPTIONS.get(self.url.removeprefix("jdbc:").partition(":")[0], {})
         defaults = {name: str(self.connect_timeout_s * unit) for name, unit in timeouts.items() if name not in self.url}
         return defaults | dict(self.options)
 
     def _await_answer(self, spark: SparkSession, table: str) -> None:
-        """Ask for a table and wait for any answer, which bounds the wait whatever the driver is."""
+        """Ask for a table and wait for any answer, which bounds the wait with any JDBC driver."""
 
         def ask() -> None:
             # The table may not exist yet. Any other refusal comes again, with its reason, when loading.

@@ -168,6 +168,14 @@ def test_two_days_side_by_side_and_as_a_month(spark, tmp_path):
     assert_rows(climate.station_monthly_summary(spark, data_dir), [month])
 
 
+def test_a_copied_month_names_its_earliest_twin(spark, tmp_path):
+    march, may, varied = date(2000, 3, 1), date(1999, 5, 1), [day % 5 for day in range(20)]
+    lines = daily_lines(A, march, varied) + daily_lines(B, may, varied) + daily_lines(C, march, [None, *varied])
+    too_flat = [text for name in (A, B) for text in daily_lines(name, FIRST, [day % 4 for day in range(20)])]
+    expected = [(A, march, 20, 2, B, may), (B, may, 20, 2, B, may)]
+    assert_rows(quality.copied_station_months(spark, archive(tmp_path, lines + too_flat)), expected)
+
+
 def test_the_longest_gap_may_lie_within_a_month_or_across_years(spark, tmp_path):
     lines = daily_lines(A, date(1999, 12, 30), [1, None, None, 1, 1]) + daily_lines(B, FIRST, [1, 1, *[None] * 7, 1])
     expected = [
