@@ -15,8 +15,12 @@ from obsflow.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing reads the shuffles behind it again, so their disk space is given back.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing reads the shuffles behind it again, so their disk space is given back.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time. Larger batches would only be held twice, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 * 2**20),
+}
 
 
 def identified(rows: DataFrame, id_col: str) -> DataFrame:
@@ -40,7 +44,7 @@ def identified_texts(docs: DataFrame, id_col: str, text_col: str, **further: Col
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _WHILE_WRITING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
