@@ -88,7 +88,7 @@ def _merge_identical(stretches: DataFrame, store: Store) -> tuple[DataFrame, Dat
     repeats = salted_join(stretches.drop("text"), sources, ["digest"], ["doc_id", "start"]).where(
         (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
     )
-    return originals.drop("digest"), repeats.drop("digest")
+    return originals.drop("digest"), store(repeats.drop("digest"))
 
 
 def _prefix_lengths(depth: int) -> list[int]:
