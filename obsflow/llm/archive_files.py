@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -12,8 +13,10 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from obsflow.session import default_settings
 from obsflow.sources import files
 
 RecordParser = Callable[[BinaryIO], Iterator[dict]]
@@ -107,15 +110,31 @@ def read_records(spark: SparkSession, path: str, parse: RecordParser, fields: pa
     return stored.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
 
 
+def _gzip_member(record: bytes) -> bytes:
+    """A record compressed on its own, without the zero byte that ends it.
+
+    A member ends with the highest byte of its size. From 16 MiB on that is no zero, so an empty member follows.
+    """
+    member = gzip.compress(record, zlib.Z_BEST_SPEED, mtime=0)
+    return member + _gzip_member(b"") if member[-1] else member[:-1]
+
+
 def write_records(records: DataFrame, folder: str, terminator: str, suffix: str, records_per_file: int) -> None:
     """Write one binary column to gzipped files in a new folder, with ``terminator`` behind each value.
 
-    Spark's text writer passes bytes through unchanged, and its commit protocol sees to it that lost
-    or repeated tasks leave no half or double files, on any storage.
+    Each record is a gzip member of its own, so that indexes and replay tools can enter a file at any record.
+    Spark's text writer passes the bytes through unchanged and puts back each member's last as its line separator.
+    Its commit protocol sees to it that lost or repeated tasks leave no half or double files, on any storage.
     """
-    options = {"lineSep": terminator, "maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
-    records.toDF("record").selectExpr("string(record)").write.options(**options).text(folder, compression="gzip")
+    ending = terminator.encode()
+
+    def compress(values: pa.Array) -> pa.Array:
+        return pa.array([_gzip_member(value.as_py() + ending) for value in values], values.type)
+
+    members = records.toDF("record").select(F.arrow_udf(compress, "BINARY")("record").cast("string"))
+    with default_settings(records.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+        members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     for name in list(files.list_files(records.sparkSession, folder)):
-        if name.endswith(".txt.gz"):
-            old, new = (files.join(folder, name.replace(".txt", ending)) for ending in (".txt", suffix))
+        if name.endswith(".txt"):
+            old, new = (files.join(folder, name.replace(".txt", extension)) for extension in (".txt", f"{suffix}.gz"))
             files.move_file(records.sparkSession, old, new, replace=False)

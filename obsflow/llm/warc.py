@@ -133,7 +133,7 @@ def to_warc_records(
 def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write the rows of ``to_warc_records`` to ``.warc.gz`` files in a new folder. Null fields are left out.
 
-    Each file is compressed as a whole, so it can be streamed but not entered at a record's offset.
+    Each record is compressed on its own, as the standard recommends, so it can be read from its offset alone.
     """
     lines = [F.concat(F.lit(f"{header}: "), F.col(name)) for name, header in HEADERS.items()]
     length = F.format_string("Content-Length: %d\r\n\r\n", F.length("http_head") + F.length("payload"))

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from datetime import datetime, timezone
 
 from hypothesis import given, settings
@@ -103,6 +104,22 @@ def test_conversion_keeps_every_byte_and_stores_equal_payloads_once(spark, tmp_p
     assert b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(HEAD + COPIED), HEAD + COPIED) in written
 
 
+def test_each_record_can_be_inflated_from_its_own_offset(spark, tmp_path):
+    payloads = [b"", COPIED, b"x" * 2**24, b"\0"]
+    (tmp_path / "old.arc").write_bytes(b"".join(record("http://a.test/", HEAD + payload) for payload in payloads))
+    records = convert_arc_to_warc(spark, f"{tmp_path}/old.arc", f"{tmp_path}/out")
+    assert_rows(records.select("payload_digest", "problem"), [(digest(payload), None) for payload in payloads])
+
+    (written,) = tmp_path.glob("out/*.warc.gz")
+    rest, members = written.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append([digest(found["payload"]) for found in parse_warc(io.BytesIO(inflater.decompress(rest)))])
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert sorted(filter(None, members)) == sorted([digest(payload)] for payload in payloads)
+
+
 def test_cut_files_repeated_rows_and_ties(spark, tmp_path):
     members = [gzip.compress(record(f"http://{nth}.test/", HEAD + COPIED), compresslevel=0) for nth in range(3)]
     (tmp_path / "cut.arc.gz").write_bytes(b"".join(members)[:-20])
