@@ -26,6 +26,7 @@ from obsflow.plans.full_run import run_archive_to_verdict
 from obsflow.plans.ingest import run_compaction, run_ingest
 from obsflow.plans.reconcile import run_reconcile
 from obsflow.plans.release import run_release
+from obsflow.plans.repair import run_repair
 from obsflow.plans.reports import run_chart_series, run_spot_check
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.queries.catalog import all_queries
@@ -71,6 +72,12 @@ def full_run(spark: SparkSession, args: Namespace) -> None:
     run_archive_to_verdict(spark, args.by_year, args.by_station, args.output_root, Database.from_session(spark)).show()
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Supersede the station files that differ from the per-year archive, then reconcile and publish again."""
+    report = run_repair(spark, args.by_year, args.by_station, args.output_root, Database.from_session(spark))
+    report.groupBy("action").count().show()
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load raw files into a validated table, and quarantine the other lines."""
     run_ingest(spark, args.input, args.output_folder, regroup=args.regroup).quarantine.groupBy("reason").count().show()
@@ -204,6 +211,7 @@ def build_parser() -> ArgumentParser:
 
     add(chart_series, result_folder="result of a yearly job", label="the legend", output_folder="is replaced")
     add(full_run, by_year=RAW_FILES, by_station=RAW_FILES, output_root="new, or that of a stopped run")
+    add(repair, by_year=RAW_FILES, by_station=RAW_FILES, output_root="new, or that of earlier repairs of these files")
 
     sub = add(ingest, input=RAW_FILES, output_folder="is replaced")
     sub.add_argument("--regroup", action="store_true", help="shuffle by year, for files that mix many years")

@@ -31,6 +31,11 @@ _VALID = _UP_TO_VALUE + _FIELD_END
 _VALID_UNFLAGGED = rf"{_UP_TO_VALUE}(?:,[^,]*+(?:,{_FIELD_END}|\z)|\z)"
 
 
+def leading_station(line: Column) -> Column:
+    """The first field if it is a well-formed station id, whatever follows it; otherwise null."""
+    return F.nullif(F.regexp_extract(line, f"^({_STATION}){_FIELD_END}", 1), F.lit(""))
+
+
 def is_observation(line: Column) -> Column:
     """Whether station and element are well formed, the date is real and the value a usable integer."""
     return line.rlike(_VALID)

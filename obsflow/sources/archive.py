@@ -63,4 +63,9 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
     """
     sharded = lines.withColumn("shard", F.pmod(F.hash("file_name"), _SHARDS))
     _grouped_writer(sharded, "shard", "file_name").text(folder)
+    return unpacked_pattern(folder)
+
+
+def unpacked_pattern(folder: str) -> str:
+    """The pattern that finds the files which ``unpack_lines`` wrote to a folder."""
     return files.join(files.literal_pattern(folder), "*")

@@ -31,6 +31,12 @@ def database(spark):
     spark.conf.unset(f"{SETTING_PREFIX}url")
 
 
+def test_repair(spark, run, database, tmp_path):
+    write_files(tmp_path, {f"stale/{ID}.csv": line(ID, date(2000, 1, 1), 900)})
+    assert run("repair @/raw @/stale @/repaired") == 0
+    assert_rows(database.read_series(spark, "from_stations"), [(2000, 10.0)])
+
+
 def test_single_jobs(spark, run, database, tmp_path):
     assert run("yearly-mean @/raw/*.csv @/years --layout by_year") == 0
     assert run("yearly-mean @/raw @/stations --layout by_station --divisor 9") == 0

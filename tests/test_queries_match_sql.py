@@ -16,6 +16,7 @@ NEED_READINGS = (
     "job_yearly_by_year",
     "job_yearly_by_station",
     "job_archive_to_verdict",
+    "job_repair_station_files",
     "job_release_checked_tmax",
     "sink_csv_folder",
 )
