@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsflow import workspace
 from obsflow.errors import ObsflowError
 from obsflow.functions.agreement import PASS_THRESHOLD_PCT, TOLERANCE
 from obsflow.functions.parsing import TENTHS_PER_UNIT
@@ -248,8 +249,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("obsflow").setLevel(logging.INFO)
+    spark = build_session(f"obsflow {args.command.__name__}")
     try:
-        args.command(build_session(f"obsflow {args.command.__name__}"), args)
+        with workspace.disposable(spark):
+            args.command(spark, args)
     except ObsflowError as error:
         log.error("%s", error)
         return 1

@@ -1,15 +1,15 @@
 """Work folders on shared storage, for intermediate tables that must outlive any executor.
 
 They lie under ``spark.checkpoint.dir``, in one folder per application. DataFrames that the library
-returns may still read from them, so they are left to that folder's retention policy.
+returns may still read from them, so they stay unless the caller works inside a ``disposable`` block.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ from obsflow.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open ``disposable`` block, innermost last, the function that gives its folder.
+_disposable_folders: list[Callable[[], str]] = []
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run in this process, and so see its disk and its memory."""
@@ -42,15 +45,36 @@ def _application_folder(spark: SparkSession) -> str:
     return files.join(shared, f"obsflow-{context.applicationId}")
 
 
+def _work_folder(spark: SparkSession) -> str:
+    return _disposable_folders[-1]() if _disposable_folders else _application_folder(spark)
+
+
+@contextmanager
+def disposable(spark: SparkSession) -> Iterator[None]:
+    """Put the work tables of a whole job, from any thread, in a new folder that is removed when the block ends.
+
+    Results must be written or collected inside the block. A job that needs no work table makes no folder.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def folder() -> str:
+            return cleanup.enter_context(files.temporary_folder(spark, _application_folder(spark), "job"))
+
+        _disposable_folders.append(folder)
+        cleanup.callback(_disposable_folders.remove, folder)
+        yield
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """Return an unused path on shared storage; ``name`` only helps people who browse it."""
-    return files.join(_application_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    return files.join(_work_folder(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """Make a folder on shared storage and remove it when the block ends."""
-    with files.temporary_folder(spark, _application_folder(spark), name) as folder:
+    with files.temporary_folder(spark, _work_folder(spark), name) as folder:
         yield folder
 
 

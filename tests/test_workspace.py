@@ -28,6 +28,23 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
     assert kept.count() == 3
 
 
+def test_a_disposable_block_takes_only_its_own_tables_away(spark):
+    before = workspace.materialize(spark.range(3), "numbers")
+    with pytest.raises(InterruptedError), workspace.disposable(spark):
+        spark.range(3).write.parquet(inside := workspace.new_path(spark, "numbers"))
+        raise InterruptedError
+    assert not Path(inside).parent.exists()
+    assert before.count() == 3
+    assert Path(workspace.new_path(spark, "numbers")).parent == Path(inside).parents[1]
+
+
+def test_a_job_without_work_tables_needs_no_shared_folder():
+    session = Mock()
+    with workspace.disposable(session):
+        pass
+    assert not session.mock_calls
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
