@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.llm import exact_dedup, jaccard_join, language, mixing, packing
 from obsflow.llm.queries import SOURCE_WEIGHTS, default_tokenizer_file, read_corpus_table
-from obsflow.llm.tables import stored
+from obsflow.llm.tables import scratch_tables, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    Those in between are each about as large as the corpus, and are removed once the last one is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch_tables(spark, "pipeline") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
