@@ -56,17 +56,14 @@ class Lexicon:
     terms: np.ndarray
     strengths: np.ndarray
 
-    def strongest(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``terms`` and each variant, the greatest strength and the first term that has it."""
+    def strongest(self, terms: np.ndarray) -> np.ndarray:
+        """For each row of ``terms`` and each variant, the greatest strength."""
         strength = np.zeros((len(terms), self.strengths.shape[1]))
-        term = np.zeros(strength.shape, np.int64)
         for column in terms.T if len(self.terms) else ():
             index = np.searchsorted(self.terms, column) % len(self.terms)
             known = np.flatnonzero(self.terms[index] == column)
-            offered = self.strengths[index[known]]
-            term[known] = np.where(offered > strength[known], column[known, None], term[known])
-            strength[known] = np.maximum(strength[known], offered)
-        return strength, term
+            strength[known] = np.maximum(strength[known], self.strengths[index[known]])
+        return strength
 
 
 def _lower(text: bytes) -> bytes:
@@ -136,7 +133,7 @@ def _distance_to_address(wording: Wording, hits: np.ndarray, addresses: np.ndarr
 def dense_features(texts: Sequence[bytes], lexicon: Lexicon, variants: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` per text, each by its own variant of the lexicon. An empty text has only zeros."""
     wording = Wording.of(texts)
-    strengths, _ = lexicon.strongest(wording.terms)
+    strengths = lexicon.strongest(wording.terms)
     hits = np.flatnonzero(strengths.any(axis=1)[wording.kind])
     strength = strengths[wording.kind[hits], variants[wording.owner[hits]]]
     forms_of_address = Wording.of([_SECOND_PERSON.encode()]).terms[:, -1]

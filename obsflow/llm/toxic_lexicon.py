@@ -1,8 +1,9 @@
 """Learning a lexicon of abusive terms from labelled texts, in any language.
 
-A term's strength is a lower confidence bound on the share of toxic texts among those that use it. Rare
-harmless words reach some strength by chance, above all through near copies of one toxic text. So each
-toxic text then votes for its strongest terms only, and terms without enough votes are dropped.
+A term's strength is a lower confidence bound on the share of toxic texts among those that use it. It
+rests on the term's own evidence alone, so an insult counts even if it always stands beside commoner ones.
+Rare harmless words reach some strength by chance; the features count hits by tier, which lets the
+model learn how far to trust the weak ones.
 
 Texts would look more toxic than they are by a lexicon that was learned from them. There is therefore
 one variant per fold, learned without it, and a last variant learned from all folds.
@@ -17,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.arrays import document_chunks, expand, run_starts
+from obsflow.llm.arrays import document_chunks, run_starts
 from obsflow.llm.toxic_features import TIERS, Lexicon, Wording
 
 FOLDS = 5
 
 _CHUNK_BYTES = 2**21
-_VOTES_PER_TEXT, _MIN_VOTES = 2, 2
 _CONFIDENCE_Z = 1.96
 
 
@@ -64,22 +64,6 @@ def _strength(variant: int) -> Column:
     return (toxic + z**2 / 2 - z * F.sqrt(toxic * clean / texts + z**2 / 4)) / (texts + z**2)
 
 
-def _votes(toxic: DataFrame, candidates: Lexicon) -> DataFrame:
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunk in document_chunks(batches, _CHUNK_BYTES):
-            wording = Wording.of(chunk)
-            strengths, terms = candidates.strongest(wording.terms)
-            folds = rows["fold"].to_numpy()[wording.owner]
-            for variant in range(FOLDS + 1):
-                eligible = (folds != variant) & (strengths[wording.kind, variant] >= TIERS[0])
-                voter, kind = np.unique([wording.owner[eligible], wording.kind[eligible]], axis=1)
-                order = np.lexsort((terms[kind, variant], -strengths[kind, variant], voter))
-                chosen = terms[kind[order], variant][expand(np.bincount(voter))[1] < _VOTES_PER_TEXT]
-                yield pa.record_batch({"term": chosen, "variant": np.full(len(chosen), variant)})
-
-    return toxic.mapInArrow(vote, "term BIGINT, variant BIGINT").groupBy("term", "variant").count()
-
-
 def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """Learn from ``text``, ``label`` (0 or 1) and ``fold``, among the ``max_terms`` terms that most toxic texts use."""
     toxic = examples.where(F.col("label") == 1)
@@ -90,10 +74,4 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     rated = _count_terms(examples, frequent.toArrow()["term"].to_numpy()).select("term", strengths)
     rated = rated.where(F.array_max("strengths") >= TIERS[0]).toArrow().sort_by("term")
     matrix = rated["strengths"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
-    candidates = Lexicon(rated["term"].to_numpy(), matrix)
-
-    elected = _votes(toxic, candidates).where(F.col("count") >= _MIN_VOTES).toArrow()
-    is_elected = np.zeros(matrix.shape, bool)
-    is_elected[np.searchsorted(candidates.terms, elected["term"].to_numpy()), elected["variant"].to_numpy()] = True
-    used = is_elected.any(axis=1)
-    return Lexicon(candidates.terms[used], (matrix * is_elected)[used])
+    return Lexicon(rated["term"].to_numpy(), np.where(matrix >= TIERS[0], matrix, 0.0))

@@ -11,6 +11,7 @@ import pytest
 
 from obsflow.llm import queries
 from obsflow.llm.toxic_features import FEATURES, Lexicon, Wording, dense_features
+from obsflow.llm.toxic_lexicon import FOLDS, learn_lexicon
 from obsflow.llm.toxicity import fit_toxicity
 from tests.llm.corpus import documents, frame, untidy_documents
 from tests.support import assert_rows, rows
@@ -66,6 +67,17 @@ def test_learned_insults_are_caught_in_disguise_and_odd_rows_get_scores(spark, l
         assert 0.9 < score <= 1 if text in toxic else 0 <= score < 0.1, (text and text[-40:], score)
 
 
+@pytest.mark.parametrize(("uses", "tier"), [(3, "mild"), (8, "strong"), (20, "certain")])
+def test_an_insult_seen_only_beside_commoner_ones_counts_on_its_own(spark, uses, tier):
+    records = [(" ".join(["well", *INSULTS] + ["fribble"] * (nth < uses)), 1, nth % FOLDS) for nth in range(30)]
+    records += [("well done", 0, nth % FOLDS) for nth in range(90)]
+    lexicon = learn_lexicon(frame(spark, records, "text STRING, label INT, fold INT"), max_terms=1_000)
+    features = dense_features([b"you fribble", b"well done you"], lexicon, np.full(2, FOLDS))
+    rude, kind = (dict(zip(FEATURES, row)) for row in features)
+    assert rude[f"hits_{tier}"] == 1 and rude[f"density_{tier}"] == 0.5 and rude["second_person_proximity"] > 0
+    assert kind["hits_mild"] == 0
+
+
 def test_held_out_labels_change_no_score(spark, lessons, tmp_path):
     texts, labels = lessons
     flipped = {doc_id: label ^ (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, label in labels.items()}
