@@ -9,8 +9,9 @@ steps keep that from becoming all pairs of a large bucket, and none of them lose
    signatures, as many as a partner cannot all miss, so boilerplate makes no buckets.
 3. Each member of a bucket is compared with its most typical member alone. That connects a crowd of
    near copies in linear work.
-4. Only members of one bucket that are then still unconnected are compared with each other, unless
-   their sizes or parity bitmaps (Sandes, Teodoro and Melo, 2020) already rule it out.
+4. The other members of a bucket are compared with each other, unless their sizes or parity bitmaps
+   (Sandes, Teodoro and Melo, 2020) already rule it out. Where only components are wanted, members
+   that are connected by then are skipped too.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ class JaccardJoin:
     ``members`` has one row per document: ``doc_id``, ``n_shingles``, ``copy_of`` (the smallest id with
     the same text) and ``component_id`` (the smallest id reachable by links). ``links`` has confirmed
     pairs of different texts, named by their ``copy_of``: ``a < b`` and their ``similarity``.
+
+    Unless only components were asked for, ``links`` has all such pairs, and ``members`` also has ``n_links``:
+    the number of other documents that are similar enough, with each equal text counted.
     """
 
     members: DataFrame
@@ -198,19 +202,30 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     return similar.select("a", "b", (F.col("common") / union).alias("similarity"))
 
 
+def _with_link_counts(originals: DataFrame, links: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
+    """Add ``n_links`` to each distinct text: its own further copies, and all copies of the texts linked to it."""
+    further = store(copies.groupBy(F.col("keep_id").alias("copy_of")).agg(F.count("*").alias("further")))
+    ends = links.select("a", "b").union(links.select("b", "a")).toDF("copy_of", "other")
+    weighed = salted_join(ends, further.withColumnRenamed("copy_of", "other"), ["other"], ["copy_of"], "left")
+    linked = weighed.groupBy("copy_of").agg(F.sum(F.zeroifnull("further") + 1).alias("linked"))
+    n_links = F.when(F.col("size") > 0, F.zeroifnull("linked") + F.zeroifnull("further")).otherwise(0)
+    counted = originals.join(linked, "copy_of", "left").join(further, "copy_of", "left")
+    return counted.select(*originals.columns, n_links.alias("n_links"))
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
-    every_link: bool = False,
+    every_link: bool = True,
 ) -> JaccardJoin:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and group them.
 
-    The components are always exact. By default, texts already known to be connected are not compared,
-    so the links just suffice to connect them. With ``every_link`` all are listed, and a crowd of near
-    copies then has as many as it has pairs.
+    All links are listed and counted, so a crowd of near copies has as many as it has pairs. With
+    ``every_link=False``, for callers that need only the components, texts already known to be connected
+    are not compared: the components are the same, but the links just suffice to connect them and are not counted.
 
     Words are what ASCII white space separates, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words has them all as its one shingle; long texts are used whole. A null, empty
@@ -244,10 +259,13 @@ def jaccard_join(
         originals = sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             F.col("doc_id").alias("copy_of"), "size", F.coalesce("component", "doc_id").alias("component")
         )
+        if every_link:
+            originals = store(_with_link_counts(originals, links, copies, store))
         copied = salted_join(copies.withColumnRenamed("keep_id", "copy_of"), originals, ["copy_of"], ["doc_id"])
         members = originals.withColumn("doc_id", F.col("copy_of")).unionByName(copied.drop("group_size"))
         component_id = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
-        members = members.select("doc_id", F.col("size").alias("n_shingles"), component_id, "copy_of")
+        counts = ["n_links"] if every_link else []
+        members = members.select("doc_id", F.col("size").alias("n_shingles"), component_id, "copy_of", *counts)
         return JaccardJoin(stored(members, "components"), links)
 
 
@@ -256,6 +274,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component of ``jaccard_join``, with all its columns."""
     docs = identified(docs, id_col)
-    members = jaccard_join(docs, threshold, shingle_words, id_col, text_col).members
+    members = jaccard_join(docs, threshold, shingle_words, id_col, text_col, every_link=False).members
     followers = stored(members.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-copies")
     return docs.join(followers, docs[id_col] == followers["doc_id"], "left_anti")

@@ -105,7 +105,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where a Jaccard similarity of 0.85 between sets of four-word shingles links two."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), threshold=0.85, shingle_words=4).members
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs, threshold=0.85, shingle_words=4, every_link=False).members
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:

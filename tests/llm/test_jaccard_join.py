@@ -60,7 +60,7 @@ def texts():
 def test_components_and_links_equal_those_of_all_pairs(spark, texts, percent, width, every_link):
     members, links = compare_all_pairs(texts, percent, width)
     joined = jaccard_join(untidy_documents(spark, texts), percent / 100, width, every_link=every_link)
-    assert_rows(joined.members.drop("copy_of"), members)
+    assert_rows(joined.members.drop("copy_of", "n_links"), members)
     assert all(links[a, b] == pytest.approx(similarity) for a, b, similarity in rows(joined.links))
     if every_link:
         originals = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}.values()
@@ -88,11 +88,23 @@ def test_sets_as_far_apart_as_allowed_still_share_enough_signatures(threshold, s
 
 def test_a_crowd_of_near_copies_is_connected_by_few_comparisons(spark):
     shared = " ".join(random_words(random.Random(5), 100))
-    joined = jaccard_join(documents(spark, {number: f"{shared} page{number}" for number in range(3_000)}))
+    crowd = documents(spark, {number: f"{shared} page{number}" for number in range(3_000)})
+    joined = jaccard_join(crowd, every_link=False)
     assert_rows(joined.members.groupBy("component_id").count(), [(0, 3_000)])
     assert joined.links.count() < 5 * 3_000
 
 
+def test_by_default_every_link_is_listed_and_counted(spark):
+    shared = " ".join(random_words(random.Random(5), 100))
+    crowd = {number: f"{shared} page{number % 40}" for number in range(43)}
+    alone = {50: "", 51: None, 52: "other"}
+    joined = jaccard_join(documents(spark, crowd | alone | {60: "twin", 61: "twin"}))
+    assert joined.links.count() == 40 * 39 // 2
+    assert_rows(joined.links.select("a", "b"), itertools.combinations(range(40), 2))
+    counts = dict.fromkeys(crowd, 42) | dict.fromkeys(alone, 0) | {60: 1, 61: 1}
+    assert_rows(joined.members.select("doc_id", "n_links"), counts.items())
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     words = random_words(random.Random(6), 200)
     docs = untidy_documents(spark, {5: " ".join(words), 3: " ".join(words[1:]), 4: "other", 1: None, 2: ""})
