@@ -6,12 +6,15 @@ them up, and a language's prototype bundles the profiles of its texts. The close
 
 An n-gram enters a profile with the rounded square root of its count, so that one repeated word cannot
 decide a text. All sums are whole numbers, which makes results independent of their order.
+
+The cosine grows with a text's size, the effective number of its different n-grams: a text of a language
+typically reaches ``sqrt(size / (size + half_size))``. Each language's ``half_size`` is learned from its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ _NGRAMS_PER_STEP = 512
 # Scripts with thousands of letters share few n-grams. Their chunks are halved until the table of counts is small.
 _MAX_CELLS = 2**23
 _GAP, _TEXT_END = 0, 1
+# Random letter vectors blur a cosine by one over the root of the dimensions. So many such deviations are forgiven.
+_DEVIATIONS = 3
 
 
 def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +42,10 @@ def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def _letters(text: bytes) -> set[str]:
+    return set(filter(str.isalpha, set(text.decode(errors="replace").lower())))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns texts into profiles of ``dimensions`` entries. Letter vectors are hashes, so any script has them."""
@@ -67,21 +76,36 @@ class Encoder:
         ngrams = (codes[:, None] >> 21 * np.arange(self.ngram)[::-1]) % 2**21
         return ngrams, np.repeat(np.arange(len(texts)) * len(codes), lengths) + index
 
+    def _weigh(self, texts: Sequence[bytes], first: int = 0) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For consecutive runs of the texts: their rows, their distinct n-grams, and each one's weight in each text."""
+        ngrams, cells = self._ngrams(texts)
+        if len(texts) > 1 and len(texts) * len(ngrams) > _MAX_CELLS:
+            half = len(texts) // 2
+            yield from self._weigh(texts[:half], first)
+            yield from self._weigh(texts[half:], first + half)
+            return
+        counts = np.bincount(cells, minlength=len(texts) * len(ngrams)).astype(np.float32).reshape(len(texts), -1)
+        counts[:, (ngrams == _TEXT_END).any(axis=1) | (ngrams == _GAP).all(axis=1)] = 0
+        yield slice(first, first + len(texts)), ngrams, np.rint(np.sqrt(counts, out=counts), out=counts)
+
     def profiles(self, texts: Sequence[bytes], members: np.ndarray | None = None) -> np.ndarray:
         """The profile of each text, or for each row of ``members`` the sum over the texts that it marks with 1.
 
         Letters are put in lower case, and whatever lies between them is one gap. Without letters, a profile is zero.
         """
-        ngrams, cells = self._ngrams(texts)
-        if len(texts) > 1 and len(texts) * len(ngrams) > _MAX_CELLS:
-            halves = (slice(len(texts) // 2), slice(len(texts) // 2, None))
-            if members is None:
-                return np.vstack([self.profiles(texts[half]) for half in halves])
-            return sum(self.profiles(texts[half], members[:, half]) for half in halves)
-        counts = np.bincount(cells, minlength=len(texts) * len(ngrams)).astype(np.float32).reshape(len(texts), -1)
-        counts[:, (ngrams == _TEXT_END).any(axis=1) | (ngrams == _GAP).all(axis=1)] = 0
-        weights = np.rint(np.sqrt(counts, out=counts), out=counts)
-        return self._bundle(ngrams, weights if members is None else members @ weights)
+        runs = self._weigh(texts)
+        if members is None:
+            return np.vstack([self._bundle(ngrams, weights) for _, ngrams, weights in runs])
+        return sum(self._bundle(ngrams, members[:, rows] @ weights) for rows, ngrams, weights in runs)
+
+    def sized_profiles(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The profile and the size of each text. Saying the same again does not make a text larger."""
+        profiles, sizes = [], []
+        for _, ngrams, weights in self._weigh(texts):
+            profiles.append(self._bundle(ngrams, weights))
+            total, squares = (values.sum(axis=1, dtype=np.float64) for values in (weights, weights**2))
+            sizes.append(total**2 / np.maximum(squares, 1))
+        return np.vstack(profiles), np.concatenate(sizes)
 
     def letter_vectors(self, points: np.ndarray) -> np.ndarray:
         """One row of random bits per code point; 0 stands for +1 and 1 for -1, so that XOR multiplies."""
@@ -101,27 +125,54 @@ class Encoder:
         return weights.sum(axis=1, keepdims=True, dtype=np.float64) - 2 * negative
 
 
+@dataclass(frozen=True)
+class Standard:
+    """What the texts of a language are like: the size at which their squared cosine is a half, and their letters."""
+
+    half_size: float
+    letters: frozenset[str]
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The ``prototypes`` of the learned ``languages``, one row each."""
+    """The ``prototypes`` of the learned ``languages``, one row each, and the ``standards`` of those that have one."""
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    standards: Mapping[str, Standard] = field(default_factory=dict)
 
     def closest(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The closest language to each text, and the cosine with it, raised to 0 if it is negative."""
-        profiles = self.encoder.profiles(texts)
+        return self._closest_to(self.encoder.profiles(texts))
+
+    def recognized(self, texts: Sequence[bytes], min_score: float, min_share: float) -> list[str | None]:
+        """The closest language to each text, or None if it is too far by the rule of ``keep_languages``."""
+        profiles, sizes = self.encoder.sized_profiles(texts)
+        blur, found = _DEVIATIONS / self.encoder.dimensions**0.5, []
+        for text, size, language, score in zip(texts, sizes, *self._closest_to(profiles)):
+            close = score >= min_score
+            if standard := self.standards.get(language):
+                typical = (size / (size + standard.half_size)) ** 0.5
+                close = score >= min_share * typical - blur and (close or _letters(text) <= standard.letters)
+            found.append(language if close else None)
+        return found
+
+    def _closest_to(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         norms = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(self.prototypes, axis=1))
         cosines = np.divide(profiles @ self.prototypes.T, norms, out=np.full(norms.shape, -3.0), where=norms > 0)
-        cosines = np.column_stack([cosines, np.full(len(texts), -2.0)])
+        cosines = np.column_stack([cosines, np.full(len(profiles), -2.0)])
         return np.array([*self.languages, UNDETERMINED], object)[cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1)
 
 
-def fit_languages(
+def _labelled(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).toDF("text", "lang").dropna()
+
+
+def fit_prototypes(
     docs: DataFrame, encoder: Encoder | None = None, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageProfiles:
-    """Bundle all whole texts of each language into its prototype.
+    """Bundle all whole texts of each language into its prototype, which is all that ``identify_languages`` needs.
 
     Rows without a language or without letters add nothing, and a repeated row counts each time.
     Without any other rows, no language is learned.
@@ -141,9 +192,8 @@ def fit_languages(
         if sums:
             yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
-    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     learned = (
-        labelled.dropna()
+        _labelled(docs, text_col, lang_col)
         .mapInArrow(bundle, "lang STRING, profile ARRAY<BIGINT>")
         .select("lang", F.posexplode("profile"))
         .groupBy("lang", "pos")
@@ -159,6 +209,51 @@ def fit_languages(
     return LanguageProfiles(encoder, tuple(language for language, _ in learned), prototypes)
 
 
+def fit_languages(
+    docs: DataFrame, encoder: Encoder | None = None, text_col: str = "text", lang_col: str = "lang"
+) -> LanguageProfiles:
+    """``fit_prototypes``, and then each language's standard from a second pass over the same texts.
+
+    Each text is compared with the sum of the others, and the median of the half sizes that this implies
+    is taken, so a minority of mislabelled texts lowers no standard. A language with a single text has none.
+    """
+    fitted = fit_prototypes(docs, encoder, text_col, lang_col)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in document_chunks(batches, _CHUNK_BYTES, _CHUNK_TEXTS):
+            profiles, sizes = fitted.encoder.sized_profiles(chunk)
+            labels = rows["lang"].dictionary_encode()
+            for index, language in enumerate(labels.dictionary.to_pylist()):
+                chosen = np.flatnonzero(labels.indices.to_numpy() == index)
+                own = profiles[chosen]
+                others = fitted.prototypes[fitted.languages.index(language)] - own
+                norms = np.linalg.norm(own, axis=1) * np.linalg.norm(others, axis=1)
+                products = (own * others).sum(axis=1)
+                alike = products > 0
+                half_sizes = sizes[chosen][alike] * ((norms[alike] / products[alike]) ** 2 - 1)
+                # As rounded logarithms the half sizes have few distinct values, which keeps the median's state small.
+                levels = np.log1p(half_sizes).round(2).tolist()
+                letters = list(_letters(b" ".join(chunk[row] for row in chosen)))
+                yield pa.record_batch(
+                    {
+                        "lang": pa.repeat(language, len(levels) + len(letters)),
+                        "level": pa.array(levels + [None] * len(letters), pa.float64()),
+                        "letter": pa.array([None] * len(levels) + letters, pa.string()),
+                    }
+                )
+
+    learned = (
+        _labelled(docs, text_col, lang_col)
+        .where(F.col("lang").isin(list(fitted.languages)))
+        .mapInArrow(measure, "lang STRING, level DOUBLE, letter STRING")
+        .groupBy("lang")
+        .agg(F.expm1(F.median("level")).alias("half_size"), F.collect_set("letter").alias("letters"))
+        .dropna()
+        .collect()
+    )
+    return replace(fitted, standards={row.lang: Standard(row.half_size, frozenset(row.letters)) for row in learned})
+
+
 def _closest_language(text: Column, profiles: LanguageProfiles) -> Column:
     def classify(texts: pa.Array) -> pa.Array:
         languages, scores = np.empty(len(texts), object), np.empty(len(texts))
@@ -187,12 +282,22 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.1,
     text_col: str = "text",
+    min_share: float = 0.4,
 ) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` finds to be in one of ``languages``, by default any learned one.
 
-    The cosine of unrelated profiles has a deviation of one over the root of their dimensions, so the
-    default ``min_score`` rejects what is no closer to a language than chance could bring it.
+    A text must reach ``min_share`` of the cosine that is typical for its language and size. It must also
+    reach ``min_score``, which chance does not, unless it has only letters of that language: a word or two
+    cannot reach it either. For a language without a standard, ``min_score`` alone decides.
     """
-    found = docs.select(F.struct("*").alias("row"), _closest_language(F.col(text_col), profiles).alias("found"))
-    wanted = F.col("found.lang_pred").isin(list(profiles.languages if languages is None else languages))
-    return found.where(wanted & (F.col("found.score") >= min_score)).select("row.*")
+
+    def recognize(texts: pa.Array) -> pa.Array:
+        found = []
+        for _, chunk in text_chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS):
+            found += profiles.recognized(chunk, min_score, min_share)
+        return pa.array(found, pa.string())
+
+    language = F.arrow_udf(recognize, "STRING").asNondeterministic()(F.col(text_col).cast("string"))
+    judged = docs.select(F.struct("*").alias("row"), language.alias("language"))
+    wanted = F.col("language").isin(list(profiles.languages if languages is None else languages))
+    return judged.where(wanted).select("row.*")

@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles that have not seen a held-out quarter."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
-    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    found = language.identify_languages(docs, language.fit_prototypes(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

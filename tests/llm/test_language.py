@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -73,6 +75,18 @@ def test_texts_in_no_wanted_language_are_rejected(spark, profiles):
     assert_rows(keep_languages(docs, profiles, ["de"]).select("doc_id"), [(2,)])
 
 
+def test_long_gibberish_goes_and_short_clean_texts_stay(spark, sample_data):
+    # Random letters and single words, made up for the test. The gibberish claims a language, as it would in a crawl.
+    rng = random.Random(3)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(20_000)]
+    unwanted = [(-count, " ".join(words[:count]), "en") for count in (50, 300, 1_000, 20_000)] + [(-1, "Да.", None)]
+    short = [(-2, "Von.", None), (-3, "Avec.", None), (-4, "A.", None)]
+    sample = spark.read.parquet(str(sample_data / "sf0.01/documents.parquet")).select("doc_id", "text", "lang")
+    clean = sample.where(sample["text"].rlike(r"\p{L}")).union(frame(spark, short, SCHEMA))
+    docs = clean.union(frame(spark, unwanted, SCHEMA))
+    assert_rows(keep_languages(docs, fit_languages(docs)).select("doc_id"), clean.select("doc_id"))
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark, profiles):
     assert (fit_languages(frame(spark, LESSONS, SCHEMA).repartition(4)).prototypes == profiles.prototypes).all()
 
