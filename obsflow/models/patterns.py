@@ -1,17 +1,21 @@
 """The spatial patterns that explain most of the monthly anomalies: empirical orthogonal functions.
 
-Spark reduces the reports to a matrix of months by grid cells. However many stations there are, that has
-at most 4,800 rows and, at five degrees, 2,592 columns, so one task can decompose it.
+Spark reduces the reports to one row of grid cells per month, and sums the products of all pairs of cells
+over the months. The patterns are the eigenvectors of that Gram matrix, and only it is collected. However
+many stations and months there are, it has at most 2,592 rows and columns at five degrees.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.mllib.linalg import Vectors
+from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.operators.climatology import CELL_DEGREES, station_cells
+from obsflow.workspace import materialize
 
 PATTERN_SCHEMA = "pattern INT, south INT, west INT, loading DOUBLE, variance_share DOUBLE"
 
@@ -19,6 +23,16 @@ PATTERN_SCHEMA = "pattern INT, south INT, west INT, loading DOUBLE, variance_sha
 _NEGLIGIBLE_SHARE, _NEGLIGIBLE_C = 1e-6, 1e-9
 
 
+def _gram_matrix(entries: DataFrame, cells: list[tuple[int, int]]) -> np.ndarray:
+    """For each two of the ``cells``, the sum over the months of the products of their entries."""
+    column = {cell: index for index, cell in enumerate(cells)}
+    months = entries.groupBy("month_start").agg(F.collect_list(F.struct("south", "west", "entry")).alias("entries"))
+    rows = months.select(F.monotonically_increasing_id(), "entries").rdd.mapValues(
+        lambda month: Vectors.sparse(len(column), {column[south, west]: entry for south, west, entry in month})
+    )
+    return IndexedRowMatrix(rows, numCols=len(cells)).computeGramianMatrix().toArray()
+
+
 def anomaly_patterns(
     anomalies: DataFrame, stations: DataFrame, count: int = 5, degrees: int = CELL_DEGREES
 ) -> DataFrame:
@@ -27,19 +41,6 @@ def anomaly_patterns(
     Cells are named by their southern and western edges and weighted by the root of their area. A month
     without a report counts as no anomaly. Each pattern has length one, and its largest loading is positive.
     """
-
-    def decompose(entries: pd.DataFrame) -> pd.DataFrame:
-        matrix = entries.pivot(index="month_start", columns=["south", "west"], values="entry").fillna(0.0)
-        _, values, vectors = np.linalg.svd(matrix.to_numpy(), full_matrices=False)
-        kept = min(count, np.count_nonzero(values > max(_NEGLIGIBLE_SHARE * values[0], _NEGLIGIBLE_C)))
-        signs = np.sign(vectors[np.arange(kept), np.abs(vectors[:kept]).argmax(axis=1)])
-        pattern, cell = np.indices((kept, matrix.shape[1])).reshape(2, -1)
-        return matrix.columns.to_frame(index=False).iloc[cell].assign(
-            pattern=pattern + 1,
-            loading=signs[pattern] * vectors[pattern, cell],
-            variance_share=values[pattern] ** 2 / np.sum(values**2),
-        )
-
     edges = {"south": "latitude", "west": "longitude"}
     corner = [(F.col(centre) - degrees / 2).cast("int").alias(edge) for edge, centre in edges.items()]
     entries = (
@@ -48,4 +49,18 @@ def anomaly_patterns(
         .agg((F.avg("anomaly_c") * F.sqrt(F.cos(F.radians("latitude")))).alias("entry"))
         .select("month_start", *corner, "entry")
     )
-    return entries.groupBy().applyInPandas(decompose, PATTERN_SCHEMA)
+    entries = materialize(entries.fillna({"entry": 0.0}), "cell-months")
+    cells = sorted(map(tuple, entries.select("south", "west").distinct().collect()))
+    if not cells:
+        return anomalies.sparkSession.createDataFrame([], PATTERN_SCHEMA)
+
+    gram = _gram_matrix(entries, cells)
+    squares, vectors = np.linalg.eigh(gram)
+    values, vectors = np.sqrt(squares[::-1].clip(0)), vectors.T[::-1]
+    kept = min(count, np.count_nonzero(values > max(_NEGLIGIBLE_SHARE * values[0], _NEGLIGIBLE_C)))
+    signs = np.sign(vectors[np.arange(kept), np.abs(vectors[:kept]).argmax(axis=1)])
+    pattern, cell = np.indices((kept, len(cells))).reshape(2, -1)
+    south, west = np.array(cells)[cell].T
+    loading, share = signs[pattern] * vectors[pattern, cell], values[pattern] ** 2 / gram.trace()
+    columns = {"pattern": pattern + 1, "south": south, "west": west, "loading": loading, "variance_share": share}
+    return anomalies.sparkSession.createDataFrame(pa.table(columns), PATTERN_SCHEMA)
