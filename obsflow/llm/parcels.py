@@ -1,116 +1,29 @@
-"""Shuffle very many tiny records as a few compressed rows.
+"""Shuffle very many tiny records as a few rows of arrays.
 
 A Spark row costs some tens of bytes, which is too much for a record per word of a corpus. A task
-therefore packs the records that it sends to one group into one parcel, and Spark shuffles those.
+therefore puts the records that it sends to one group into one row, a parcel, with an array for each
+field. Routing and compression are left to Spark's ``groupBy``.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
 
 from obsflow.llm.arrays import run_starts
 
-PARCEL_SCHEMA = "group BIGINT, records INT, payload BINARY"
-FAN_OUT = 512
-
-
-def _planes(column: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.itemsize).T)
-
-
-def pack(
-    groups: np.ndarray, columns: Sequence[np.ndarray], attachment: Callable[[np.ndarray], bytes] | None = None
-) -> pa.RecordBatch:
-    """One parcel per group with its records' integer columns, and the bytes that ``attachment`` gives for them.
 
-    Columns travel as differences, with bytes of equal significance together, which makes ids and
-    positions compress to a fraction of their size.
-    """
+def pack(groups: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """One row per ``group``, with an array of each field of its records, in their order."""
     order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
     groups = groups[order]
     firsts = np.flatnonzero(run_starts(groups))
-    planes = []
-    for column in columns:
-        values = column[order]
-        steps = values - np.roll(values, 1)
-        steps[firsts] = values[firsts]
-        planes.append(_planes(steps))
-
-    compressor, payloads = zstandard.ZstdCompressor(level=1), []
-    for first, end in itertools.pairwise([*firsts, len(groups)]):
-        sections = [plane[:, first:end].tobytes() for plane in planes]
-        sections += [attachment(order[first:end])] if attachment else []
-        stream = compressor.compressobj(sum(map(len, sections)))
-        blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in sections]
-        payloads.append(b"".join(blocks) + stream.flush())
-    sizes = np.diff(firsts, append=len(groups)).astype(np.int32)
-    return pa.record_batch({"group": groups[firsts], "records": sizes, "payload": pa.array(payloads, pa.binary())})
-
-
-def unpack(parcels: pa.Table, types: Sequence[type]) -> tuple[list[np.ndarray], bytes]:
-    """The columns, which have these types, and the attachments of all records in some parcels."""
-    decompressor = zstandard.ZstdDecompressor()
-    columns, attachments = [[] for _ in types], []
-    for records, payload in zip(parcels["records"].to_pylist(), parcels["payload"]):
-        data = np.frombuffer(decompressor.decompress(payload.as_buffer()), np.uint8)
-        for column, kind in zip(columns, types):
-            size = records * np.dtype(kind).itemsize
-            steps = data[:size].reshape(-1, records).T.ravel().view(kind)
-            column.append(np.cumsum(steps, dtype=kind))
-            data = data[size:]
-        attachments.append(data.tobytes())
-    return [np.concatenate(column) for column in columns], b"".join(attachments)
-
-
-@dataclass(frozen=True)
-class Route:
-    """Delivers records with columns of these ``types`` to any number of ``groups``, in parcels that stay large.
-
-    A sender that addressed a million groups would have one record for each. It addresses ``FAN_OUT``
-    relays instead, as in a butterfly network: each hop settles one more digit of the destination, while
-    the sender's own digits spread the load. Up to ``FAN_OUT`` groups need one hop, and 134 million three.
-    """
-
-    groups: int
-    types: tuple[type, ...]
-
-    @property
-    def strides(self) -> list[int]:
-        """For each hop, how many groups a record could still be bound for after it."""
-        strides = [1]
-        while strides[0] * FAN_OUT < self.groups:
-            strides.insert(0, strides[0] * FAN_OUT)
-        return strides
-
-    def send(self, sender: int, groups: np.ndarray, columns: Sequence[np.ndarray], hop: int = 0) -> pa.RecordBatch:
-        """Pack records for a hop. Senders must number themselves evenly, and alike when a task is run again."""
-        stride = self.strides[hop]
-        unsettled = groups % stride
-        onward = [unsettled.astype(np.int32)] if stride > 1 else []
-        return pack(groups - unsettled + sender % stride, [*columns, *onward])
-
-    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        def forward(arrived: pa.Table) -> pa.Table:
-            here = arrived["group"][0].as_py()
-            (*columns, unsettled), _ = unpack(arrived, [*self.types, np.int32])
-            groups = here - here % self.strides[hop - 1] + unsettled.astype(np.int64)
-            return pa.table(self.send(here, groups, columns, hop))
-
-        return forward
-
-    def deliver(self, sent: DataFrame, receive: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        """The rows that ``receive`` makes of each group's number and the columns of all its records."""
+    offsets = np.append(firsts, len(groups)).astype(np.int32)
+    arrays = {name: pa.ListArray.from_arrays(offsets, pc.take(values, order)) for name, values in fields.items()}
+    return pa.record_batch({"group": groups[firsts]} | arrays)
 
-        def hand_over(arrived: pa.Table) -> pa.Table:
-            return pa.table(receive(arrived["group"][0].as_py(), *unpack(arrived, self.types)[0]))
 
-        for hop in range(1, len(self.strides)):
-            sent = sent.groupBy("group").applyInArrow(self._relay(hop), PARCEL_SCHEMA)
-        return sent.groupBy("group").applyInArrow(hand_over, schema)
+def unpack(parcels: pa.Table, *fields: str) -> list[np.ndarray]:
+    """These fields of all records in some parcels."""
+    return [pc.list_flatten(parcels[name]).to_numpy() for name in fields]

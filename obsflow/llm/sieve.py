@@ -1,8 +1,8 @@
 """A cheap first pass that proves most keys of a corpus to be unique.
 
-Repeats are rare, and the exact methods that find them are costly per key. The sieve shuffles about
-six bytes for each key and lets through every key that occurs twice, with about one in ten thousand
-of the others. It never says that two keys are equal, only that one has no equal.
+Repeats are rare, and the exact methods that find them are costly per key. The sieve shuffles only a
+fingerprint and a place for each key and lets through every key that occurs twice, with about one in ten
+thousand of the others. It never says that two keys are equal, only that one has no equal.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from obsflow.llm.arrays import document_chunks, expand, has_equal_neighbour, mix, run_starts, spread
-from obsflow.llm.parcels import PARCEL_SCHEMA, Route
+from obsflow.llm.parcels import pack, unpack
 from obsflow.llm.tables import group_count
 
 KEYS_PER_BUCKET = 600_000
 _CHUNK_BYTES = 2**21
+_PLACES_SCHEMA = "group BIGINT, ids ARRAY<BIGINT>, positions ARRAY<INT>"
 
 KeyMaker = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
-def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, route: Route) -> pa.RecordBatch:
+def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Send each distinct key of a chunk to its bucket once.
 
     Keys that repeat within the chunk also meet among themselves, in a bucket salted by the chunk. A
@@ -37,8 +38,8 @@ def _deal(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, route: Route) -
     salt = mix(ids[:1])
     addresses = np.concatenate([keys[is_envoy], mix(keys[repeats] + salt)])
     owner, position = expand(counts)
-    columns = [ids[owner[chosen]], position[chosen].astype(np.int32), addresses.astype(np.uint32)]
-    return route.send(salt.item(), spread(addresses, route.groups), columns)
+    places = {"ids": ids[owner[chosen]], "positions": position[chosen].astype(np.int32)}
+    return pack(spread(addresses, buckets), **places, fingerprints=addresses.astype(np.int32))
 
 
 def possibly_shared(texts: DataFrame, make_keys: KeyMaker, expected_keys: int) -> DataFrame:
@@ -49,26 +50,28 @@ def possibly_shared(texts: DataFrame, make_keys: KeyMaker, expected_keys: int) -
     Texts with nothing but unique keys get no row.
     """
     buckets = group_count(texts.sparkSession, expected_keys, KEYS_PER_BUCKET)
-    by_key, by_document = Route(buckets, (np.int64, np.int32, np.uint32)), Route(buckets, (np.int64, np.int32))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches, _CHUNK_BYTES):
-            yield _deal(rows["doc_id"].to_numpy(), *make_keys(chunk), by_key)
+            yield _deal(rows["doc_id"].to_numpy(), *make_keys(chunk), buckets)
 
-    def sift(bucket: int, ids: np.ndarray, positions: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+    def sift(bucket: pa.Table) -> pa.Table:
+        ids, positions, fingerprints = unpack(bucket, "ids", "positions", "fingerprints")
         tagged = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(ids), dtype=np.uint64))
         kept = np.sort(tagged[has_equal_neighbour(tagged >> 32)].astype(np.uint32))
-        return by_document.send(bucket, spread(mix(ids[kept]), buckets), [ids[kept], positions[kept]])
+        return pa.table(pack(spread(mix(ids[kept]), buckets), ids=ids[kept], positions=positions[kept]))
 
-    def gather(_: int, ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
+    def gather(bucket: pa.Table) -> pa.Table:
+        ids, positions = unpack(bucket, "ids", "positions")
         distinct_ids, owner = np.unique(ids, return_inverse=True)
         places = np.sort(owner << 32 | positions)
         places = places[run_starts(places)]
         offsets = np.searchsorted(places >> 32, np.arange(len(distinct_ids) + 1))
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
-        return pa.record_batch({"doc_id": distinct_ids, "positions": lists})
+        return pa.table({"doc_id": distinct_ids, "positions": lists})
 
-    # Routes depend on which texts share a chunk. Sorted, a task that is run again forms the same chunks.
-    dealt = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, PARCEL_SCHEMA)
-    sifted = by_key.deliver(dealt, sift, PARCEL_SCHEMA)
-    return by_document.deliver(sifted, gather, "doc_id BIGINT, positions ARRAY<INT>")
+    # Buckets depend on which texts share a chunk. Sorted, a task that is run again forms the same chunks.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    dealt = ordered.mapInArrow(deal, f"{_PLACES_SCHEMA}, fingerprints ARRAY<INT>")
+    sifted = dealt.groupBy("group").applyInArrow(sift, _PLACES_SCHEMA)
+    return sifted.groupBy("group").applyInArrow(gather, "doc_id BIGINT, positions ARRAY<INT>")

@@ -136,14 +136,14 @@ def partition_by_prefix(stretches: DataFrame, depth: int, group_bytes: int) -> P
             weights = words.ends[suffixes + depth - 1] - words.starts[suffixes] + depth * _BYTES_PER_SYMBOL
             groups, choices = np.unique(_prefix_groups(words, suffixes, depth, buckets), return_inverse=True)
             sizes = np.bincount(choices.ravel(), np.tile(weights, len(choices))).astype(np.int64)
-            yield parcels.pack(groups // 64, [(groups % 64).astype(np.uint8), sizes])
+            yield parcels.pack(groups // 64, bits=(groups % 64).astype(np.int8), sizes=sizes)
 
     def mark_crowded(neighbours: pa.Table) -> pa.Table:
-        (bits, sizes), _ = parcels.unpack(neighbours, [np.uint8, np.int64])
+        bits, sizes = parcels.unpack(neighbours, "bits", "sizes")
         marks = np.packbits(np.bincount(bits, sizes, 64) > group_bytes, bitorder="little").view("<i8")
         return pa.table({"word": neighbours["group"][:1], "marks": marks})
 
-    counts = stretches.select("text").mapInArrow(count, parcels.PARCEL_SCHEMA)
+    counts = stretches.select("text").mapInArrow(count, "group BIGINT, bits ARRAY<TINYINT>, sizes ARRAY<BIGINT>")
     marked = counts.groupBy("group").applyInArrow(mark_crowded, "word BIGINT, marks BIGINT")
     marked = marked.where(F.col("marks") != 0).toArrow()
     crowded = np.zeros(len(_prefix_lengths(depth)) * buckets // 64 + 1, np.int64)
@@ -188,11 +188,11 @@ def _repeats_in_subtrees(stretches: DataFrame, partition: PrefixPartition) -> Da
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches, _CHUNK_BYTES):
             groups, ids, starts, paths = _describe_suffixes(rows, chunk, partition, placed=True)
-            yield parcels.pack(groups, [ids, starts], lambda chosen, paths=paths: b"".join(paths[chosen]))
+            yield parcels.pack(groups, ids=ids, starts=starts, paths=pa.array(paths, pa.binary()))
 
     def grow(group: pa.Table) -> pa.Table:
-        (ids, starts), paths = parcels.unpack(group, [np.int64, np.int32])
-        data = np.frombuffer(paths, np.uint8)
+        ids, starts, paths = parcels.unpack(group, "ids", "starts", "paths")
+        data = np.frombuffer(b"".join(paths), np.uint8)
         words = binary_array(data, np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]))
         symbols = words.dictionary_encode().indices.to_numpy().reshape(-1, depth)
         by_place = np.lexsort((starts, ids))
@@ -202,7 +202,8 @@ def _repeats_in_subtrees(stretches: DataFrame, partition: PrefixPartition) -> Da
         place = {"doc_id": ids[repeat], "start": starts[repeat], "length": np.full(len(repeat), depth, np.int32)}
         return pa.table(place | {"source_id": ids[source], "source_start": starts[source]})
 
-    return stretches.mapInArrow(deal, parcels.PARCEL_SCHEMA).groupBy("group").applyInArrow(grow, _REPEAT_SCHEMA)
+    dealt = stretches.mapInArrow(deal, "group BIGINT, ids ARRAY<BIGINT>, starts ARRAY<INT>, paths ARRAY<BINARY>")
+    return dealt.groupBy("group").applyInArrow(grow, _REPEAT_SCHEMA)
 
 
 def _crowded_suffixes(stretches: DataFrame, partition: PrefixPartition) -> DataFrame:

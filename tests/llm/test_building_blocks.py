@@ -50,14 +50,15 @@ def test_chunks_hold_every_text_once_and_whole():
 @settings(deadline=None)
 def test_parcels_give_back_what_was_packed(records):
     groups, values = np.array(records, np.int64).T
-    packed = pa.table(parcels.pack(groups, [values], lambda chosen: b"." * len(chosen)))
+    packed = pa.table(parcels.pack(groups, values=values, dots=pa.repeat(b".", len(values))))
+    assert packed.schema.types == [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary())]
     assert packed["group"].to_pylist() == sorted(set(groups))
     for index, group in enumerate(packed["group"].to_pylist()):
-        (unpacked,), attached = parcels.unpack(packed.slice(index, 1), [np.int64])
+        unpacked, attached = parcels.unpack(packed.slice(index, 1), "values", "dots")
         assert unpacked.tolist() == values[groups == group].tolist() and len(attached) == len(unpacked)
 
 
-@pytest.mark.parametrize("expected_keys", [10**3, 10**9, 10**13], ids=["one hop", "two hops", "three hops"])
+@pytest.mark.parametrize("expected_keys", [10**3, 10**9, 10**13])
 def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark, expected_keys):
     rng = random.Random(1)
     texts = {number: ["everywhere", *random_words(rng, 25, 2_000)] for number in range(-20, 20)}
@@ -73,6 +74,11 @@ def test_the_sieve_passes_every_repeated_key_and_hardly_another(spark, expected_
     assert repeated <= set(passed) and len(passed) <= len(repeated) + 2
 
 
+def test_the_sieve_shuffles_once_by_key_and_once_by_document_at_any_size(spark):
+    found = possibly_shared(documents(spark, {1: "a", 2: "a"}), lambda chunk: (), expected_keys=10**13)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_one_row_stands_for_each_id(spark):
     records = [(1, "a"), (1, "b"), (2, None), (2, None), (None, "c"), (3, "d")]
     assert_rows(identified(frame(spark, records, "row BIGINT, id STRING"), "row"), [(1, "b"), (2, None), (3, "d")])
