@@ -16,28 +16,32 @@ steps keep that from becoming all pairs of a large bucket, and none of them lose
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from obsflow.llm.arrays import document_chunks, expand, offsets_of, small_batches
+from obsflow.llm.arrays import document_chunks, expand, offsets_of, small_batches, spread
 from obsflow.llm.components import smallest_connected
 from obsflow.llm.exact_dedup import copy_groups
-from obsflow.llm.partenum import PartEnum, shingle_sets
+from obsflow.llm.parcels import pack, unpack
+from obsflow.llm.partenum import PartEnum, Signings, shingle_sets
 from obsflow.llm.sieve import possibly_shared
-from obsflow.llm.tables import Store, identified, identified_texts, scratch_tables, stored
+from obsflow.llm.tables import Store, group_count, identified, identified_texts, scratch_tables, stored
 from obsflow.operators.skew import salted_join
 
 _CHUNK_BYTES = 2**19
 _SETS_PER_STEP = 128
+_SIGNATURES_PER_BLOCK = 200_000
+_SHINGLES_PER_TILE = 2_000_000
 _BITMAP_WORDS = 16
-# A row of these joins costs a whole comparison or a pass over a bucket, so their hot keys are cut finely.
+# A row of the join within buckets costs a pass over its bucket, so hot keys are cut finely.
 _COSTLY_ROWS_PER_SALT = 200
 
 
@@ -65,6 +69,11 @@ def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(count, "doc_id BIGINT, size BIGINT")
 
 
+def _expected_signatures(sizes: DataFrame, scheme: PartEnum) -> int:
+    count, mean_size = sizes.agg(F.count("*"), F.zeroifnull(F.ceil(F.avg("size")))).first()
+    return count * scheme.per_part * int(scheme.signings(np.array([mean_size])).parts.sum())
+
+
 def _with_possible_partners(texts: DataFrame, sizes: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """Sign every text, and return the ``doc_id`` of those that share enough signatures to be similar to another."""
 
@@ -79,8 +88,7 @@ def _with_possible_partners(texts: DataFrame, sizes: DataFrame, width: int, sche
             possible = scheme.may_have_partner(rows["size"].to_numpy(), owner, rows["positions"].flatten().to_numpy())
             yield rows.select(["doc_id"]).filter(possible)
 
-    count, mean_size = sizes.agg(F.count("*"), F.zeroifnull(F.ceil(F.avg("size")))).first()
-    expected = count * scheme.per_part * int(scheme.signings(np.array([mean_size])).parts.sum())
+    expected = _expected_signatures(sizes, scheme)
     return possibly_shared(texts, sign, expected).join(sizes, "doc_id").mapInArrow(judge, "doc_id BIGINT")
 
 
@@ -99,55 +107,63 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(build, "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>")
 
 
-def _signature_rows(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in small_batches(batches, _SETS_PER_STEP):
-            sizes = rows["size"].to_numpy()
-            signatures = scheme.signatures(rows["shingles"].flatten().to_numpy().view(np.uint64), sizes)
-            signings = scheme.signings(sizes)
-            signing, position = expand(signings.parts * scheme.per_part)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].to_numpy()[signing // 2],
-                    "at_home": signing % 2 == 0,
-                    "max_distance": signings.max_distance[signing],
-                    "part": position // scheme.per_part,
-                    "signature": signatures.ravel().view(np.int64),
-                }
-            )
-
-    schema = "doc_id BIGINT, at_home BOOLEAN, max_distance BIGINT, part BIGINT, signature BIGINT"
-    return sets.select("doc_id", "size", "shingles").mapInArrow(sign, schema)
-
-
-def _buckets(signed: DataFrame, scheme: PartEnum) -> DataFrame:
+def _sign(block: pa.Table, scheme: PartEnum) -> tuple[Signings, np.ndarray, np.ndarray]:
+    """The signings of some sets, all their signatures, and the signing that each of those belongs to."""
+    sizes = block["size"].to_numpy()
+    signings = scheme.signings(sizes)
+    signatures = scheme.signatures(unpack(block, "shingles")[0].view(np.uint64), sizes)
+    return signings, signatures.ravel().view(np.int64), expand(signings.parts * scheme.per_part)[0]
+
+
+def _frequencies(blocks: GroupedData, groups: int, scheme: PartEnum) -> DataFrame:
+    """Parcels that tell each block of sets its shared ``signatures`` and their ``frequencies`` among all sets.
+
+    A block reports each signature once, so a very common one burdens no task. Two visitors meet in
+    their home band, so a signature of visitors alone counts as unshared.
+    """
+
+    def report(block: pa.Table) -> pa.Table:
+        _, signatures, signing = _sign(block, scheme)
+        distinct, which, counts = np.unique(signatures, return_inverse=True, return_counts=True)
+        fields = {"counts": counts.astype(np.int32), "inhabited": np.bincount(which, signing % 2 == 0) > 0}
+        parcels = pa.table(pack(spread(distinct.view(np.uint64), groups), signatures=distinct, **fields))
+        return parcels.append_column("sender", pa.repeat(block["block"][0], len(parcels)))
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        signatures, counts, inhabited = unpack(parcels, "signatures", "counts", "inhabited")
+        senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels["counts"]).to_numpy())
+        _, which = np.unique(signatures, return_inverse=True)
+        frequencies = np.bincount(which, counts).astype(np.int64)[which]
+        shared = (frequencies > 1) & (np.bincount(which, inhabited) > 0)[which]
+        return pa.table(pack(senders[shared], signatures=signatures[shared], frequencies=frequencies[shared]))
+
+    common = "group BIGINT, signatures ARRAY<BIGINT>"
+    reports = blocks.applyInArrow(report, f"{common}, counts ARRAY<INT>, inhabited ARRAY<BOOLEAN>, sender BIGINT")
+    return reports.groupBy("group").applyInArrow(answer, f"{common}, frequencies ARRAY<BIGINT>")
+
+
+def _buckets(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
     """``signature``, ``doc_id`` and the set's ``typicality``, for the rarest shared signatures of each set.
 
-    All sets order their signatures alike. Those ahead of the first one that two sets share are
-    unshared, so the distance that they prove is within ``max_distance`` if the sets are similar.
-    Two visitors meet in their home band, so a signature of visitors alone counts as unshared.
+    A set has more signatures than words. They are counted and ranked as arrays, for a block of sets at
+    a time, and only the chosen ones become rows.
     """
-    frequencies = (
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("frequency"), F.bool_or("at_home").alias("inhabited"))
-        .where((F.col("frequency") > 1) & F.col("inhabited"))
-        .drop("inhabited")
-    )
-    counted = salted_join(signed, frequencies, ["signature"], ["doc_id"], "left").fillna({"frequency": 0})
-    rarest_first = ["frequency", "signature"]
-    signing = Window.partitionBy("doc_id", "at_home")
-    in_part = F.row_number().over(Window.partitionBy("doc_id", "at_home", "part").orderBy(*rarest_first))
-    gains = F.lit([more - fewer for fewer, more in itertools.pairwise(scheme.proven_distances())])
-    ordered = signing.orderBy(*rarest_first)
-    proven = F.sum("gain").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("gain")
-    typicality = F.avg("frequency").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        counted.repartition("doc_id")
-        .withColumn("gain", F.element_at(gains, in_part))
-        .withColumns({"proven": proven, "typicality": typicality})
-        .where((F.col("proven") <= F.col("max_distance")) & (F.col("frequency") > 0))
-        .select("signature", "doc_id", "typicality")
-    )
+
+    def choose(block: pa.Table, answers: pa.Table) -> pa.Table:
+        signings, signatures, signing = _sign(block, scheme)
+        found = pc.index_in(signatures, pc.list_flatten(answers["signatures"]))
+        frequencies = pc.list_flatten(answers["frequencies"]).take(found).fill_null(0).to_numpy()
+        chosen = scheme.rarest(signings, signatures, frequencies)
+        chosen = chosen[frequencies[chosen] > 0]
+        owner = signing[chosen]
+        typicality = np.bincount(signing, frequencies)[owner] / (signings.parts[owner] * scheme.per_part)
+        ids = block["doc_id"].to_numpy()[owner // 2]
+        return pa.table({"signature": signatures[chosen], "doc_id": ids, "typicality": typicality})
+
+    groups = group_count(sets.sparkSession, _expected_signatures(sets, scheme), _SIGNATURES_PER_BLOCK)
+    blocks = sets.drop("bitmap").withColumn("block", F.pmod(F.xxhash64("doc_id"), groups)).groupBy("block")
+    answers = store(_frequencies(blocks, groups, scheme)).groupBy("group")
+    return blocks.cogroup(answers).applyInArrow(choose, "signature BIGINT, doc_id BIGINT, typicality DOUBLE")
 
 
 def _as_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -160,23 +176,44 @@ def _pairs_with_pivots(buckets: DataFrame) -> DataFrame:
     return _as_pairs(salted_join(buckets, pivots, ["signature"], ["doc_id"]), "doc_id", "pivot")
 
 
-def _unconnected_pairs(
-    buckets: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction, store: Store
-) -> DataFrame:
-    """Pairs that share a bucket but no component. Only members outside a bucket's largest component ask."""
+def _pool_buckets(placed: DataFrame) -> DataFrame:
+    """Unite the buckets that have the same ``largest`` component, wherever that leaves fewer pairs to look at.
+
+    A crowd of near copies fills dozens of buckets, and the same two texts would meet in most of them.
+    """
+    pools = (
+        placed.groupBy("largest", "doc_id", "outside")
+        .agg(F.sum("outsiders").alias("meetings"), F.min("signature").alias("signature"))
+        .groupBy("largest")
+        .agg(F.when(F.count("*") * F.count_if("outside") <= F.sum("meetings"), F.min("signature")).alias("pool"))
+    )
+    signature = F.coalesce("pool", "signature").alias("signature")
+    pooled = salted_join(placed, pools, ["largest"], ["doc_id"])
+    return pooled.select(signature, "doc_id", "component", "outside").distinct()
+
+
+def _divided_buckets(buckets: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The members of buckets that hold several components, and whether each is ``outside`` the largest one there."""
     component = F.coalesce("component", "doc_id").alias("component")
     labelled = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("signature", "doc_id", component)
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     divided = (
         labelled.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(largest, (F.sum("count") - F.max("count")).alias("outsiders"))
+        .where(F.col("outsiders") > 0)
     )
-    members = salted_join(labelled, divided, ["signature"], ["doc_id"]).join(sets.drop("shingles"), "doc_id")
-    outside = (F.col("component") != F.col("largest")).alias("outside")
-    members = store(members.select("signature", "doc_id", "component", "size", "bitmap", outside))
+    placed = salted_join(labelled, divided, ["signature"], ["doc_id"])
+    return _pool_buckets(store(placed.withColumn("outside", F.col("component") != F.col("largest"))))
+
+
+def _unconnected_pairs(
+    buckets: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction, store: Store
+) -> DataFrame:
+    """Pairs that share a bucket but no component. Only members outside a bucket's largest component ask."""
+    members = store(_divided_buckets(buckets, components, store).join(sets.drop("shingles"), "doc_id"))
     askers = members.where("outside").select("signature", F.struct("*").alias("asker"))
 
     shared, whole = threshold.as_integer_ratio()
@@ -189,14 +226,32 @@ def _unconnected_pairs(
     return _as_pairs(candidates, "doc_id", "asker.doc_id")
 
 
+def _tile(pairs: DataFrame, sets: DataFrame) -> Column:
+    """The place of a pair in a square grid, which is so fine that a tile has few pairs or few different sets."""
+    count, mean_size = sets.agg(F.count("*"), F.zeroifnull(F.ceil(F.avg("size")))).first()
+    tiles = group_count(sets.sparkSession, 2 * pairs.count() * mean_size, _SHINGLES_PER_TILE)
+    side = min(math.isqrt(tiles) + 1, group_count(sets.sparkSession, 2 * count * mean_size, _SHINGLES_PER_TILE))
+    return F.pmod(F.xxhash64("a"), side) * side + F.pmod(F.xxhash64("b"), side)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the stored ``pairs`` whose sets are similar enough, by integer arithmetic."""
-    for end, other in ("ab", "ba"):
-        side = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}"))
-        pairs = salted_join(pairs, side, [end], [other], rows_per_salt=_COSTLY_ROWS_PER_SALT)
-    # Behind a generator, the intersection is formed once and not again for each use.
-    common = F.explode(F.array(F.size(F.array_intersect("of_a", "of_b")).cast("long"))).alias("common")
-    measured = pairs.select("a", "b", (F.size("of_a").cast("long") + F.size("of_b")).alias("sizes"), common)
+    """Those of the stored ``pairs`` whose sets are similar enough, by integer arithmetic.
+
+    A set is sent once to each tile that needs it, however many pairs it has there.
+    """
+
+    def compare(tile: pa.Table, held: pa.Table) -> pa.Table:
+        shingles = dict(zip(held["doc_id"].to_pylist(), held["shingles"].to_numpy()))
+        ends = [(shingles[a], shingles[b]) for a, b in zip(tile["a"].to_pylist(), tile["b"].to_pylist())]
+        common = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in ends]
+        sizes = [len(one) + len(other) for one, other in ends]
+        return pa.table({"a": tile["a"], "b": tile["b"], "sizes": sizes, "common": common})
+
+    place = _tile(pairs, sets)
+    needed = pairs.select(place.alias("tile"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    supplies = needed.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("tile")
+    tiles = pairs.withColumn("tile", place).groupBy("tile").cogroup(supplies)
+    measured = tiles.applyInArrow(compare, "a BIGINT, b BIGINT, sizes BIGINT, common BIGINT")
     union = F.col("sizes") - F.col("common")
     similar = measured.where(F.col("common") * threshold.denominator >= union * threshold.numerator)
     return similar.select("a", "b", (F.col("common") / union).alias("similarity"))
@@ -244,7 +299,7 @@ def jaccard_join(
         sizes = store(_set_sizes(distinct, shingle_words))
         candidates = store(_with_possible_partners(distinct, sizes, shingle_words, scheme))
         sets = store(_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words))
-        buckets = store(_buckets(store(_signature_rows(sets, scheme)), scheme))
+        buckets = store(_buckets(sets, scheme, store))
 
         tried = store(_pairs_with_pivots(buckets))
         links = stored(_confirm(tried, sets, scheme.threshold), "links")

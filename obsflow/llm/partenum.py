@@ -111,3 +111,18 @@ class PartEnum:
         shared = np.bincount(first_part[2 * owner] + positions // self.per_part, minlength=first_part[-1])
         proven = offsets_of(np.array(self.proven_distances())[self.per_part - shared])
         return (np.diff(proven[first_part]) <= signings.max_distance).reshape(-1, 2).any(axis=1)
+
+    def rarest(self, signings: Signings, signatures: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The positions of each signing's rarest signatures, as many as a similar set cannot all miss.
+
+        All sets order their signatures alike. Those ahead of the first one that two sets share are
+        unshared, so the distance that they prove is within ``max_distance`` if the sets are similar.
+        """
+        counts = signings.parts * self.per_part
+        signing, _ = expand(counts)
+        order = np.lexsort((signatures, frequencies, signing))
+        ranks_by_part = np.argsort(order // self.per_part, kind="stable").reshape(-1, self.per_part)
+        gains = np.empty(len(order), np.int64)
+        gains[ranks_by_part] = np.diff(self.proven_distances())
+        proven = offsets_of(gains)
+        return order[proven[:-1] - proven[offsets_of(counts)[signing]] <= signings.max_distance[signing]]

@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from obsflow.llm.arrays import mix
-from obsflow.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from obsflow.llm.jaccard_join import _buckets, _confirm, _divided_buckets, _sets, drop_near_duplicates, jaccard_join
 from obsflow.llm.partenum import PartEnum
+from obsflow.llm.tables import scratch_tables
 from tests.llm.corpus import assert_query_matches_sql, documents, edited, random_words, split_words, untidy_documents
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, shuffled_rows
+from tests.support import settings as sql_settings
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -94,6 +96,42 @@ def test_a_crowd_of_near_copies_is_connected_by_few_comparisons(spark):
     assert joined.links.count() < 5 * 3_000
 
 
+def test_signatures_are_ranked_without_a_shuffled_row_for_each(spark):
+    words = random_words(random.Random(7), 3_000)
+    sets = _sets(documents(spark, {1: " ".join(words), 2: " ".join(words[1:]), 3: "other"}), 5)
+    with scratch_tables(spark, "buckets") as store:
+        buckets = _buckets(store(sets), PartEnum(Fraction(4, 5)), store)
+        assert {row.doc_id for row in buckets.collect()} == {1, 2}
+        assert shuffled_rows(buckets) < 100
+
+
+def test_a_crowd_meets_once_but_buckets_that_only_share_a_hub_stay_apart(spark):
+    crowd = [(signature, doc_id) for signature in range(40) for doc_id in range(10)]
+    spokes = [(signature, doc_id) for signature in range(100, 120) for doc_id in (signature, 999)]
+    buckets = spark.createDataFrame(crowd + spokes, "signature BIGINT, doc_id BIGINT")
+    components = spark.createDataFrame([(0, 0), (1, 0)], "node BIGINT, component BIGINT")
+    with scratch_tables(spark, "buckets") as store:
+        members = _divided_buckets(buckets, components, store).select("signature", "doc_id", "outside")
+        assert_rows(members, [(*member, member[1] not in (0, 1, 999)) for member in crowd[:10] + spokes])
+
+
+def test_comparing_a_crowd_sends_no_set_for_each_pair(spark):
+    words = random_words(random.Random(8), 300)
+    pairs = list(itertools.combinations(range(200), 2))
+    crowd = documents(spark, {number: " ".join([*words, f"page{number}"]) for number in range(200)})
+    status = spark.sparkContext._jsc.sc()
+
+    def bytes_shuffled() -> int:
+        status.listenerBus().waitUntilEmpty()
+        return status.statusStore().executorList(True).head().totalShuffleWrite()
+
+    with scratch_tables(spark, "pairs") as store, sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        wanted, sets = store(spark.createDataFrame(pairs, "a BIGINT, b BIGINT")), store(_sets(crowd, 5))
+        before = bytes_shuffled()
+        assert_rows(_confirm(wanted, sets, Fraction(4, 5)), [(a, b, 296 / 298) for a, b in pairs])
+        assert 0 < bytes_shuffled() - before < len(pairs) * 8 * len(words) / 5
+
+
 def test_by_default_every_link_is_listed_and_counted(spark):
     shared = " ".join(random_words(random.Random(5), 100))
     crowd = {number: f"{shared} page{number % 40}" for number in range(43)}
