@@ -6,29 +6,64 @@ an empty field from an absent one. Spark splits large files and packs small ones
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.session import default_settings
 from obsflow.sources import files
 from obsflow.sources.tables import BATCH_BYTES
 
 _SHARDS = 64
+_UNPACKED = "file_name="
+# What Spark's writer calls a null or empty name.
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+_BATCHES_BY_SIZE = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**24),
+}
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _percent_decode(text: Column, times: int) -> Column:
+    """This runs for every line, so the usual name without escapes is passed through."""
+    decoded = text
+    for _ in range(times):
+        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     """Pair each line with the name of its archive file.
 
-    An unpacked file's name is in that of its folder, which Spark encodes once more than any path.
+    An unpacked file has that name in its own or in its folder's, encoded once more than any path.
     """
-    folder = F.nullif(F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
-    name = _percent_decode(F.coalesce(_percent_decode(folder), "_metadata.file_name"))
+
+    def unpacked(label: Column) -> Column:
+        return F.when(label.startswith(_UNPACKED), _percent_decode(F.substring_index(label, "=", -1), times=2))
+
+    own = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.coalesce(unpacked(own), unpacked(folder), _percent_decode(own, times=1))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the tasks of a block read up to a thousand small files each, unless the caller has chosen otherwise.
+
+    By default Spark gives a task at most 32, and starting it then costs more than reading them.
+    """
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file_name`` and ``line`` from a file, a folder or a pattern such as ``by_year/*.csv``.
 
@@ -55,14 +90,69 @@ def replace_text_files(lines: DataFrame, folder: str, group: str) -> DataFrame:
     return spark.read.schema(written.schema).text(folder) if files.list_folders(spark, folder) else written.limit(0)
 
 
+def _passages(lines: DataFrame) -> DataFrame:
+    """Join the lines that a batch holds for one ``file_name`` into one ``text``, so that few rows are shuffled."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["file_name"].dictionary_encode()
+            owners = names.indices.to_numpy()
+            _, offsets, data = batch["text"].cast(pa.binary()).take(np.argsort(owners, kind="stable")).buffers()
+            borders = np.frombuffer(offsets, np.int32)[np.append(0, np.bincount(owners).cumsum())]
+            texts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), data])
+            yield pa.record_batch({"file_name": names.dictionary, "text": texts})
+
+    name = F.when(F.col("file_name") != "", F.col("file_name")).otherwise(_NAMELESS).alias("file_name")
+    text = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("text")
+    return lines.select(name, text).mapInArrow(gather, "file_name STRING, text BINARY")
+
+
+def _write_mounted(passages: DataFrame, folder: str) -> None:
+    """Write ``_passages`` to a mounted folder. A task's files stay hidden until it has written them all."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt, drafts = f"_attempt-{uuid.uuid4().hex}", {}
+        for batch in batches:
+            for shard, name, text in zip(*(batch[column].to_pylist() for column in ("shard", "file_name", "text"))):
+                if shard not in drafts:
+                    drafts[shard] = os.path.join(folder, f"shard={shard}", attempt)
+                    os.makedirs(drafts[shard])
+                # Readers would take an ending such as .gz for a compression.
+                label = quote(name, safe="").replace(".", "%2E").replace("%2Ecsv", ".csv")
+                with open(os.path.join(drafts[shard], _UNPACKED + label), "ab") as file:
+                    file.write(text)
+        for draft in drafts.values():
+            part = os.path.join(os.path.dirname(draft), f"part-{TaskContext.get().partitionId()}")
+            try:
+                os.rename(draft, part)
+            except OSError:
+                shutil.rmtree(draft)
+                # If the part is there, another attempt of this task has delivered the same lines.
+                if not os.path.isdir(part):
+                    raise
+        yield from ()
+
+    passages.hint("rebalance", "file_name").mapInArrow(write, "shard INT").write.format("noop").mode("append").save()
+
+
 def unpack_lines(lines: DataFrame, folder: str) -> str:
     """Restore the text files of a line table in a new folder, and return the pattern that finds them.
 
-    Each archive file becomes a folder ``shard=N/file_name=NAME`` with one part, or with several if it
-    is large. The shards let Spark list the files with one task per shard instead of one per file.
+    Each archive file is stored as ``file_name=NAME`` under ``shard=N``, in several parts if it is large.
+    The shards let Spark list the files with one task per shard instead of one per file.
+
+    Spark's writer makes a folder for each file. On a mounted file system it also starts three ``chmod``
+    processes for each unless Hadoop's native library is installed, so there the tasks write plain files.
     """
-    sharded = lines.withColumn("shard", F.pmod(F.hash("file_name"), _SHARDS))
-    _grouped_writer(sharded, "shard", "file_name").text(folder)
+    spark, shard = lines.sparkSession, F.pmod(F.hash("file_name"), _SHARDS)
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    if mounted := files.mounted_path(spark, folder):
+        with default_settings(spark, _BATCHES_BY_SIZE):
+            _write_mounted(_passages(lines).withColumn("shard", shard), mounted)
+        files.write_marker(spark, files.join(folder, "_SUCCESS"), "")
+    else:
+        _grouped_writer(lines.withColumn("shard", shard), "shard", "file_name").text(folder)
     return unpacked_pattern(folder)
 
 

@@ -46,6 +46,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path by which the operating system knows a location, or None if it is on other storage."""
+    address = _locate(spark, path)[1].toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def _components(spark: SparkSession, path: str) -> list[str]:
     """The storage and the names along a path, with local symbolic links followed."""
     address = _locate(spark, path)[1].toUri()

@@ -13,6 +13,7 @@ from obsflow.operators.readings import BY_STATION, QualityRule
 from obsflow.plans.ingest import run_compaction, run_ingest
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.queries import inputs
+from obsflow.sources import files
 from obsflow.sources.archive import read_lines, unpack_lines
 from obsflow.sources.tables import LINE_SCHEMA
 from tests.support import HEADER, arrow_table, assert_rows, line, station, write_data_folder, write_files
@@ -36,6 +37,25 @@ def test_unpacked_files_hold_exactly_the_table(spark, tmp_path):
     assert_rows(read_lines(spark, pattern), table)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_any_storage_gives_the_same_lines_and_a_mounted_one_needs_no_folder_per_file(spark, tmp_path, mounted):
+    names = ("1950.csv", "plain.csv.gz", "a=b é.csv", "..", "x._COPYING_", "%2Ecsv")
+    table = [(name, text) for text in ("", OLD, "é", OLD) for name in names]
+    with pytest.MonkeyPatch.context() as patch:
+        if not mounted:
+            patch.setattr(files, "mounted_path", lambda *_: None)
+        pattern = unpack_lines(spark.createDataFrame(arrow_table(table, LINE_SCHEMA)), f"file://{tmp_path}/a b")
+    assert_rows(read_lines(spark, pattern), table)
+    assert [path.is_file() for path in tmp_path.rglob("*file_name=*")] == [mounted] * len(names)
+
+
+def test_an_empty_table_unpacks_to_no_lines_and_a_used_folder_is_refused(spark, tmp_path):
+    empty = spark.createDataFrame(arrow_table([], LINE_SCHEMA))
+    assert read_lines(spark, unpack_lines(empty, f"{tmp_path}/files")).isEmpty()
+    with pytest.raises(FileExistsError):
+        unpack_lines(empty, f"{tmp_path}/files")
+
+
 def test_thousands_of_station_files_are_each_read_as_a_file_of_their_own(spark, tmp_path):
     table = [(f"{station(number)}.csv", line(station(number), date(1950, 1, 2), number)) for number in range(2_050)]
     with inputs.archive_files(spark, write_data_folder(tmp_path, station_lines=table), BY_STATION) as pattern:
