@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import is_header
 from obsflow.operators.observations import triage_lines
-from obsflow.sources.archive import read_lines, replace_text_files
+from obsflow.sources.archive import packing_small_files, read_lines, replace_text_files
 from obsflow.sources.files import require_outside
 from obsflow.sources.tables import replace_table
 
@@ -58,7 +58,9 @@ def run_compaction(spark: SparkSession, input_path: str, output_folder: str) ->
     year = F.nullif(F.regexp_extract(line, r"^[^,]*+,(\d{4})", 1), F.lit(""))
     data_lines = read_lines(spark, input_path).where((line != "") & ~is_header(line))
     labelled = data_lines.select(line, F.coalesce(year, F.lit(UNKNOWN_YEAR)).alias("year_label"))
-    return replace_text_files(labelled, output_folder, "year_label").groupBy("year_label").agg(
+    with packing_small_files(spark):
+        written = replace_text_files(labelled, output_folder, "year_label")
+    return written.groupBy("year_label").agg(
         F.count("*").alias("line_count"),
         F.count_distinct(F.substring_index(line, ",", 1)).alias("stations"),
         F.sum(F.length(line)).alias("characters"),

@@ -53,3 +53,10 @@ def test_the_yearly_job_reads_many_files_in_each_task(spark, tmp_path, by_statio
         return yearly.run_yearly_mean(spark, by_station, f"{tmp_path}/out", QualityRule.STRICT)
 
     assert widest_stage(spark, job, [(1950, 10.0)]) <= FEW_TASKS
+
+
+def test_compaction_reads_many_files_in_each_task(spark, tmp_path, by_station):
+    def job():
+        return ingest.run_compaction(spark, by_station, f"{tmp_path}/out")
+
+    assert widest_stage(spark, job, [("1950", len(LINES), len(LINES), sum(map(len, LINES)))]) <= FEW_TASKS
