@@ -60,3 +60,13 @@ def test_compaction_reads_many_files_in_each_task(spark, tmp_path, by_station):
         return ingest.run_compaction(spark, by_station, f"{tmp_path}/out")
 
     assert widest_stage(spark, job, [("1950", len(LINES), len(LINES), sum(map(len, LINES)))]) <= FEW_TASKS
+
+
+def test_the_full_run_reads_many_files_in_each_task(spark, tmp_path, by_station):
+    by_year = write_files(tmp_path / "years", {"1950.csv": "\n".join(LINES)})
+
+    def job():
+        run = full_run.run_archive_to_verdict(spark, by_year, by_station, f"{tmp_path}/out", Database.embedded(spark))
+        return run.where("output_name = 'series_by_station'")
+
+    assert widest_stage(spark, job, [("series_by_station", 1, 1950, 1950, True)]) <= FEW_TASKS
