@@ -70,3 +70,13 @@ def test_the_full_run_reads_many_files_in_each_task(spark, tmp_path, by_station)
         return run.where("output_name = 'series_by_station'")
 
     assert widest_stage(spark, job, [("series_by_station", 1, 1950, 1950, True)]) <= FEW_TASKS
+
+
+def test_a_repair_reads_many_files_in_each_task(spark, tmp_path, by_station):
+    by_year = write_files(tmp_path / "years", {"1950.csv": "\n".join(LINES + LINES[:3])})
+
+    def job():
+        report = repair.run_repair(spark, by_year, by_station, f"{tmp_path}/out", Database.embedded(spark))
+        return report.groupBy("action", "line_count").count()
+
+    assert widest_stage(spark, job, [("rewritten", 2, 3), ("unchanged", 1, len(LINES) - 3)]) <= FEW_TASKS
