@@ -8,7 +8,7 @@ order or gather a station's days rely on this bound.
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,11 @@ from obsflow.functions.parsing import Field, from_tenths, split_fields
 from obsflow.functions.validation import (
     OBSERVATION_KEY,
     flag_columns,
+    has_unflagged_value,
+    has_valid_key,
     is_observation,
     is_unflagged_observation,
+    month_and_day,
     observation_columns,
     rejection_reason,
 )
@@ -63,13 +66,47 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def unflagged_by_month(lines: DataFrame, elements: Sequence[str] | None = None) -> DataFrame:
+    """``month_key``, ``day`` and ``data_value`` of the lines with an unflagged value.
+
+    Their keys are left for ``explode_month`` to validate, once per month instead of once per line.
+    """
+    line = F.col("line")
+    columns = month_and_day(line) | {"data_value": observation_columns(line)["data_value"]}
+    return _of_elements(lines, elements).where(has_unflagged_value(line)).withColumns(columns).select(*columns)
+
+
+def per_day(aggregate: Callable[[Column], Column], day: str = "day") -> Column:
+    """Aggregate: an array with the ``aggregate`` of ``data_value`` for each day of a month."""
+    days = range(1, LONGEST_MONTH + 1)
+    return F.array(*(aggregate(F.when(F.col(day) == number, F.col("data_value"))) for number in days))
+
+
+def explode_month(months: DataFrame, *arrays: str) -> DataFrame:
+    """For each real day of a valid ``month_key``: station, date, element and the entries of ``per_day`` arrays."""
+    key, slot = F.col("month_key"), F.col("slot")
+    first_day = months.withColumns({name: observation_columns(key)[name] for name in OBSERVATION_KEY})
+    slots = F.when(has_valid_key(key), F.sequence(F.lit(0), F.dayofmonth(F.last_day("obs_date")) - 1))
+    return first_day.withColumn("slot", F.explode(slots)).select(
+        "station_id",
+        F.date_add("obs_date", slot).alias("obs_date"),
+        "element",
+        *(F.col(name)[slot].alias(name) for name in arrays),
+    )
+
+
 def daily_values(lines: DataFrame, elements: Sequence[str] | None = None) -> DataFrame:
-    """The unscaled daily value of each station, date and element, with the number of ``reports``."""
-    return (
-        unflagged_observations(lines, elements)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max("data_value").alias("data_value"), F.count("*").alias("reports"))
+    """The unscaled daily value of each station, date and element, with the number of ``reports``.
+
+    Few days are reported twice, so grouping by day would hold and shuffle a row for nearly every line.
+    Grouping by month needs one for up to 31.
+    """
+    months = (
+        unflagged_by_month(lines, elements)
+        .groupBy("month_key")
+        .agg(per_day(F.max).alias("data_value"), per_day(F.count).alias("reports"))
     )
+    return explode_month(months, "data_value", "reports").where(F.col("reports") > 0)
 
 
 def largest_of(element: str) -> Column:
@@ -94,12 +131,10 @@ def station_days_wide(lines: DataFrame) -> DataFrame:
 
 
 def _pack_months(observations: DataFrame, *keys: str) -> DataFrame:
-    day, value = F.col("day"), F.col("data_value")
-    slots = [F.max(F.when(day == number, value)) for number in range(1, LONGEST_MONTH + 1)]
     return (
         observations.withColumns({"month_start": F.trunc("obs_date", "month"), "day": F.dayofmonth("obs_date")})
         .groupBy(*keys, "month_start")
-        .agg(F.array(*slots).alias("day_values"))
+        .agg(per_day(F.max).alias("day_values"))
     )
 
 
