@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.agreement import PASS_THRESHOLD_PCT, TOLERANCE, passes, within_tolerance
 from obsflow.functions.numeric import is_finite, percentage, sum_if, weighted_mean
 from obsflow.functions.parsing import from_tenths
-from obsflow.functions.validation import OBSERVATION_KEY
-from obsflow.operators.observations import unflagged_observations
+from obsflow.operators.observations import explode_month, per_day, unflagged_by_month
 from obsflow.operators.readings import BY_STATION, BY_YEAR, QualityRule, layout_readings, stack_layouts
 from obsflow.operators.series import scalable_elements
 from obsflow.workspace import materialize
@@ -97,16 +96,19 @@ def diff_daily_values(year_lines: DataFrame, station_lines: DataFrame) -> DataFr
         .when(from_years.isNull(), "only_stations")
         .otherwise("different_value")
     )
-    return (
-        stack_layouts(unflagged_observations(year_lines), unflagged_observations(station_lines))
-        .groupBy(*OBSERVATION_KEY)
+    differs = ~from_years.eqNullSafe(from_stations)
+    # Whole months are shuffled and compared, and only those that differ are taken apart into days.
+    months = (
+        stack_layouts(unflagged_by_month(year_lines), unflagged_by_month(station_lines))
+        .withColumns({"day_in_years": _from(BY_YEAR, "day"), "day_in_stations": _from(BY_STATION, "day")})
+        .groupBy("month_key")
         .agg(
-            F.max(_from(BY_YEAR, "data_value")).alias("value_from_years"),
-            F.max(_from(BY_STATION, "data_value")).alias("value_from_stations"),
+            per_day(F.max, "day_in_years").alias("value_from_years"),
+            per_day(F.max, "day_in_stations").alias("value_from_stations"),
         )
-        .where(~from_years.eqNullSafe(from_stations))
-        .withColumn("difference", difference)
     )
+    days = explode_month(months.where(differs), "value_from_years", "value_from_stations")
+    return days.where(differs).withColumn("difference", difference)
 
 
 def explain_yearly_gap(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:

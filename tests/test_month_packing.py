@@ -30,3 +30,14 @@ def test_validating_by_month_accepts_the_same_lines_as_validating_each(spark):
     lines = lines_frame(spark, damaged + [f"{ID},{month}{day:02},TMAX,5" for month in months for day in range(34)])
     by_day = observations.unflagged_observations(lines).groupBy(*OBSERVATION_KEY)
     assert_rows(observations.daily_values(lines), by_day.agg(F.max("data_value"), F.count("*")))
+
+
+def test_the_layouts_are_compared_by_month(spark):
+    by_station = [line(ID, START, -1), *RECORD[2:], line(ID, date(1949, 12, 31), 4), f"{ID},19500230,TMAX,5"]
+    differences = layouts.diff_daily_values(lines_frame(spark, RECORD), lines_frame(spark, by_station))
+    assert sorted(differences.collect()) == [
+        (ID, date(1949, 12, 31), "TMAX", None, 4, "only_stations"),
+        (ID, START, "TMAX", 0, -1, "different_value"),
+        (ID, date(1950, 1, 2), "TMAX", 1, None, "only_years"),
+    ]
+    assert shuffled_rows(differences) < 2 * DAYS / 20
