@@ -80,9 +80,12 @@ def apply_changes(state: DataFrame, revisions: DataFrame) -> DataFrame:
     """Merge ``latest_changes`` into a table in ``STATE_SCHEMA``. Both are read more than once, so should be stored.
 
     The state is only filtered by the revised keys. Spark broadcasts those if they are few, and then
-    no row of the state is shuffled but the challenged ones.
+    no row of the state is shuffled but the challenged ones. If they are many, archived values are
+    shuffled once: they lose to any revision that names a change, so they need not enter the contest.
     """
-    return _as_state(state.join(revisions, OBSERVATION_KEY, "left_anti")).unionByName(_contest(state, revisions)[1])
+    names_change = F.col("issued_at").isNotNull() | F.col("change_id").isNotNull()
+    rivals = state.where(names_change) if revisions.where(~names_change).isEmpty() else state
+    return _as_state(state.join(revisions, OBSERVATION_KEY, "left_anti")).unionByName(_contest(rivals, revisions)[1])
 
 
 def current_values(state: DataFrame) -> DataFrame:

@@ -41,3 +41,12 @@ def test_the_layouts_are_compared_by_month(spark):
         (ID, date(1950, 1, 2), "TMAX", 1, None, "only_years"),
     ]
     assert shuffled_rows(differences) < 2 * DAYS / 20
+
+
+def test_past_values_shuffle_the_archive_once(spark):
+    feed = [(number, support.at(number), "update", line(ID, START, -number)) for number in (1, 2, 9)]
+    archived = observations.daily_values(lines_frame(spark, RECORD))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        past = changes.values_as_of(archived, support.changes_frame(spark, feed), support.at(5))
+        assert sorted(row.data_value for row in past.collect()) == [-2, *range(1, DAYS)]
+    assert shuffled_rows(past) <= DAYS + 10
