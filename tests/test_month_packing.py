@@ -50,3 +50,15 @@ def test_past_values_shuffle_the_archive_once(spark):
         past = changes.values_as_of(archived, support.changes_frame(spark, feed), support.at(5))
         assert sorted(row.data_value for row in past.collect()) == [-2, *range(1, DAYS)]
     assert shuffled_rows(past) <= DAYS + 10
+
+
+def test_merging_shuffles_stored_values_once_and_a_late_older_change_still_loses(spark, tmp_path):
+    store, second = DailyStore(spark, str(tmp_path)), date(1950, 1, 2)
+    store.load(lines_frame(spark, RECORD[:365]))
+    store.merge(support.changes_frame(spark, [(3, support.at(3), "update", line(ID, START, -3))]))
+    late = [(1, support.at(1), "update", line(ID, START, -1)), (2, support.at(2), "update", line(ID, second, -2))]
+    store.defer(support.changes_frame(spark, late))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        values = store.values()
+        assert sorted(row.data_value for row in values.collect()) == [-3, -2, *range(2, 365)]
+    assert shuffled_rows(values) <= 365 + 20
