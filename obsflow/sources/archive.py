@@ -27,6 +27,8 @@ _SHARDS = 64
 _UNPACKED = "file_name="
 # What Spark's writer calls a null or empty name.
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+# Spark does not list a folder that ends like a copy in progress, so such a one gets a further underscore.
+_COPYING = r"(\._COPYING_+)"
 _BATCHES_BY_SIZE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**20),
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**24),
@@ -52,6 +54,7 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
     own = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    folder = F.when(folder.endswith("_"), F.regexp_replace(folder, rf"{_COPYING}_\z", "$1")).otherwise(folder)
     name = F.coalesce(unpacked(own), unpacked(folder), _percent_decode(own, times=1))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
@@ -152,7 +155,8 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
             _write_mounted(_passages(lines).withColumn("shard", shard), mounted)
         files.write_marker(spark, files.join(folder, "_SUCCESS"), "")
     else:
-        _grouped_writer(lines.withColumn("shard", shard), "shard", "file_name").text(folder)
+        name = F.regexp_replace("file_name", rf"{_COPYING}\z", "$1_")
+        _grouped_writer(lines.withColumns({"shard": shard, "file_name": name}), "shard", "file_name").text(folder)
     return unpacked_pattern(folder)
 
 
