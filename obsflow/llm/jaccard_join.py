@@ -88,8 +88,10 @@ def _with_possible_partners(texts: DataFrame, sizes: DataFrame, width: int, sche
             possible = scheme.may_have_partner(rows["size"].to_numpy(), owner, rows["positions"].flatten().to_numpy())
             yield rows.select(["doc_id"]).filter(possible)
 
-    expected = _expected_signatures(sizes, scheme)
-    return possibly_shared(texts, sign, expected).join(sizes, "doc_id").mapInArrow(judge, "doc_id BIGINT")
+    shared = possibly_shared(texts, sign, _expected_signatures(sizes, scheme))
+    # With a broadcast, one task would run the sieve's last step and this one, in two Python workers. An executor
+    # keeps all its workers and uses them in turn, so from then on they would take twice the memory.
+    return shared.join(sizes.hint("merge"), "doc_id").mapInArrow(judge, "doc_id BIGINT")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:

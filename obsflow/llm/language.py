@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.arrays import document_chunks, mix, text_chunks
+from obsflow.llm.tables import small_buffers
 
 UNDETERMINED = "und"
 # Bounds the prototypes, which are collected and sent to every task. More labels than this are a mistake.
@@ -192,7 +193,7 @@ def fit_prototypes(
         if sums:
             yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
-    learned = (
+    bundled = (
         _labelled(docs, text_col, lang_col)
         .mapInArrow(bundle, "lang STRING, profile ARRAY<BIGINT>")
         .select("lang", F.posexplode("profile"))
@@ -201,8 +202,9 @@ def fit_prototypes(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"])
         .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
     )
+    with small_buffers(docs.sparkSession):
+        learned = bundled.take(MAX_LANGUAGES + 1)
     if len(learned) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
     prototypes = np.array([prototype for _, prototype in learned], np.float64).reshape(-1, encoder.dimensions)
@@ -242,15 +244,16 @@ def fit_languages(
                     }
                 )
 
-    learned = (
+    measured = (
         _labelled(docs, text_col, lang_col)
         .where(F.col("lang").isin(list(fitted.languages)))
         .mapInArrow(measure, "lang STRING, level DOUBLE, letter STRING")
         .groupBy("lang")
         .agg(F.expm1(F.median("level")).alias("half_size"), F.collect_set("letter").alias("letters"))
         .dropna()
-        .collect()
     )
+    with small_buffers(docs.sparkSession):
+        learned = measured.collect()
     return replace(fitted, standards={row.lang: Standard(row.half_size, frozenset(row.letters)) for row in learned})
 
 
