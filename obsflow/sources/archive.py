@@ -15,6 +15,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ _UNPACKED = "file_name="
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 # Spark does not list a folder that ends like a copy in progress, so such a one gets a further underscore.
 _COPYING = r"(\._COPYING_+)"
-_BATCHES_BY_SIZE = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**20),
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**24),
+# Under any lower limit of bytes, Spark measures the batch after every line, which costs more than copying the line.
+_BATCHES_BY_COUNT = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**15),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 
@@ -98,16 +100,16 @@ def _passages(lines: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch["file_name"].dictionary_encode()
+            names = batch["file_name"].fill_null("").dictionary_encode()
             owners = names.indices.to_numpy()
-            _, offsets, data = batch["text"].cast(pa.binary()).take(np.argsort(owners, kind="stable")).buffers()
-            borders = np.frombuffer(offsets, np.int32)[np.append(0, np.bincount(owners).cumsum())]
-            texts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), data])
+            ordered = batch["line"].cast(pa.binary()).fill_null(b"").take(np.argsort(owners, kind="stable"))
+            borders = np.append(0, np.bincount(owners).cumsum()).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(borders, ordered), b"\n")
             yield pa.record_batch({"file_name": names.dictionary, "text": texts})
 
     name = F.when(F.col("file_name") != "", F.col("file_name")).otherwise(_NAMELESS).alias("file_name")
-    text = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("text")
-    return lines.select(name, text).mapInArrow(gather, "file_name STRING, text BINARY")
+    joined = lines.select("file_name", "line").mapInArrow(gather, "file_name STRING, text BINARY")
+    return joined.select(name, F.concat("text", F.lit(b"\n")).alias("text"))
 
 
 def _write_mounted(passages: DataFrame, folder: str) -> None:
@@ -151,7 +153,7 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     if mounted := files.mounted_path(spark, folder):
-        with default_settings(spark, _BATCHES_BY_SIZE):
+        with default_settings(spark, _BATCHES_BY_COUNT):
             _write_mounted(_passages(lines).withColumn("shard", shard), mounted)
         files.write_marker(spark, files.join(folder, "_SUCCESS"), "")
     else:

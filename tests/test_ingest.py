@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,7 @@ from obsflow.operators.readings import BY_STATION, QualityRule
 from obsflow.plans.ingest import run_compaction, run_ingest
 from obsflow.plans.yearly import run_yearly_mean
 from obsflow.queries import inputs
-from obsflow.sources import files
+from obsflow.sources import archive, files
 from obsflow.sources.archive import read_lines, unpack_lines
 from obsflow.sources.tables import LINE_SCHEMA
 from tests.support import HEADER, arrow_table, assert_rows, line, station, write_data_folder, write_files
@@ -120,3 +121,17 @@ def test_compaction_keeps_every_data_line_unchanged(spark, tmp_path):
     written = {path.parent.name: sorted(path.read_text().splitlines()) for path in tmp_path.glob("out/*/*.txt")}
     assert written == {f"year_label={label}": sorted(group) for label, group in by_label.items()}
     assert_rows(summary.drop("characters"), [("1950", 3, 2), ("0099", 1, 1), ("unknown", 2, 2)])
+
+
+def test_restoring_measures_no_batch_line_by_line_and_keeps_every_line(spark, tmp_path, monkeypatch):
+    limits, write_mounted = [], archive._write_mounted
+
+    def watched(*arguments):
+        limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        write_mounted(*arguments)
+
+    monkeypatch.setattr(archive, "_write_mounted", watched)
+    table = [(f"{number % 3}.csv", (str(number), "", None, "é")[number % 4]) for number in range(40_000)]
+    pattern = unpack_lines(spark.createDataFrame(arrow_table(table, LINE_SCHEMA)).coalesce(1), f"{tmp_path}/files")
+    assert Counter(read_lines(spark, pattern).collect()) == Counter((name, text or "") for name, text in table)
+    assert limits == [str(2**31 - 1)]
