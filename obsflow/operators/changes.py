@@ -19,6 +19,7 @@ from obsflow.functions.validation import (
     observation_columns,
     rejection_reason,
 )
+from obsflow.operators.observations import per_day, rebalance_by_year
 from obsflow.operators.skew import sequence_rows
 from obsflow.workspace import materialize
 
@@ -70,6 +71,10 @@ def latest_changes(usable: DataFrame) -> DataFrame:
     return _as_state(winners.select(*OBSERVATION_KEY, "winner.*"))
 
 
+def _names_change() -> Column:
+    return F.col("issued_at").isNotNull() | F.col("change_id").isNotNull()
+
+
 def _contest(state: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows of the revised keys, and the latest revision of each such key, stored or arriving."""
     challenged = _as_state(state.join(revisions, OBSERVATION_KEY, "left_semi"))
@@ -83,11 +88,40 @@ def apply_changes(state: DataFrame, revisions: DataFrame) -> DataFrame:
     no row of the state is shuffled but the challenged ones. If they are many, archived values are
     shuffled once: they lose to any revision that names a change, so they need not enter the contest.
     """
-    names_change = F.col("issued_at").isNotNull() | F.col("change_id").isNotNull()
-    rivals = state.where(names_change) if revisions.where(~names_change).isEmpty() else state
+    rivals = state.where(_names_change()) if revisions.where(~_names_change()).isEmpty() else state
     return _as_state(state.join(revisions, OBSERVATION_KEY, "left_anti")).unionByName(_contest(rivals, revisions)[1])
 
 
+def _unrevised_by_year(rows: DataFrame) -> DataFrame:
+    """The state of those keys for which none of the ``rows`` names a change.
+
+    A month travels as one row: the values of its days, and a bit for each day that is still ``unrevised``.
+    """
+    days = rows.withColumns({"month_start": F.trunc("obs_date", "month"), "day": F.dayofmonth("obs_date")})
+    bit = F.call_function("shiftleft", F.lit(1), F.col("day") - 1)
+    unrevised = F.bit_or(bit) - F.bit_or(F.when(_names_change(), bit).otherwise(0))
+    months = days.groupBy("station_id", "element", "month_start").agg(
+        per_day(F.max).alias("day_values"), unrevised.alias("unrevised")
+    )
+    return archived_state(
+        rebalance_by_year(months.where(F.col("unrevised") != 0), "month_start")
+        .select("*", F.posexplode("day_values").alias("slot", "data_value"))
+        .where(F.getbit("unrevised", "slot") == 1)
+        .withColumn("obs_date", F.date_add("month_start", F.col("slot")))
+    )
+
+
+def apply_changes_by_year(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of ``apply_changes``, dealt out by year so that they can be written as they come.
+
+    Nearly all rows are archived values. They meet the revisions and reach their year packed by month,
+    however many revisions there are. Only rows that name a change are shuffled one by one.
+    """
+    revised = apply_changes(state.where(_names_change()), revisions.where(_names_change()))
+    unrevised = _unrevised_by_year(_as_state(state).unionByName(_as_state(revisions)))
+    return unrevised.unionByName(rebalance_by_year(revised, "obs_date"))
+
+
 def current_values(state: DataFrame) -> DataFrame:
     """The keys that have a value, each with the change that set it, if any."""
     return state.where(F.col("data_value").isNotNull()).select(*OBSERVATION_KEY, "data_value", "change_id")

@@ -95,18 +95,26 @@ def explode_month(months: DataFrame, *arrays: str) -> DataFrame:
     )
 
 
-def daily_values(lines: DataFrame, elements: Sequence[str] | None = None) -> DataFrame:
+def rebalance_by_year(rows: DataFrame, day: Column | str) -> DataFrame:
+    """Bring the rows of each ``year`` together. Small years share a task, and a large one is split over many."""
+    return rows.withColumn("year", F.year(day)).hint("rebalance", "year")
+
+
+def daily_values(lines: DataFrame, elements: Sequence[str] | None = None, *, by_year: bool = False) -> DataFrame:
     """The unscaled daily value of each station, date and element, with the number of ``reports``.
 
     Few days are reported twice, so grouping by day would hold and shuffle a row for nearly every line.
-    Grouping by month needs one for up to 31.
+    Grouping by month needs one for up to 31. With ``by_year``, the months are also dealt out by year
+    before they are unpacked, so that a table of years can be written without shuffling the days.
     """
     months = (
         unflagged_by_month(lines, elements)
         .groupBy("month_key")
         .agg(per_day(F.max).alias("data_value"), per_day(F.count).alias("reports"))
     )
-    return explode_month(months, "data_value", "reports").where(F.col("reports") > 0)
+    if by_year:
+        months = rebalance_by_year(months, observation_columns(F.col("month_key"))["obs_date"])
+    return explode_month(months, "data_value", "reports").where(F.col("data_value").isNotNull())
 
 
 def largest_of(element: str) -> Column:

@@ -45,11 +45,11 @@ class DailyStore:
         self._series = VersionedTable(spark, files.join(folder, "series"), _SERIES_SCHEMA)
         self._sums = VersionedTable(spark, files.join(folder, "sums"), _SUMS_SCHEMA)
         self._pending = VersionedTable(spark, files.join(folder, "pending"), feed.STATE_SCHEMA)
-        self.table = VersionedTable(spark, files.join(folder, "values"), feed.STATE_SCHEMA, partition="year")
+        self.table = VersionedTable(spark, files.join(folder, "values"), feed.STATE_SCHEMA, "year", arranged=True)
 
     def load(self, lines: DataFrame) -> None:
         """Start over from the daily values of raw archive lines, forgetting all changes."""
-        self.table.replace(feed.archived_state(daily_values(lines, self._elements)))
+        self.table.replace(feed.archived_state(daily_values(lines, self._elements, by_year=True)))
         self._pending.drain(lambda _: None)
 
     def merge(self, changes: DataFrame) -> None:
@@ -67,7 +67,7 @@ class DailyStore:
 
     def fold_pending(self) -> None:
         """Rewrite the years that pending changes touch, so that ``values`` alone is current."""
-        self._pending.drain(lambda pending: self.table.merge(pending, feed.apply_changes))
+        self._pending.drain(lambda pending: self.table.merge(pending, feed.apply_changes_by_year))
 
     def state(self) -> DataFrame:
         """The latest revision of every key, removals included."""

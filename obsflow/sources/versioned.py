@@ -16,17 +16,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from obsflow.session import default_settings
 from obsflow.sources import files
 
+_WHILE_WRITING_ARRANGED = {
+    # A task then has few partitions. With a file open for each, it need not sort its rows, which would spill.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Stored rows take a few bytes each, so Spark's default split holds more of them than a task can group in memory.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path``. ``partition`` names an integer column with few values, such as the year."""
+    """A table at ``path``. ``partition`` names an integer column with few values, such as the year.
+
+    Rows are shuffled by that column before they are written, unless the caller delivers them so ``arranged``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition: str | None = None
+    arranged: bool = False
 
     def version(self) -> int:
         """The number of the latest published version, 0 if there is none.
@@ -112,7 +124,9 @@ class VersionedTable:
         load = f"load=v{version}-{uuid.uuid4().hex}"
         target = files.join(self.path, load)
         if self.partition:
-            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(target)
+            rows = rows if self.arranged else rows.hint("rebalance", self.partition)
+            with default_settings(rows.sparkSession, _WHILE_WRITING_ARRANGED if self.arranged else {}):
+                rows.write.partitionBy(self.partition).parquet(target)
             names = [name for name in files.list_folders(self.spark, target) if name.startswith(f"{self.partition}=")]
             written = {name: files.join(load, name) for name in names}
         else:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+import itertools
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from obsflow.functions.validation import OBSERVATION_KEY
@@ -62,3 +64,33 @@ def test_merging_shuffles_stored_values_once_and_a_late_older_change_still_loses
         values = store.values()
         assert sorted(row.data_value for row in values.collect()) == [-3, -2, *range(2, 365)]
     assert shuffled_rows(values) <= 365 + 20
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_loading_and_merging_shuffle_no_row_per_stored_day(spark, tmp_path, broadcast_limit):
+    context, days = spark.sparkContext._jsc.sc(), 730
+
+    def bytes_shuffled():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    archive = [text for number in range(30) for text in daily_lines(station(number), START, [5] * days)]
+    store, before = DailyStore(spark, str(tmp_path)), bytes_shuffled()
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        store.load(lines_frame(spark, archive))
+        store.merge(support.changes_frame(spark, [(1, support.at(1), "update", line(ID, START, -1))]))
+    assert 0 < bytes_shuffled() - before < 5 * len(archive)
+    assert_rows(store.table.read().groupBy("data_value").count(), [(-1, 1), (5, len(archive) - 1)])
+    assert len(store.table.read().inputFiles()) == 3
+
+
+def test_applying_changes_by_year_gives_the_same_state(spark):
+    kinds = [None, (None, None, 1), (None, None, 2), (None, None, None), (None, 4, 0)]
+    kinds += [(support.at(1), 5, -3), (support.at(2), 6, None), (support.at(3), None, -4)]
+    cases = {date(1951, 12, 30) + timedelta(nth): pair for nth, pair in enumerate(itertools.product(kinds, kinds))}
+
+    def side(which):
+        records = [(ID, day, "TMAX", *pair[which], day.year) for day, pair in cases.items() if pair[which]]
+        return spark.createDataFrame(records, changes.STATE_SCHEMA)
+
+    assert_rows(changes.apply_changes_by_year(side(0), side(1)), changes.apply_changes(side(0), side(1)))
