archive_file_audit: hold about a million lines per task at any size

Symptom: Each task kept all its lines in a hash table, before and after the shuffle, so larger splits or archives spill to disk.
Evidence: On 16.07 million lines the aggregate before the shuffle held 134 MB a task and still wrote 16.00 million rows; the one after it held 269 MB in each of 12 tasks.
Fix: Count the lines first, deal them unaggregated to one partition per million, and find repeats by sorting there. The count also finds hot lines, which are still folded before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 855 s, shuffle 3.75 -> 2.37 GB, spill 1.84 -> 0.00 GB, read 0.92 -> 1.83 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 1107 -> 168 MB; at 6 GB of input CPU 6832 -> 4357 s, shuffle 24.16 -> 13.95 GB, spill 33.49 -> 0.00 GB, read 5.53 -> 11.05 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1134 -> 887 s, shuffle 3.83 -> 2.43 GB, spill 1.86 -> 0.00 GB, read 0.94 -> 1.87 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 1107 -> 168 MB.

@@ -59,6 +59,11 @@ def observation_columns(line: Column) -> dict[str, Column]:
     }
 
 
+def station_month_text(line: Column) -> Column:
+    """The start of a line, which in a valid observation spells the station, the year and the month."""
+    return F.substring(line, 1, 18)
+
+
 def has_valid_key(line: Column) -> Column:
     """The costlier half of ``is_unflagged_observation``: station, date and element."""
     return line.rlike(_KEY)

@@ -18,7 +18,13 @@ from obsflow.functions.parsing import (
     is_number,
     year_text,
 )
-from obsflow.functions.validation import OBSERVATION_KEY, is_observation, observation_columns, rejection_reason
+from obsflow.functions.validation import (
+    OBSERVATION_KEY,
+    is_observation,
+    observation_columns,
+    rejection_reason,
+    station_month_text,
+)
 from obsflow.operators.observations import valid_observations
 from obsflow.operators.readings import (
     BY_STATION,
@@ -29,6 +35,7 @@ from obsflow.operators.readings import (
     stack_layouts,
     with_fields,
 )
+from obsflow.operators.skew import weigh_keys
 from obsflow.operators.union import stack
 
 
@@ -56,19 +63,31 @@ def line_outcomes(year_lines: DataFrame, station_lines: DataFrame, element: str
     )
 
 
-def audit_files(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
-    """A profile of every file: its size, headers, and valid, misfiled and repeated lines.
+def _mark_first_copies(lines: DataFrame) -> DataFrame:
+    """Rows that each stand for some ``copies`` of a line. One row of each distinct line of a file ``is_first``.
 
-    Grouping by file and line first spreads a large file over all tasks and parses each line once.
+    Few lines repeat, so grouping would hold nearly all of them on both sides of the shuffle. They are
+    dealt out as read and sorted instead, and only hot ones are grouped. Dealing by station and month
+    spreads a large file over all tasks and keeps a small one in few.
     """
+    key = ["block", "line", "file_name", "layout"]
+    lines = lines.withColumn("block", F.xxhash64("layout", "file_name", station_month_text(F.col("line"))))
+    partitions, is_hot = weigh_keys(lines, "block")
+    is_first = F.row_number().over(Window.partitionBy(*key).orderBy("line")) == 1
+    dealt = lines.where(~is_hot).repartition(partitions, "block")
+    single = dealt.select(*key, F.lit(1).alias("copies"), is_first.alias("is_first"))
+    folded = lines.where(is_hot).groupBy(*key).agg(F.count("*").alias("copies"), F.lit(True).alias("is_first"))
+    return single.unionByName(folded)
+
+
+def audit_files(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
+    """A profile of every file: its size, headers, and valid, misfiled and repeated lines."""
     line, copies, date = F.col("line"), F.col("copies"), F.col("obs_date")
     observation = observation_columns(line)
     home = F.when(F.col("layout") == BY_YEAR, F.year(date).cast("string")).otherwise(observation["station_id"])
     misfiled = date.isNotNull() & (F.concat(home, F.lit(".csv")) != F.col("file_name"))
     return (
-        stack_layouts(year_lines, station_lines)
-        .groupBy("layout", "file_name", "line")
-        .agg(F.count("*").alias("copies"))
+        _mark_first_copies(stack_layouts(year_lines, station_lines))
         .withColumn("obs_date", F.when(is_observation(line), observation["obs_date"]))
         .groupBy("layout", "file_name")
         .agg(
@@ -76,7 +95,7 @@ def audit_files(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
             sum_if(is_header(line), copies).alias("headers"),
             sum_if(date.isNotNull(), copies).alias("valid"),
             sum_if(misfiled, copies).alias("misfiled"),
-            F.sum(copies - 1).alias("repeated"),
+            (F.sum(copies) - F.count_if("is_first")).alias("repeated"),
             F.max(F.length(line)).alias("longest"),
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),

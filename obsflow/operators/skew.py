@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,24 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_KEY = 50_000
 MAX_SALTED_KEYS = 10_000
 TOP_K_SLICES = 256
+ROWS_PER_TASK = 1_000_000
+KEY_BUCKETS = 4_096
+
+
+def weigh_keys(rows: DataFrame, key: Column | str) -> tuple[int, Column]:
+    """How many partitions hold ``rows`` at ``ROWS_PER_TASK`` each, and a test for the rows whose key may be hot.
+
+    For shuffles by a key that rarely repeats, where folding rows beforehand pays for hot keys only.
+    ``rows`` is read at once and counted in a fixed number of hashed buckets. All keys of a bucket
+    count as hot if it holds over twice its share and over a tenth of a task's rows.
+    """
+    bucket = F.pmod(F.xxhash64(key), KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = max(2 * total / KEY_BUCKETS, ROWS_PER_TASK / 10)
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = sorted(number for number, size in sizes.items() if size > limit)
+    return max(math.ceil(total / ROWS_PER_TASK), fewest), bucket.isin(hot)
 
 
 def salted_join(
