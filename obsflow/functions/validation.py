duplicate_observations: gather values only for keys that repeat

Symptom: Tasks sorted all their reports before the shuffle and again after it, with two sets for every key, so larger splits or archives spill to disk.
Evidence: The aggregate before the shuffle turned 8.06 million lines into 7.97 million rows of sets, for a result of 48,564 keys, and took 34 of 49 task seconds.
Fix: Count the lines first, deal the plain reports to one partition per million, and drop single ones there before any set is built. The count also finds hot keys, which are still folded before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 668 s, shuffle 2.62 -> 1.78 GB, spill 1.63 -> 0.00 GB, read 0.52 -> 1.03 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 0 -> 84 MB; at 6 GB of input CPU 4484 -> 2892 s, shuffle 16.02 -> 11.18 GB, spill 11.21 -> 0.00 GB, read 3.12 -> 6.23 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 0 -> 671 MB; with hot keys, at 1 GB of input CPU 878 -> 660 s, shuffle 2.62 -> 1.78 GB, spill 1.63 -> 0.00 GB, read 0.52 -> 1.03 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 0 -> 84 MB.

@@ -59,6 +59,11 @@ def observation_columns(line: Column) -> dict[str, Column]:
     }
 
 
+def key_text(line: Column) -> Column:
+    """The start of a line, which in a valid observation spells the station, the date and the element."""
+    return F.substring(line, 1, 25)
+
+
 def station_month_text(line: Column) -> Column:
     """The start of a line, which in a valid observation spells the station, the year and the month."""
     return F.substring(line, 1, 18)

@@ -21,6 +21,7 @@ from obsflow.functions.parsing import (
 from obsflow.functions.validation import (
     OBSERVATION_KEY,
     is_observation,
+    key_text,
     observation_columns,
     rejection_reason,
     station_month_text,
@@ -106,20 +107,25 @@ def audit_files(year_lines: DataFrame, station_lines: DataFrame) -> DataFrame:
 def duplicate_observations(lines: DataFrame) -> DataFrame:
     """The keys reported more than once, with the spread of their values and their sources.
 
-    Only distinct five-digit values and distinct source flags are gathered, not the reports themselves.
+    Few keys repeat, so the reports are dealt out as read and counted first. Distinct values and source
+    flags are gathered only for the keys that do. Only hot keys are folded before the shuffle.
     """
-    return (
-        valid_observations(lines)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
+    is_repeated = F.col("reports") > 1
+
+    def summarise(observations: DataFrame) -> DataFrame:
+        return observations.groupBy(*OBSERVATION_KEY).agg(
             F.count("*").alias("reports"),
             F.size(F.collect_set("data_value")).cast("long").alias("distinct_values"),
             F.min("data_value").alias("min_value"),
             F.max("data_value").alias("max_value"),
             F.array_join(F.sort_array(F.collect_set("s_flag")), ",").alias("sources"),
         )
-        .where(F.col("reports") > 1)
-    )
+
+    partitions, is_hot = weigh_keys(lines, key_text(F.col("line")))
+    dealt = valid_observations(lines.where(~is_hot)).repartition(partitions, *OBSERVATION_KEY)
+    counted = dealt.withColumn("reports", F.count("*").over(Window.partitionBy(*OBSERVATION_KEY)))
+    folded = summarise(valid_observations(lines.where(is_hot)))
+    return summarise(counted.where(is_repeated)).unionByName(folded.where(is_repeated))
 
 
 def quality_flag_rates(lines: DataFrame) -> DataFrame:

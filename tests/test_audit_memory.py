@@ -63,3 +63,34 @@ def test_odd_lines_and_file_names_are_profiled(layouts, monkeypatch, rows_per_ta
         ("by_station", "1950.csv", 1, 0, 1, 1, 0, len(sound), START, START),
     ]
     assert_rows(audit.audit_files(*layouts(by_year, in_one_file([sound]))), expected)
+
+
+@pytest.mark.parametrize("days", [5_000, 20_000])
+def test_reports_are_dealt_as_read_to_as_many_tasks_as_they_need(layouts, monkeypatch, days):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    lines, _ = layouts(in_one_file(daily_lines(ID, START, range(days))))
+    partitions, below = first_shuffle(audit.duplicate_observations(lines))
+    assert partitions == days // 1_000
+    assert not re.search("Aggregate|Sort", below)
+
+
+def test_the_reports_of_a_hot_key_are_folded_before_the_shuffle(layouts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    crowd = [line(ID, START, value, source="AB"[value % 2]) for value in range(5_000)]
+    lines, _ = layouts(in_one_file(daily_lines(ID, START, range(365)) + crowd))
+    duplicates = audit.duplicate_observations(lines)
+    assert duplicates.collect() == [(ID, START, "TMAX", 5_001, 5_000, 0, 4_999, "A,B,S")]
+    assert shuffled_rows(duplicates) < 400
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 30, 1_000], ids=["all hot", "some hot", "none hot"])
+def test_only_valid_reports_count_as_duplicates(layouts, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    conflicting = [line(ID, START, value) for value in (5, 5, "005", -9999, "n/a")]
+    conflicting += [line(ID, START, -7, q_flag="X", source="a")]
+    sourceless = [f"{ID},19500102,TMAX,3", line(ID, SECOND, 3, source="")]
+    alone = [line(ID, START, 1, "TMIN"), line(ID, START, "", "TMIN")]
+    invalid = [None, "", HEADER, f"{ID},19500230,TMAX,5"] * 2
+    lines, _ = layouts([*in_one_file(conflicting + sourceless + alone + invalid), (None, line(ID, START, 6))])
+    expected = [(ID, START, "TMAX", 5, 3, -7, 6, "S,a"), (ID, SECOND, "TMAX", 2, 1, 3, 3, "")]
+    assert_rows(audit.duplicate_observations(lines), expected)
