substring_dedup: rule out unique text before shuffling its suffixes

Symptom: Removing repeated passages shuffled 8.58 times its input.
Evidence: Of 4,369 MB on 0.51 GB, 1,127 MB were a fingerprint for every word and 1,477 MB were suffixes sent to the trees, many of them unique once copies had been merged.
Fix: Also sieve with one short key per few suffixes, which misses no repeat: ahead of the word-by-word sieve, and again after copies are merged. The suffix trees are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 636 s, shuffle 4.14 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 3.12 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4752 -> 3780 s, shuffle 52.54 -> 34.82 GB, spill 0.00 -> 0.00 GB, read 28.07 -> 31.53 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 429 -> 455 s, shuffle 1.25 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.95 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -4,7 +4,7 @@ The alphabet is the words. Two places share a passage of ``min_words`` words exa
 lie under one internal node of that depth, so the tree is grown no deeper.
 
 1. Suffixes that the sieve proves to be leaves above that depth are pruned. What is left of the corpus
-   are stretches of text, of which identical ones are merged.
+   are stretches of text, of which identical ones are merged. Suffixes that this leaves unique go too.
 2. Suffixes are weighed by their first 1, 2, 4, ... words. Each goes to the group of its shortest
    prefix that is rare enough for the group to fit in memory. A group holds whole subtrees.
 3. Each group grows its subtrees from the top down, on the words themselves and not on hashes. Under
@@ -31,6 +31,7 @@ from obsflow.llm.arrays import (
     document_chunks,
     expand,
     has_equal_neighbour,
+    offsets_of,
     run_hashes,
     run_starts,
     spread,
@@ -44,6 +45,8 @@ GROUP_BYTES = 20 * 2**20
 MAX_BUCKETS = 2**28
 
 _BYTES_PER_WORD, _BYTES_PER_SYMBOL = 6, 4
+# Shorter runs of words are common phrases too often to rule out much.
+_FEWEST_KEY_WORDS = 8
 _CHUNK_BYTES = 2**20
 _STRETCH_SCHEMA = "doc_id BIGINT, start INT, length INT, text BINARY"
 _REPEAT_SCHEMA = "doc_id BIGINT, start INT, length INT, source_id BIGINT, source_start INT"
@@ -55,35 +58,81 @@ def _long_suffixes(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return owner, words.first[owner] + position
 
 
-def _unpruned_stretches(texts: DataFrame, depth: int) -> DataFrame:
-    """The stretches of text whose suffixes may reach a deep node. In ``text`` one space follows every word."""
+def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first smallest value of every run of ``width`` values lies, in about log2(width) steps."""
+    places, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        covered += step
+    return places
 
-    def paths(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.split(chunk)
-        _, suffixes = _long_suffixes(words, depth)
-        return run_hashes(words.hashes(), depth)[suffixes], np.maximum(words.counts - depth + 1, 0)
+
+def sieve_keys(words: Words, depth: int, key_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all texts, how many each text has, and for each long suffix the index of its key.
+
+    The key of a suffix is the run of ``key_words`` among its first ``depth`` words that has the smallest
+    hash (winnowing; Schleimer et al., 2003). Neighbours mostly pick the same run, which is then listed
+    once. Equal suffixes pick equal runs in different places, so their key is always listed twice.
+    """
+    owner, suffixes = _long_suffixes(words, depth)
+    hashes = run_hashes(words.hashes(), key_words)
+    picked = _first_smallest(hashes, depth - key_words + 1)[suffixes]
+    is_new = run_starts(picked)
+    return hashes[picked[is_new]], np.bincount(owner[is_new], minlength=len(words.counts)), np.cumsum(is_new) - 1
+
+
+def _stretches_of(rows: pa.RecordBatch, words: Words, depth: int, kept: np.ndarray) -> pa.RecordBatch:
+    """One stretch for each unbroken run of ``kept`` long suffixes."""
+    owner, suffixes = (column[kept] for column in _long_suffixes(words, depth))
+    opens = run_starts(owner, suffixes - np.arange(len(suffixes)))
+    owner, first, end = owner[opens], suffixes[opens], suffixes[np.roll(opens, -1)] + depth
+    spaced = (words.data[begin:stop].tobytes() for begin, stop in zip(words.starts[first], words.ends[end - 1]))
+    place = {
+        "doc_id": rows["doc_id"].to_numpy()[owner],
+        "start": rows["start"].to_numpy()[owner] + (first - words.first[owner]).astype(np.int32),
+        "length": (end - first).astype(np.int32),
+    }
+    return pa.record_batch(place | {"text": pa.array([b" ".join(text.split()) + b" " for text in spaced], pa.binary())})
+
+
+def _unpruned_stretches(stretches: DataFrame, depth: int, key_words: int) -> DataFrame:
+    """The parts of stretches whose suffixes may reach a deep node. In their ``text`` one space follows every word.
+
+    ``stretches`` has a unique ``number``. Fewer ``key_words`` than ``depth`` mean fewer keys to shuffle,
+    but also keep the suffixes that share only those words.
+    """
+
+    def keys(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return sieve_keys(Words.split(chunk), depth, key_words)[:2]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches, _CHUNK_BYTES):
-            found = []
-            for doc_id, text, listed in zip(rows["doc_id"].to_pylist(), chunk, rows["positions"]):
-                words, positions = text.split(), listed.values.to_numpy()
-                opens = run_starts(positions - np.arange(len(positions)))
-                for start, end in zip(positions[opens].tolist(), (positions[np.roll(opens, -1)] + depth).tolist()):
-                    found.append((doc_id, start, end - start, b" ".join(words[start:end]) + b" "))
-            schema = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "text": pa.binary()})
-            yield pa.record_batch(list(zip(*found)), schema=schema)
+            words, positions = Words.split(chunk), rows["positions"]
+            _, counts, key_of = sieve_keys(words, depth, key_words)
+            shared = np.repeat(offsets_of(counts)[:-1], positions.value_lengths()) + positions.flatten().to_numpy()
+            yield _stretches_of(rows, words, depth, kept=np.isin(key_of, shared))
+
+    total_bytes = stretches.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    suffixes_per_key = (depth - key_words + 2) / 2
+    texts = stretches.select(F.col("number").alias("doc_id"), "text")
+    candidates = possibly_shared(texts, keys, int(total_bytes / _BYTES_PER_WORD / suffixes_per_key))
+    # With a broadcast, one task would run the sieve's last step and this one, in two Python workers.
+    joined = stretches.hint("merge").join(candidates.withColumnRenamed("doc_id", "number"), "number")
+    return joined.mapInArrow(cut, _STRETCH_SCHEMA)
 
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    candidates = possibly_shared(texts, paths, total_bytes // _BYTES_PER_WORD)
-    return texts.join(candidates, "doc_id").mapInArrow(cut, _STRETCH_SCHEMA)
+
+def _numbered(stretches: DataFrame) -> DataFrame:
+    """Add a unique ``number``. The result must be stored, so that all its readers see the same numbers."""
+    return stretches.withColumn("number", F.monotonically_increasing_id())
 
 
 def _merge_identical(stretches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The earliest of each set of identical stretches, and all others as repeats of it."""
+    """The earliest of each set of identical stretches, numbered, and all others as repeats of it."""
     stretches = store(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
     earliest = F.min(F.struct("doc_id", "start", "length", "text")).alias("earliest")
-    originals = store(stretches.groupBy("digest").agg(earliest).select("digest", "earliest.*"))
+    originals = store(_numbered(stretches.groupBy("digest").agg(earliest).select("digest", "earliest.*")))
     sources = originals.select("digest", F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
     repeats = salted_join(stretches.drop("text"), sources, ["digest"], ["doc_id", "start"]).where(
         (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
@@ -91,6 +140,21 @@ def _merge_identical(stretches: DataFrame, store: Store) -> tuple[DataFrame, Dat
     return originals.drop("digest"), store(repeats.drop("digest"))
 
 
+def _prune_and_merge(texts: DataFrame, depth: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stretches that the trees must see, and the repeats among identical stretches.
+
+    Short keys rule out most of the corpus cheaply. Whole ones then trim the rest to where repeats end,
+    so that a passage is the same stretch in any surroundings. A stretch that repeated only in its copies
+    is unique after the merge, and sieving it again costs far less than dealing out its suffixes.
+    """
+    short_key = depth // 2 if depth // 2 >= _FEWEST_KEY_WORDS else depth
+    stretches = texts.withColumns({"number": F.col("doc_id"), "start": F.lit(0)})
+    if short_key < depth:
+        stretches = store(_numbered(_unpruned_stretches(stretches, depth, short_key)))
+    originals, repeats = _merge_identical(_unpruned_stretches(stretches, depth, depth), store)
+    return store(_unpruned_stretches(originals, depth, short_key)), repeats
+
+
 def _prefix_lengths(depth: int) -> list[int]:
     return [*itertools.takewhile(lambda length: length < depth, (2**power for power in itertools.count())), depth]
 
@@ -245,7 +309,7 @@ def _find_repeats(texts: DataFrame, depth: int, group_bytes: int) -> DataFrame:
     if depth < 1 or group_bytes < 1:
         raise ValueError("min_words and group_bytes must be positive")
     with scratch_tables(texts.sparkSession, "suffix-trees") as store:
-        stretches, repeats = _merge_identical(_unpruned_stretches(texts, depth), store)
+        stretches, repeats = _prune_and_merge(texts, depth, store)
         partition = partition_by_prefix(stretches, depth, group_bytes)
         repeats = repeats.unionByName(_repeats_in_subtrees(stretches, partition))
         if not partition.places_all:

@@ -6,9 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from obsflow.llm.arrays import Words
-from obsflow.llm.substring_dedup import deep_nodes, maximal_repeats, partition_by_prefix, remove_repeats
+from obsflow.llm.substring_dedup import deep_nodes, maximal_repeats, partition_by_prefix, remove_repeats, sieve_keys
+from tests import support
 from tests.llm.corpus import (
     assert_query_matches_sql,
     documents,
@@ -59,6 +62,41 @@ def test_a_repeat_runs_for_as_long_as_it_follows_its_earliest_source(spark):
     assert_rows(maximal_repeats(documents(spark, texts), 3), expected)
 
 
+def test_copies_and_near_misses_keep_their_bounds_and_sources(spark):
+    rng = random.Random(4)
+    passage, before, after = (random_words(rng, 40) for _ in range(3))
+    worded = [passage, before + passage + after, before + passage + after, ["x", *before[:19], "y", *after[:20], "z"]]
+    texts = dict(enumerate([*map(" ".join, worded), None, "", None]))
+    expected = [(1, 40, 40, 0, 0), (2, 0, 120, 1, 0), (3, 21, 20, 1, 80)]
+    assert_rows(maximal_repeats(untidy_documents(spark, texts)), expected)
+
+
+@pytest.mark.parametrize(("copies", "most_per_byte"), [(0, 1.8), (100, 3.0)])
+def test_unique_and_copied_texts_are_shuffled_only_a_few_times(spark, copies, most_per_byte):
+    context, rng = spark.sparkContext._jsc.sc(), random.Random(5)
+
+    def bytes_shuffled():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    unique = [" ".join(random_words(rng, 500)) for _ in range(500)]
+    texts, before = dict(enumerate(unique + unique[:copies])), bytes_shuffled()
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(remove_repeats(documents(spark, texts)), scan_all_windows(texts, 20))
+    assert 0 < bytes_shuffled() - before < most_per_byte * sum(map(len, texts.values()))
+
+
+@given(st.lists(st.lists(st.sampled_from([b"a", b"b"]), max_size=40), max_size=4), st.integers(1, 9), st.integers(0, 9))
+@settings(deadline=None)
+def test_equal_suffixes_have_equal_keys_that_are_listed_apart(worded, key_words, further_words):
+    depth = key_words + further_words
+    keys, counts, key_of = sieve_keys(Words.split([b" ".join(words) for words in worded]), depth, key_words)
+    paths = [tuple(words[start : start + depth]) for words in worded for start in range(len(words) - depth + 1)]
+    assert len(counts) == len(worded) and counts.sum() == len(keys)
+    assert len(set(zip(paths, keys[key_of], strict=True))) == len(set(paths))
+    assert len(set(zip(paths, key_of))) == len(paths)
+
+
 def test_deep_nodes_hold_the_paths_that_never_part():
     leaves, nodes = deep_nodes(np.array([[2, 0, 1], [1, 5, 5], [2, 0, 2], [1, 5, 5], [2, 0, 1], [0, 0, 1], [1, 5, 5]]))
     assert [leaves[nodes == node].tolist() for node in np.unique(nodes)] == [[1, 3, 6], [0, 4]]
